@@ -13,7 +13,7 @@ The work is divided by the size of the client:
 All three give the same trees.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -39,17 +39,23 @@ _TREES = f"client_id string, tree_no int, nodes {TREE_NODES}"
 
 def train(rows: DataFrame, trials: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Fit one trial per client and return rows shaped like ``boosted_trees``."""
-    trees = _by_client_size(rows, trials, task_rows, _train_in_task, _TREES, sharded_boosting.train)
+    trees = _by_client_size(rows, trials, task_rows, _train_in_task, _TREES, sharded_boosting.train, waves=1)
     return trees.selectExpr("xxhash64(client_id, tree_no) AS tree_id", "client_id", "nodes")
 
 
 def judge(rows: DataFrame, trials: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Fit every trial and return its confusion counts on the fold that it left out."""
-    return _by_client_size(rows, trials, task_rows, _judge_in_task, _COUNTS, sharded_boosting.judge)
+    return _by_client_size(rows, trials, task_rows, _judge_in_task, _COUNTS, sharded_boosting.judge, waves=5)
 
 
 def _by_client_size(
-    rows: DataFrame, trials: DataFrame, task_rows: int, in_task: ShardFunction, schema: str, sharded
+    rows: DataFrame,
+    trials: DataFrame,
+    task_rows: int,
+    in_task: ShardFunction,
+    schema: str,
+    sharded: Callable[[DataFrame, DataFrame, int], DataFrame],
+    waves: int,
 ) -> DataFrame:
     rows = rows.select("client_id", "row_id", *FEATURES, "churned", "fold")
     client = Window.partitionBy("client_id")
@@ -62,7 +68,7 @@ def _by_client_size(
         .withColumn("part", F.expr("int(sequence_no * parts DIV sequences)"))
     )
     copies = attach(rows, small.select("client_id", "part").distinct())
-    result = cogroup(copies, small, "part", in_task, schema)
+    result = cogroup(copies, small, "part", in_task, schema, waves)
     large = trials.where(f"train_rows > {task_rows}")
     if large.isEmpty():
         return result

@@ -76,11 +76,12 @@ def best_cuts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     (heavy,) = np.nonzero(totals.imag >= 2 * MIN_CHILD_CURVATURE)
     low = sums[heavy].cumsum(axis=2).reshape(-1, CELLS)
     high = totals[heavy, None] - low
-    worth = (_worth(low) + _worth(high)) * (np.minimum(low.imag, high.imag) >= MIN_CHILD_CURVATURE)
-    best = worth.argmax(axis=1)
-    (split,) = np.nonzero(worth[np.arange(len(heavy)), best] > _worth(totals[heavy]) + MIN_GAIN)
+    best = (_rough_worth(low) + _rough_worth(high)).argmax(axis=1)
+    low, high = (side[np.arange(len(heavy)), best] for side in (low, high))
+    gain = _worth(low) + _worth(high) - _worth(totals[heavy])
+    split = (gain > MIN_GAIN) & (np.minimum(low.imag, high.imag) >= MIN_CHILD_CURVATURE)
     cuts[heavy[split]] = best[split]
-    children[heavy[split], 0] = low[split, best[split]]
+    children[heavy[split], 0] = low[split]
     children[:, 1] = totals - children[:, 0]
     return cuts, children.ravel()
 
@@ -89,6 +90,12 @@ def _worth(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + LEAF_PENALTY)
 
 
+def _rough_worth(sums: np.ndarray) -> np.ndarray:
+    """``_worth`` in single precision, which is enough to rank all cuts; very low for too light a child."""
+    gradient, curvature = sums.real.astype(np.float32), sums.imag.astype(np.float32)
+    return gradient**2 / (curvature + LEAF_PENALTY) - (curvature < MIN_CHILD_CURVATURE) * np.float32(1e30)
+
+
 def descend(cells: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Move every row from its node to one of the node's children."""
     n_rows = cells.shape[1]

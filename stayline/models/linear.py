@@ -4,7 +4,7 @@ All per-member work is a join and column arithmetic. Statistics of a client's me
 model first, so the member rows go through one join only.
 """
 
-from collections.abc import Sequence
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -12,27 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.members import is_complete, unusable_features
-from stayline.models.scaling import feature_stats
+from stayline.models.scaling import feature_stats, unpack
 from stayline.models.scores import with_scores
 from stayline.models.shards import Record, per_record
 from stayline.operators.skew import attach
 from stayline.schemas import FEATURES
 from stayline.session import task_count
 
-_FEATURE_PAIRS = [(first, second) for place, first in enumerate(FEATURES) for second in FEATURES[place + 1 :]]
-
 # Eigenvalues of a correlation matrix below this share of the largest are rounding noise of collinearity.
 _COLLINEAR = 1e-12
 
 
-def _margin(values: Sequence[str] = FEATURES) -> Column:
-    terms = (f"weights[{place}] * ({value} - means[{place}]) / scales[{place}]" for place, value in enumerate(values))
+def _margin(**stand_ins: str) -> Column:
+    """The log-odds under an unpacked model, with other columns standing in for the named features."""
+    terms = (f"weights_{name} * ({stand_ins.get(name, name)} - means_{name}) / scales_{name}" for name in FEATURES)
     return F.expr(" + ".join(["intercept", *terms]))
 
 
+def _unpacked(models: DataFrame, *other_arrays: str) -> DataFrame:
+    return unpack(models, "means", "scales", "weights", *other_arrays)
+
+
 def score(members: DataFrame, models: DataFrame) -> DataFrame:
     """The complete rows of clients with a model, with ``margin``, ``churn_probability`` and ``risk_level``."""
-    joined = attach(members.where(is_complete()), models)
+    joined = attach(members.where(is_complete()), _unpacked(models))
     return with_scores(joined.select(*members.columns, _margin().alias("margin")))
 
 
@@ -62,16 +65,15 @@ def score_without_age(members: DataFrame, models: DataFrame, use_client_mean: bo
         models = models.join(ages, "client_id", "left")
     else:
         models = models.withColumn("client_age", F.expr("double(NULL)"))
-    source = "CASE WHEN age IS NOT NULL THEN 'given' WHEN client_age IS NOT NULL THEN 'client_mean' ELSE 'model_mean' END"
     others = [name for name in FEATURES if name != "age"]
     return with_scores(
-        attach(members.where(is_complete(others)), models)
-        .withColumn("age_used", F.expr(f"coalesce(age, client_age, means[{FEATURES.index('age')}])"))
+        attach(members.where(is_complete(others)), _unpacked(models))
+        .withColumn("age_used", F.expr("coalesce(age, client_age, means_age)"))
         .select(
             *members.columns,
             "age_used",
-            F.expr(f"{source} AS age_source"),
-            _margin(["age_used" if name == "age" else name for name in FEATURES]).alias("margin"),
+            F.expr("nvl2(age, 'given', nvl2(client_age, 'client_mean', 'model_mean')) AS age_source"),
+            _margin(age="age_used").alias("margin"),
         )
     )
 
@@ -82,11 +84,13 @@ def explain(members: DataFrame, models: DataFrame) -> DataFrame:
     The baseline is the client's average scored member, not the mean that is stored with the model.
     """
     complete = members.where(is_complete())
-    centred = models.join(feature_stats(complete).selectExpr("client_id", "means AS centres"), "client_id")
-    baseline = _margin([f"centres[{place}]" for place in range(len(FEATURES))])
-    pushes = (f"weights[{place}] * ({name} - centres[{place}]) / scales[{place}]" for place, name in enumerate(FEATURES))
+    centres = feature_stats(complete).selectExpr("client_id", "means AS centres")
+    centred = _unpacked(models.join(centres, "client_id"), "centres").withColumn(
+        "base_margin", _margin(**{name: f"centres_{name}" for name in FEATURES})
+    )
+    pushes = (f"weights_{name} * ({name} - centres_{name}) / scales_{name}" for name in FEATURES)
     return with_scores(
-        attach(complete, centred.withColumn("base_margin", baseline)).select(
+        attach(complete, centred).select(
             *members.columns,
             _margin().alias("margin"),
             "base_margin",
@@ -103,20 +107,22 @@ def explain_correlated(members: DataFrame, models: DataFrame) -> DataFrame:
     covariances that Spark aggregates, turns any member's centred features into their contributions.
     """
     complete = members.where(is_complete())
-    covariances = ", ".join(f"covar_pop({first}, {second})" for first, second in _FEATURE_PAIRS)
-    stats = feature_stats(complete, F.expr(f"array({covariances}) AS covariances"))
-    per_client = models.join(stats.selectExpr("client_id", "means AS centres", "deviations", "covariances"), "client_id")
+    covariances = ", ".join(f"covar_pop({first}, {second})" for first, second in combinations(FEATURES, 2))
+    stats = feature_stats(complete, F.expr(f"array({covariances}) AS covariances")).selectExpr(
+        "client_id", "means AS centres", "deviations", "covariances"
+    )
     credit = per_record(
-        per_client.repartition(task_count(members.sparkSession)),
+        models.join(stats, "client_id").repartition(task_count(members.sparkSession)),
         _credit_matrix,
         "client_id string, centres array<double>, credit array<double>",
     )
-    width = len(FEATURES)
     shares = (
-        " + ".join(f"credit[{row * width + place}] * ({name} - centres[{place}])" for place, name in enumerate(FEATURES))
-        for row in range(width)
+        " + ".join(f"credit[{place}] * ({name} - centres_{name})" for place, name in enumerate(FEATURES, first))
+        for first in range(0, len(FEATURES) ** 2, len(FEATURES))
+    )
+    return attach(complete, unpack(credit, "centres")).selectExpr(
+        *members.columns, f"array({', '.join(shares)}) AS contributions"
     )
-    return attach(complete, credit).selectExpr(*members.columns, f"array({', '.join(shares)}) AS contributions")
 
 
 def _credit_matrix(client: Record) -> Record:
@@ -129,10 +135,10 @@ def _credit_matrix(client: Record) -> Record:
     with_margin = correlation @ (np.divide(client["weights"], client["scales"]) * deviations)
 
     known = (np.arange(2**width)[:, None] >> np.arange(width)) & 1
-    among_known = correlation * known[:, :, None] * known[:, None, :]
-    slopes = np.linalg.pinv(among_known, _COLLINEAR, hermitian=True) @ with_margin
+    both_known = known[:, :, None] * known[:, None, :]
+    slopes = (np.linalg.pinv(correlation * both_known, _COLLINEAR, hermitian=True) * both_known) @ with_margin
 
     # A set counts for the features in it and against the others, by how many other features it holds.
     weights = np.array([1 / (width * comb(width - 1, others)) for others in range(width)])
     signed = (2 * known - 1) * weights[known.sum(axis=1, keepdims=True) - known]
-    return {**client, "credit": (signed.T @ slopes * per_unit).ravel()}
+    return client | {"credit": (signed.T @ slopes * per_unit).ravel()}

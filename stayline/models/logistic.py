@@ -26,7 +26,8 @@ from stayline.session import materialize
 
 SHARD_ROWS = 200_000
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-9
+# A search ends after a step this small. Each step squares the error, so about 1e-12 of it remains.
+TOLERANCE = 1e-6
 
 _TRIAL_KEY = ["client_id", "setting_no", "left_out"]
 _KEY = "client_id string, setting_no int, left_out int"
@@ -35,6 +36,7 @@ _SEARCH = (
     f"{_FIT}, c double, class_weight string, n_rows bigint, churners bigint, "
     "last_point array<double>, last_loss double, converged boolean"
 )
+_NOISE = 1e-9
 _TERMS = len(FEATURES) + 1
 _PENALTY = np.array([0.0] + [1.0] * len(FEATURES))
 
@@ -65,7 +67,7 @@ def _fit(rows: DataFrame, trials: DataFrame, shard_rows: int) -> DataFrame:
 def _fit_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
     rows = rows.sort_by("row_id")
     values, churned, folds = feature_matrix(rows), rows["churned"].to_numpy(), rows["fold"].to_numpy()
-    fits = []
+    fits, optimum_of_setting = [], {}
     for left_out, of_fold in groupby(trials.sort_by("left_out").to_pylist(), itemgetter("left_out")):
         used = folds != left_out
         seen = values[used]
@@ -75,17 +77,18 @@ def _fit_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
             "scales": np.where(constant, 1.0, seen.std(axis=0)),
             "n_rows": len(seen),
             "churners": churned[used].sum(),
-            "point": np.zeros(_TERMS),
             "last_loss": np.inf,
             "converged": False,
         }
         design = _design(values, start)
         for trial in of_fold:
-            search = trial | start
+            # The optimum is unique, so starting from another fold's only saves iterations.
+            search = trial | start | {"point": optimum_of_setting.get(trial["setting_no"], np.zeros(_TERMS))}
             for _ in range(MAX_ITERATIONS):
                 search = _newton_step(search | {"sums": _sums(design, churned, used, search)})
                 if search["converged"]:
                     break
+            optimum_of_setting[trial["setting_no"]] = search["point"]
             fits.append(search)
     return fits
 
@@ -145,10 +148,10 @@ def _newton_step(search: Record) -> Record:
         return search
     point, sums = np.asarray(search["point"]), np.asarray(search["sums"])
     loss = sums[0] + _PENALTY @ point**2 / 2
-    if loss > search["last_loss"] * (1 + TOLERANCE):
+    if loss > search["last_loss"] * (1 + _NOISE):
         return search | {"point": (point + search["last_point"]) / 2}
     gradient = sums[1 : 1 + _TERMS] + _PENALTY * point
-    hessian = sums[1 + _TERMS : -len(COUNTS)].reshape(_TERMS, _TERMS) + np.diag(_PENALTY + TOLERANCE)
+    hessian = sums[1 + _TERMS : -len(COUNTS)].reshape(_TERMS, _TERMS) + np.diag(_PENALTY + _NOISE)
     step = np.linalg.solve(hessian, gradient)
     return search | {
         "point": point - step,

@@ -31,8 +31,13 @@ def count_outcomes(predicted: np.ndarray, churned: np.ndarray) -> np.ndarray:
     return np.bincount(3 - 2 * predicted - churned, minlength=4)
 
 
-def cogroup(rows: DataFrame, models: DataFrame, key: str, function: ShardFunction, schema: str) -> DataFrame:
-    """Call ``function`` with the rows and the models of each client and value of the int column ``key``."""
+def cogroup(
+    rows: DataFrame, models: DataFrame, key: str, function: ShardFunction, schema: str, waves: int = 1
+) -> DataFrame:
+    """Call ``function`` with the rows and the models of each client and value of the int column ``key``.
+
+    More ``waves`` of smaller tasks even out work that takes long per row.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group_rows: pa.Table, group_models: pa.Table) -> pa.Table:
@@ -41,7 +46,7 @@ def cogroup(rows: DataFrame, models: DataFrame, key: str, function: ShardFunctio
 
     def grouped(side: DataFrame):
         # Renaming gives fresh column identities, as both sides often stem from the same table.
-        spread = side.toDF(*side.columns).repartition(task_count(side.sparkSession), "client_id", key)
+        spread = side.toDF(*side.columns).repartition(waves * task_count(side.sparkSession), "client_id", key)
         return spread.groupBy("client_id", key)
 
     return grouped(rows).cogroup(grouped(models)).applyInArrow(apply, schema)

@@ -17,62 +17,72 @@ NOISE_DECIMALS = 9
 IMPACT_DECIMALS = 4
 
 
-def _contribution(place: int, denoise: bool) -> Column:
-    value = f"contributions[{place}]"
-    return rounded(value, NOISE_DECIMALS) if denoise else F.expr(value)
+def _denoised(contribution: str, denoise: bool = True) -> Column:
+    return rounded(contribution, NOISE_DECIMALS) if denoise else F.expr(contribution)
+
+
+def _driver(place: str) -> tuple[Column, Column, Column]:
+    """Feature, impact and whether it raises the risk, which goes by the sign before the impact is rounded."""
+    contribution = _denoised(f"get(contributions, {place})")
+    feature = F.expr(f"get(array({', '.join(map(repr, FEATURES))}), {place})")
+    return feature, rounded(contribution, IMPACT_DECIMALS), contribution > 0
 
 
 def impact_columns(denoise: bool = True) -> list[Column]:
     """One ``{feature}_impact`` column per contribution, to four decimals."""
     return [
-        rounded(_contribution(place, denoise), IMPACT_DECIMALS).alias(f"{name}_impact")
+        rounded(_denoised(f"get(contributions, {place})", denoise), IMPACT_DECIMALS).alias(f"{name}_impact")
         for place, name in enumerate(FEATURES)
     ]
 
 
 def with_drivers(explained: DataFrame, count: int = DRIVERS_PER_MEMBER, denoise: bool = True) -> DataFrame:
-    """Add ``drivers``: the ``count`` largest contributions by size, the later feature first on ties.
+    """Add ``place_1``, ``place_2``, ...: where the ``count`` largest contributions are, the later first on ties.
 
-    With ``denoise``, they are compared at nine decimals, so that rounding noise counts as a tie or as 0.
+    With ``denoise``, sizes are compared at nine decimals, so that rounding noise counts as a tie or as 0.
     """
-    values = {f"_{name}": _contribution(place, denoise) for place, name in enumerate(FEATURES)}
-    candidates = ", ".join(
-        f"struct(abs(_{name}) AS size, {place} AS place, '{name}' AS feature, _{name} AS contribution)"
-        for place, name in enumerate(FEATURES)
-    )
-    strongest = F.expr(f"slice(sort_array(array({candidates}), false), 1, {count})")
-    return explained.withColumns(values).withColumn("drivers", strongest).drop(*values)
+    width = len(FEATURES)
+    last_first = (F.abs(_denoised(f"get(contributions, {place})", denoise)) for place in reversed(range(width)))
+    ranked = explained.withColumns({"_sizes": F.array(*last_first), "_found": F.lit(0)})
+    ranked = ranked.withColumn("_sorted", F.sort_array("_sizes"))
+    for rank in range(1, count + 1):
+        # Sorting plain doubles is several times faster than sorting structs. Each size is then looked up,
+        # and one that equals the size before it is searched for behind that one's position.
+        size = f"get(_sorted, {width - rank})"
+        behind = f"_found + array_position(slice(_sizes, _found + 1, {width}), {size})"
+        found = f"int(if({size} = get(_sorted, {width - rank + 1}), {behind}, array_position(_sizes, {size})))"
+        ranked = ranked.withColumn("_found", F.expr(found)).withColumn(f"place_{rank}", F.expr(f"{width} - _found"))
+    return ranked.drop("_sizes", "_sorted", "_found")
 
 
 def driver_columns(count: int = DRIVERS_PER_MEMBER) -> list[Column]:
-    """``driver_k``, ``driver_k_impact`` and ``driver_k_label`` from the ``drivers`` array.
-
-    The label follows the sign before rounding, so an impact shown as 0 can still raise the risk.
-    """
+    """``driver_k``, ``driver_k_impact`` and ``driver_k_label`` for rows that went through ``with_drivers``."""
     columns = []
     for rank in range(1, count + 1):
-        feature, contribution = f"drivers[{rank - 1}].feature", f"drivers[{rank - 1}].contribution"
+        feature, impact, raises_risk = _driver(f"place_{rank}")
         columns += [
-            F.expr(f"{feature} AS driver_{rank}"),
-            rounded(contribution, IMPACT_DECIMALS).alias(f"driver_{rank}_impact"),
-            driver_label(feature, f"{contribution} > 0").alias(f"driver_{rank}_label"),
+            feature.alias(f"driver_{rank}"),
+            impact.alias(f"driver_{rank}_impact"),
+            driver_label(feature, raises_risk).alias(f"driver_{rank}_label"),
         ]
     return columns
 
 
 def top_drivers(explained: DataFrame, count: int = DRIVERS_PER_MEMBER) -> DataFrame:
     """One row per member row and ``driver_rank``."""
+    places = F.posexplode(F.array(*(f"place_{rank}" for rank in range(1, count + 1))))
+    feature, impact, raises_risk = _driver("place")
     return (
         with_drivers(explained, count)
-        .select("row_id", "client_id", "member_id", F.posexplode("drivers").alias("place", "driver"))
+        .select("row_id", "client_id", "member_id", "contributions", places.alias("above", "place"))
         .select(
             "row_id",
-            F.expr("place + 1 AS driver_rank"),
+            F.expr("above + 1 AS driver_rank"),
             "client_id",
             "member_id",
-            "driver.feature",
-            rounded("driver.contribution", IMPACT_DECIMALS).alias("impact"),
-            F.expr("driver.contribution > 0 AS raises_risk"),
+            feature.alias("feature"),
+            impact.alias("impact"),
+            raises_risk.alias("raises_risk"),
         )
     )
 
