@@ -36,6 +36,7 @@ def _options(today: date) -> dict[str, tuple[str, dict]]:
         "client": ("--client", {"help": "the one client to audit"}),
         "filename": ("--file", {"help": "name of the upload to audit (default: the newest)"}),
         "full_grid": ("--full-grid", {"action": "store_true", "help": "tune trees over 81 settings instead of 8"}),
+        "files_per_batch": ("--files-per-batch", {"type": int, "help": "work off a backlog in steps of this size"}),
         "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, for example every '5 minutes'"}),
     }
 

@@ -67,13 +67,15 @@ def audit_members(
 
 
 def newest_files(raw_files: DataFrame, client: str | None = None, filename: str | None = None) -> DataFrame:
-    """Each client's most recent upload, optionally of one client or one file name. Texts are not sorted."""
+    """Each client's most recent upload, optionally of one client or one file name."""
     listing = raw_files.select(key_client().alias("client_id"), "object_key", "modified_at")
     if client is not None:
         listing = listing.where(F.col("client_id") == client)
     if filename is not None:
         listing = listing.where(raw_filename() == filename)
-    newest = latest(listing, ["client_id"], ["modified_at", "object_key"]).select("object_key")
+    newest = materialize(latest(listing, ["client_id"], ["modified_at", "object_key"]).select("object_key"))
+    if (client is not None or filename is not None) and newest.isEmpty():
+        raise FileNotFoundError(f"no upload matches {client or '*'}/raw/{filename or '*'}")
     return raw_files.join(newest, "object_key", "left_semi")
 
 
@@ -91,9 +93,7 @@ def audit_uploads(
     ``status`` is ``rejected`` for a file that lacks the ``missing_columns``, ``untrainable`` for one with
     too few rows in a class, and ``reported`` otherwise.
     """
-    files = materialize(newest_files(raw_files, client, filename))
-    if (client is not None or filename is not None) and files.isEmpty():
-        raise FileNotFoundError(f"no upload matches {client or '*'}/raw/{filename or '*'}")
+    files = newest_files(raw_files, client, filename)
     members = materialize(good_member_records(files).selectExpr("record_no AS row_id", "client_id", *MEMBER_COLUMNS))
     reports = audit_members(members, store_dir, run_at, settings, search).reports
     status = "CASE WHEN NOT accepted THEN 'rejected' WHEN report_key IS NULL THEN 'untrainable' ELSE 'reported' END"

@@ -11,12 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.functions.evaluation import fence
 from stayline.functions.members import is_complete, unusable_features
 from stayline.models.scaling import feature_stats, unpack
 from stayline.models.scores import with_scores
 from stayline.models.shards import Record, per_record
 from stayline.operators.skew import attach
-from stayline.schemas import FEATURES
+from stayline.schemas import FEATURES, ddl
 from stayline.session import task_count
 
 # Eigenvalues of a correlation matrix below this share of the largest are rounding noise of collinearity.
@@ -100,7 +101,7 @@ def explain(members: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def explain_correlated(members: DataFrame, models: DataFrame) -> DataFrame:
-    """Scored rows with ``contributions`` that share credit among correlated features.
+    """For every scored ``row_id``, ``contributions`` that share credit among correlated features.
 
     A set of features is worth the margin that a least-squares fit predicts from them alone. That is
     linear in the row, and so are the Shapley values: one 8 x 8 matrix per client, worked out from
@@ -111,17 +112,18 @@ def explain_correlated(members: DataFrame, models: DataFrame) -> DataFrame:
     stats = feature_stats(complete, F.expr(f"array({covariances}) AS covariances")).selectExpr(
         "client_id", "means AS centres", "deviations", "covariances"
     )
+    arrays = ["centres", *(f"to_{name}" for name in FEATURES)]
     credit = per_record(
         models.join(stats, "client_id").repartition(task_count(members.sparkSession)),
         _credit_matrix,
-        "client_id string, centres array<double>, credit array<double>",
+        ddl({"client_id": "string"} | dict.fromkeys(arrays, "array<double>")),
     )
-    shares = (
-        " + ".join(f"credit[{place}] * ({name} - centres_{name})" for place, name in enumerate(FEATURES, first))
-        for first in range(0, len(FEATURES) ** 2, len(FEATURES))
-    )
-    return attach(complete, unpack(credit, "centres")).selectExpr(
-        *members.columns, f"array({', '.join(shares)}) AS contributions"
+    centred = {f"centred_{name}": F.expr(f"coalesce({name} - centres_{name}, 0D)") for name in FEATURES}
+    shares = (" + ".join(f"to_{credited}_{name} * centred_{name}" for name in FEATURES) for credited in FEATURES)
+    return fence(
+        attach(complete, unpack(credit, *arrays))
+        .withColumns(centred)
+        .selectExpr("row_id", "client_id", f"array({', '.join(shares)}) AS contributions")
     )
 
 
@@ -141,4 +143,4 @@ def _credit_matrix(client: Record) -> Record:
     # A set counts for the features in it and against the others, by how many other features it holds.
     weights = np.array([1 / (width * comb(width - 1, others)) for others in range(width)])
     signed = (2 * known - 1) * weights[known.sum(axis=1, keepdims=True) - known]
-    return client | {"credit": (signed.T @ slopes * per_unit).ravel()}
+    return client | {f"to_{name}": row for name, row in zip(FEATURES, signed.T @ slopes * per_unit)}

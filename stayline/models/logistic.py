@@ -4,8 +4,9 @@ What to fit is a table of *trials*: ``client_id``, its ``train_rows``, ``setting
 ``class_weight`` and the fold that is ``left_out``. Each trial is scaled and fitted on the other folds.
 It minimises ``c`` times the weighted logistic loss plus half the squared feature coefficients.
 
-Newton's method needs only sums over rows. A client that fits one shard iterates inside its task. A
-larger one is sharded, and every iteration is a Spark job that adds up the shards' sums.
+Newton's method needs only sums over rows. A client that fits one shard iterates inside its task. For a
+larger one, the first shard's fit is merely the starting point. Every further iteration is a Spark job
+that adds up the sums of all shards, which are packed once and not shuffled again.
 """
 
 from itertools import groupby
@@ -18,24 +19,35 @@ from pyspark.sql import functions as F
 
 from stayline.models.metrics import COUNTS
 from stayline.models.scaling import feature_stats
-from stayline.models.shards import Record, add_arrays, count_outcomes, feature_matrix, per_record, per_shard
+from stayline.models.shards import (
+    SHARD_OF_ROW,
+    Record,
+    add_arrays,
+    cogroup,
+    count_outcomes,
+    feature_matrix,
+    per_record,
+    per_shard,
+)
 from stayline.models.splits import rows_by_left_out
-from stayline.operators.skew import attach
+from stayline.operators.skew import Lookup, attach
 from stayline.schemas import FEATURES
 from stayline.session import materialize
 
-SHARD_ROWS = 200_000
+SHARD_ROWS = 50_000
 MAX_ITERATIONS = 1000
 # A search ends after a step this small. Each step squares the error, so about 1e-12 of it remains.
 TOLERANCE = 1e-6
 
 _TRIAL_KEY = ["client_id", "setting_no", "left_out"]
 _KEY = "client_id string, setting_no int, left_out int"
-_FIT = f"{_KEY}, means array<double>, scales array<double>, point array<double>, outcomes array<bigint>"
-_SEARCH = (
-    f"{_FIT}, c double, class_weight string, n_rows bigint, churners bigint, "
-    "last_point array<double>, last_loss double, converged boolean"
+_FIT = (
+    f"{_KEY}, c double, class_weight string, shards bigint, "
+    "means array<double>, scales array<double>, point array<double>, outcomes array<bigint>"
 )
+_SEARCH = f"{_FIT}, n_rows bigint, churners bigint, last_point array<double>, last_loss double, converged boolean"
+_BLOCK = "client_id string, shard int, packed binary"
+_PARTIALS = f"partials array<struct<{_KEY}, sums array<double>>>"
 _NOISE = 1e-9
 _TERMS = len(FEATURES) + 1
 _PENALTY = np.array([0.0] + [1.0] * len(FEATURES))
@@ -56,12 +68,16 @@ def judge(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
 
 def _fit(rows: DataFrame, trials: DataFrame, shard_rows: int) -> DataFrame:
     rows = rows.select("client_id", "row_id", *FEATURES, "churned", "fold")
-    shard_counts = trials.selectExpr("client_id", f"ceil(train_rows / {shard_rows}) AS shards").distinct()
-    fits = per_shard(rows, trials, shard_counts.where("shards = 1"), _fit_in_task, _FIT)
-    large = trials.where(f"train_rows > {shard_rows}")
+    trials = trials.withColumn("shards", F.expr(f"ceil(train_rows / {shard_rows})"))
+    shard_counts = Lookup.of(trials.select("client_id", "shards").distinct())
+    first_shards = attach(rows, shard_counts).withColumn("shard", F.expr(SHARD_OF_ROW)).where("shard = 0")
+    fits = cogroup(first_shards, trials.withColumn("shard", F.lit(0)), "shard", _fit_in_task, _FIT)
+    large = shard_counts.table.where("shards > 1")
     if large.isEmpty():
         return fits
-    return fits.unionByName(_fit_across_tasks(rows, large, materialize(shard_counts.where("shards > 1"))).select(*fits.columns))
+    fits = materialize(fits)
+    finished = _fit_across_tasks(rows, fits.where("shards > 1"), large)
+    return fits.where("shards = 1").unionByName(finished.select(*fits.columns))
 
 
 def _fit_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
@@ -93,31 +109,36 @@ def _fit_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
     return fits
 
 
-def _fit_across_tasks(rows: DataFrame, trials: DataFrame, shard_counts: DataFrame) -> DataFrame:
-    rows = materialize(attach(rows, shard_counts, how="left_semi"))
+def _fit_across_tasks(rows: DataFrame, starts: DataFrame, shard_counts: DataFrame) -> DataFrame:
+    blocks = materialize(per_shard(rows, shard_counts.drop("shards"), shard_counts, _pack_block, _BLOCK))
     by = ["client_id", "left_out"]
-    stats = feature_stats(rows_by_left_out(rows, trials), F.expr("count_if(churned = 1) AS churners"), by=by)
+    stats = feature_stats(rows_by_left_out(rows, starts), F.expr("count_if(churned = 1) AS churners"), by=by)
     searches = materialize(
-        trials.join(stats, by).selectExpr(
-            "*", f"array_repeat(0D, {_TERMS}) AS point", "double('inf') AS last_loss", "false AS converged"
-        )
+        starts.drop("means", "scales").join(stats, by).selectExpr("*", "double('inf') AS last_loss", "false AS converged")
     )
     for _ in range(MAX_ITERATIONS):
-        unfinished = searches.where("NOT converged")
-        if unfinished.isEmpty():
+        unfinished = Lookup.of(
+            searches.where("NOT converged").groupBy("client_id").agg(F.expr("collect_list(struct(*)) AS searches"))
+        )
+        if not unfinished.n_bytes:
             break
-        partials = per_shard(rows, unfinished, shard_counts, _shard_sums, f"{_KEY}, sums array<double>")
-        with_sums = searches.join(add_arrays(partials, _TRIAL_KEY, "sums"), _TRIAL_KEY, "left")
-        searches = materialize(per_record(with_sums, _newton_step, _SEARCH))
+        partials = per_record(attach(blocks, unfinished, spread_by=["shard"]), _block_sums, _PARTIALS)
+        sums = add_arrays(partials.select(F.inline("partials")), _TRIAL_KEY, "sums")
+        searches = materialize(per_record(searches.join(sums, _TRIAL_KEY, "left"), _newton_step, _SEARCH))
     return searches
 
 
-def _shard_sums(rows: pa.Table, searches: pa.Table) -> list[Record]:
-    values, churned, folds = feature_matrix(rows), rows["churned"].to_numpy(), rows["fold"].to_numpy()
-    return [
-        search | {"sums": _sums(_design(values, search), churned, folds != search["left_out"], search)}
-        for search in searches.to_pylist()
-    ]
+def _pack_block(rows: pa.Table, shard: pa.Table) -> list[Record]:
+    packed = np.column_stack([feature_matrix(rows), rows["churned"], rows["fold"]])
+    return [shard.to_pylist()[0] | {"packed": packed.tobytes()}]
+
+
+def _block_sums(block: Record) -> Record:
+    packed = np.frombuffer(block["packed"]).reshape(-1, len(FEATURES) + 2)
+    values, churned, folds = packed[:, :-2], packed[:, -2].astype(int), packed[:, -1]
+    one_per_fold = {search["left_out"]: search for search in block["searches"]}
+    inputs = {fold: (_design(values, search), churned, folds != fold) for fold, search in one_per_fold.items()}
+    return {"partials": [search | {"sums": _sums(*inputs[search["left_out"]], search)} for search in block["searches"]]}
 
 
 def _design(values: np.ndarray, search: Record) -> np.ndarray:

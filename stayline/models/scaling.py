@@ -34,10 +34,14 @@ def feature_stats(rows: DataFrame, *aggregates: Column, by: Sequence[str] = ("cl
 def unpack(per_client: DataFrame, *arrays: str) -> DataFrame:
     """Replace arrays in feature order by one column each, such as ``means_age``.
 
-    Done before a join, it keeps bounds checks out of the code that Spark generates per member row, which
-    would otherwise outgrow what the JVM is willing to compile.
+    Done before a join, it keeps bounds and null checks out of the code that Spark generates per member
+    row, which would otherwise outgrow what the JVM is willing to compile.
     """
-    elements = (f"{array}[{place}] AS {array}_{name}" for array in arrays for place, name in enumerate(FEATURES))
+    elements = (
+        f"coalesce({array}[{place}], 0D) AS {array}_{name}"
+        for array in arrays
+        for place, name in enumerate(FEATURES)
+    )
     return per_client.selectExpr(f"* EXCEPT ({', '.join(arrays)})", *elements)
 
 
@@ -55,7 +59,7 @@ def weighted_feature_matrix(members: DataFrame) -> DataFrame:
     """Labelled rows with standardised features and the weight that balances their client's classes."""
     labelled = members.where(is_labelled())
     stats = feature_stats(labelled, F.expr("count_if(churned = 1) AS churners"))
-    return attach(labelled, unpack(stats, "means", "scales")).select(
+    return attach(labelled, unpack(stats.drop("deviations"), "means", "scales")).select(
         "row_id",
         "client_id",
         "churned",

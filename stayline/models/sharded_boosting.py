@@ -6,6 +6,8 @@ up, and the best cuts follow from the totals. Only histograms are shuffled, and
 trees all lie in the shared folder, so a lost executor costs no more than its running tasks.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,10 +17,10 @@ from stayline.models import histograms, trees
 from stayline.models.metrics import COUNTS, confusion_counts
 from stayline.models.shards import Record, add_arrays, cogroup, feature_matrix, per_record, per_shard
 from stayline.models.splits import rows_by_left_out
-from stayline.operators.skew import attach
+from stayline.operators.skew import Lookup, attach
 from stayline.schemas import FEATURES, TREE_NODES
 from stayline.session import materialize, scratch_folder
-from stayline.sinks.tables import save
+from stayline.sinks.tables import save, write_table
 
 SHARD_ROWS = 100_000
 
@@ -28,6 +30,8 @@ _SETTINGS = f"{_KEY}, max_depth int, learning_rate double, churner_weight double
 _SEQUENCE = f"{_SETTINGS}, left_out int, n_trees int, train_rows bigint, edges array<double>, prior double"
 _BLOCK = f"{_KEY}, shard int, cells binary, churned binary, margins binary"
 _TREE = f"{_SETTINGS}, cuts array<int>, leaf_sums array<double>"
+# An upper bound for one growing tree: per leaf an int cut and two doubles, plus its key and settings.
+_TREE_BYTES = "20 * shiftleft(1L, max_depth) + octet_length(client_id) + 200"
 
 
 def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -36,20 +40,23 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
     sequences = materialize(_binned_sequences(rows, trials))
     shard_counts = sequences.selectExpr("client_id", f"ceil(train_rows / {shard_rows}) AS shards").distinct()
     blocks = per_shard(rows, sequences, shard_counts, _pack_blocks, _BLOCK)
-    n_trees, max_depth = sequences.selectExpr("max(n_trees)", "max(max_depth)").first()
+    n_trees, max_depth, tree_bytes = sequences.selectExpr("max(n_trees)", "max(max_depth)", f"sum({_TREE_BYTES})").first()
+
+    def per_block(tree: DataFrame, function: Callable[[Record], Record], schema: str) -> DataFrame:
+        return per_record(attach(blocks, Lookup(tree, tree_bytes), _SEQUENCE_KEY, spread_by=["shard"]), function, schema)
 
     for tree_no in range(n_trees):
         # Two folders take turns, so the blocks never occupy more than twice their size.
         blocks = save(blocks, f"{folder}/blocks_{tree_no % 2}")
         tree = sequences.where(f"n_trees > {tree_no}").drop("edges").withColumn("cuts", F.expr("array_repeat(0, 0)"))
         for level in range(max_depth):
-            growing = attach(blocks, tree.where(f"max_depth > {level}"), _SEQUENCE_KEY, spread_by=["shard"])
-            sums = add_arrays(per_record(growing, _block_histogram, f"{_KEY}, sums array<double>"), _SEQUENCE_KEY, "sums")
-            tree = per_record(tree.join(sums, _SEQUENCE_KEY, "left"), _add_level, _TREE)
-            tree = save(tree, f"{folder}/level_{level}/tree_no={tree_no}")
-        blocks = per_record(attach(blocks, tree, _SEQUENCE_KEY, spread_by=["shard"]), _add_tree, _BLOCK)
+            partials = per_block(tree.where(f"max_depth > {level}"), _block_histogram, f"{_KEY}, sums array<double>")
+            with_sums = tree.join(add_arrays(partials, _SEQUENCE_KEY, "sums"), _SEQUENCE_KEY, "left")
+            tree = materialize(per_record(with_sums, _add_level, _TREE))
+        write_table(tree, f"{folder}/trees/tree_no={tree_no}")
+        blocks = per_block(tree, _add_tree, _BLOCK)
 
-    grown = spark.read.schema(f"{_TREE}, tree_no int").parquet(f"{folder}/level_{max_depth - 1}")
+    grown = spark.read.schema(f"{_TREE}, tree_no int").parquet(f"{folder}/trees")
     with_bins = grown.join(sequences.select(*_SEQUENCE_KEY, "edges", "prior"), _SEQUENCE_KEY)
     written = materialize(per_record(with_bins, _with_nodes, f"{_KEY}, tree_no int, nodes {TREE_NODES}"))
     return written.join(trials, _SEQUENCE_KEY).where("tree_no < n_trees")

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayline.operators.skew import attach
+from stayline.operators.skew import Lookup, attach
 from stayline.schemas import FEATURES
 from stayline.session import task_count
 
 Record = dict[str, object]
 ShardFunction = Callable[[pa.Table, pa.Table], pa.Table | list[Record]]
 
+SHARD_OF_ROW = "int(pmod(hash(row_id), shards))"
+
 
 def feature_matrix(rows: pa.Table) -> np.ndarray:
     """The eight features as columns of doubles, with NaN for null."""
@@ -56,9 +58,12 @@ def per_shard(
     rows: DataFrame, models: DataFrame, shard_counts: DataFrame, function: ShardFunction, schema: str
 ) -> DataFrame:
     """Call ``function`` for every shard of the clients in ``shard_counts`` (``client_id``, ``shards``)."""
-    dealt = attach(rows, shard_counts).withColumn("shard", F.expr("int(pmod(hash(row_id), shards))"))
-    shards = shard_counts.selectExpr("client_id", "explode(sequence(0, int(shards) - 1)) AS shard")
-    return cogroup(dealt.drop("shards"), attach(shards, models, spread_by=["shard"]), "shard", function, schema)
+    counts = Lookup.of(shard_counts)
+    dealt = attach(rows, counts).withColumn("shard", F.expr(SHARD_OF_ROW))
+    copied = attach(models, counts, spread_by=models.columns[:2]).withColumn(
+        "shard", F.expr("explode(sequence(0, int(shards) - 1))")
+    )
+    return cogroup(dealt.drop("shards"), copied, "shard", function, schema)
 
 
 def per_record(records: DataFrame, function: Callable[[Record], Record], schema: str) -> DataFrame:

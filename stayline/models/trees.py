@@ -20,7 +20,7 @@ from stayline.schemas import FEATURES
 from stayline.session import task_count
 
 MIN_SHARD_ROWS = 4_000
-MAX_SHARD_ROWS = 100_000
+MAX_SHARD_ROWS = 200_000
 
 _PATTERNS = 2 ** len(FEATURES)
 _LEAVES_PER_STEP = 64
@@ -46,9 +46,9 @@ def explain(members: DataFrame, trees: DataFrame) -> DataFrame:
 
 
 def _apply(members: DataFrame, trees: DataFrame, function: ShardFunction, added: str) -> DataFrame:
-    # Shards stay small until a client fills the cluster, then grow, which keeps the tree copies few.
+    # Shards stay small until a client has several per task, then grow, which keeps the tree copies few.
     shards = (
-        f"greatest(least(ceil(count(*) / {MIN_SHARD_ROWS}), {task_count(members.sparkSession)}), "
+        f"greatest(least(ceil(count(*) / {MIN_SHARD_ROWS}), {8 * task_count(members.sparkSession)}), "
         f"ceil(count(*) / {MAX_SHARD_ROWS})) AS shards"
     )
     shard_counts = members.groupBy("client_id").agg(F.expr(shards)).join(trees, "client_id", "left_semi")

@@ -76,10 +76,14 @@ def visit_velocity(checkins: DataFrame, day: date) -> DataFrame:
     return counts.drop("visits_next_30_days").withColumn("velocity", velocity())
 
 
-def daypart_counts(condition: str) -> str:
-    """SQL aggregate: the visits that meet a condition, as an array with one count per band of the day."""
-    counts = (f"count_if({condition} AND hour(checkin_at) DIV 6 = {band})" for band in range(len(DAYPARTS)))
-    return f"array({', '.join(counts)})"
+def with_daypart(visits: DataFrame) -> DataFrame:
+    """Add each visit's ``daypart``, its band's place in ``DAYPARTS``."""
+    return visits.withColumn("daypart", F.expr(f"hour(checkin_at) DIV {24 // len(DAYPARTS)}"))
+
+
+def daypart_counts(condition: str) -> Column:
+    """Aggregate the visits that meet a condition into an array with one count per band of the day."""
+    return F.array(*(F.expr(f"count_if({condition} AND daypart = {band})") for band in range(len(DAYPARTS))))
 
 
 def daypart_total(counts: str) -> str:
@@ -103,11 +107,11 @@ def daypart_shift(checkins: DataFrame, day: date) -> DataFrame:
     """How far each member's time of day moved between the two windows; needs a visit in both."""
     bands = ", ".join(f"'{name}'" for name in DAYPARTS)
     return (
-        distinct_visits(checkins.where(during(day, -2 * WINDOW_DAYS, 0)))
+        with_daypart(distinct_visits(checkins.where(during(day, -2 * WINDOW_DAYS, 0))))
         .groupBy(*MEMBER_KEY)
         .agg(
-            F.expr(daypart_counts(previous_window(day))).alias("earlier"),
-            F.expr(daypart_counts(last_window(day))).alias("later"),
+            daypart_counts(previous_window(day)).alias("earlier"),
+            daypart_counts(last_window(day)).alias("later"),
         )
         .where("array_max(earlier) > 0 AND array_max(later) > 0")
         .select(

@@ -7,6 +7,7 @@ ranking them nor attaching them to the watchlist needs a window or a join.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayline.functions.evaluation import fence
 from stayline.functions.numbers import rounded
 from stayline.functions.wording import driver_label
 from stayline.operators.watchlists import WATCHLIST_COLUMNS, ranked_watchlist
@@ -16,6 +17,8 @@ from stayline.settings import DEFAULT_SETTINGS, DRIVERS_PER_MEMBER, MACRO_DRIVER
 NOISE_DECIMALS = 9
 IMPACT_DECIMALS = 4
 
+_ROW = ("row_id", "client_id", "member_id")
+
 
 def _denoised(contribution: str, denoise: bool = True) -> Column:
     return rounded(contribution, NOISE_DECIMALS) if denoise else F.expr(contribution)
@@ -52,7 +55,7 @@ def with_drivers(explained: DataFrame, count: int = DRIVERS_PER_MEMBER, denoise:
         behind = f"_found + array_position(slice(_sizes, _found + 1, {width}), {size})"
         found = f"int(if({size} = get(_sorted, {width - rank + 1}), {behind}, array_position(_sizes, {size})))"
         ranked = ranked.withColumn("_found", F.expr(found)).withColumn(f"place_{rank}", F.expr(f"{width} - _found"))
-    return ranked.drop("_sizes", "_sorted", "_found")
+    return fence(ranked.drop("_sizes", "_sorted", "_found"))
 
 
 def driver_columns(count: int = DRIVERS_PER_MEMBER) -> list[Column]:
@@ -73,8 +76,8 @@ def top_drivers(explained: DataFrame, count: int = DRIVERS_PER_MEMBER) -> DataFr
     places = F.posexplode(F.array(*(f"place_{rank}" for rank in range(1, count + 1))))
     feature, impact, raises_risk = _driver("place")
     return (
-        with_drivers(explained, count)
-        .select("row_id", "client_id", "member_id", "contributions", places.alias("above", "place"))
+        with_drivers(explained.select(*_ROW, "contributions"), count)
+        .select("*", places.alias("above", "place"))
         .select(
             "row_id",
             F.expr("above + 1 AS driver_rank"),
@@ -87,11 +90,14 @@ def top_drivers(explained: DataFrame, count: int = DRIVERS_PER_MEMBER) -> DataFr
     )
 
 
+def labelled_drivers(explained: DataFrame, count: int = DRIVERS_PER_MEMBER) -> DataFrame:
+    """One row per member row with its drivers side by side."""
+    return with_drivers(explained.select(*_ROW, "contributions"), count).select(*_ROW, *driver_columns(count))
+
+
 def watchlist_with_drivers(explained: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The ranked watchlist with each member's drivers. Sentences are added after the ranking's shuffle."""
-    narrow = explained.select(
-        "row_id", "client_id", "member_id", "churn_probability", "risk_level", "membership_fee", "contributions"
-    )
+    narrow = explained.select(*_ROW, "churn_probability", "risk_level", "membership_fee", "contributions")
     return with_drivers(ranked_watchlist(narrow, settings)).select(*WATCHLIST_COLUMNS, *driver_columns())
 
 

@@ -1,36 +1,55 @@
-"""Joins and numbering that stay balanced when one client holds a large share of all rows.
-
-Tables with a row per client grow with the business, so none of them is broadcast by force: Spark
-broadcasts one while its size is under the session's threshold and shuffles it beyond.
-"""
+"""Joins, numbering and "latest row" that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.session import materialize
 
-SALTS = 16
+BROADCAST_BYTES = 32 * 2**20
+SALTS = 32
 ROWS_PER_BLOCK = 100_000
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A computed table with few rows per key and a known size, ready to be joined to many rows per key.
+
+    Tables with a row per client or file grow with the business, and Spark's estimates of derived tables
+    can be far off in both directions. So the size is measured, and it alone decides on a broadcast.
+    """
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Compute a table once and measure it by the length of its rows as JSON."""
+        table = materialize(table)
+        (n_bytes,) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+        return cls(table, n_bytes)
+
+
 def attach(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     on: Sequence[str] = ("client_id",),
     how: str = "inner",
     spread_by: Sequence[str] = ("row_id",),
 ) -> DataFrame:
-    """Join many ``rows`` per key to a ``lookup`` with few rows per key.
+    """Join a lookup to ``rows``: by broadcast while it is small, else by a shuffle that spreads hot keys.
 
-    The join is salted with a hash of ``spread_by``, which gives the same salt when a task is retried.
-    Besides spreading a hot key, the salt makes Spark shuffle a lookup that was just aggregated by that
-    key once more; adaptive execution splits skewed partitions only when both sides come from a shuffle.
+    The salt is a hash of ``spread_by``, so a retried task gives the same one. It also puts both sides
+    behind a shuffle of their own, which is what adaptive execution needs to split a partition further.
     """
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if lookup.n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup.table), list(on), how)
     salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {SALTS}))"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    copies = lookup.table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def number_rows(
@@ -106,10 +125,14 @@ def running_total(
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Keep each key's row with the greatest ``order``, nulls counting as least, next to any ``aggregates``.
 
-    As an aggregate rather than a window, it sends one row per key and task through the shuffle.
+    As an aggregate rather than a window, it sends one row per key and task through the shuffle. Spark
+    sorts for this aggregate, and a hash in front of the key spares it comparing ids that start alike.
     """
     others = ", ".join(f"`{column}`" for column in rows.columns if column not in key)
-    grouped = rows.groupBy(*key).agg(
-        F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _latest"), *aggregates
+    grouped = (
+        rows.withColumn("_hash", F.xxhash64(*key))
+        .groupBy("_hash", *key)
+        .agg(F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _latest"), *aggregates)
+        .drop("_hash")
     )
     return grouped.select(*("_latest.*" if column == "_latest" else column for column in grouped.columns))

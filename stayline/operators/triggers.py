@@ -31,23 +31,21 @@ def member_months(checkins: DataFrame, memberships: DataFrame, days: Sequence[da
     Members without a visit in the last 30 days are left out. They have lapsed already, and would make
     the absence of any habit look like the strongest trigger.
     """
-
-    def habits_on(day: date) -> str:
-        return (
-            f"struct(DATE '{day}' AS snapshot_date, "
-            f"{attendance.daypart_counts(attendance.previous_window(day))} AS earlier, "
-            f"{attendance.daypart_counts(attendance.last_window(day))} AS later, "
-            f"count_if({attendance.next_window(day)}) = 0 AS churned)"
-        )
-
     span = attendance.during(min(days), -2 * WINDOW_DAYS, (max(days) - min(days)).days + WINDOW_DAYS)
     change, shift = attendance.velocity(), attendance.daypart_distance("later", "earlier")
     return (
-        attendance.distinct_visits(checkins.where(span))
-        .groupBy(*MEMBER_KEY)
-        .agg(F.expr(f"array({', '.join(map(habits_on, days))}) AS snapshots"))
+        attendance.with_daypart(attendance.distinct_visits(checkins.where(span)))
+        .selectExpr(*MEMBER_KEY, "daypart", "date(checkin_at) AS day")
+        .withColumn("snapshot_date", F.explode(F.lit(list(days))))
+        .withColumn("window_no", F.expr(f"floor(datediff(day, snapshot_date) / {WINDOW_DAYS})"))
+        .where("window_no BETWEEN -2 AND 0")
+        .groupBy(*MEMBER_KEY, "snapshot_date")
+        .agg(
+            attendance.daypart_counts("window_no = -2").alias("earlier"),
+            attendance.daypart_counts("window_no = -1").alias("later"),
+            F.expr("max(window_no) < 0 AS churned"),
+        )
         .join(current_records(memberships, "joined_on", "cancelled_on"), MEMBER_KEY)
-        .select(*MEMBER_KEY, "joined_on", "cancelled_on", F.inline("snapshots"))
         .withColumn("visits_last_30_days", F.expr(attendance.daypart_total("later")))
         .withColumn("visits_prev_30_days", F.expr(attendance.daypart_total("earlier")))
         .where(f"{IS_ACTIVE} AND visits_last_30_days > 0")

@@ -12,6 +12,7 @@ from stayline.operators.features import member_features
 from stayline.operators.watchlists import ranked_watchlist
 from stayline.plans.defaults import TODAY, midnight, output_folder, store_folder
 from stayline.schemas import LOGISTIC_REGRESSION
+from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sinks.tables import save, save_by_client
 from stayline.sources.tables import read_member_csv, read_member_table, read_table, read_tables
@@ -107,7 +108,8 @@ def daily_intervention_list(
     A withheld age counts as the model's mean age. The list replaces that day's part of ``intervention_lists``.
     """
     checkins, memberships, models = read_tables(spark, data_dir, "checkins", "memberships", "linear_models")
-    scored = linear.score_without_age(member_features(checkins, memberships, day), models, use_client_mean=False)
+    members = materialize(member_features(checkins, memberships, day))
+    scored = linear.score_without_age(members, models, use_client_mean=False)
     score = ["churn_probability", "risk_level", "membership_fee"]
     ranked = ranked_watchlist(scored.select("client_id", "member_id", *score, "last_visit_at"), settings, "member_id")
     listed = ranked.select("client_id", "member_id", "list_rank", *score, "short_term_var", "long_term_var", "last_visit_at")

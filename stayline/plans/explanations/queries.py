@@ -9,6 +9,7 @@ from stayline.models import linear, trees
 from stayline.operators import drivers
 from stayline.operators.watchlists import at_risk
 from stayline.plans.defaults import TODAY, output_folder
+from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sinks.tables import save_by_client
 from stayline.sources.tables import read_tables
@@ -46,7 +47,7 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_driver_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored member's three drivers side by side, each with a plain-English sentence."""
-    return drivers.with_drivers(_explained(spark, data_dir)).select("row_id", "client_id", "member_id", *drivers.driver_columns())
+    return drivers.labelled_drivers(_explained(spark, data_dir))
 
 
 def watchlist_with_drivers(
@@ -64,6 +65,22 @@ def watchlist_with_drivers(
     return save_by_client(listed, f"{output_folder(spark, output_dir)}/watchlists", day)
 
 
+def boosted_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: date = TODAY,
+    settings: AuditSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The watchlist with three explained drivers per member, for clients that are served by boosted trees.
+
+    It replaces that day's part of ``boosted_watchlists``.
+    """
+    # Ranking reads its input twice, and the trees should be applied only once.
+    listed = materialize(at_risk(_explained_by_trees(spark, data_dir), settings))
+    return save_by_client(drivers.watchlist_with_drivers(listed, settings), f"{output_folder(spark, output_dir)}/boosted_watchlists", day)
+
+
 def macro_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features that most often push a client's members, listed or not, towards leaving."""
     return drivers.macro_drivers(_explained(spark, data_dir))

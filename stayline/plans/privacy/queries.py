@@ -32,6 +32,11 @@ def raw_data_expiry(spark: SparkSession, data_dir: str, output_dir: str | None =
     return schedule
 
 
+def rights_request_deadlines(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+    """Track every data-rights request against the answer time that the privacy policy promises."""
+    return rights.request_deadlines(read_table(spark, data_dir, "rights_requests"), day)
+
+
 def client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every table without the clients who asked for erasure, and confirm what went."""
     tables = {name: read_table(spark, data_dir, name) for name in CLIENT_TABLES}

@@ -1,7 +1,8 @@
 """The streaming jobs, run over whatever has arrived in a data folder.
 
 Each processes the files that are new since its last run with the same ``output_dir``, stops, and
-returns the current result. With ``every``, such as "5 minutes", it keeps running instead.
+returns the current result. With ``every``, such as "5 minutes", it keeps running instead, and
+``files_per_batch`` limits how much of a backlog one batch takes.
 """
 
 from datetime import date
@@ -22,24 +23,24 @@ from stayline.streaming.upload_status import UploadStatus
 from stayline.streaming.visit_counts import VisitCounts
 
 
-def stream_file_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_file_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Screen, validate and load member files as they arrive, and queue them for review; returns the log."""
     landing = FileLanding(spark, f"{output_folder(spark, output_dir)}/file_landing")
-    landing.run(stream_table(spark, data_dir, "raw_files"), every)
+    landing.run(stream_table(spark, data_dir, "raw_files", files_per_batch), every)
     return landing.log()
 
 
-def stream_checkin_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_checkin_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Store each visit of the check-in stream once; returns accepted, repeated, invalid and late rows per day."""
     ingest = CheckinIngest(spark, f"{output_folder(spark, output_dir)}/checkin_ingest")
-    ingest.run(stream_table(spark, data_dir, "checkins"), every)
+    ingest.run(stream_table(spark, data_dir, "checkins", files_per_batch), every)
     return ingest.daily_counts()
 
 
-def stream_visit_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_visit_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep every member's 30-day visit count current, day by day; returns the counts summed up per client."""
     counts = VisitCounts(spark, f"{output_folder(spark, output_dir)}/visit_counts")
-    counts.run(stream_table(spark, data_dir, "checkins"), every)
+    counts.run(stream_table(spark, data_dir, "checkins", files_per_batch), every)
     return counts.client_windows()
 
 
@@ -48,6 +49,7 @@ def stream_absence_alerts(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
     complete_until: date | None = TODAY,
 ) -> DataFrame:
     """Raise an alert whenever a member has stayed away for 30 days, and note when they return.
@@ -56,7 +58,7 @@ def stream_absence_alerts(
     due before it are returned.
     """
     watch = AbsenceAlerts(spark, f"{output_folder(spark, output_dir)}/absence_alerts")
-    watch.run(stream_table(spark, data_dir, "checkins"), every)
+    watch.run(stream_table(spark, data_dir, "checkins", files_per_batch), every)
     if complete_until is None:
         return watch.alerts()
     watch.close(midnight(complete_until))
@@ -68,26 +70,27 @@ def stream_member_scoring(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
     settings: AuditSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Score member rows as they arrive and extend the watchlist; returns each client's totals per tier."""
     models = read_table(spark, data_dir, "linear_models")
     scoring = MemberScoring(models, f"{output_folder(spark, output_dir)}/member_scoring", settings)
-    scoring.run(stream_table(spark, data_dir, "member_snapshots"), every)
+    scoring.run(stream_table(spark, data_dir, "member_snapshots", files_per_batch), every)
     return scoring.tier_totals()
 
 
-def stream_upload_status(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_upload_status(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply administrators' changes to the upload log as they happen; returns each client's review backlog."""
     output = output_folder(spark, output_dir)
     log = UploadLog(spark, output, initial=read_table(spark, data_dir, "uploads"))
     status = UploadStatus(log, read_table(spark, data_dir, "portal_users"), f"{output}/upload_status")
-    status.run(stream_table(spark, data_dir, "portal_requests"), every)
+    status.run(stream_table(spark, data_dir, "portal_requests", files_per_batch), every)
     return status.backlog()
 
 
-def stream_latest_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_latest_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep a catalogue of report cards current as reports are published; returns each client's newest."""
     reports = LatestReports(spark, f"{output_folder(spark, output_dir)}/latest_reports")
-    reports.run(stream_table(spark, data_dir, "report_files"), every)
+    reports.run(stream_table(spark, data_dir, "report_files", files_per_batch), every)
     return reports.newest()

@@ -14,9 +14,8 @@ Result = TypeVar("Result")
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` it uses whatever ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("stayline").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
-    )
+    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName("stayline").config(map=defaults | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

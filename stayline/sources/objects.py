@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stayline.functions import Expression, as_column
 from stayline.session import empty_table
@@ -16,14 +17,14 @@ def _key_under(spark: SparkSession, root: str, path: Expression) -> Column:
 
 
 def read_objects(
-    spark: SparkSession, root: str, pattern: str, text_column: str, streaming: bool = False
+    spark: SparkSession, root: str, pattern: str, text_column: str, stream: DataStreamReader | None = None
 ) -> DataFrame:
     """One row per file in or below the paths under ``root`` that match the glob ``pattern``.
 
     Bytes that are not UTF-8 become replacement characters, so one broken upload cannot fail a load.
     """
     files = (
-        (spark.readStream if streaming else spark.read)
+        (stream or spark.read)
         .format("binaryFile")
         .schema(_BINARY_FILE)
         .option("recursiveFileLookup", "true")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.dates import parse_report_date
+from stayline.functions.evaluation import once
 from stayline.functions.json_text import is_empty_document, parse_document, whole_document
 from stayline.functions.keys import key_basename, key_client
 from stayline.schemas import REPORT_SECTIONS, ddl
@@ -25,8 +26,7 @@ def parse_reports(report_files: DataFrame, *sections: str) -> DataFrame:
     unread = F.when(~F.col("object_key").endswith(".json"), "skipped").when(
         is_empty_document("json_text"), "empty"
     )
-    # A generator keeps later filters from being pushed below the parse, which would then run twice.
-    parsed = F.explode(F.array(F.when(F.isnull("unread"), parse_document("json_text", schema))))
+    parsed = once(F.when(F.isnull("unread"), parse_document("json_text", schema)))
     return (
         report_files.withColumn("unread", unread)
         .select("object_key", "modified_at", "unread", parsed.alias("parsed"))

@@ -46,12 +46,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as files are added to it. Each batch takes all files that have arrived."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a table as files are added to it.
+
+    A batch takes all files that have arrived, or the oldest ``files_per_batch`` of them, which lets a long
+    backlog be worked off in steps if its files were written in order of arrival.
+    """
+    reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
     if name in _OBJECT_TABLES and not exists(spark, f"{data_dir}/{name}.parquet"):
-        return read_objects(spark, data_dir, *_OBJECT_TABLES[name], streaming=True)
+        return read_objects(spark, data_dir, *_OBJECT_TABLES[name], reader)
     # The braces make the path a glob, the only form in which a stream accepts a single file too.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_member_csv(spark: SparkSession, path: str, client_id: str) -> DataFrame:

@@ -61,6 +61,18 @@ def test_boosted_watchlist_drivers_count_the_listed_members_only(spark, explaine
     assert {row[:2]: (row.macro_rank, row.members, row.avg_impact, row.prevalence_pct) for row in result} == wanted
 
 
+def test_the_boosted_watchlist_ranks_and_explains_the_listed_members(spark, explained_trees):
+    data_dir, explained = explained_trees
+    result = queries.boosted_watchlist(spark, data_dir).toPandas().sort_values("list_rank")
+    for client, (rows, base, shapley) in explained.items():
+        scores = np.round(100 / (1 + np.exp(-base - shapley.sum(axis=1))), 2)
+        strongest = np.array(FEATURES)[7 - np.abs(shapley).round(9)[:, ::-1].argmax(axis=1)]
+        wanted = rows.assign(exposure=(scores / 100 * rows.membership_fee).round(2), driver=strongest)[scores >= 70]
+        wanted = wanted.sort_values(["exposure", "row_id"], ascending=[False, True])
+        listed = result[result.client_id == client]
+        assert list(zip(listed.row_id, listed.driver_1)) == list(zip(wanted.row_id, wanted.driver))
+
+
 def test_sharding_a_client_changes_no_tree_result(spark, small_data, monkeypatch):
     members, forest = read_tables(spark, small_data, "member_snapshots", "boosted_trees")
     columns = ("row_id", "margin", "base_margin", "contributions")
@@ -101,7 +113,7 @@ def test_collinear_features_share_their_credit(spark, count):
     rows = [row | {"visits_prev_30_days": 2 * row["visits_last_30_days"]} for row in planted_members("ash", count)]
     models = frame(spark, "linear_models", [linear_model("ash", visits_last_30_days=0.5, velocity=-1.0)])
     result = linear.explain_correlated(frame(spark, "member_snapshots", rows), models).orderBy("row_id").toPandas()
-    values, found = values_of(result), np.stack(result.contributions)
+    values, found = values_of(pd.DataFrame(rows)), np.stack(result.contributions)
     np.testing.assert_allclose(found, regression_shapley_values(values, 0.5 * values[:, 2] - values[:, 7]), atol=1e-8)
     np.testing.assert_allclose(found[:, 2], found[:, 3], atol=1e-9)
 
