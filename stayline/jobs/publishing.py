@@ -10,7 +10,7 @@ from stayline.operators.drivers import watchlist_with_drivers
 from stayline.operators.reports import report_heads, stored_model_section
 from stayline.session import materialize, run_together
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
-from stayline.sinks.reports import read_written_reports, write_reports
+from stayline.sinks.reports import write_reports
 
 
 def publish_reports(
@@ -25,14 +25,12 @@ def publish_reports(
 
     The file is named after the day, so a rerun replaces that day's report and leaves the others.
     """
-    spark, filename = members.sparkSession, report_filename(run_at)
     heads, watchlist = run_together(
-        spark,
+        members.sparkSession,
         lambda: materialize(report_heads(members, explained, model_section, run_at, settings)),
         lambda: watchlist_with_drivers(explained, settings),
     )
-    write_reports(heads, watchlist, store_dir, filename)
-    return read_written_reports(spark, store_dir, filename).join(heads, "client_id", "left_semi")
+    return write_reports(heads, watchlist, store_dir, report_filename(run_at))
 
 
 def publish_with_stored_models(

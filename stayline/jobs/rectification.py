@@ -42,7 +42,9 @@ class MembershipTable:
 
     def current(self) -> DataFrame:
         """Every member's newest record, with the number of ``versions`` seen."""
-        return self._current.read_current(*MEMBER_KEY).selectExpr(*MEMBER_KEY, "* EXCEPT (client_id, member_id, batch_no)")
+        return self._current.read_current(*MEMBER_KEY).selectExpr(
+            *MEMBER_KEY, "* EXCEPT (client_id, member_id, batch_no)"
+        )
 
     def set_aside(self) -> DataFrame:
         """The records that name no member."""

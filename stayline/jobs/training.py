@@ -17,7 +17,9 @@ from stayline.session import run_together
 from stayline.sinks.tables import save, write_table
 
 
-def fit_models(training: TrainingSet, candidate: Candidate, output_dir: str, scores: DataFrame | None = None) -> DataFrame:
+def fit_models(
+    training: TrainingSet, candidate: Candidate, output_dir: str, scores: DataFrame | None = None
+) -> DataFrame:
     """Fit and save one model per trainable client, and return the models as saved."""
     models, _ = run_together(
         training.rows.sparkSession,

@@ -48,7 +48,9 @@ class UploadLog:
         self._write(uploads.apply_changes(self.rows(), net_changes))
 
     def _append(self, new_rows: DataFrame) -> None:
-        self._write(new_rows.selectExpr("*", "0L AS updates", "CAST(NULL AS timestamp_ntz) AS changed_at", "false AS deleted"))
+        self._write(
+            new_rows.selectExpr("*", "0L AS updates", "CAST(NULL AS timestamp_ntz) AS changed_at", "false AS deleted")
+        )
 
     def _write(self, rows: DataFrame) -> None:
         write_table(rows, self._table.folder(self._table.next_batch()))

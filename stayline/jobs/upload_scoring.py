@@ -15,7 +15,10 @@ from stayline.sources.member_files import good_member_records
 
 _COUNTS = ["good_rows", "scored_rows", "watchlist_count"]
 _COUNT_FIELDS = ", ".join(f"{name} bigint" for name in _COUNTS)
-_SCORES = "object_key string, record_no bigint, client_id string, member_id string, churn_probability double, risk_level string"
+_SCORES = (
+    "object_key string, record_no bigint, client_id string, member_id string, "
+    "churn_probability double, risk_level string"
+)
 
 # The other outcomes wait for something that may still come: a lifted pause, the file or a model.
 FINAL_OUTCOMES = ("scored", "personal_data", "missing_columns")
@@ -32,7 +35,9 @@ class UploadScoring:
         spark = models.sparkSession
         self._models, self._settings = models, settings
         self._scores = BatchTable(spark, f"{folder}/upload_scores", _SCORES)
-        self._files = BatchTable(spark, f"{folder}/scored_files", f"object_key string, modified_at timestamp_ntz, {_COUNT_FIELDS}")
+        self._files = BatchTable(
+            spark, f"{folder}/scored_files", f"object_key string, modified_at timestamp_ntz, {_COUNT_FIELDS}"
+        )
         self._outcomes = BatchTable(
             spark, f"{folder}/upload_outcomes", f"upload_id bigint, object_key string, outcome string, {_COUNT_FIELDS}"
         )
@@ -41,7 +46,8 @@ class UploadScoring:
         """Handle the unfinished pending uploads of ``log`` and return the outcome of all pending ones."""
         pending = log.where(IS_PENDING).select("upload_id", F.expr("client_name AS owner"), upload_key())
         finished = self.outcomes().where(F.col("outcome").isin(*FINAL_OUTCOMES))
-        decided = materialize(self._decide(pending.join(finished, "upload_id", "left_anti"), raw_files, rights_requests))
+        unfinished = pending.join(finished, "upload_id", "left_anti")
+        decided = materialize(self._decide(unfinished, raw_files, rights_requests))
         self._score(raw_files.join(_keys(decided.where("outcome = 'scored'")), "object_key", "left_semi"))
 
         counts = self._files.read_current("object_key").selectExpr("object_key", "'scored' AS outcome", *_COUNTS)

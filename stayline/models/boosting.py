@@ -120,7 +120,9 @@ class _Stack:
         self.churned = churned[row]
         self.weights = np.where(self.churned, churner_weights[self.sequence], 1.0)
         churners = used @ churned
-        self.priors = np.array(list(map(histograms.prior_margin, churners, used.sum(axis=1) - churners, churner_weights)))
+        self.priors = np.array(
+            list(map(histograms.prior_margin, churners, used.sum(axis=1) - churners, churner_weights))
+        )
         self.margins = self.priors[self.sequence]
 
     def grow(self, n_trees: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -41,7 +41,9 @@ def bin_edges(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def to_cells(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The features-by-rows matrix of cells."""
     per_feature = enumerate(zip(np.reshape(edges, (-1, BINS)), values.T))
-    return np.array([BINS * place + ends.searchsorted(column, "right") for place, (ends, column) in per_feature], np.uint8)
+    return np.array(
+        [BINS * place + ends.searchsorted(column, "right") for place, (ends, column) in per_feature], np.uint8
+    )
 
 
 def prior_margin(churners: int, stayers: int, churner_weight: float) -> float:
@@ -108,7 +110,9 @@ def leaf_steps(sums: np.ndarray) -> np.ndarray:
     return -sums.real / (sums.imag + LEAF_PENALTY)
 
 
-def node_lists(cuts: np.ndarray, leaf_sums: np.ndarray, edges: np.ndarray, rate: float, offsets: np.ndarray) -> pa.Array:
+def node_lists(
+    cuts: np.ndarray, leaf_sums: np.ndarray, edges: np.ndarray, rate: float, offsets: np.ndarray
+) -> pa.Array:
     """Write trees as the ``nodes`` of ``boosted_trees``, adding each tree's offset to its leaves.
 
     Each row of ``cuts`` holds one tree's levels from the root down, and of ``leaf_sums`` its last level.

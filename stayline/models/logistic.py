@@ -114,7 +114,9 @@ def _fit_across_tasks(rows: DataFrame, starts: DataFrame, shard_counts: DataFram
     by = ["client_id", "left_out"]
     stats = feature_stats(rows_by_left_out(rows, starts), F.expr("count_if(churned = 1) AS churners"), by=by)
     searches = materialize(
-        starts.drop("means", "scales").join(stats, by).selectExpr("*", "double('inf') AS last_loss", "false AS converged")
+        starts.drop("means", "scales").join(stats, by).selectExpr(
+            "*", "double('inf') AS last_loss", "false AS converged"
+        )
     )
     for _ in range(MAX_ITERATIONS):
         unfinished = Lookup.of(

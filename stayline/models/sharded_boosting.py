@@ -40,10 +40,14 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
     sequences = materialize(_binned_sequences(rows, trials))
     shard_counts = sequences.selectExpr("client_id", f"ceil(train_rows / {shard_rows}) AS shards").distinct()
     blocks = per_shard(rows, sequences, shard_counts, _pack_blocks, _BLOCK)
-    n_trees, max_depth, tree_bytes = sequences.selectExpr("max(n_trees)", "max(max_depth)", f"sum({_TREE_BYTES})").first()
+    n_trees, max_depth, tree_bytes = sequences.selectExpr(
+        "max(n_trees)", "max(max_depth)", f"sum({_TREE_BYTES})"
+    ).first()
 
     def per_block(tree: DataFrame, function: Callable[[Record], Record], schema: str) -> DataFrame:
-        return per_record(attach(blocks, Lookup(tree, tree_bytes), _SEQUENCE_KEY, spread_by=["shard"]), function, schema)
+        return per_record(
+            attach(blocks, Lookup(tree, tree_bytes), _SEQUENCE_KEY, spread_by=["shard"]), function, schema
+        )
 
     for tree_no in range(n_trees):
         # Two folders take turns, so the blocks never occupy more than twice their size.
@@ -93,7 +97,10 @@ def _with_bins(counts: pa.Table, sequences: pa.Table) -> list[Record]:
     edges = [histograms.bin_edges(values[places == place], n_rows[places == place]) for place in range(len(FEATURES))]
     classes = churners[places == 0].sum(), (n_rows - churners)[places == 0].sum()
     return [
-        sequence | {"edges": np.concatenate(edges), "prior": histograms.prior_margin(*classes, sequence["churner_weight"])}
+        sequence | {
+            "edges": np.concatenate(edges),
+            "prior": histograms.prior_margin(*classes, sequence["churner_weight"]),
+        }
         for sequence in sequences.to_pylist()
     ]
 

@@ -89,8 +89,12 @@ def _leaves(trees: pa.Table) -> Leaves:
     sizes = lists.value_lengths().to_numpy()
     roots = np.cumsum(sizes) - sizes
     feature = pc.index_in(flat.field("feature"), pa.array(FEATURES)).fill_null(-1).to_numpy()
-    low, high = (flat.field(side).fill_null(0).to_numpy() + np.repeat(roots, sizes) for side in ("low_child", "high_child"))
-    threshold, cover, value = (flat.field(name).fill_null(0).to_numpy() for name in ("threshold", "cover", "leaf_value"))
+    low, high = (
+        flat.field(side).fill_null(0).to_numpy() + np.repeat(roots, sizes) for side in ("low_child", "high_child")
+    )
+    threshold, cover, value = (
+        flat.field(name).fill_null(0).to_numpy() for name in ("threshold", "cover", "leaf_value")
+    )
     missing_low = flat.field("missing_low").fill_null(False).to_numpy(zero_copy_only=False)
 
     def pick(boxes: Leaves, chosen: np.ndarray) -> Leaves:

@@ -124,7 +124,9 @@ def find_champions(
     )
     winners = results.where("is_champion")
     models = {
-        candidate.model_name: fitted.join(winners.where(F.col("model_name") == candidate.model_name), "client_id", "left_semi")
+        candidate.model_name: fitted.join(
+            winners.where(F.col("model_name") == candidate.model_name), "client_id", "left_semi"
+        )
         for candidate, (fitted, _) in zip(search.candidates, tuned)
     }
     return Champions(training, results, models)

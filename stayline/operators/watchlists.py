@@ -32,8 +32,12 @@ def _is_listed(threshold: float) -> str:
 
 
 def _with_value_at_risk(scored: DataFrame, months: int) -> DataFrame:
-    monthly = scored.withColumn("short_term_var", monthly_value_at_risk())
-    return monthly.withColumn("long_term_var", rounded(f"short_term_var * {months}", 2))
+    # Trees also score rows with a NaN fee, which would top the ranking and spoil every total.
+    return (
+        scored.withColumn("membership_fee", finite_or_null("membership_fee"))
+        .withColumn("short_term_var", monthly_value_at_risk())
+        .withColumn("long_term_var", rounded(f"short_term_var * {months}", 2))
+    )
 
 
 def at_risk(scored: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:

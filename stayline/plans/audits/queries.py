@@ -112,5 +112,7 @@ def daily_intervention_list(
     scored = linear.score_without_age(members, models, use_client_mean=False)
     score = ["churn_probability", "risk_level", "membership_fee"]
     ranked = ranked_watchlist(scored.select("client_id", "member_id", *score, "last_visit_at"), settings, "member_id")
-    listed = ranked.select("client_id", "member_id", "list_rank", *score, "short_term_var", "long_term_var", "last_visit_at")
+    listed = ranked.select(
+        "client_id", "member_id", "list_rank", *score, "short_term_var", "long_term_var", "last_visit_at"
+    )
     return save_by_client(listed, f"{output_folder(spark, output_dir)}/intervention_lists", day)

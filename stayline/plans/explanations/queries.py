@@ -78,7 +78,9 @@ def boosted_watchlist(
     """
     # Ranking reads its input twice, and the trees should be applied only once.
     listed = materialize(at_risk(_explained_by_trees(spark, data_dir), settings))
-    return save_by_client(drivers.watchlist_with_drivers(listed, settings), f"{output_folder(spark, output_dir)}/boosted_watchlists", day)
+    return save_by_client(
+        drivers.watchlist_with_drivers(listed, settings), f"{output_folder(spark, output_dir)}/boosted_watchlists", day
+    )
 
 
 def macro_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,8 @@ def macro_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.macro_drivers(_explained(spark, data_dir))
 
 
-def boosted_watchlist_drivers(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+def boosted_watchlist_drivers(
+    spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The five features that most often put members on a client's watchlist under its boosted model."""
     return drivers.macro_drivers(at_risk(_explained_by_trees(spark, data_dir), settings))

@@ -26,7 +26,9 @@ def raw_data_expiry(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Nothing is deleted; the files that are due are listed in ``files_due_for_deletion``.
     """
-    schedule = materialize(rights.raw_data_expiry(*read_tables(spark, data_dir, "raw_files", "report_files", "engagements"), day))
+    schedule = materialize(
+        rights.raw_data_expiry(*read_tables(spark, data_dir, "raw_files", "report_files", "engagements"), day)
+    )
     due = schedule.where("is_due").select("object_key", "client_id", "delete_by")
     write_table(due, f"{output_folder(spark, output_dir)}/files_due_for_deletion")
     return schedule

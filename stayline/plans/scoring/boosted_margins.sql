@@ -4,7 +4,9 @@ WITH RECURSIVE tree_nodes AS MATERIALIZED (
     SELECT *,
         list_position(['tenure_months', 'avg_monthly_visits', 'visits_last_30_days', 'visits_prev_30_days',
                        'contract_type', 'age', 'membership_fee', 'velocity'], feature) AS i
-    FROM (SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS place, unnest(nodes, recursive := true) FROM boosted_trees)
+    FROM (
+        SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS place, unnest(nodes, recursive := true) FROM boosted_trees
+    )
 ), walk AS (
     SELECT row_id, features, tree_id, 0 AS place, NULL::DOUBLE AS reached
     FROM checked_members JOIN boosted_trees USING (client_id)

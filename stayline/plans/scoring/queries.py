@@ -70,7 +70,12 @@ def watchlist(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFA
 def watchlist_summary(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The size, mean risk and monthly and long-term revenue at risk of each client's watchlist."""
     return watchlists.watchlist_totals(_scored(spark, data_dir), settings).select(
-        "client_id", "scored_members", "watchlist_count", "avg_risk_score", "total_short_term_var", "total_long_term_var"
+        "client_id",
+        "scored_members",
+        "watchlist_count",
+        "avg_risk_score",
+        "total_short_term_var",
+        "total_long_term_var",
     )
 
 
@@ -91,7 +96,9 @@ def threshold_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.threshold_scenarios(_scored(spark, data_dir))
 
 
-def lifetime_value_priorities(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+def lifetime_value_priorities(
+    spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How much of the lifetime value at risk a club covers by working down its list."""
     members, models = read_tables(spark, data_dir, "member_snapshots", "linear_models")
     return watchlists.lifetime_value_priorities(linear.score(members, models), members, settings)

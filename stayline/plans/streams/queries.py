@@ -23,21 +23,39 @@ from stayline.streaming.upload_status import UploadStatus
 from stayline.streaming.visit_counts import VisitCounts
 
 
-def stream_file_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_file_landing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Screen, validate and load member files as they arrive, and queue them for review; returns the log."""
     landing = FileLanding(spark, f"{output_folder(spark, output_dir)}/file_landing")
     landing.run(stream_table(spark, data_dir, "raw_files", files_per_batch), every)
     return landing.log()
 
 
-def stream_checkin_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_checkin_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Store each visit of the check-in stream once; returns accepted, repeated, invalid and late rows per day."""
     ingest = CheckinIngest(spark, f"{output_folder(spark, output_dir)}/checkin_ingest")
     ingest.run(stream_table(spark, data_dir, "checkins", files_per_batch), every)
     return ingest.daily_counts()
 
 
-def stream_visit_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_visit_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Keep every member's 30-day visit count current, day by day; returns the counts summed up per client."""
     counts = VisitCounts(spark, f"{output_folder(spark, output_dir)}/visit_counts")
     counts.run(stream_table(spark, data_dir, "checkins", files_per_batch), every)
@@ -80,7 +98,13 @@ def stream_member_scoring(
     return scoring.tier_totals()
 
 
-def stream_upload_status(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_upload_status(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Apply administrators' changes to the upload log as they happen; returns each client's review backlog."""
     output = output_folder(spark, output_dir)
     log = UploadLog(spark, output, initial=read_table(spark, data_dir, "uploads"))
@@ -89,7 +113,13 @@ def stream_upload_status(spark: SparkSession, data_dir: str, output_dir: str | N
     return status.backlog()
 
 
-def stream_latest_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_latest_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Keep a catalogue of report cards current as reports are published; returns each client's newest."""
     reports = LatestReports(spark, f"{output_folder(spark, output_dir)}/latest_reports")
     reports.run(stream_table(spark, data_dir, "report_files", files_per_batch), every)

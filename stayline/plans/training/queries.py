@@ -154,7 +154,17 @@ def champion_scores_explained(
     """
     members, output = read_member_table(spark, data_dir), output_folder(spark, output_dir)
     champions = tuning.find_champions(members, settings=settings)
-    columns = ["row_id", "client_id", "member_id", "model_name", "margin", "churn_probability", "risk_level", "base_margin", "contributions"]
+    columns = [
+        "row_id",
+        "client_id",
+        "member_id",
+        "model_name",
+        "margin",
+        "churn_probability",
+        "risk_level",
+        "base_margin",
+        "contributions",
+    ]
     explained = with_drivers(champions.explain(members), denoise=False).select(*columns, *driver_columns())
     scores, _ = run_together(
         spark, lambda: save_by_client(explained, f"{output}/champion_scores"), lambda: save_champions(champions, output)
@@ -171,5 +181,7 @@ def attendance_churn_model(
 ) -> DataFrame:
     """Learn from raw attendance which members will stay away next month; saves a logistic model per client."""
     members = materialize(member_features(*read_tables(spark, data_dir, "checkins", "memberships"), snapshot_day))
-    scored = fit_and_score_split(TrainingSet.split(members, settings), logistic_candidate(), output_folder(spark, output_dir))
+    scored = fit_and_score_split(
+        TrainingSet.split(members, settings), logistic_candidate(), output_folder(spark, output_dir)
+    )
     return scored.select("client_id", "member_id", "churned", "split_name", "probability")

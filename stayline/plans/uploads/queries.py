@@ -36,7 +36,8 @@ def upload_intake(
     """Land uploads under their client's raw folder and log each new one as pending; returns the whole log."""
     output = output_folder(spark, output_dir)
     log = UploadLog(spark, output, initial=read_table(spark, data_dir, "uploads", missing_ok=True))
-    return log.take_in(read_table(spark, data_dir, "raw_files"), store_folder(output, store_dir)).drop("updates", "changed_at")
+    rows = log.take_in(read_table(spark, data_dir, "raw_files"), store_folder(output, store_dir))
+    return rows.drop("updates", "changed_at")
 
 
 def upload_review_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Write files under exact keys, which Spark's own writers cannot name. The executors do the writing."""
+"""Write files under exact keys, which Spark's own writers cannot name. The executors do all the file work."""
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -10,50 +11,78 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from stayline.session import task_count
+from stayline.session import materialize, task_count
 from stayline.sources.paths import qualified
 
+RANGE_BYTES = 16 * 2**20
 
-def write_objects(pieces: DataFrame, root: str) -> None:
+
+def write_objects(pieces: DataFrame, root: str) -> DataFrame:
     """Write each ``object_key`` under ``root`` as its ``text`` pieces in the order of ``piece_no``.
 
     Pieces are rendered anywhere in the cluster and streamed into the file, so no task holds a whole
     object. An object appears complete or not at all, replaces an earlier one of its key, and comes out
-    the same when a task is retried.
+    the same when a task is retried. Returns the keys that were written, with their ``n_bytes``.
     """
     spark = pieces.sparkSession
-    root_uri = quote(qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
-    (
+    return materialize(
         pieces.repartition(task_count(spark), "object_key")
         .sortWithinPartitions("object_key", "piece_no", "text")
         .selectExpr("object_key", "binary(text) AS content")
-        .mapInArrow(partial(_write_partition, root_uri), "objects bigint")
-        .write.format("noop")
-        .mode("append")
-        .save()
+        .mapInArrow(partial(_write_partition, _uri(spark, root)), "object_key string, n_bytes bigint")
+    )
+
+
+def read_back_lines(written: DataFrame, root: str) -> DataFrame:
+    """One row per ``object_key`` and ``line`` of the files that ``write_objects`` returned.
+
+    Going by key spares listing every client's folder, and long files are read in ranges by many tasks.
+    """
+    spark = written.sparkSession
+    return (
+        written.selectExpr("object_key", f"explode(sequence(0L, n_bytes, {RANGE_BYTES})) AS start")
+        .selectExpr("*", f"start + {RANGE_BYTES} AS end")
+        .repartition(task_count(spark), "object_key", "start")
+        .mapInArrow(partial(_read_partition, _uri(spark, root)), "object_key string, lines string")
+        .selectExpr("object_key", r"explode(array_remove(split(lines, '\n'), '')) AS line")
     )
 
 
+def _uri(spark: SparkSession, root: str) -> str:
+    return quote(qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
-    written = 0
     for key, of_key in groupby(pieces, itemgetter("object_key")):
         if {"", ".", ".."} & set(key.split("/")):
             raise ValueError(f"object key {key!r} does not name a file inside its client's folder")
-        _put(store, f"{root}/{key}", map(itemgetter("content"), of_key))
-        written += 1
-    yield pa.record_batch({"objects": [written]})
+        n_bytes = _put(store, f"{root}/{key}", map(itemgetter("content"), of_key))
+        yield pa.record_batch({"object_key": [key], "n_bytes": [n_bytes]})
 
 
-def _put(store: fs.FileSystem, path: str, contents: Iterable[bytes]) -> None:
+def _put(store: fs.FileSystem, path: str, contents: Iterable[bytes]) -> int:
     folder = posixpath.dirname(path)
     store.create_dir(folder)
     # Spark's readers skip names that start with a dot, so a half-written file is never picked up.
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-    with store.open_output_stream(unfinished) as stream:
-        for content in contents:
-            stream.write(content)
+    with store.open_output_stream(unfinished, buffer_size=2**20) as stream:
+        n_bytes = sum(stream.write(content) for content in contents)
     store.move(unfinished, path)
+    return n_bytes
+
+
+def _read_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every range, the lines that start in it."""
+    store, root = fs.FileSystem.from_uri(root_uri)
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with io.BufferedReader(store.open_input_file(f"{root}/{part['object_key']}")) as file:
+            if part["start"]:
+                file.seek(part["start"] - 1)
+                file.readline()
+            remaining = part["end"] - file.tell()
+            lines = file.read(remaining - 1) + file.readline() if remaining > 0 else b""
+        yield pa.record_batch({"object_key": [part["object_key"]], "lines": [lines.decode()]})

@@ -6,13 +6,12 @@ entry each. So a chain's report is rendered by many tasks, and read back by many
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.keys import PAYLOAD_FOLDER, key_client, payload_key
+from stayline.functions.keys import key_client, payload_key
 from stayline.schemas import REPORT_HEAD_SECTIONS, REPORT_SECTIONS, WATCHLIST_ENTRY_FIELDS, ddl
-from stayline.sinks.objects import write_objects
-from stayline.sources.objects import read_lines
+from stayline.sinks.objects import read_back_lines, write_objects
 
 ENTRIES_PER_PIECE = 2_000
 
@@ -34,8 +33,12 @@ def _json(struct: str) -> Column:
     return F.to_json(F.expr(struct), {"ignoreNullFields": "false"})
 
 
-def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filename: str) -> None:
-    """Write ``{client}/payloads/{filename}`` for each of the ``report_heads``, entries in ``list_rank`` order."""
+def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filename: str) -> DataFrame:
+    """Write ``{client}/payloads/{filename}`` for each of the ``report_heads``, entries in ``list_rank`` order.
+
+    Returns one row per document as read back from the store: ``client_id``, ``report_key``, the five head
+    sections, the number of ``watchlist_entries`` and the ``first_entry``.
+    """
     sections = ", ".join(f"{_section(fields)} AS {name}" for name, fields in REPORT_HEAD_SECTIONS.items())
     opening = F.regexp_replace(_json(f"struct({sections})"), r"\}\z", f"{_OPEN_LIST}\n")
     ends = heads.withColumn("opening", opening).selectExpr(
@@ -48,33 +51,28 @@ def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filena
         .agg(F.expr("array_join(sort_array(collect_list(struct(list_rank, line))).line, '') AS text"))
     )
     pieces = ends.unionByName(entries).withColumn("object_key", payload_key("client_id", F.lit(filename)))
-    write_objects(pieces, store_dir)
+    return _parse_lines(read_back_lines(write_objects(pieces, store_dir), store_dir))
 
 
-def read_written_reports(spark: SparkSession, store_dir: str, filename: str) -> DataFrame:
-    """One row per client whose ``filename`` came from ``write_reports``; a damaged line fails the read.
-
-    Gives ``report_key``, the five head sections, the number of ``watchlist_entries`` and the ``first_entry``.
-    """
+def _parse_lines(lines: DataFrame) -> DataFrame:
     strict = {"mode": "FAILFAST"}
     line = F.col("line")
-    is_head, is_first = line.startswith('{"meta":') & line.endswith(_OPEN_LIST), line.startswith('{"member_id":')
+    is_head = line.endswith(_OPEN_LIST)
+    entry = F.from_json(F.ltrim(line, F.lit(",")), ddl(WATCHLIST_ENTRY_FIELDS), strict)
     head_schema = ddl({name: REPORT_SECTIONS[name] for name in REPORT_HEAD_SECTIONS})
     return (
-        read_lines(spark, store_dir, f"*/{PAYLOAD_FOLDER}/{filename}")
+        lines.withColumn("entry", F.when(~is_head & (line != _CLOSE_LIST), entry))
         .groupBy("object_key")
         .agg(
-            F.max(F.when(is_head, line)).alias("head"),
-            F.max(F.when(is_first, line)).alias("first_entry"),
-            F.count_if(is_first | line.startswith(',{"member_id":')).alias("watchlist_entries"),
+            F.from_json(F.concat(F.max(F.when(is_head, line)), F.lit(_CLOSE_LIST)), head_schema, strict).alias("head"),
+            F.expr("count(entry) AS watchlist_entries"),
+            F.expr("max(entry) FILTER (WHERE NOT startswith(line, ',')) AS first_entry"),
         )
-        .where("head IS NOT NULL")
-        .withColumn("head", F.from_json(F.concat("head", F.lit(_CLOSE_LIST)), head_schema, strict))
         .select(
             key_client().alias("client_id"),
             F.expr("object_key AS report_key"),
             "head.*",
             "watchlist_entries",
-            F.from_json("first_entry", ddl(WATCHLIST_ENTRY_FIELDS), strict).alias("first_entry"),
+            "first_entry",
         )
     )

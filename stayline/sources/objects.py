@@ -1,21 +1,14 @@
 """Read files of the object store as rows of key, modification time and text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stayline.functions import Expression, as_column
-from stayline.session import empty_table
-from stayline.sources.paths import exists, qualified
+from stayline.sources.paths import qualified
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _key_under(spark: SparkSession, root: str, path: Expression) -> Column:
-    """The part of a file's full path that follows ``root``."""
-    return F.substr(as_column(path), F.lit(len(qualified(spark, root).rstrip("/")) + 2))
-
-
 def read_objects(
     spark: SparkSession, root: str, pattern: str, text_column: str, stream: DataStreamReader | None = None
 ) -> DataFrame:
@@ -31,17 +24,7 @@ def read_objects(
         .load(f"{root}/{pattern}")
     )
     return files.select(
-        _key_under(spark, root, "path").alias("object_key"),
+        F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("object_key"),
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at"),
         F.expr(f"make_valid_utf8(string(content)) AS {text_column}"),
     )
-
-
-def read_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """One row per ``object_key`` and ``line`` of the matching files; long files are read in parallel."""
-    if not exists(spark, f"{root}/{pattern}"):
-        return empty_table(spark, "object_key string, line string")
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(f"{root}/{pattern}").select(
-        _key_under(spark, root, path).alias("object_key"), F.expr("value AS line")
-    )

@@ -31,7 +31,9 @@ class AbsenceAlerts(StreamJob):
         super().__init__(spark, folder)
         self._alerts = self._table("alerts", f"{_KEY}, alert_at timestamp_ntz")
         self._returns = self._table("returns", f"{_KEY}, returned_at timestamp_ntz")
-        self._open = self._table("open_stretches", f"{_KEY}, first_visit_at timestamp_ntz, returned_at timestamp_ntz, alerted boolean")
+        self._open = self._table(
+            "open_stretches", f"{_KEY}, first_visit_at timestamp_ntz, returned_at timestamp_ntz, alerted boolean"
+        )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         (newest,) = batch.select(F.max("received_at")).first()
@@ -53,7 +55,9 @@ class AbsenceAlerts(StreamJob):
     def _advance(self, visits: DataFrame, step: int, clock: datetime) -> None:
         in_order = Window.partitionBy(*MEMBER_KEY).orderBy("period")
         stretches = materialize(
-            visits.groupBy(*MEMBER_KEY, F.expr(f"floor(unix_date(date(first_visit_at)) / {WINDOW_DAYS})").alias("period"))
+            visits.groupBy(
+                *MEMBER_KEY, F.expr(f"floor(unix_date(date(first_visit_at)) / {WINDOW_DAYS})").alias("period")
+            )
             .agg(
                 F.expr("min(first_visit_at) AS first_visit_at"),
                 F.expr("max(last_visit_at) AS last_visit_at"),

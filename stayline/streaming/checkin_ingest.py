@@ -71,4 +71,5 @@ class CheckinIngest(StreamJob):
 
     def daily_counts(self) -> DataFrame:
         """What became of each client's rows per day of arrival; late rows are among the accepted ones."""
-        return self._counts.read().groupBy("client_id", "received_on").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        totals = (F.sum(name).alias(name) for name in _COUNTS)
+        return self._counts.read().groupBy("client_id", "received_on").agg(*totals)

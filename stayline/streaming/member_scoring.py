@@ -14,7 +14,9 @@ from stayline.sinks.tables import write_table
 from stayline.streaming.base import StreamJob
 
 _ROW = "row_id bigint, client_id string, member_id string"
-_LISTED = "churn_probability double, risk_level string, membership_fee double, short_term_var double, long_term_var double"
+_LISTED = (
+    "churn_probability double, risk_level string, membership_fee double, short_term_var double, long_term_var double"
+)
 _TOTALS = "client_id string, risk_level string, members bigint, watchlist_count bigint, total_short_term_var double"
 
 

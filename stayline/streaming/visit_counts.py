@@ -26,7 +26,9 @@ class VisitCounts(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counts = ", ".join(f"count_if(day BETWEEN {first} AND {first + WINDOW_DAYS - 1})" for first in range(WINDOW_DAYS))
+        counts = ", ".join(
+            f"count_if(day BETWEEN {first} AND {first + WINDOW_DAYS - 1})" for first in range(WINDOW_DAYS)
+        )
         return (
             stream.where(f"member_id IS NOT NULL AND {IS_ON_TIME}")
             .selectExpr(*VISIT_KEY, f"timestamp_seconds(unix_date(date(checkin_at)) * {_DAY}L) AS visit_day")

@@ -20,7 +20,9 @@ at = datetime.fromisoformat
 def arrow_table(name: str, rows: list) -> pa.Table:
     """An input table from dicts or from tuples in column order; whatever is left out is null."""
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
@@ -95,7 +97,9 @@ def linear_model(client_id: str, intercept: float = 0.0, **weights: float) -> tu
 
 
 def split(feature: str, threshold: float, low: int, high: int, cover: float, missing_low: bool = True) -> dict:
-    return dict(feature=feature, threshold=threshold, low_child=low, high_child=high, missing_low=missing_low, cover=cover)
+    return dict(
+        feature=feature, threshold=threshold, low_child=low, high_child=high, missing_low=missing_low, cover=cover
+    )
 
 
 def leaf(value: float, cover: float) -> dict:

@@ -43,4 +43,9 @@ def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
             equal = pc.equal(left, right).fill_null(True).to_numpy()
         (different,) = np.nonzero(~equal | (left.is_null().to_numpy() != right.is_null().to_numpy()))
         first = different[:2]
-        assert not len(different), (name, len(different), actual.take(first).to_pylist(), wanted.take(first).to_pylist())
+        assert not len(different), (
+            name,
+            len(different),
+            actual.take(first).to_pylist(),
+            wanted.take(first).to_pylist(),
+        )

@@ -50,7 +50,13 @@ def _trees() -> list[tuple]:
         leaf(-1.0, 3),
     ]
     stump = [split("tenure_months", 12.0, 1, 2, 5), leaf(0.1, 1), leaf(0.3, 4)]
-    return [(1, "ash", twice_on_a_path), (2, "ash", stump), (3, "ash", [leaf(0.2, 9)]), (4, "cedar", [leaf(0.0, 1)]), (5, "gone", stump)]
+    return [
+        (1, "ash", twice_on_a_path),
+        (2, "ash", stump),
+        (3, "ash", [leaf(0.2, 9)]),
+        (4, "cedar", [leaf(0.0, 1)]),
+        (5, "gone", stump),
+    ]
 
 
 def _raw_files() -> list[tuple]:
@@ -59,11 +65,24 @@ def _raw_files() -> list[tuple]:
         "ash/raw/plain.csv": f"{HEADER}\nm1,{good}\nm1,{good}\n\n,,,,,,,,,\n   \nshort,1\nm2,{good},long\n",
         "ash/raw/numbers.txt": f"{HEADER}\n" + "\n".join(
             f"m,{whole},{real},3,4,1,30,19.99,0,0"
-            for whole, real in [("1.0", "1"), (" 1", "1"), ("+1", "1"), ("1234567890", "1"), ("-007", "-0.50"), ("1", "1e3"), ("1", ".5"), ("1", "5."), ("1", "NaN"), ("٣", "1")]
+            for whole, real in [
+                ("1.0", "1"),
+                (" 1", "1"),
+                ("+1", "1"),
+                ("1234567890", "1"),
+                ("-007", "-0.50"),
+                ("1", "1e3"),
+                ("1", ".5"),
+                ("1", "5."),
+                ("1", "NaN"),
+                ("٣", "1"),
+            ]
+        ),
+        "ash/raw/sub/raw/quoted (1).csv": (
+            f'\ufeff\r\n\r\nnotes,"age",{HEADER}\r\n"a, ""b""",44,"Zoë, jr",{good}\r\n"",,"",{good}\r\n'
         ),
-        "ash/raw/sub/raw/quoted (1).csv": f'﻿\r\n\r\nnotes,"age",{HEADER}\r\n"a, ""b""",44,"Zoë, jr",{good}\r\n"",,"",{good}\r\n',
         "ash/raw/empty.csv": "",
-        "ash/raw/mark_only.csv": "﻿\n",
+        "ash/raw/mark_only.csv": "\ufeff\n",
         "birch/raw/header_only.csv": HEADER,
         "birch/raw/semicolons.csv": HEADER.replace(",", ";") + "\n1;2\n",
         "birch/raw/renamed.csv": HEADER.replace("age", " Age") + ",BANK ref\n",
@@ -99,7 +118,9 @@ def _report_files() -> list[tuple]:
         "macro_drivers": [{"feature": "velocity", "prevalence_pct": 12.25}, {"label": "x"}],
     }
     first = report("2025-12-31", entry("a"), entry("b"), entry(7, None), entry(None), entry("gone", **drivers))
-    second = report("02/05/2026", entry("a", "CRITICAL"), entry("a"), entry("b"), entry("7", None), entry("new"), model=model)
+    second = report(
+        "02/05/2026", entry("a", "CRITICAL"), entry("a"), entry("b"), entry("7", None), entry("new"), model=model
+    )
     texts = {
         "ash/payloads/old.json": json.dumps(first, indent=2),
         "ash/payloads/new.json": json.dumps(second),
@@ -114,7 +135,10 @@ def _report_files() -> list[tuple]:
         "cedar/payloads/blank.json": " ",
         "cedar/payloads/braces.json": " {\n} ",
     }
-    return [(key, at(f"2026-0{place % 3 + 1}-10 {11 + place % 2}:00"), text) for place, (key, text) in enumerate(texts.items())]
+    return [
+        (key, at(f"2026-0{place % 3 + 1}-10 {11 + place % 2}:00"), text)
+        for place, (key, text) in enumerate(texts.items())
+    ]
 
 
 def _checkins() -> list[tuple]:
@@ -183,7 +207,10 @@ def _portal_requests() -> list[tuple]:
     ]
     return 2 * [
         *((request_id, noon, user, "dashboard", client, name) for request_id, (user, client, name) in enumerate(views)),
-        *((request_id, time, user, route, None, None, upload, status) for request_id, time, user, route, upload, status in changes),
+        *(
+            (request_id, time, user, route, None, None, upload, status)
+            for request_id, time, user, route, upload, status in changes
+        ),
     ]
 
 
@@ -192,7 +219,12 @@ def odd_tables() -> dict[str, list]:
     noon = at("2026-05-01 12:00")
     return {
         "member_snapshots": _members(),
-        "linear_models": [linear_model("ash", velocity=1.0), linear_model("birch", -3.0, velocity=1.0), linear_model("cedar", 2.0, age=0.1), linear_model("gone")],
+        "linear_models": [
+            linear_model("ash", velocity=1.0),
+            linear_model("birch", -3.0, velocity=1.0),
+            linear_model("cedar", 2.0, age=0.1),
+            linear_model("gone"),
+        ],
         "boosted_trees": _trees(),
         "raw_files": _raw_files(),
         "report_files": _report_files(),

@@ -46,13 +46,17 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_months(spark, small_data,
 
     monkeypatch.setattr(backfill, "feature_history", recording)
     for _ in range(2):
-        assert_same_rows(backfill.backfill_feature_history(*inputs).toArrow(), expected("feature_history_backfill", small_data))
+        assert_same_rows(
+            backfill.backfill_feature_history(*inputs).toArrow(), expected("feature_history_backfill", small_data)
+        )
     assert computed == [date(2026, 3, 1), date(2026, 4, 1), date(2026, 5, 1)]
 
 
 def test_signals_of_odd_members(spark, odd_data):
-    months = member_months(*read_tables(spark, odd_data, "checkins", "memberships"), [date(2026, 4, 1), date(2026, 5, 1)])
-    assert rows_of(months, "member_id", "snapshot_date", "visits_last_30_days", "frequency", "time_of_day", "churned") == [
+    months = member_months(
+        *read_tables(spark, odd_data, "checkins", "memberships"), [date(2026, 4, 1), date(2026, 5, 1)]
+    )
+    assert rows_of(months.drop("client_id")) == [
         ("a", date(2026, 4, 1), 1, "rising", "new", False),
         ("a", date(2026, 5, 1), 2, "rising", "usual", False),
         ("b", date(2026, 4, 1), 1, "rising", "new", False),
@@ -65,7 +69,20 @@ def test_a_planted_trigger_is_found_and_none_is_invented(spark, tmp_path):
     random, checkins, memberships = np.random.default_rng(0), [], []
     for client in ("planted", "random"):
         for number in range(300):
-            memberships.append((len(memberships), client, str(number), "Monthly", date(2024, 1, 1), None, 30.0, None, None, datetime(2024, 1, 1)))
+            memberships.append(
+                (
+                    len(memberships),
+                    client,
+                    str(number),
+                    "Monthly",
+                    date(2024, 1, 1),
+                    None,
+                    30.0,
+                    None,
+                    None,
+                    datetime(2024, 1, 1),
+                )
+            )
             last_month = random.integers(3, 24)
             for month in range(1, min(last_month, 12) + 1):
                 fading = client == "planted" and month == last_month

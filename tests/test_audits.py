@@ -49,7 +49,9 @@ def test_published_documents_hold_the_whole_watchlist_in_order(spark, sample_dat
             (driver["feature"], driver["members"]) for driver in macro if driver["client_id"] == row.client_id
         ]
     shown = dashboard_kpis(spark, output).collect()
-    assert {row.object_key: row.watchlist_count for row in shown} == {row.report_key: row.watchlist_entries for row in published}
+    assert {row.object_key: row.watchlist_count for row in shown} == {
+        row.report_key: row.watchlist_entries for row in published
+    }
 
 
 def test_a_rerun_replaces_that_days_report_and_no_other(spark, odd_data, output):
@@ -57,7 +59,10 @@ def test_a_rerun_replaces_that_days_report_and_no_other(spark, odd_data, output)
     queries.report_publish(spark, odd_data, output)
     queries.report_publish(spark, odd_data, output, settings=AuditSettings(threshold=90))
     written = {path.name: load_report(path)["summary"] for path in Path(output, "ash/payloads").iterdir()}
-    assert {name: summary["watchlist_count"] for name, summary in written.items()} == {"results_31_05_2026.json": 10, "results_01_06_2026.json": 4}
+    assert {name: summary["watchlist_count"] for name, summary in written.items()} == {
+        "results_31_05_2026.json": 10,
+        "results_01_06_2026.json": 4,
+    }
     assert load_report(f"{output}/birch/{REPORT}")["summary"]["avg_risk_score"] is None
 
 
@@ -72,7 +77,9 @@ def test_failed_reads_and_writes_fail_the_run(spark, odd_data, tmp_path):
 
 def test_the_newest_file_is_audited_unless_one_is_named(spark):
     old, new = at("2026-01-01"), at("2026-02-01")
-    files = frame(spark, "raw_files", [("a/raw/z", old, ""), ("a/raw/x", new, ""), ("a/raw/y", new, ""), ("b/raw/z", old, "")])
+    files = frame(
+        spark, "raw_files", [("a/raw/z", old, ""), ("a/raw/x", new, ""), ("a/raw/y", new, ""), ("b/raw/z", old, "")]
+    )
     assert rows_of(newest_files(files), "object_key") == [("a/raw/y",), ("b/raw/z",)]
     assert rows_of(newest_files(files, "a", "z"), "object_key") == [("a/raw/z",)]
 
@@ -83,7 +90,9 @@ def test_audit_of_an_object_store(spark, tmp_path, output, capsys):
         tmp_path / "store",
         {
             "crossed/raw/members.csv": as_csv(crossed) + "a,bad,record\n",
-            "straight/raw/members (1).csv": as_csv([row | {"churned": row["contract_type"]} for row in planted_members("s", 99)]),
+            "straight/raw/members (1).csv": as_csv(
+                [row | {"churned": row["contract_type"]} for row in planted_members("s", 99)]
+            ),
             "tiny/raw/members.csv": as_csv(planted_members("tiny", 15)),
             "wrong/raw/members.csv": HEADER.replace("velocity", "speed").replace("age", "years"),
         },
@@ -92,7 +101,12 @@ def test_audit_of_an_object_store(spark, tmp_path, output, capsys):
     main(["churn_audit_run", "--data", store, "--store", store, "--out", output, *options])
 
     runs = pd.read_parquet(f"{output}/audit_runs").set_index("client_id")
-    assert runs.status.to_dict() == {"crossed": "reported", "straight": "reported", "tiny": "untrainable", "wrong": "rejected"}
+    assert runs.status.to_dict() == {
+        "crossed": "reported",
+        "straight": "reported",
+        "tiny": "untrainable",
+        "wrong": "rejected",
+    }
     assert runs.missing_columns["wrong"] == "age,velocity"
     assert runs.loc[["tiny", "wrong"], "total_members":].isna().all(axis=None)
     assert runs.winner.dropna().to_dict() == {"crossed": "Boosted_Trees", "straight": "Logistic_Regression"}
@@ -110,9 +124,23 @@ def test_audit_of_an_object_store(spark, tmp_path, output, capsys):
 
 
 def test_recall_audit_of_a_local_csv_file(spark, tmp_path):
-    write_files(tmp_path, {"members.csv": "﻿" + as_csv(planted_members("ash", 200) * 2)})
+    write_files(tmp_path, {"members.csv": "\ufeff" + as_csv(planted_members("ash", 200) * 2)})
     out, saved = tmp_path / "new/folder", tmp_path / "result"
-    main(["churn_audit_recall_run", "--data", f"{tmp_path}/members.csv", "--client", "ash", "--out", str(out), "--test-size", "0.25", "--save", str(saved)])
+    main(
+        [
+            "churn_audit_recall_run",
+            "--data",
+            f"{tmp_path}/members.csv",
+            "--client",
+            "ash",
+            "--out",
+            str(out),
+            "--test-size",
+            "0.25",
+            "--save",
+            str(saved),
+        ]
+    )
     (row,) = pd.read_parquet(saved).itertuples()
     (report,) = map(load_report, out.glob("ash/payloads/*.json"))
     assert (row.total_members, row.scored_members, row.watchlist_count) == (400, 400, len(report["watchlist"]))
@@ -140,7 +168,9 @@ def test_csv_rows_get_distinct_ids_whatever_their_order(spark, tmp_path):
 
 def test_missing_columns_are_named_in_order(spark, tmp_path, output, capsys):
     write_files(tmp_path, {"members.csv": HEADER.replace(",velocity", "").replace(",age", "")})
-    write_tables(tmp_path, member_snapshots=frame(spark, "member_snapshots", [member(1)]).drop("velocity", "age").toArrow())
+    write_tables(
+        tmp_path, member_snapshots=frame(spark, "member_snapshots", [member(1)]).drop("velocity", "age").toArrow()
+    )
     for arguments in (
         ["churn_audit_recall_run", "--data", f"{tmp_path}/members.csv", "--out", output],
         ["churn_audit_recall_run", "--data", str(tmp_path), "--out", output],
@@ -151,13 +181,17 @@ def test_missing_columns_are_named_in_order(spark, tmp_path, output, capsys):
         assert "lacks required columns: age, velocity" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("name", "table"), [("daily_intervention_list", "intervention_lists"), ("watchlist_with_drivers", "watchlists")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("daily_intervention_list", "intervention_lists"), ("watchlist_with_drivers", "watchlists")]
+)
 def test_a_rerun_replaces_that_days_list_only(spark, small_data, output, name, table):
     query = named_queries()[name]
     earlier = query(spark, small_data, output, date(2026, 5, 31)).toPandas()
     assert query(spark, small_data, output).count() > 0
     assert query(spark, small_data, output, settings=AuditSettings(threshold=100)).count() == 0
-    assert rows_of(spark.read.parquet(f"{output}/{table}").groupBy("run_date").count()) == [(date(2026, 5, 31), len(earlier))]
+    assert rows_of(spark.read.parquet(f"{output}/{table}").groupBy("run_date").count()) == [
+        (date(2026, 5, 31), len(earlier))
+    ]
     client = earlier.client_id[0]
     assert read_client(spark, f"{output}/{table}", client).count() == (earlier.client_id == client).sum()
 

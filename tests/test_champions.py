@@ -24,7 +24,9 @@ def test_the_higher_cross_validated_score_wins(spark, sample_data, output):
     assert 0.45 < np.average(champions.test_f1, weights=champions.test_rows) < 0.8
     assert all(json.loads(settings) for settings in result.best_params)
     for name, table in (("Logistic_Regression", "linear_models"), ("Boosted_Trees", "boosted_trees")):
-        assert {row["client_id"] for row in stored_rows(output, table)} == set(champions[champions.model_name == name].client_id)
+        assert {row["client_id"] for row in stored_rows(output, table)} == set(
+            champions[champions.model_name == name].client_id
+        )
     reports = pd.read_parquet(f"{output}/holdout_reports").query("entry == '1'").merge(champions)
     assert len(reports) == len(champions)
     np.testing.assert_allclose(reports.recall_score, reports.test_recall, atol=1e-4)
@@ -32,12 +34,22 @@ def test_the_higher_cross_validated_score_wins(spark, sample_data, output):
 
 def test_each_kind_of_champion_explains_the_planted_cause(spark, tmp_path):
     by_contract = [row | {"churned": row["contract_type"]} for row in planted_members("straight", 200)]
-    odd = [member(900, "crossed", churned=None), member(901, "crossed"), member(902, "crossed", age=None), member(903, "tiny")]
+    odd = [
+        member(900, "crossed", churned=None),
+        member(901, "crossed"),
+        member(902, "crossed", age=None),
+        member(903, "tiny"),
+    ]
     rows = by_contract + planted_members("crossed", 500, 1000, crossed=True) + odd
-    result = queries.champion_scores_explained(spark, write_tables(tmp_path, member_snapshots=rows)).toPandas().set_index("row_id")
+    result = queries.champion_scores_explained(
+        spark, write_tables(tmp_path, member_snapshots=rows)
+    ).toPandas().set_index("row_id")
 
     assert set(result.index) == {row["row_id"] for row in rows} - {902, 903}
-    assert set(zip(result.client_id, result.model_name)) == {("straight", "Logistic_Regression"), ("crossed", "Boosted_Trees")}
+    assert set(zip(result.client_id, result.model_name)) == {
+        ("straight", "Logistic_Regression"),
+        ("crossed", "Boosted_Trees"),
+    }
     assert set(result.groupby("client_id").base_margin.nunique()) == {1}
     pushes = np.stack(result.contributions)
     np.testing.assert_allclose(result.base_margin + pushes.sum(axis=1), result.margin, atol=1e-9)

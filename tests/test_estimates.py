@@ -14,8 +14,13 @@ from tests.comparing import expected
 def test_active_members_are_close_to_the_exact_count(spark, request, data):
     data_dir = request.getfixturevalue(data)
     checkins = pd.read_parquet(f"{data_dir}/checkins.parquet").dropna()
-    checkins = checkins.assign(month=checkins.checkin_at.dt.to_period("M").dt.start_time.dt.date, pair=checkins.client_id + "/" + checkins.member_id)
-    exact = pd.concat([checkins, checkins.assign(client_id="")]).groupby(["client_id", "month"]).pair.agg(["size", "nunique"])
+    checkins = checkins.assign(
+        month=checkins.checkin_at.dt.to_period("M").dt.start_time.dt.date,
+        pair=checkins.client_id + "/" + checkins.member_id,
+    )
+    exact = pd.concat(
+        [checkins, checkins.assign(client_id="")]
+    ).groupby(["client_id", "month"]).pair.agg(["size", "nunique"])
     result = approx_active_members(spark, data_dir).collect()
     assert len(result) == len(exact)
     for row in result:
@@ -25,7 +30,9 @@ def test_active_members_are_close_to_the_exact_count(spark, request, data):
 
 
 def test_a_large_estimate_ignores_repeats_and_order(spark):
-    checkins = spark.range(80_000, numPartitions=1).selectExpr("'chain' AS client_id", "string(id) AS member_id", "TIMESTAMP_NTZ '2026-05-05' AS checkin_at")
+    checkins = spark.range(80_000, numPartitions=1).selectExpr(
+        "'chain' AS client_id", "string(id) AS member_id", "TIMESTAMP_NTZ '2026-05-05' AS checkin_at"
+    )
     once = rows_of(attendance.approx_active_members(checkins), "active_members")
     assert once[0][0] == pytest.approx(80_000, rel=0.03)
     assert rows_of(attendance.approx_active_members(checkins.union(checkins).repartition(7)), "active_members") == once

@@ -55,7 +55,9 @@ def test_boosted_watchlist_drivers_count_the_listed_members_only(spark, explaine
                 if values[place].round(4) > 0:
                     impacts[FEATURES[place]].append(values[place].round(4))
         for rank, (name, kept) in enumerate(sorted(impacts.items(), key=lambda item: (-len(item[1]), item[0]))[:5], 1):
-            wanted[client, name] = pytest.approx((rank, len(kept), np.mean(kept), np.round(len(kept) / len(listed) * 100, 1)))
+            wanted[client, name] = pytest.approx(
+                (rank, len(kept), np.mean(kept), np.round(len(kept) / len(listed) * 100, 1))
+            )
     result = queries.boosted_watchlist_drivers(spark, data_dir).collect()
     assert wanted
     assert {row[:2]: (row.macro_rank, row.members, row.avg_impact, row.prevalence_pct) for row in result} == wanted

@@ -18,7 +18,9 @@ from stayline.settings import AuditSettings
 
 
 def applied(spark, column, values, kind):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(column).collect()]
+    return [
+        row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(column).collect()
+    ]
 
 
 def assert_maps(spark, column, cases, kind):
@@ -55,13 +57,19 @@ def test_report_dates_are_read_strictly(spark):
 
 
 def test_month_starts_cross_the_year():
-    assert month_starts(date(2025, 11, 30), date(2026, 1, 2)) == [date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 1)]
+    assert month_starts(date(2025, 11, 30), date(2026, 1, 2)) == [
+        date(2025, 11, 1),
+        date(2025, 12, 1),
+        date(2026, 1, 1),
+    ]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_fields_survive_what_the_csv_module_writes(spark, quoting):
     draw = random.Random(quoting)
-    records = [["".join(draw.choices('ab ,"\\é', k=draw.randrange(5))) for _ in range(draw.randint(1, 6))] for _ in range(500)]
+    records = [
+        ["".join(draw.choices('ab ,"\\é', k=draw.randrange(5))) for _ in range(draw.randint(1, 6))] for _ in range(500)
+    ]
     records.append(['"' * 50_000, "x," * 50_000])
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
@@ -75,7 +83,18 @@ def test_numbers_are_written_without_exponents(spark):
 
 def test_only_one_whole_json_object_is_a_document(spark):
     # Deliberately corrupted documents, made up for the test.
-    broken = ['{"n":1} x', '{"n":1}{"n":2}', '{"n":1},{"n":2}', '[{"n":1}]', '{"n":1}]}', '{"n":1,}', "{'n':1}", "null", "3", ""]
+    broken = [
+        '{"n":1} x',
+        '{"n":1}{"n":2}',
+        '{"n":1},{"n":2}',
+        '[{"n":1}]',
+        '{"n":1}]}',
+        '{"n":1,}',
+        "{'n':1}",
+        "null",
+        "3",
+        "",
+    ]
     texts = spark.createDataFrame([(value,) for value in ['{"n":NaN,"s":"a \\" NaN"}', *broken]], "x string")
     parsed = texts.select(json_text.parse_document("x", "n bigint, s string").alias("parsed"))
     documents = [row[0] for row in parsed.select(json_text.whole_document("parsed")).collect()]

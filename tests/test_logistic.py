@@ -20,7 +20,9 @@ def clubs(spark, tmp_path_factory):
     separable = [row | {"churned": int(row["velocity"] < 0)} for row in planted_members("birch", 60, 1000)]
     separable[0]["membership_fee"] = 1e7
     rows = ordinary + separable + planted_members("tiny", 12, 2000)
-    return write_tables(tmp_path_factory.mktemp("clubs"), member_snapshots=rows), complete(pd.DataFrame(ordinary + separable))
+    return write_tables(tmp_path_factory.mktemp("clubs"), member_snapshots=rows), complete(
+        pd.DataFrame(ordinary + separable)
+    )
 
 
 def test_fit_reaches_the_optimum_and_reports_the_untrainable(spark, clubs, output):
@@ -52,10 +54,14 @@ def test_grid_search_equals_fitting_every_fold_by_hand(spark, clubs, output):
     saved = {model["client_id"]: model for model in stored_rows(output, "linear_models")}
     for client, rows in training.groupby("client_id"):
         settings = result[result.client_id == client]
-        assert list(zip(settings.c, settings.class_weight)) == [(c, weight) for c in (0.01, 0.1, 1, 10) for weight in ("balanced", "none")]
+        assert list(zip(settings.c, settings.class_weight)) == [
+            (c, weight) for c in (0.01, 0.1, 1, 10) for weight in ("balanced", "none")
+        ]
         for setting in settings.itertuples():
             for fold, held in rows.groupby("fold"):
-                predicted = logistic_margins(rows[rows.fold != fold], setting.c, setting.class_weight == "balanced")[1](held) > 0
+                predicted = logistic_margins(
+                    rows[rows.fold != fold], setting.c, setting.class_weight == "balanced"
+                )[1](held) > 0
                 f1 = 2 * (predicted * held.churned).sum() / (predicted.sum() + held.churned.sum())
                 assert setting.fold_scores[int(fold)] == pytest.approx(f1)
             assert setting.cv_score == pytest.approx(np.mean(setting.fold_scores))
@@ -68,9 +74,13 @@ def test_grid_search_equals_fitting_every_fold_by_hand(spark, clubs, output):
 def test_a_sharded_client_gets_the_same_models(spark):
     rows = planted_members("chain", 400) + planted_members("club", 60, 1000)
     training = TrainingSet.split(frame(spark, "member_snapshots", rows), folds=2)
-    settings = training.trainable.select("client_id", "train_rows", logistic_candidate((0.1, 10), ["balanced"]).settings())
+    settings = training.trainable.select(
+        "client_id", "train_rows", logistic_candidate((0.1, 10), ["balanced"]).settings()
+    )
     folds = settings.selectExpr("*", "explode(array(0, 1)) AS left_out")
-    assert rows_of(logistic.judge(training.train, folds, shard_rows=70)) == rows_of(logistic.judge(training.train, folds))
+    assert rows_of(logistic.judge(training.train, folds, shard_rows=70)) == rows_of(
+        logistic.judge(training.train, folds)
+    )
 
     refits = settings.where("setting_no = 2").selectExpr("*", "-1 AS left_out")
     sharded, whole = (rows_of(logistic.train(training.train, refits, shard_rows)) for shard_rows in (70, 1000))

@@ -17,7 +17,9 @@ from tests.stopping import stop_before_writing
 
 
 def test_erasure_keeps_other_clients_rows_and_confirms_each_client(spark, odd_data, output):
-    assert rows_of(queries.client_erasure(spark, odd_data, output)) == rows_of(queries.client_erasure(spark, odd_data, output))
+    assert rows_of(queries.client_erasure(spark, odd_data, output)) == rows_of(
+        queries.client_erasure(spark, odd_data, output)
+    )
     for name in CLIENT_TABLES:
         before, after = read_table(spark, odd_data, name), read_table(spark, f"{output}/cleaned", name)
         assert repr(rows_of(after)) == repr(rows_of(before.where(owner(before) != "cedar")))
@@ -37,7 +39,9 @@ def test_exports_read_back_exactly_and_hold_one_client_each(spark, odd_data, out
     assert sorted(path.name for path in Path(output, "exports").glob("owner=*")) == ["owner=ash", "owner=nothing_held"]
     for name in ("checkins", "memberships", "member_snapshots"):
         table = read_table(spark, odd_data, name)
-        assert repr(rows_of(read_export(table, f"{output}/exports", name))) == repr(rows_of(table.where("client_id = 'ash'")))
+        assert repr(rows_of(read_export(table, f"{output}/exports", name))) == repr(
+            rows_of(table.where("client_id = 'ash'"))
+        )
 
 
 def test_a_rerun_replaces_the_asking_clients_export_only(spark, output):
@@ -47,7 +51,9 @@ def test_a_rerun_replaces_the_asking_clients_export_only(spark, output):
         export_clients(requests, {"members": members}, frame(spark, "report_files", []), output)
         return rows_of(read_export(members, f"{output}/exports", "members"), "client_id", "member_id")
 
-    tricky = [member(row_id, "007", member_id=text) for row_id, text in enumerate(["\\N", "\\", "#", "null", "\r", '""'])]
+    tricky = [
+        member(row_id, "007", member_id=text) for row_id, text in enumerate(["\\N", "\\", "#", "null", "\r", '""'])
+    ]
     kept = sorted((("007", row["member_id"]) for row in tricky), key=repr)
     assert export(["007", "ash"], [*tricky, member(9)]) == [*kept, ("ash", "m9")]
     assert export(["ash"], []) == kept

@@ -4,27 +4,38 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stayline.operators import skew
 from stayline.operators.skew import attach, latest, number_rows, running_total
 from tests.building import rows_of
 
 
 @pytest.fixture
-def skewed(spark, session_conf):
+def skewed(spark, session_conf, monkeypatch):
     """Half of all rows belong to one client and share one value; nothing is broadcast or coalesced."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_conf("spark.sql.shuffle.partitions", "11")
     return spark.range(3000, numPartitions=5).selectExpr(
-        "id AS row_id", "if(id % 2 = 0, 'chain', string(id % 37)) AS client_id", "if(id % 2 = 0, 1, hash(id) % 9) AS value"
+        "id AS row_id",
+        "if(id % 2 = 0, 'chain', string(id % 37)) AS client_id",
+        "if(id % 2 = 0, 1, hash(id) % 9) AS value",
     )
 
 
 @pytest.mark.parametrize("within", [["client_id"], []])
 def test_numbers_and_running_totals_equal_a_window(skewed, within):
     order = [F.desc("value"), "row_id"]
-    numbered = running_total(number_rows(skewed, within, order, "place", size="size"), within, "place", "value", "total", 64)
+    numbered = running_total(
+        number_rows(skewed, within, order, "place", size="size"), within, "place", "value", "total", 64
+    )
     group = Window.partitionBy(*within)
-    plain = skewed.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group), F.sum("value").over(group.orderBy(*order)))
+    plain = skewed.select(
+        "*",
+        F.row_number().over(group.orderBy(*order)),
+        F.count("*").over(group),
+        F.sum("value").over(group.orderBy(*order)),
+    )
     assert rows_of(numbered, *skewed.columns, "place", "size", "total") == rows_of(plain)
 
 
@@ -38,6 +49,14 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert rows_of(attach(skewed, lookup, how=how)) == rows_of(skewed.join(lookup, "client_id", how))
 
 
+@pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, capsys, monkeypatch, width, join):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 5000)
+    rows = spark.range(10).selectExpr("id AS row_id", "string(id) AS client_id")
+    attach(rows, rows.selectExpr("client_id", f"repeat(client_id, {width}) AS filler")).explain()
+    assert join in capsys.readouterr().out
+
+
 def test_a_hot_client_is_spread_over_many_tasks(skewed):
     joined = attach(skewed, skewed.groupBy("client_id").count())
     numbered = number_rows(skewed, ["client_id"], ["value", "row_id"], "place")
@@ -47,5 +66,10 @@ def test_a_hot_client_is_spread_over_many_tasks(skewed):
 
 
 def test_latest_keeps_the_whole_newest_row(spark):
-    rows = spark.createDataFrame([("a", None, "x"), ("a", 1, None), ("b", None, "y")], "key string, version int, note string")
-    assert rows_of(latest(rows, ["key"], ["version"], F.expr("count(*) AS n"))) == [("a", 1, None, 2), ("b", None, "y", 1)]
+    rows = spark.createDataFrame(
+        [("a", None, "x"), ("a", 1, None), ("b", None, "y")], "key string, version int, note string"
+    )
+    assert rows_of(latest(rows, ["key"], ["version"], F.expr("count(*) AS n"))) == [
+        ("a", 1, None, 2),
+        ("b", None, "y", 1),
+    ]

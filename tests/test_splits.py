@@ -15,13 +15,17 @@ from tests.building import frame, member, planted_members, rows_of
 def test_every_class_has_its_exact_holdout_and_even_folds(spark, request, data):
     data_dir = request.getfixturevalue(data)
     members = complete(pd.read_parquet(f"{data_dir}/member_snapshots.parquet"))
-    both = queries.stratified_split(spark, data_dir).toPandas().merge(queries.stratified_folds(spark, data_dir).toPandas())
+    both = queries.stratified_split(spark, data_dir).toPandas().merge(
+        queries.stratified_folds(spark, data_dir).toPandas()
+    )
     assert sorted(both.row_id) == sorted(members[members.churned.isin([0, 1])].row_id)
     assert (both.fold.isna() == (both.split_name == "test")).all()
     for _, rows in both.groupby(["client_id", "churned"]):
         held_out = round(len(rows) * 0.2)
         assert (rows.split_name == "test").sum() == held_out
-        assert set(zip(rows.class_rows, rows.class_test_rows, rows.class_train_rows)) == {(len(rows), held_out, len(rows) - held_out)}
+        assert set(zip(rows.class_rows, rows.class_test_rows, rows.class_train_rows)) == {
+            (len(rows), held_out, len(rows) - held_out)
+        }
         assert np.ptp(np.bincount(rows.fold.dropna().astype(int), minlength=5)) <= 1
 
 

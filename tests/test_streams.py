@@ -51,6 +51,15 @@ def test_batches_stops_and_repeats_do_not_change_the_result(spark, small_data, t
     assert_same_rows(result.toArrow(), expected(name, small_data))
 
 
+def test_a_backlog_can_be_worked_off_in_steps(spark, small_data, tmp_path, output):
+    rows = pq.read_table(f"{small_data}/report_files.parquet")
+    for half in (rows[:5], rows[5:]):
+        data_dir = write_tables(tmp_path / "data", report_files=half)
+    result = queries.stream_latest_reports(spark, data_dir, output, files_per_batch=1)
+    assert_same_rows(result.toArrow(), expected("stream_latest_reports", small_data))
+    assert len(list(Path(output).glob("*/report_cards/batch_no=*"))) == 2
+
+
 def test_a_visit_a_full_day_behind_the_newest_still_counts_once(spark, tmp_path, output):
     now = at("2026-03-10 00:00")
     day_old = ("ash", "b", now - timedelta(hours=24), now)
@@ -73,7 +82,10 @@ def test_an_alert_waits_for_stragglers_is_written_once_and_notes_the_return(spar
     start, watch = at("2026-01-01 10:00"), AbsenceAlerts(spark, output)
 
     def deliver(*visits):
-        rows = [("ash", name, start + timedelta(days=came), start + timedelta(days=received)) for name, came, received in visits]
+        rows = [
+            ("ash", name, start + timedelta(days=came), start + timedelta(days=received))
+            for name, came, received in visits
+        ]
         watch.run(stream_table(spark, write_tables(tmp_path / "data", checkins=rows), "checkins"))
         return rows_of(watch.alerts(), "member_id", "returned_at")
 
@@ -115,9 +127,14 @@ def test_a_running_stream_lists_members_at_risk_and_sets_others_aside(spark, tmp
     running = scoring.start(stream_table(spark, data_dir, "member_snapshots"), every="1 second")
     try:
         running.processAllAvailable()
-        write_tables(tmp_path / "data", member_snapshots=[member(3, age=None), member(4, "birch"), member(5, velocity=1.0)])
+        write_tables(
+            tmp_path / "data", member_snapshots=[member(3, age=None), member(4, "birch"), member(5, velocity=1.0)]
+        )
         running.processAllAvailable()
     finally:
         running.stop()
     assert rows_of(scoring.watchlist(), "row_id", "risk_level") == [(1, "CRITICAL"), (5, "ELEVATED")]
-    assert rows_of(scoring.unscored(), "row_id", "reason", "unusable_features") == [(3, "incomplete_features", "age"), (4, "no_model", "")]
+    assert rows_of(scoring.unscored(), "row_id", "reason", "unusable_features") == [
+        (3, "incomplete_features", "age"),
+        (4, "no_model", ""),
+    ]

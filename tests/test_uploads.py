@@ -32,7 +32,10 @@ def test_loading_a_file_again_replaces_its_rows(spark, output):
 
     store = MemberStore(spark, output)
     store.load(files(a=as_csv([member(1), member(2, age="old")]), b=as_csv([member(3)]), c=as_csv([member(4)]) + "x\n"))
-    assert rows_of(store.quarantine(), "object_key", "record_no", "problem") == [("ash/raw/a", 2, "malformed age"), ("ash/raw/c", 2, "wrong number of fields")]
+    assert rows_of(store.quarantine(), "object_key", "record_no", "problem") == [
+        ("ash/raw/a", 2, "malformed age"),
+        ("ash/raw/c", 2, "wrong number of fields"),
+    ]
 
     again = files(a=as_csv([member(5)]), b=HEADER.replace("velocity", "v").replace("age", "a"))
     with stop_before_writing(member_store, "member_files"):
@@ -41,11 +44,15 @@ def test_loading_a_file_again_replaces_its_rows(spark, output):
     store.load(again)
     assert rows_of(store.members(), "member_id") == [("m4",), ("m5",)]
     assert rows_of(store.quarantine(), "object_key") == [("ash/raw/c",)]
-    assert rows_of(store.files().where("reason IS NOT NULL"), "object_key", "missing") == [("ash/raw/b", ["age", "velocity"])]
+    assert rows_of(store.files().where("reason IS NOT NULL"), "object_key", "missing") == [
+        ("ash/raw/b", ["age", "velocity"])
+    ]
 
 
 def test_records_of_a_long_file_keep_their_numbers(spark, tmp_path):
-    data_dir = write_tables(tmp_path, raw_files=[("ash/raw/long.csv", NOON, as_csv([member(n) for n in range(1, 4002)]))])
+    data_dir = write_tables(
+        tmp_path, raw_files=[("ash/raw/long.csv", NOON, as_csv([member(n) for n in range(1, 4002)]))]
+    )
     loaded = rows_of(queries.member_csv_ingest(spark, data_dir), "record_no", "member_id")
     assert sorted(loaded) == [(number, f"m{number}") for number in range(1, 4002)]
 
@@ -54,7 +61,11 @@ def test_the_gate_passes_on_clean_files_and_copies_no_personal_value(spark, odd_
     findings = queries.pii_file_gate(spark, odd_data, output)
     passed, rejected = read_table(spark, output, "raw_files"), spark.read.parquet(f"{output}/rejected_files")
     assert rows_of(passed, "object_key") == rows_of(findings.where("NOT rejected"), "object_key")
-    assert rows_of(rejected, "object_key") == [("birch/raw/renamed.csv",), ("cedar/raw/digits.csv",), ("cedar/raw/mail.csv",)]
+    assert rows_of(rejected, "object_key") == [
+        ("birch/raw/renamed.csv",),
+        ("cedar/raw/digits.csv",),
+        ("cedar/raw/mail.csv",),
+    ]
     assert "example.invalid" not in str(rows_of(passed) + rows_of(rejected))
 
 
@@ -62,9 +73,13 @@ def test_intake_stores_files_unchanged_and_logs_each_once(spark, odd_data, tmp_p
     files = stored_rows(odd_data, "raw_files")
     without_log = write_tables(tmp_path / "data", raw_files=files)
     first = queries.upload_intake(spark, without_log, output).collect()
-    assert sorted((row.upload_id, row.is_new) for row in first) == [(number, True) for number in range(1, len(files) + 1)]
+    assert sorted((row.upload_id, row.is_new) for row in first) == [
+        (number, True) for number in range(1, len(files) + 1)
+    ]
     assert all(Path(output, "store", row["object_key"]).read_bytes() == row["csv_text"].encode() for row in files)
-    assert sorted(queries.upload_intake(spark, without_log, output).collect()) == sorted((*row[:-1], False) for row in first)
+    assert sorted(queries.upload_intake(spark, without_log, output).collect()) == sorted(
+        (*row[:-1], False) for row in first
+    )
 
 
 def test_a_file_named_like_an_archive_is_stored_as_it_came(spark, output):
@@ -74,12 +89,16 @@ def test_a_file_named_like_an_archive_is_stored_as_it_came(spark, output):
 
 def test_a_key_cannot_reach_into_another_clients_folder(spark, output):
     with pytest.raises(PythonException, match="inside its client's folder"):
-        UploadLog(spark, output).take_in(frame(spark, "raw_files", [("ash/raw/../../birch/raw/x.csv", NOON, "")]), output)
+        UploadLog(spark, output).take_in(
+            frame(spark, "raw_files", [("ash/raw/../../birch/raw/x.csv", NOON, "")]), output
+        )
 
 
 def test_merging_twice_gives_the_same_log_and_deleted_uploads_stay_gone(spark, odd_data, output):
     for _ in range(2):
-        assert_same_rows(queries.upload_review_merge(spark, odd_data, output).toArrow(), expected("upload_review_merge", odd_data))
+        assert_same_rows(
+            queries.upload_review_merge(spark, odd_data, output).toArrow(), expected("upload_review_merge", odd_data)
+        )
     assert queries.upload_intake(spark, odd_data, output).where("filename = 'empty.csv'").count() == 0
     assert Path(output, "store/ash/raw/empty.csv").exists()
 
@@ -95,7 +114,10 @@ def test_the_queue_scores_each_file_once_across_a_stop(spark, odd_data, output):
     with stop_before_writing(upload_scoring, "upload_outcomes"):
         queries.pending_upload_scoring(spark, odd_data, output)
     for _ in range(2):
-        assert_same_rows(queries.pending_upload_scoring(spark, odd_data, output).toArrow(), expected("pending_upload_scoring", odd_data))
+        assert_same_rows(
+            queries.pending_upload_scoring(spark, odd_data, output).toArrow(),
+            expected("pending_upload_scoring", odd_data),
+        )
     scores = spark.read.parquet(f"{output}/upload_scores")
     assert rows_of(scores, "object_key", "record_no") == [("ash/raw/plain.csv", 1), ("ash/raw/plain.csv", 2)]
     retried = spark.read.parquet(f"{output}/upload_outcomes/batch_no=1")
@@ -104,7 +126,9 @@ def test_the_queue_scores_each_file_once_across_a_stop(spark, odd_data, output):
 
 def test_loading_a_document_again_replaces_its_rows(spark, output):
     def document(name, *member_ids):
-        return f"ash/payloads/{name}.json", NOON, json.dumps(report("01/05/2026", *({"member_id": value} for value in member_ids)))
+        return f"ash/payloads/{name}.json", NOON, json.dumps(
+            report("01/05/2026", *({"member_id": value} for value in member_ids))
+        )
 
     store = ReportStore(spark, output)
     store.load(frame(spark, "report_files", [document("a", 1, 2), document("b", 3), document("c", 4)]))
@@ -121,11 +145,23 @@ def test_the_portal_runs_on_an_object_store_with_a_json_configuration(spark, tmp
         "client_access": {"bo": ["ash"], "no_account": ["ash"]},
     }
     document = json.dumps(report("01/05/2026"), indent=2)
-    store = write_files(tmp_path, {"config/users.json": json.dumps(config), "ash/payloads/old/a.json": document, "birch/payloads/b.json": document})
-    assert rows_of(read_table(spark, store, "portal_users")) == [("bo", "admin", None, ["ash"]), ("cy", None, None, None)]
+    store = write_files(
+        tmp_path,
+        {
+            "config/users.json": json.dumps(config),
+            "ash/payloads/old/a.json": document,
+            "birch/payloads/b.json": document,
+        },
+    )
+    assert rows_of(read_table(spark, store, "portal_users")) == [
+        ("bo", "admin", None, ["ash"]),
+        ("cy", None, None, None),
+    ]
     assert rows_of(report_catalogue(spark, store), "username", "object_key") == [("bo", "ash/payloads/old/a.json")]
 
 
 @pytest.mark.parametrize("config", [None, "", "[]", '{"users": {"bo": {}}, "client_access": {"bo": ["ash"]}, '])
 def test_a_missing_or_malformed_configuration_grants_nothing(spark, tmp_path, config):
-    assert access_grants(spark, write_files(tmp_path, {} if config is None else {"config/users.json": config})).count() == 0
+    assert access_grants(
+        spark, write_files(tmp_path, {} if config is None else {"config/users.json": config})
+    ).count() == 0
