@@ -28,7 +28,8 @@ from stayline.models.shards import Record, ShardFunction, cogroup, count_outcome
 from stayline.operators.skew import attach
 from stayline.schemas import FEATURES, TREE_NODES
 
-TASK_ROWS = 500_000
+# The most rows that one task fits on, at about 300 bytes of working memory each.
+TASK_ROWS = 1_000_000
 
 # Rows times sequences that one task grows side by side: enough to amortise each array operation.
 STACKED_ROWS = 40_000
@@ -109,7 +110,7 @@ class _Stack:
             for name in ("left_out", "churner_weight", "learning_rate")
         )
         self.depth = sequences[0]["max_depth"]
-        self.edges = {fold: _edges(values[folds != fold]) for fold in set(left_out)}
+        self.edges = {fold: _edges(values, folds != fold) for fold in set(left_out)}
         cells = {fold: histograms.to_cells(values, edges) for fold, edges in self.edges.items()}
 
         used = folds != left_out[:, None]
@@ -145,6 +146,6 @@ class _Stack:
         return count_outcomes(self.margins[rows] > 0, self.churned[rows])
 
 
-def _edges(values: np.ndarray) -> np.ndarray:
-    distinct = (np.unique(column, return_counts=True) for column in histograms.coarsen(values).T)
+def _edges(values: np.ndarray, used: np.ndarray) -> np.ndarray:
+    distinct = (np.unique(histograms.coarsen(column[used]), return_counts=True) for column in values.T)
     return np.concatenate([histograms.bin_edges(*of_feature) for of_feature in distinct])

@@ -9,6 +9,7 @@ larger one, the first shard's fit is merely the starting point. Every further it
 that adds up the sums of all shards, which are packed once and not shuffled again.
 """
 
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,12 +23,12 @@ from stayline.models.scaling import feature_stats
 from stayline.models.shards import (
     SHARD_OF_ROW,
     Record,
-    add_arrays,
     cogroup,
     count_outcomes,
     feature_matrix,
     per_record,
     per_shard,
+    sum_shards,
 )
 from stayline.models.splits import rows_by_left_out
 from stayline.operators.skew import Lookup, attach
@@ -47,7 +48,7 @@ _FIT = (
 )
 _SEARCH = f"{_FIT}, n_rows bigint, churners bigint, last_point array<double>, last_loss double, converged boolean"
 _BLOCK = "client_id string, shard int, packed binary"
-_PARTIALS = f"partials array<struct<{_KEY}, sums array<double>>>"
+_PARTIALS = f"partials array<struct<{_SEARCH}, shard int, sums binary>>"
 _NOISE = 1e-9
 _TERMS = len(FEATURES) + 1
 _PENALTY = np.array([0.0] + [1.0] * len(FEATURES))
@@ -94,7 +95,6 @@ def _fit_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
             "n_rows": len(seen),
             "churners": churned[used].sum(),
             "last_loss": np.inf,
-            "converged": False,
         }
         design = _design(values, start)
         for trial in of_fold:
@@ -113,21 +113,19 @@ def _fit_across_tasks(rows: DataFrame, starts: DataFrame, shard_counts: DataFram
     blocks = materialize(per_shard(rows, shard_counts.drop("shards"), shard_counts, _pack_block, _BLOCK))
     by = ["client_id", "left_out"]
     stats = feature_stats(rows_by_left_out(rows, starts), F.expr("count_if(churned = 1) AS churners"), by=by)
-    searches = materialize(
-        starts.drop("means", "scales").join(stats, by).selectExpr(
-            "*", "double('inf') AS last_loss", "false AS converged"
-        )
-    )
+    (most_shards,) = shard_counts.selectExpr("max(shards)").first()
+    searches = starts.drop("means", "scales").join(stats, by).withColumn("last_loss", F.lit(float("inf")))
+    finished = []
     for _ in range(MAX_ITERATIONS):
-        unfinished = Lookup.of(
-            searches.where("NOT converged").groupBy("client_id").agg(F.expr("collect_list(struct(*)) AS searches"))
-        )
-        if not unfinished.n_bytes:
+        per_client = searches.groupBy("client_id").agg(F.expr("collect_list(struct(*)) AS searches"))
+        partials = per_record(attach(blocks, per_client, spread_by=["shard"]), _block_sums, _PARTIALS)
+        stepped = sum_shards(partials.select(F.inline("partials")), _TRIAL_KEY, most_shards, _newton_step, _SEARCH)
+        stepped = materialize(stepped)
+        finished.append(stepped.where("converged"))
+        searches = stepped.where("NOT converged")
+        if searches.isEmpty():
             break
-        partials = per_record(attach(blocks, unfinished, spread_by=["shard"]), _block_sums, _PARTIALS)
-        sums = add_arrays(partials.select(F.inline("partials")), _TRIAL_KEY, "sums")
-        searches = materialize(per_record(searches.join(sums, _TRIAL_KEY, "left"), _newton_step, _SEARCH))
-    return searches
+    return reduce(DataFrame.union, finished, searches)
 
 
 def _pack_block(rows: pa.Table, shard: pa.Table) -> list[Record]:
@@ -140,7 +138,11 @@ def _block_sums(block: Record) -> Record:
     values, churned, folds = packed[:, :-2], packed[:, -2].astype(int), packed[:, -1]
     one_per_fold = {search["left_out"]: search for search in block["searches"]}
     inputs = {fold: (_design(values, search), churned, folds != fold) for fold, search in one_per_fold.items()}
-    return {"partials": [search | {"sums": _sums(*inputs[search["left_out"]], search)} for search in block["searches"]]}
+    partials = [
+        search | {"shard": block["shard"], "sums": _sums(*inputs[search["left_out"]], search).tobytes()}
+        for search in block["searches"]
+    ]
+    return {"partials": partials}
 
 
 def _design(values: np.ndarray, search: Record) -> np.ndarray:
@@ -167,12 +169,10 @@ def _sums(design: np.ndarray, churned: np.ndarray, used: np.ndarray, search: Rec
 
 def _newton_step(search: Record) -> Record:
     """Move on from the point at which ``sums`` were taken, or halve the last step if it raised the loss."""
-    if search["converged"]:
-        return search
-    point, sums = np.asarray(search["point"]), np.asarray(search["sums"])
+    point, sums = np.asarray(search["point"]), np.frombuffer(search["sums"])
     loss = sums[0] + _PENALTY @ point**2 / 2
     if loss > search["last_loss"] * (1 + _NOISE):
-        return search | {"point": (point + search["last_point"]) / 2}
+        return search | {"point": (point + search["last_point"]) / 2, "converged": False}
     gradient = sums[1 : 1 + _TERMS] + _PENALTY * point
     hessian = sums[1 + _TERMS : -len(COUNTS)].reshape(_TERMS, _TERMS) + np.diag(_PENALTY + _NOISE)
     step = np.linalg.solve(hessian, gradient)

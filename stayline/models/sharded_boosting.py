@@ -6,8 +6,6 @@ up, and the best cuts follow from the totals. Only histograms are shuffled, and
 trees all lie in the shared folder, so a lost executor costs no more than its running tasks.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,11 +13,11 @@ from pyspark.sql import functions as F
 
 from stayline.models import histograms, trees
 from stayline.models.metrics import COUNTS, confusion_counts
-from stayline.models.shards import Record, add_arrays, cogroup, feature_matrix, per_record, per_shard
+from stayline.models.shards import Record, cogroup, feature_matrix, per_record, per_shard, sum_shards
 from stayline.models.splits import rows_by_left_out
 from stayline.operators.skew import Lookup, attach
 from stayline.schemas import FEATURES, TREE_NODES
-from stayline.session import materialize, scratch_folder
+from stayline.session import materialize, scratch_folder, task_count
 from stayline.sinks.tables import save, write_table
 
 SHARD_ROWS = 100_000
@@ -36,31 +34,28 @@ _TREE_BYTES = "20 * shiftleft(1L, max_depth) + octet_length(client_id) + 200"
 
 def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The trees of every trial, one row per trial and ``tree_no`` with its ``nodes``."""
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "boosting")
+    folder = scratch_folder(rows.sparkSession, "boosting")
     sequences = materialize(_binned_sequences(rows, trials))
-    shard_counts = sequences.selectExpr("client_id", f"ceil(train_rows / {shard_rows}) AS shards").distinct()
-    blocks = per_shard(rows, sequences, shard_counts, _pack_blocks, _BLOCK)
-    n_trees, max_depth, tree_bytes = sequences.selectExpr(
-        "max(n_trees)", "max(max_depth)", f"sum({_TREE_BYTES})"
-    ).first()
+    shards = f"ceil(train_rows / {shard_rows})"
+    limits = sequences.selectExpr("max(n_trees)", "max(max_depth)", f"max({shards})", f"sum({_TREE_BYTES})")
+    n_trees, max_depth, most_shards, tree_bytes = limits.first()
+    shard_counts = sequences.selectExpr("client_id", f"{shards} AS shards").distinct()
+    blocks = per_shard(rows, sequences, shard_counts, _pack_blocks, _BLOCK).repartition(task_count(rows.sparkSession))
 
-    def per_block(tree: DataFrame, function: Callable[[Record], Record], schema: str) -> DataFrame:
-        return per_record(
-            attach(blocks, Lookup(tree, tree_bytes), _SEQUENCE_KEY, spread_by=["shard"]), function, schema
-        )
+    def with_blocks(tree: DataFrame) -> DataFrame:
+        return attach(blocks, Lookup(tree, tree_bytes), _SEQUENCE_KEY, spread_by=["shard"])
 
     for tree_no in range(n_trees):
         # Two folders take turns, so the blocks never occupy more than twice their size.
         blocks = save(blocks, f"{folder}/blocks_{tree_no % 2}")
         tree = sequences.where(f"n_trees > {tree_no}").drop("edges").withColumn("cuts", F.expr("array_repeat(0, 0)"))
-        for level in range(max_depth):
-            partials = per_block(tree.where(f"max_depth > {level}"), _block_histogram, f"{_KEY}, sums array<double>")
-            with_sums = tree.join(add_arrays(partials, _SEQUENCE_KEY, "sums"), _SEQUENCE_KEY, "left")
-            tree = materialize(per_record(with_sums, _add_level, _TREE))
+        for _ in range(max_depth):
+            partials = per_record(with_blocks(tree), _block_histogram, f"{_TREE}, shard int, sums binary")
+            tree = materialize(sum_shards(partials, _SEQUENCE_KEY, most_shards, _add_level, _TREE))
         write_table(tree, f"{folder}/trees/tree_no={tree_no}")
-        blocks = per_block(tree, _add_tree, _BLOCK)
+        blocks = per_record(with_blocks(tree), _add_tree, _BLOCK)
 
-    grown = spark.read.schema(f"{_TREE}, tree_no int").parquet(f"{folder}/trees")
+    grown = rows.sparkSession.read.schema(f"{_TREE}, tree_no int").parquet(f"{folder}/trees")
     with_bins = grown.join(sequences.select(*_SEQUENCE_KEY, "edges", "prior"), _SEQUENCE_KEY)
     written = materialize(per_record(with_bins, _with_nodes, f"{_KEY}, tree_no int, nodes {TREE_NODES}"))
     return written.join(trials, _SEQUENCE_KEY).where("tree_no < n_trees")
@@ -129,16 +124,18 @@ def _route(block: Record) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block_histogram(block: Record) -> Record:
+    if len(block["cuts"]).bit_length() == block["max_depth"]:
+        return block | {"sums": b""}
     churned = np.frombuffer(block["churned"], np.uint8)
     weights = np.where(churned, block["churner_weight"], 1.0)
     gradients = histograms.gradients(np.frombuffer(block["margins"]), churned, weights)
-    return block | {"sums": histograms.histogram(*_route(block), gradients, len(block["cuts"]) + 1).view(float)}
+    return block | {"sums": histograms.histogram(*_route(block), gradients, len(block["cuts"]) + 1).tobytes()}
 
 
 def _add_level(tree: Record) -> Record:
-    if tree["sums"] is None:
+    if not tree["sums"]:
         return tree
-    cuts, children = histograms.best_cuts(np.array(tree["sums"]).view(complex))
+    cuts, children = histograms.best_cuts(np.frombuffer(tree["sums"], complex))
     return tree | {"cuts": tree["cuts"] + cuts.tolist(), "leaf_sums": children.view(float)}
 
 

@@ -5,6 +5,7 @@ The numpy code in the task therefore never sees more than one shard, however lar
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from stayline.session import task_count
 Record = dict[str, object]
 ShardFunction = Callable[[pa.Table, pa.Table], pa.Table | list[Record]]
 
+FAN_IN = 256
 SHARD_OF_ROW = "int(pmod(hash(row_id), shards))"
 
 
@@ -77,12 +79,25 @@ def per_record(records: DataFrame, function: Callable[[Record], Record], schema:
     return records.mapInArrow(apply, schema)
 
 
-def add_arrays(partials: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Sum the shards' arrays element by element. Each task adds up its own before the shuffle."""
-    return (
-        partials.select(*by, F.posexplode(column).alias("place", "term"))
-        .groupBy(*by, "place")
-        .agg(F.expr("sum(term) AS total"))
-        .groupBy(*by)
-        .agg(F.expr(f"sort_array(collect_list(struct(place, total))).total AS {column}"))
-    )
+def sum_shards(
+    partials: DataFrame, by: Sequence[str], most_shards: int, finish: Callable[[Record], Record], schema: str
+) -> DataFrame:
+    """Add up the shards' ``sums``, which are packed doubles, and map each total through ``finish``.
+
+    Rows of one group agree in all columns but ``shard`` and ``sums``. They are added in as many stages as
+    it takes for no task to receive more than ``FAN_IN`` of them.
+    """
+
+    def per_total(rows: DataFrame, key: Sequence[str], function: Callable[[Record], Record], result: StructType):
+        arrow_schema = to_arrow_schema(result)
+
+        def apply(group: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(sums.as_buffer()) for sums in group["sums"])
+            return pa.Table.from_pylist([function(group[:1].to_pylist()[0] | {"sums": total.tobytes()})], arrow_schema)
+
+        return rows.groupBy(*key).applyInArrow(apply, result)
+
+    while most_shards > FAN_IN:
+        merged = partials.withColumn("shard", F.expr(f"int(shard DIV {FAN_IN})"))
+        partials, most_shards = per_total(merged, [*by, "shard"], dict, merged.schema), ceil(most_shards / FAN_IN)
+    return per_total(partials, by, finish, StructType.fromDDL(schema))
