@@ -36,15 +36,14 @@ class MembershipTable:
             lambda: write_table(new.where("member_id IS NULL"), self._set_aside.folder(batch_no)),
         )
         arrived = new.where("member_id IS NOT NULL").withColumn("versions", F.expr("1L"))
-        touched = self.current().join(arrived.select(*MEMBER_KEY).distinct(), MEMBER_KEY, "left_semi")
+        touched = self._current.read_current(*MEMBER_KEY, among=arrived).drop("batch_no")
         merged = latest(touched.unionByName(arrived), MEMBER_KEY, RECORD_ORDER, F.expr("sum(versions) AS total"))
         write_table(merged.drop("versions").withColumnRenamed("total", "versions"), self._current.folder(batch_no))
 
     def current(self) -> DataFrame:
         """Every member's newest record, with the number of ``versions`` seen."""
-        return self._current.read_current(*MEMBER_KEY).selectExpr(
-            *MEMBER_KEY, "* EXCEPT (client_id, member_id, batch_no)"
-        )
+        rows = self._current.read_current(*MEMBER_KEY)
+        return rows.selectExpr(*MEMBER_KEY, "* EXCEPT (client_id, member_id, batch_no)")
 
     def set_aside(self) -> DataFrame:
         """The records that name no member."""

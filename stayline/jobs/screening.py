@@ -10,16 +10,17 @@ from stayline.sinks.tables import write_by_client, write_table
 def gate_files(raw_files: DataFrame, output_dir: str) -> DataFrame:
     """Screen all files and return the findings.
 
-    Files that pass go to ``raw_files.parquet``, so that later jobs can use ``output_dir`` as their data
-    folder. ``rejected_files`` lists the others by client, to ask for corrected exports.
+    Files that pass go to ``screened/``, which later jobs can use as their data folder.
+    ``rejected_files`` lists the others by client, to ask for corrected exports.
     """
     findings = materialize(screen_files(raw_files)).select(
         "object_key", "client_id", "flagged_columns", "email_records", "number_records", "rejected"
     )
     rejected = findings.where("rejected")
+    passed = raw_files.join(rejected, "object_key", "left_anti")
     run_together(
         raw_files.sparkSession,
-        lambda: write_table(raw_files.join(rejected, "object_key", "left_anti"), f"{output_dir}/raw_files.parquet"),
+        lambda: write_table(passed, f"{output_dir}/screened/raw_files.parquet"),
         lambda: write_by_client(rejected.drop("rejected"), f"{output_dir}/rejected_files"),
     )
     return findings

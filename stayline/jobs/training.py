@@ -1,7 +1,7 @@
 """Train models and store them in the shape that scoring reads.
 
-The folder gets ``linear_models.parquet`` or ``boosted_trees.parquet``, so it can serve as the source of
-stored models for later runs, and ``untrainable_clients`` for those with too few rows in a class.
+``models/`` gets ``linear_models.parquet`` or ``boosted_trees.parquet``, ready to serve as the stored models
+of later runs. ``untrainable_clients`` lists those with too few rows in a class.
 """
 
 from functools import partial
@@ -23,7 +23,7 @@ def fit_models(
     """Fit and save one model per trainable client, and return the models as saved."""
     models, _ = run_together(
         training.rows.sparkSession,
-        lambda: save(tuning.fit(training, candidate, scores), f"{output_dir}/{candidate.kind.table}.parquet"),
+        lambda: save(tuning.fit(training, candidate, scores), f"{output_dir}/models/{candidate.kind.table}.parquet"),
         lambda: write_table(training.untrainable, f"{output_dir}/untrainable_clients"),
     )
     return models
@@ -45,7 +45,7 @@ def fit_and_score_split(training: TrainingSet, candidate: Candidate, output_dir:
 def save_champions(champions: tuning.Champions, output_dir: str) -> None:
     """Save each champion, every candidate's settings and measures, and the champions' per-class reports."""
     tables = {
-        **{f"{model_kind(name).table}.parquet": models for name, models in champions.models.items()},
+        **{f"models/{model_kind(name).table}.parquet": models for name, models in champions.models.items()},
         "candidates": champions.results,
         "holdout_reports": champions.holdout_report(),
         "untrainable_clients": champions.training.untrainable,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayline.operators import uploads
 from stayline.schemas import TABLES
+from stayline.session import materialize
 from stayline.sinks.objects import write_objects
 from stayline.sinks.tables import BatchTable, write_table
 
@@ -14,7 +15,7 @@ _LOG = f"{TABLES['uploads']}, updates bigint, changed_at timestamp_ntz, deleted
 class UploadLog:
     """The log as batches of new and changed rows.
 
-    A change costs as much as the rows it touches and shows entirely or not at all. A deleted row stays
+    A change writes only the rows it touches and shows entirely or not at all. A deleted row stays
     as a marked one, so its id is never given out again and its file is not logged anew.
     """
 
@@ -45,7 +46,8 @@ class UploadLog:
 
     def apply(self, net_changes: DataFrame) -> None:
         """Write the rows that ``net_changes`` touch. Stored files are never affected."""
-        self._write(uploads.apply_changes(self.rows(), net_changes))
+        changes = materialize(net_changes)
+        self._write(uploads.apply_changes(self._table.read_current("upload_id", among=changes), changes))
 
     def _append(self, new_rows: DataFrame) -> None:
         self._write(

@@ -7,6 +7,9 @@ It minimises ``c`` times the weighted logistic loss plus half the squared featur
 Newton's method needs only sums over rows. A client that fits one shard iterates inside its task. For a
 larger one, the first shard's fit is merely the starting point. Every further iteration is a Spark job
 that adds up the sums of all shards, which are packed once and not shuffled again.
+
+A *search* is a trial under way: its scaling, the current ``point`` (intercept first), and the last point
+and loss that were accepted.
 """
 
 from functools import reduce

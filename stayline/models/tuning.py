@@ -86,7 +86,7 @@ class Champions:
     Attributes:
         training: the rows and clients that it ran on.
         results: one row per trainable client and candidate, with ``best_params``, ``cv_score``, holdout
-            confusion counts, ``test_*`` measures to four decimals and ``is_champion``.
+            confusion counts, unrounded ``test_*`` measures and ``is_champion``.
         models: for each ``model_name``, the models of the clients where that kind won.
     """
 
@@ -120,15 +120,11 @@ def find_champions(
         reduce(DataFrame.unionByName, (result for _, result in tuned))
         .withColumns({f"test_{name}": measure() for name, measure in metrics.MEASURES.items()})
         .withColumn("is_champion", _is_first(F.desc(search.decided_by), preference()))
-        .withColumns({f"test_{name}": rounded(f"test_{name}", 4) for name in metrics.MEASURES})
     )
-    winners = results.where("is_champion")
-    models = {
-        candidate.model_name: fitted.join(
-            winners.where(F.col("model_name") == candidate.model_name), "client_id", "left_semi"
-        )
-        for candidate, (fitted, _) in zip(search.candidates, tuned)
-    }
+    models = {}
+    for candidate, (fitted, _) in zip(search.candidates, tuned):
+        won = results.where(F.col("is_champion") & (F.col("model_name") == candidate.model_name))
+        models[candidate.model_name] = fitted.join(won, "client_id", "left_semi")
     return Champions(training, results, models)
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline import __version__
+from stayline.functions.numbers import rounded
 from stayline.operators.drivers import macro_drivers
 from stayline.operators.profiles import client_profile
 from stayline.operators.watchlists import watchlist_totals
 from stayline.schemas import REPORT_HEAD_SECTIONS
-from stayline.settings import DEFAULT_SETTINGS, DRIVERS_PER_MEMBER, AuditSettings
+from stayline.settings import DEFAULT_SETTINGS, DRIVERS_PER_MEMBER, MEASURE_DECIMALS, AuditSettings
 
 DESCRIPTION = "Members who are likely to leave, the revenue at stake, and what contacting them could recover."
 
@@ -33,10 +34,12 @@ def trained_model_section(results: DataFrame) -> DataFrame:
         "f1_score": "test_f1",
     }
     candidate = "struct(model_name, struct(cv_score AS cv_recall, test_recall))"
-    return results.groupBy("client_id").agg(
+    section = results.groupBy("client_id").agg(
         *(F.expr(f"max({column}) FILTER (WHERE is_champion) AS {field}") for field, column in of_champion.items()),
         F.expr(f"map_from_entries(sort_array(collect_list({candidate}), false)) AS all_models"),
     )
+    shown = ("test_recall", "precision", "f1_score")
+    return section.withColumns({name: rounded(name, MEASURE_DECIMALS) for name in shown})
 
 
 def stored_model_section(models: DataFrame, model_name: str) -> DataFrame:

@@ -14,25 +14,39 @@ from stayline.operators.memberships import IS_ACTIVE, current_records
 SIGNALS = ("frequency", "time_of_day", "season")
 ANY = "any"
 
-# A member's visits are falling or rising from this relative change on, and collapsing from the second.
+# A member's visits are falling or rising from the first relative change on, and collapsing from the second.
 FREQUENCY_CHANGE = 0.25
 FREQUENCY_COLLAPSE = 0.6
 # The time of day has shifted when this share of a member's visits moved to another band.
 DAYPART_SHIFT = 0.5
-# A club is in a dip when its visits per attending member are this far below its own average.
+# A club is in a dip when all its members' visits fell by this share from one 30-day window to the next.
 SEASONAL_DIP = 0.05
-# One-sided normal quantile for 5% over the up to 59 combinations that are tried per club.
-CONFIDENCE_Z = 3.14
+# One-sided normal quantile for 5% over the up to 47 combinations that are tried per club.
+CONFIDENCE_Z = 3.07
 
 
 def member_months(checkins: DataFrame, memberships: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per snapshot day and member who was active and still attending: habits before, outcome after.
+    """One row per snapshot day and active member with a visit in the 60 days before: habits, then outcome.
 
-    Members without a visit in the last 30 days are left out. They have lapsed already, and would make
-    the absence of any habit look like the strongest trigger.
+    ``frequency`` is ``lapsed`` without a visit in the last 30 days and ``starting`` without one in the 30
+    before. Otherwise it is ``collapsing``, ``falling``, ``steady`` or ``rising``, and only then can
+    ``time_of_day`` be ``shifted`` or ``usual`` rather than ``unknown``.
     """
     span = attendance.during(min(days), -2 * WINDOW_DAYS, (max(days) - min(days)).days + WINDOW_DAYS)
     change, shift = attendance.velocity(), attendance.daypart_distance("later", "earlier")
+    frequency = (
+        F.when(F.col("visits_last_30_days") == 0, "lapsed")
+        .when(F.col("visits_prev_30_days") == 0, "starting")
+        .when(change <= -FREQUENCY_COLLAPSE, "collapsing")
+        .when(change <= -FREQUENCY_CHANGE, "falling")
+        .when(change >= FREQUENCY_CHANGE, "rising")
+        .otherwise("steady")
+    )
+    time_of_day = (
+        F.when(F.least("visits_last_30_days", "visits_prev_30_days") == 0, "unknown")
+        .when(shift >= DAYPART_SHIFT, "shifted")
+        .otherwise("usual")
+    )
     return (
         attendance.with_daypart(attendance.distinct_visits(checkins.where(span)))
         .selectExpr(*MEMBER_KEY, "daypart", "date(checkin_at) AS day")
@@ -46,24 +60,11 @@ def member_months(checkins: DataFrame, memberships: DataFrame, days: Sequence[da
             F.expr("max(window_no) < 0 AS churned"),
         )
         .join(current_records(memberships, "joined_on", "cancelled_on"), MEMBER_KEY)
-        .withColumn("visits_last_30_days", F.expr(attendance.daypart_total("later")))
         .withColumn("visits_prev_30_days", F.expr(attendance.daypart_total("earlier")))
-        .where(f"{IS_ACTIVE} AND visits_last_30_days > 0")
-        .select(
-            *MEMBER_KEY,
-            "snapshot_date",
-            "visits_last_30_days",
-            F.when(change <= -FREQUENCY_COLLAPSE, "collapsing")
-            .when(change <= -FREQUENCY_CHANGE, "falling")
-            .when(change >= FREQUENCY_CHANGE, "rising")
-            .otherwise("steady")
-            .alias("frequency"),
-            F.when(F.col("visits_prev_30_days") == 0, "new")
-            .when(shift >= DAYPART_SHIFT, "shifted")
-            .otherwise("usual")
-            .alias("time_of_day"),
-            "churned",
-        )
+        .withColumn("visits_last_30_days", F.expr(attendance.daypart_total("later")))
+        .where(f"{IS_ACTIVE} AND visits_prev_30_days + visits_last_30_days > 0")
+        .withColumns({"frequency": frequency, "time_of_day": time_of_day})
+        .drop("earlier", "later", "joined_on", "cancelled_on")
     )
 
 
@@ -74,15 +75,23 @@ def churn_triggers(months: DataFrame, check_from: date) -> DataFrame:
     whose churn rate is above the club's even at the low end of its Wilson interval, and ``trigger_rank``
     orders them by that low end. The later months take no part in this; they give ``later_lift``, which
     shows whether a pattern held up.
+
+    Lapsed members count towards a club's dips but are not judged: they have left already, and their
+    absence would pass for the strongest trigger.
     """
-    cells = months.groupBy("client_id", "snapshot_date", "frequency", "time_of_day").agg(
-        F.expr("count(*) AS members"),
-        F.expr("count_if(churned) AS leavers"),
-        F.expr("sum(visits_last_30_days) AS visits"),
-    )
     club, club_month = Window.partitionBy("client_id"), Window.partitionBy("client_id", "snapshot_date")
-    usual, this_month = (F.sum("visits").over(rows) / F.sum("members").over(rows) for rows in (club, club_month))
-    season = F.when(this_month <= usual * (1 - SEASONAL_DIP), "dip").otherwise("normal")
+    in_dip = F.sum("visits").over(club_month) <= F.sum("visits_before").over(club_month) * (1 - SEASONAL_DIP)
+    cells = (
+        months.groupBy("client_id", "snapshot_date", "frequency", "time_of_day")
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr("count_if(churned) AS leavers"),
+            F.expr("sum(visits_last_30_days) AS visits"),
+            F.expr("sum(visits_prev_30_days) AS visits_before"),
+        )
+        .withColumn("season", F.when(in_dip, "dip").otherwise("normal"))
+        .where("frequency <> 'lapsed'")
+    )
     signal_sets = [["client_id", *chosen] for size in range(len(SIGNALS) + 1) for chosen in combinations(SIGNALS, size)]
     is_early = f"snapshot_date < DATE '{check_from}'"
 
@@ -90,15 +99,14 @@ def churn_triggers(months: DataFrame, check_from: date) -> DataFrame:
         return F.max(F.when(F.col("signals") == 0, F.col(rate))).over(club)
 
     return (
-        cells.withColumn("season", season)
-        .groupingSets(signal_sets, "client_id", *SIGNALS)
+        cells.groupingSets(signal_sets, "client_id", *SIGNALS)
         .agg(
             F.expr(f"sum(if({is_early}, members, 0)) AS member_months"),
             F.expr(f"sum(if({is_early}, leavers, 0)) AS churners"),
             F.expr(f"sum(if({is_early}, 0, members)) AS later_member_months"),
             F.expr(f"sum(if({is_early}, 0, leavers)) AS later_churners"),
         )
-        .where("member_months > 0")
+        .where("member_months > 0 AND NOT time_of_day <=> 'unknown'")
         .withColumn("signals", F.expr(f"size(array_compact(array({', '.join(SIGNALS)})))"))
         .withColumn("churn_rate", F.expr("churners / member_months"))
         .withColumn("later_rate", F.expr("try_divide(later_churners, later_member_months)"))

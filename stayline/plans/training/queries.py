@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.members import is_labelled, probability
+from stayline.functions.numbers import rounded
 from stayline.jobs.training import fit_and_score_split, fit_models, save_champions, search_grid
 from stayline.models import linear, metrics, scaling, tuning
 from stayline.models.candidates import (
@@ -21,7 +22,7 @@ from stayline.operators.features import member_features
 from stayline.plans.defaults import LAST_SNAPSHOT, output_folder
 from stayline.schemas import FEATURES
 from stayline.session import materialize, run_together
-from stayline.settings import DEFAULT_SETTINGS, AuditSettings
+from stayline.settings import DEFAULT_SETTINGS, MEASURE_DECIMALS, AuditSettings
 from stayline.sinks.tables import save_by_client
 from stayline.sources.tables import read_member_table, read_table, read_tables
 
@@ -139,7 +140,7 @@ def champion_selection(
     search = tuning.FULL_F1_SEARCH if full_grid else tuning.F1_SEARCH
     champions = tuning.find_champions(read_member_table(spark, data_dir), search, settings)
     save_champions(champions, output_folder(spark, output_dir))
-    holdout = (f"test_{name}" for name in metrics.MEASURES)
+    holdout = (rounded(f"test_{name}", MEASURE_DECIMALS).alias(f"test_{name}") for name in metrics.MEASURES)
     return champions.results.select(
         "client_id", "model_name", "train_rows", "test_rows", "best_params", "cv_score", *holdout, "is_champion"
     )

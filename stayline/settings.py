@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 DRIVERS_PER_MEMBER = 3
 MACRO_DRIVERS = 5
+MEASURE_DECIMALS = 4
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,7 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
     strict = {"mode": "FAILFAST"}
     line = F.col("line")
     is_head = line.endswith(_OPEN_LIST)
-    entry = F.from_json(F.ltrim(line, F.lit(",")), ddl(WATCHLIST_ENTRY_FIELDS), strict)
+    entry = F.from_json(F.btrim(line, F.lit(",")), ddl(WATCHLIST_ENTRY_FIELDS), strict)
     head_schema = ddl({name: REPORT_SECTIONS[name] for name in REPORT_HEAD_SECTIONS})
     return (
         lines.withColumn("entry", F.when(~is_head & (line != _CLOSE_LIST), entry))

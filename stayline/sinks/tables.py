@@ -105,10 +105,15 @@ class BatchTable:
         """The rows of the last finished batch; none if there is no such batch yet."""
         return self.read_batches(self.batches(before)[-1:]).drop("batch_no")
 
-    def read_current(self, *key: str) -> DataFrame:
-        """For each key, the row of the last finished batch that has one, with its ``batch_no``."""
+    def read_current(self, *key: str, among: DataFrame | None = None) -> DataFrame:
+        """For each key, the row of the last finished batch that has one, with its ``batch_no``.
+
+        With ``among``, only the keys that occur there are resolved, which keeps a small upsert cheap.
+        """
         numbers = self.batches()
         rows = self.read_batches(numbers)
+        if among is not None:
+            rows = rows.join(among.select(*key).distinct(), list(key), "left_semi")
         return latest(rows, key, ["batch_no"]).select(*rows.columns) if len(numbers) > 1 else rows
 
     def read_loaded(self, files: "BatchTable", row_number: str) -> DataFrame:

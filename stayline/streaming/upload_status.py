@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from stayline.jobs.upload_log import UploadLog
 from stayline.operators import uploads
-from stayline.session import materialize
 from stayline.streaming.base import StreamJob
 
 
@@ -23,8 +22,7 @@ class UploadStatus(StreamJob):
         return uploads.net_changes(uploads.authorised_changes(stream, self._users))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # Spark commits state only for partitions that are read to the end, which a join does not ensure.
-        self.log.apply(materialize(batch))
+        self.log.apply(batch)
 
     def backlog(self) -> DataFrame:
         """Live, waiting and deleted uploads per client."""

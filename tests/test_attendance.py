@@ -56,11 +56,12 @@ def test_signals_of_odd_members(spark, odd_data):
     months = member_months(
         *read_tables(spark, odd_data, "checkins", "memberships"), [date(2026, 4, 1), date(2026, 5, 1)]
     )
-    assert rows_of(months.drop("client_id")) == [
-        ("a", date(2026, 4, 1), 1, "rising", "new", False),
-        ("a", date(2026, 5, 1), 2, "rising", "usual", False),
-        ("b", date(2026, 4, 1), 1, "rising", "new", False),
-        ("b", date(2026, 5, 1), 1, "steady", "shifted", False),
+    assert rows_of(months, "member_id", "snapshot_date", "frequency", "time_of_day", "churned") == [
+        ("7", date(2026, 5, 1), "lapsed", "unknown", False),
+        ("a", date(2026, 4, 1), "starting", "unknown", False),
+        ("a", date(2026, 5, 1), "rising", "usual", False),
+        ("b", date(2026, 4, 1), "starting", "unknown", False),
+        ("b", date(2026, 5, 1), "steady", "shifted", False),
     ]
 
 

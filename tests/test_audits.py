@@ -145,7 +145,8 @@ def test_recall_audit_of_a_local_csv_file(spark, tmp_path):
     (report,) = map(load_report, out.glob("ash/payloads/*.json"))
     assert (row.total_members, row.scored_members, row.watchlist_count) == (400, 400, len(report["watchlist"]))
     assert row.test_rows == pytest.approx(100, abs=1)
-    assert report["model"]["test_recall"] == max(row.logistic_recall, row.boosted_recall) > 0.8
+    assert report["model"]["all_models"][row.winner]["test_recall"] == max(row.logistic_recall, row.boosted_recall)
+    assert report["model"]["test_recall"] == round(max(row.logistic_recall, row.boosted_recall), 4) > 0.8
 
 
 def test_recall_audit_finds_most_leavers_without_listing_everyone(spark, sample_data):

@@ -34,7 +34,7 @@ def test_fit_reaches_the_optimum_and_reports_the_untrainable(spark, clubs, outpu
         np.testing.assert_allclose(np.log(found.odds_ratio), logistic_margins(rows, 1.0, False)[0], atol=1e-9)
         assert found.odds_ratio["visits_prev_30_days"] == 1
         assert set(found.n_rows) == {len(rows)}
-    assert {model["client_id"] for model in stored_rows(output, "linear_models")} == {"ash", "birch"}
+    assert {model["client_id"] for model in stored_rows(f"{output}/models", "linear_models")} == {"ash", "birch"}
     assert pd.read_parquet(f"{output}/untrainable_clients").client_id.tolist() == ["tiny"]
 
 
@@ -51,7 +51,7 @@ def test_grid_search_equals_fitting_every_fold_by_hand(spark, clubs, output):
     data_dir, members = clubs
     result = queries.logistic_grid_search(spark, data_dir, output).toPandas().sort_values("setting_no")
     training = members.merge(queries.stratified_folds(spark, data_dir).select("row_id", "fold").toPandas()).dropna()
-    saved = {model["client_id"]: model for model in stored_rows(output, "linear_models")}
+    saved = {model["client_id"]: model for model in stored_rows(f"{output}/models", "linear_models")}
     for client, rows in training.groupby("client_id"):
         settings = result[result.client_id == client]
         assert list(zip(settings.c, settings.class_weight)) == [
@@ -95,4 +95,4 @@ def test_attendance_alone_predicts_who_stays_away(spark, sample_data, output):
     assert area_under_curve(held_out.probability, held_out.churned) >= 0.75
     for _, rows in result.groupby(["client_id", "churned"]):
         assert len(rows) >= 10 and (rows.split_name == "test").sum() == round(0.2 * len(rows))
-    assert {model["client_id"] for model in stored_rows(output, "linear_models")} == set(result.client_id)
+    assert {model["client_id"] for model in stored_rows(f"{output}/models", "linear_models")} == set(result.client_id)

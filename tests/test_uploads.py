@@ -59,7 +59,8 @@ def test_records_of_a_long_file_keep_their_numbers(spark, tmp_path):
 
 def test_the_gate_passes_on_clean_files_and_copies_no_personal_value(spark, odd_data, output):
     findings = queries.pii_file_gate(spark, odd_data, output)
-    passed, rejected = read_table(spark, output, "raw_files"), spark.read.parquet(f"{output}/rejected_files")
+    passed = read_table(spark, f"{output}/screened", "raw_files")
+    rejected = spark.read.parquet(f"{output}/rejected_files")
     assert rows_of(passed, "object_key") == rows_of(findings.where("NOT rejected"), "object_key")
     assert rows_of(rejected, "object_key") == [
         ("birch/raw/renamed.csv",),
