@@ -76,11 +76,11 @@ def best_cuts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     cuts, children = np.full(len(sums), NO_CUT, np.uint8), np.zeros((len(sums), 2), complex)
     children[:, 0] = totals
     (heavy,) = np.nonzero(totals.imag >= 2 * MIN_CHILD_CURVATURE)
-    low = sums[heavy].cumsum(axis=2).reshape(-1, CELLS)
-    high = totals[heavy, None] - low
-    best = (_rough_worth(low) + _rough_worth(high)).argmax(axis=1)
-    low, high = (side[np.arange(len(heavy)), best] for side in (low, high))
-    gain = _worth(low) + _worth(high) - _worth(totals[heavy])
+    parents, every_low = totals[heavy], sums[heavy].cumsum(axis=2).reshape(-1, CELLS)
+    best = _rough_worth(every_low, parents[:, None]).argmax(axis=1)
+    low = every_low[np.arange(len(heavy)), best]
+    high = parents - low
+    gain = _worth(low) + _worth(high) - _worth(parents)
     split = (gain > MIN_GAIN) & (np.minimum(low.imag, high.imag) >= MIN_CHILD_CURVATURE)
     cuts[heavy[split]] = best[split]
     children[heavy[split], 0] = low[split]
@@ -92,10 +92,13 @@ def _worth(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + LEAF_PENALTY)
 
 
-def _rough_worth(sums: np.ndarray) -> np.ndarray:
-    """``_worth`` in single precision, which is enough to rank all cuts; very low for too light a child."""
-    gradient, curvature = sums.real.astype(np.float32), sums.imag.astype(np.float32)
-    return gradient**2 / (curvature + LEAF_PENALTY) - (curvature < MIN_CHILD_CURVATURE) * np.float32(1e30)
+def _rough_worth(low: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Both children's ``_worth`` in single precision, which is enough to rank cuts; 0 if one is too light."""
+    gradient, curvature = low.real.astype(np.float32), low.imag.astype(np.float32)
+    high_gradient = parents.real.astype(np.float32) - gradient
+    high_curvature = parents.imag.astype(np.float32) - curvature
+    worth = gradient**2 / (curvature + LEAF_PENALTY) + high_gradient**2 / (high_curvature + LEAF_PENALTY)
+    return worth * (np.minimum(curvature, high_curvature) >= MIN_CHILD_CURVATURE)
 
 
 def descend(cells: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:

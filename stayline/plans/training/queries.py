@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.functions.evaluation import fence
 from stayline.functions.members import is_labelled, probability
 from stayline.functions.numbers import rounded
 from stayline.jobs.training import fit_and_score_split, fit_models, save_champions, search_grid
@@ -166,7 +167,8 @@ def champion_scores_explained(
         "base_margin",
         "contributions",
     ]
-    explained = with_drivers(champions.explain(members), denoise=False).select(*columns, *driver_columns())
+    scored = fence(champions.explain(members).select(*columns))
+    explained = with_drivers(scored, denoise=False).select(*columns, *driver_columns())
     scores, _ = run_together(
         spark, lambda: save_by_client(explained, f"{output}/champion_scores"), lambda: save_champions(champions, output)
     )
