@@ -18,6 +18,9 @@ from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sources.member_files import check_headers, good_member_records
 
+# The console names this many rejected files; the result holds all of them.
+REJECTIONS_PRINTED = 20
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -94,27 +97,26 @@ def audit_uploads(
     too few rows in a class, and ``reported`` otherwise.
     """
     files = newest_files(raw_files, client, filename)
+    headers = materialize(check_headers(files))
+    for rejected in headers.where("NOT accepted").orderBy("object_key").take(REJECTIONS_PRINTED):
+        print(f"Rejected {rejected.object_key}: it lacks {rejected.missing_columns}")
     members = materialize(good_member_records(files).selectExpr("record_no AS row_id", "client_id", *MEMBER_COLUMNS))
     reports = audit_members(members, store_dir, run_at, settings, search).reports
     status = "CASE WHEN NOT accepted THEN 'rejected' WHEN report_key IS NULL THEN 'untrainable' ELSE 'reported' END"
-    return (
-        check_headers(files)
-        .join(reports, "client_id", "left")
-        .selectExpr(
-            "client_id",
-            "object_key",
-            f"{status} AS status",
-            "missing_columns",
-            "meta.total_members",
-            "summary.total_monthly_revenue",
-            "model.winner",
-            "model.cv_recall AS cv_score",
-            "model.test_recall",
-            "summary.watchlist_count",
-            "summary.total_short_term_var",
-            "recovery_projection.annual_recovery",
-            "report_key",
-        )
+    return headers.join(reports, "client_id", "left").selectExpr(
+        "client_id",
+        "object_key",
+        f"{status} AS status",
+        "missing_columns",
+        "meta.total_members",
+        "summary.total_monthly_revenue",
+        "model.winner",
+        "model.cv_recall AS cv_score",
+        "model.test_recall",
+        "summary.watchlist_count",
+        "summary.total_short_term_var",
+        "recovery_projection.annual_recovery",
+        "report_key",
     )
 
 

@@ -2,7 +2,7 @@
 SELECT object_key,
     concat(coalesce(nullif(doc ->> '$.meta.client_name', ''), 'Demo Client'), ' Overview: ',
            doc ->> '$.meta.snapshot_date') AS heading,
-    format('{:.1f}%', round_even((doc ->> '$.summary.churn_rate')::DOUBLE * 10, 0) / 10) AS churn_rate,
+    format('{:.1f}%', round_even((doc ->> '$.summary.churn_rate')::DOUBLE * 10, 0) / 10 + 0) AS churn_rate,
     format('£{:,.2f}', round_even((doc ->> '$.summary.total_short_term_var')::DOUBLE * 100, 0) / 100 + 0)
         AS monthly_at_risk,
     format('£{:,.2f}', round_even((doc ->> '$.summary.total_long_term_var')::DOUBLE * 100, 0) / 100 + 0)

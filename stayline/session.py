@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An audit generates more classes than the default cache of 100 holds, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` it uses whatever ``spark-submit`` was given."""
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("stayline").config(map=defaults | (conf or {}))
+    builder = SparkSession.builder.appName("stayline").config(map=SESSION_DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

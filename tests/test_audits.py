@@ -120,7 +120,9 @@ def test_audit_of_an_object_store(spark, tmp_path, output, capsys):
     assert recovery["saveable_members"] == run.watchlist_count // 2
     assert run.annual_recovery == recovery["annual_recovery"] == pytest.approx(6 * recovery["monthly_recovery"])
     assert report["model"]["best_params"]["max_depth"] in (3, 5)
-    assert "Members analysed            500" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Rejected wrong/raw/members.csv: it lacks age,velocity" in printed
+    assert "Members analysed            500" in printed
 
 
 def test_recall_audit_of_a_local_csv_file(spark, tmp_path):
