@@ -32,7 +32,7 @@ def is_labelled() -> Column:
 
 
 def is_trainable() -> Column:
-    """Whether a client's ``churners`` and ``stayers`` are enough to fit and judge a model."""
+    """Whether a client's ``churners`` and ``stayers`` are enough to fit and evaluate a model."""
     return F.least("churners", "stayers") >= MIN_ROWS_PER_CLASS
 
 

@@ -44,9 +44,9 @@ def train(rows: DataFrame, trials: DataFrame, task_rows: int = TASK_ROWS) -> Dat
     return trees.selectExpr("xxhash64(client_id, tree_no) AS tree_id", "client_id", "nodes")
 
 
-def judge(rows: DataFrame, trials: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def evaluate(rows: DataFrame, trials: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Fit every trial and return its confusion counts on the fold that it left out."""
-    return _by_client_size(rows, trials, task_rows, _judge_in_task, _COUNTS, sharded_boosting.judge, waves=5)
+    return _by_client_size(rows, trials, task_rows, _evaluate_in_task, _COUNTS, sharded_boosting.evaluate, waves=5)
 
 
 def _by_client_size(
@@ -86,22 +86,27 @@ def _train_in_task(rows: pa.Table, trials: pa.Table) -> pa.Table:
     return pa.table({"client_id": pa.repeat(trial["client_id"], len(numbers)), "tree_no": numbers, "nodes": nodes})
 
 
-def _judge_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
-    judged = []
+def _evaluate_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
+    evaluated = []
     for _, of_depth in groupby(trials.sort_by("sequence_no").to_pylist(), itemgetter("max_depth")):
         of_depth = list(of_depth)
         stack = _Stack(rows, list({trial["sequence_no"]: trial for trial in of_depth}.values()))
         for grown, _ in enumerate(stack.grow(max(trial["n_trees"] for trial in of_depth)), 1):
-            judged += [
-                trial | dict(zip(COUNTS, stack.outcomes(trial["sequence_no"] - of_depth[0]["sequence_no"])))
+            evaluated += [
+                trial | dict(zip(COUNTS, stack.outcomes(trial["sequence_no"])))
                 for trial in of_depth
                 if trial["n_trees"] == grown
             ]
-    return judged
+    return evaluated
 
 
 class _Stack:
-    """One copy of a client's rows for each of some equally deep sequences, the left-out rows last."""
+    """Equally deep sequences of one client, growing side by side.
+
+    The arrays hold one copy of the client's rows per sequence, and ``sequence`` says whose each entry is.
+    The first ``n_used`` entries are fitted on. The left-out rows behind them only follow the trees, so
+    their ``margins`` are ready for evaluation after any number of trees.
+    """
 
     def __init__(self, rows: pa.Table, sequences: list[Record]) -> None:
         values, churned, folds = feature_matrix(rows), rows["churned"].to_numpy(), rows["fold"].to_numpy()
@@ -109,6 +114,7 @@ class _Stack:
             np.array([sequence[name] for sequence in sequences])
             for name in ("left_out", "churner_weight", "learning_rate")
         )
+        self.numbers = [sequence["sequence_no"] for sequence in sequences]
         self.depth = sequences[0]["max_depth"]
         self.edges = {fold: _edges(values, folds != fold) for fold in set(left_out)}
         cells = {fold: histograms.to_cells(values, edges) for fold, edges in self.edges.items()}
@@ -121,9 +127,7 @@ class _Stack:
         self.churned = churned[row]
         self.weights = np.where(self.churned, churner_weights[self.sequence], 1.0)
         churners = used @ churned
-        self.priors = np.array(
-            list(map(histograms.prior_margin, churners, used.sum(axis=1) - churners, churner_weights))
-        )
+        self.priors = histograms.prior_margin(churners, used.sum(axis=1) - churners, churner_weights)
         self.margins = self.priors[self.sequence]
 
     def grow(self, n_trees: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -140,9 +144,9 @@ class _Stack:
             self.margins += (self.rates.repeat(2**self.depth) * histograms.leaf_steps(children)).take(nodes)
             yield np.concatenate(levels), children
 
-    def outcomes(self, sequence: int) -> np.ndarray:
+    def outcomes(self, sequence_no: int) -> np.ndarray:
         """The confusion counts of a sequence's trees so far on its left-out rows."""
-        rows = self.n_used + np.flatnonzero(self.sequence[self.n_used :] == sequence)
+        rows = self.n_used + np.flatnonzero(self.sequence[self.n_used :] == self.numbers.index(sequence_no))
         return count_outcomes(self.margins[rows] > 0, self.churned[rows])
 
 

@@ -18,7 +18,7 @@ class ModelKind:
     """How one kind of model is stored, fitted to trials and applied to members."""
 
     table: str
-    judge: Step
+    evaluate: Step
     train: Step
     score: Step
     explain: Step
@@ -26,8 +26,8 @@ class ModelKind:
 
 # In order of preference: on equal scores the simpler model wins.
 MODEL_KINDS = {
-    LOGISTIC_REGRESSION: ModelKind("linear_models", logistic.judge, logistic.train, linear.score, linear.explain),
-    BOOSTED_TREES: ModelKind("boosted_trees", boosting.judge, boosting.train, trees.score, trees.explain),
+    LOGISTIC_REGRESSION: ModelKind("linear_models", logistic.evaluate, logistic.train, linear.score, linear.explain),
+    BOOSTED_TREES: ModelKind("boosted_trees", boosting.evaluate, boosting.train, trees.score, trees.explain),
 }
 
 

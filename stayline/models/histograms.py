@@ -11,6 +11,7 @@ of rows or on how a client was sharded.
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from stayline.schemas import FEATURES
 
@@ -46,9 +47,9 @@ def to_cells(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     )
 
 
-def prior_margin(churners: int, stayers: int, churner_weight: float) -> float:
+def prior_margin(churners: ArrayLike, stayers: ArrayLike, churner_weight: ArrayLike) -> np.ndarray:
     """The log-odds from which boosting starts, smoothed by half a row."""
-    return float(np.log((churner_weight * churners + 0.5) / (stayers + 0.5)))
+    return np.log((churner_weight * churners + 0.5) / (stayers + 0.5))
 
 
 def gradients(margins: np.ndarray, churned: np.ndarray, weights: np.ndarray) -> np.ndarray:

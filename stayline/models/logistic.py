@@ -64,7 +64,7 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
     )
 
 
-def judge(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def evaluate(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Fit every trial and return its confusion counts on the fold that it left out."""
     counts = (f"outcomes[{place}] AS {name}" for place, name in enumerate(COUNTS))
     return _fit(rows, trials, shard_rows).selectExpr(*_TRIAL_KEY, *counts)

@@ -61,7 +61,7 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
     return written.join(trials, _SEQUENCE_KEY).where("tree_no < n_trees")
 
 
-def judge(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def evaluate(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Every trial's confusion counts on its left-out fold. For scoring, each trial stands in as a client."""
     trial_key = ["client_id", "setting_no", "left_out"]
     as_client = f"concat_ws('/', {', '.join(trial_key)}) AS client_id"

@@ -87,7 +87,7 @@ class TrainingSet:
 
     @property
     def holdout(self) -> DataFrame:
-        """The rows kept for judging a finished model."""
+        """The rows kept for evaluating a finished model."""
         return self.rows.where("fold IS NULL")
 
 

@@ -59,7 +59,7 @@ def cross_validate(training: TrainingSet, candidate: Candidate, measure: str = "
     settings = _all_settings(training, candidate)
     trials = settings.withColumn("left_out", F.expr(f"explode(sequence(0, {training.folds - 1}))"))
     scores = (
-        candidate.kind.judge(training.train, trials)
+        candidate.kind.evaluate(training.train, trials)
         .withColumn("score", metrics.MEASURES[measure]())
         .groupBy("client_id", "setting_no")
         .agg(F.expr("sort_array(collect_list(struct(left_out, score))).score AS fold_scores"))
@@ -144,7 +144,7 @@ def _tune(training: TrainingSet, candidate: Candidate, measure: str) -> tuple[Da
 
 
 def compare_stored_models(members: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Judge stored models, given by ``model_name``, on the same labelled rows, by F1 and by recall."""
+    """Evaluate stored models, given by ``model_name``, on the same labelled rows, by F1 and by recall."""
     labelled = members.where(is_labelled()).drop("member_id")
     counts = (
         metrics.confusion_counts(model_kind(name).score(labelled, of_kind), rounded("margin", 9)).withColumn(
@@ -152,13 +152,13 @@ def compare_stored_models(members: DataFrame, models: Mapping[str, DataFrame]) -
         )
         for name, of_kind in models.items()
     )
-    judged = reduce(DataFrame.unionByName, counts).select(
+    evaluated = reduce(DataFrame.unionByName, counts).select(
         "client_id",
         "model_name",
         F.expr(" + ".join(metrics.COUNTS)).alias("n_rows"),
         metrics.f_score().alias("f1_score"),
         metrics.recall().alias("recall_score"),
     )
-    return judged.withColumns(
+    return evaluated.withColumns(
         {f"wins_by_{name}": _is_first(F.desc(f"{name}_score"), preference()) for name in ("f1", "recall")}
     )

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.session import materialize
+from stayline.session import materialize, task_count
 
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 32
+SLICES_PER_TASK = 8
 ROWS_PER_BLOCK = 100_000
 
 
@@ -31,6 +31,15 @@ class Lookup:
         (n_bytes,) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
         return cls(table, n_bytes)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor may hold a copy."""
+        return self.n_bytes <= BROADCAST_BYTES
+
+    def hinted(self) -> DataFrame:
+        """The table, marked for a broadcast if it is small and against one if not."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
 
 def attach(
     rows: DataFrame,
@@ -41,15 +50,33 @@ def attach(
 ) -> DataFrame:
     """Join a lookup to ``rows``: by broadcast while it is small, else by a shuffle that spreads hot keys.
 
-    The salt is a hash of ``spread_by``, so a retried task gives the same one. It also puts both sides
-    behind a shuffle of their own, which is what adaptive execution needs to split a partition further.
+    Only hot keys are salted, each in proportion to its rows, so the lookup barely grows. The salt is a
+    hash of ``spread_by``, which gives the same one when a task is retried.
     """
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
-    if lookup.n_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup.table), list(on), how)
-    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {SALTS}))"))
-    copies = lookup.table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    # A stream's keys cannot be counted ahead of its batches.
+    if lookup.is_small or rows.isStreaming:
+        return rows.join(lookup.hinted(), list(on), how)
+    hot_keys = F.broadcast(_hot_keys(rows, on))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
+
+    spread = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), _salts)")
+    copies = salted(lookup.table, "explode(sequence(0L, _salts - 1))")
+    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that hold more than one slice of all rows, with a salt for each slice they fill.
+
+    There are fewer such keys than slices, which bounds this table whatever the data.
+    """
+    slices = SLICES_PER_TASK * task_count(rows.sparkSession)
+    counts = materialize(rows.groupBy(F.xxhash64(*on).alias("_key")).count())
+    (total,) = counts.selectExpr("coalesce(sum(count), 1)").first()
+    return counts.selectExpr("_key", f"ceil(count / {total} * {slices}) AS _salts").where("_salts > 1")
 
 
 def number_rows(
@@ -88,7 +115,7 @@ def number_rows(
             }
         )
     )
-    return ranged.join(starts, [*group, "_range"]).selectExpr(
+    return ranged.join(Lookup.of(starts).hinted(), [*group, "_range"]).selectExpr(
         *(f"`{column}`" for column in rows.columns if column != "_all"),
         f"_through - _rows + (_place - _first) + 1 AS {name}",
         *([f"_size AS {size}"] if size else []),

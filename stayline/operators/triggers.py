@@ -76,7 +76,7 @@ def churn_triggers(months: DataFrame, check_from: date) -> DataFrame:
     orders them by that low end. The later months take no part in this; they give ``later_lift``, which
     shows whether a pattern held up.
 
-    Lapsed members count towards a club's dips but are not judged: they have left already, and their
+    Lapsed members count towards a club's dips but are not evaluated: they have left already, and their
     absence would pass for the strongest trigger.
     """
     club, club_month = Window.partitionBy("client_id"), Window.partitionBy("client_id", "snapshot_date")

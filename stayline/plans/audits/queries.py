@@ -15,7 +15,8 @@ from stayline.schemas import LOGISTIC_REGRESSION
 from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sinks.tables import save, save_by_client
-from stayline.sources.tables import read_member_csv, read_member_table, read_table, read_tables
+from stayline.sources.prepared_csv import read_member_csv
+from stayline.sources.tables import read_member_table, read_table, read_tables
 
 
 def churn_audit_run(
@@ -62,7 +63,7 @@ def churn_audit_recall_run(
     ``client_id`` column. Reports go to ``{client}/payloads/`` under ``output_dir``.
     """
     is_csv = data_dir.lower().endswith(".csv")
-    members = read_member_csv(spark, data_dir, client) if is_csv else read_member_table(spark, data_dir)
+    members = materialize(read_member_csv(spark, data_dir, client)) if is_csv else read_member_table(spark, data_dir)
     return audit_members(members, output_folder(spark, output_dir), midnight(day), settings, RECALL_SEARCH).recalls()
 
 

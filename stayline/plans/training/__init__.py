@@ -1 +1 @@
-"""Splitting, fitting, tuning and judging models."""
+"""Splitting, fitting, tuning and evaluating models."""

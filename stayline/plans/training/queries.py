@@ -1,4 +1,4 @@
-"""Splitting, fitting, tuning and judging models. One client's rows never shape another's model."""
+"""Splitting, fitting, tuning and evaluating models. One client's rows never shape another's model."""
 
 from datetime import date
 

@@ -6,10 +6,9 @@ and portal users from ``config/users.json``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayline.functions.keys import PAYLOAD_FOLDER, RAW_FOLDER
-from stayline.schemas import MEMBER_COLUMNS, MEMBER_FIELDS, TABLES, require_member_columns
+from stayline.schemas import TABLES, require_member_columns
 from stayline.session import empty_table
 from stayline.sources.access_config import ACCESS_CONFIG_KEY, read_access_config
 from stayline.sources.objects import read_objects
@@ -19,7 +18,6 @@ _OBJECT_TABLES = {
     "raw_files": (f"*/{RAW_FOLDER}", "csv_text"),
     "report_files": (f"*/{PAYLOAD_FOLDER}", "json_text"),
 }
-_COPIES_PER_STEP = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
@@ -57,27 +55,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         return read_objects(spark, data_dir, *_OBJECT_TABLES[name], reader)
     # The braces make the path a glob, the only form in which a stream accepts a single file too.
     return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def read_member_csv(spark: SparkSession, path: str, client_id: str) -> DataFrame:
-    """Read a prepared member table from CSV, shaped like ``member_snapshots``.
-
-    Columns are matched by name, and ``client_id`` is used unless the file has such a column. Missing
-    columns and words in number fields fail the read. Row ids follow from a row's content and its number
-    among equal rows, so neither the order of lines nor a retried task changes the holdout.
-    """
-    texts = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
-    if "client_id" not in texts.columns:
-        texts = texts.withColumn("client_id", F.lit(client_id))
-    require_member_columns(texts)
-    # Spreadsheets and pandas write whole numbers as 41.0 in columns with gaps, hence the detour.
-    typed = (name if kind == "string" else f"{kind}(double({name})) AS {name}" for name, kind in MEMBER_FIELDS.items())
-    columns = ["client_id", *MEMBER_COLUMNS]
-    return (
-        texts.selectExpr("client_id", *typed)
-        .groupBy(*columns)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_STEP})) AS first_copy")
-        .selectExpr("*", f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_STEP - 1}, copies))) AS copy")
-        .selectExpr(f"xxhash64(to_json(struct({', '.join(columns)})), copy) AS row_id", *columns)
-    )

@@ -17,7 +17,7 @@ from stayline.schemas import REPORT_HEAD_SECTIONS, WATCHLIST_ENTRY_FIELDS
 from stayline.settings import AuditSettings
 from stayline.sinks import reports
 from stayline.sinks.tables import read_client
-from stayline.sources.tables import read_member_csv
+from stayline.sources.prepared_csv import read_member_csv
 from tests.building import HEADER, as_csv, at, frame, member, planted_members, rows_of, write_files, write_tables
 from tests.comparing import expected
 

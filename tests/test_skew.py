@@ -57,6 +57,14 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, capsys, monke
     assert join in capsys.readouterr().out
 
 
+def test_rows_without_a_key_are_spread_too(skewed):
+    keyless = skewed.withColumn("client_id", F.expr("nullif(client_id, 'chain')"))
+    joined = attach(keyless, skewed.groupBy("client_id").count(), how="left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(tasks) == 3000
+    assert tasks[tasks.client_id.isna()].task.value_counts(normalize=True).max() < 0.3
+
+
 def test_a_hot_client_is_spread_over_many_tasks(skewed):
     joined = attach(skewed, skewed.groupBy("client_id").count())
     numbered = number_rows(skewed, ["client_id"], ["value", "row_id"], "place")
