@@ -10,7 +10,7 @@ from stayline.session import materialize, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 SLICES_PER_TASK = 8
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 A table *organised by client* has a fixed number of ``client_bucket`` folders, and each file is sorted by
 client. Reading one client opens one folder and skips to its pages. A folder per client would instead
-make a tiny file for every small club and still leave a chain's rows to one writer.
+make a tiny file for every small club.
 """
 
 from dataclasses import dataclass
@@ -33,13 +33,13 @@ def write_table(rows: DataFrame, path: str, *partition_by: str, keep_other_parti
 
 
 def write_by_client(rows: DataFrame, path: str) -> None:
-    """Replace a table organised by client. Rebalancing splits a large client and merges small ones."""
-    clustered = (
-        rows.hint("rebalance", "client_id")
-        .withColumn("client_bucket", _client_bucket(F.col("client_id")))
-        .sortWithinPartitions("client_bucket", "client_id")
-    )
-    write_table(clustered, path, "client_bucket")
+    """Replace a table organised by client.
+
+    Rows come by file, shard or range and so lie together by client already. Each task therefore sorts and
+    writes its own: nothing is shuffled, and a chain is written by as many tasks as computed it.
+    """
+    bucketed = rows.withColumn("client_bucket", _client_bucket(F.col("client_id")))
+    write_table(bucketed.sortWithinPartitions("client_bucket", "client_id"), path, "client_bucket")
 
 
 def read_client(spark: SparkSession, path: str, client_id: str) -> DataFrame:
