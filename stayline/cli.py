@@ -32,7 +32,7 @@ def _options(today: date) -> dict[str, tuple[str, dict]]:
         "snapshot_day": ("--snapshot-day", {**day, "default": last_labelled, "help": "default: 30 days ago"}),
         "first_month": ("--first-month", {**day, "required": True, "help": "any day of the first month"}),
         "last_month": ("--last-month", {**day, "default": last_labelled, "help": "any day of the last month"}),
-        "complete_until": ("--complete-until", {**day, "help": "day before which all visits have arrived"}),
+        "complete_until": ("--complete-until", {**day, "default": None, "help": "all earlier visits have arrived"}),
         "client": ("--client", {"help": "the one client to audit"}),
         "filename": ("--file", {"help": "name of the upload to audit (default: the newest)"}),
         "full_grid": ("--full-grid", {"action": "store_true", "help": "tune trees over 81 settings instead of 8"}),

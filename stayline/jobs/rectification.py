@@ -8,7 +8,8 @@ from stayline.operators.memberships import RECORD_ORDER
 from stayline.operators.skew import latest
 from stayline.schemas import TABLES
 from stayline.session import materialize, run_together
-from stayline.sinks.tables import BatchTable, write_table
+from stayline.sinks.batches import BatchTable, UpsertTable
+from stayline.sinks.tables import write_table
 
 
 class MembershipTable:
@@ -20,13 +21,14 @@ class MembershipTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         records = TABLES["memberships"]
-        self._current = BatchTable(spark, f"{folder}/current_memberships", f"{records}, versions bigint")
+        self._changes = BatchTable(spark, f"{folder}/current_memberships", f"{records}, versions bigint")
+        self._current = UpsertTable(self._changes, MEMBER_KEY)
         self._applied = BatchTable(spark, f"{folder}/applied_records", "record_id bigint")
         self._set_aside = BatchTable(spark, f"{folder}/records_without_member", records)
 
     def upsert(self, records: DataFrame) -> None:
         """Apply a batch. A late older export overwrites nothing, and records applied before are skipped."""
-        batch_no = self._current.next_batch()
+        batch_no = self._changes.next_batch()
         new = materialize(records.distinct().join(self._applied.read(before=batch_no), "record_id", "left_anti"))
         if new.isEmpty():
             return
@@ -36,15 +38,14 @@ class MembershipTable:
             lambda: write_table(new.where("member_id IS NULL"), self._set_aside.folder(batch_no)),
         )
         arrived = new.where("member_id IS NOT NULL").withColumn("versions", F.expr("1L"))
-        touched = self._current.read_current(*MEMBER_KEY, among=arrived).drop("batch_no")
+        touched = self._current.read(among=arrived)
         merged = latest(touched.unionByName(arrived), MEMBER_KEY, RECORD_ORDER, F.expr("sum(versions) AS total"))
-        write_table(merged.drop("versions").withColumnRenamed("total", "versions"), self._current.folder(batch_no))
+        self._current.upsert(merged.drop("versions").withColumnRenamed("total", "versions"), batch_no)
 
     def current(self) -> DataFrame:
         """Every member's newest record, with the number of ``versions`` seen."""
-        rows = self._current.read_current(*MEMBER_KEY)
-        return rows.selectExpr(*MEMBER_KEY, "* EXCEPT (client_id, member_id, batch_no)")
+        return self._current.read().selectExpr(*MEMBER_KEY, "* EXCEPT (client_id, member_id)")
 
     def set_aside(self) -> DataFrame:
         """The records that name no member."""
-        return self._set_aside.read(before=self._current.next_batch()).drop("batch_no")
+        return self._set_aside.read(before=self._changes.next_batch()).drop("batch_no")

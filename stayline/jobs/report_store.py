@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stayline.schemas import REPORT_HEAD_SECTIONS, REPORT_SECTIONS, WATCHLIST_ENTRY_FIELDS, ddl
 from stayline.session import materialize
-from stayline.sinks.tables import BatchTable, write_by_client, write_table
+from stayline.sinks.batches import BatchTable, FileLedger
+from stayline.sinks.tables import write_by_client, write_table
 from stayline.sources.reports import parse_reports, watchlist_entries
 
 _DOCUMENTS = (
@@ -19,7 +20,7 @@ class ReportStore:
     """Two tables under one folder: ``reports``, with a row for every document, and ``report_entries``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._documents = BatchTable(spark, f"{folder}/reports", _DOCUMENTS)
+        self._documents = FileLedger(spark, f"{folder}/reports", _DOCUMENTS)
         self._entries = BatchTable(spark, f"{folder}/report_entries", _ENTRIES)
 
     def load(self, report_files: DataFrame) -> None:
@@ -32,7 +33,7 @@ class ReportStore:
 
     def documents(self) -> DataFrame:
         """Every document with its ``load_status`` and, if loaded, its five head sections."""
-        return self._documents.read_current("object_key").drop("batch_no")
+        return self._documents.files().drop("batch_no")
 
     def unreadable(self) -> DataFrame:
         """The documents that were skipped, empty or malformed."""
@@ -40,4 +41,4 @@ class ReportStore:
 
     def entries(self) -> DataFrame:
         """The watchlist entries of all loaded reports."""
-        return self._entries.read_loaded(self._documents, "entry_no")
+        return self._documents.current_rows(self._entries, "entry_no")

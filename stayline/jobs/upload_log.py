@@ -7,7 +7,7 @@ from stayline.operators import uploads
 from stayline.schemas import TABLES
 from stayline.session import materialize
 from stayline.sinks.objects import write_objects
-from stayline.sinks.tables import BatchTable, write_table
+from stayline.sinks.batches import BatchTable, UpsertTable
 
 _LOG = f"{TABLES['uploads']}, updates bigint, changed_at timestamp_ntz, deleted boolean"
 
@@ -21,13 +21,14 @@ class UploadLog:
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None) -> None:
         """Open the log under ``folder``; if there is none yet, start it with the rows of ``initial``."""
-        self._table = BatchTable(spark, f"{folder}/upload_log", _LOG)
-        if initial is not None and not self._table.batches():
+        stored = BatchTable(spark, f"{folder}/upload_log", _LOG)
+        self._table = UpsertTable(stored, ["upload_id"])
+        if initial is not None and not stored.batches():
             self._append(initial)
 
     def rows(self) -> DataFrame:
         """Every upload's current row, deleted ones included."""
-        return self._table.read_current("upload_id").drop("batch_no")
+        return self._table.read()
 
     def current(self) -> DataFrame:
         """The uploads that have not been deleted."""
@@ -47,12 +48,9 @@ class UploadLog:
     def apply(self, net_changes: DataFrame) -> None:
         """Write the rows that ``net_changes`` touch. Stored files are never affected."""
         changes = materialize(net_changes)
-        self._write(uploads.apply_changes(self._table.read_current("upload_id", among=changes), changes))
+        self._table.upsert(uploads.apply_changes(self._table.read(among=changes), changes))
 
     def _append(self, new_rows: DataFrame) -> None:
-        self._write(
+        self._table.upsert(
             new_rows.selectExpr("*", "0L AS updates", "CAST(NULL AS timestamp_ntz) AS changed_at", "false AS deleted")
         )
-
-    def _write(self, rows: DataFrame) -> None:
-        write_table(rows, self._table.folder(self._table.next_batch()))

@@ -10,11 +10,14 @@ from stayline.operators.skew import attach
 from stayline.operators.uploads import IS_PENDING, upload_key
 from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
-from stayline.sinks.tables import BatchTable, save_by_client, write_table
+from stayline.sinks.batches import BatchTable, FileLedger, UpsertTable
+from stayline.sinks.tables import save_by_client, write_table
 from stayline.sources.member_files import good_member_records
 
 _COUNTS = ["good_rows", "scored_rows", "watchlist_count"]
 _COUNT_FIELDS = ", ".join(f"{name} bigint" for name in _COUNTS)
+_FILES = f"object_key string, modified_at timestamp_ntz, {_COUNT_FIELDS}"
+_OUTCOMES = f"upload_id bigint, object_key string, outcome string, {_COUNT_FIELDS}"
 _SCORES = (
     "object_key string, record_no bigint, client_id string, member_id string, "
     "churn_probability double, risk_level string"
@@ -35,12 +38,8 @@ class UploadScoring:
         spark = models.sparkSession
         self._models, self._settings = models, settings
         self._scores = BatchTable(spark, f"{folder}/upload_scores", _SCORES)
-        self._files = BatchTable(
-            spark, f"{folder}/scored_files", f"object_key string, modified_at timestamp_ntz, {_COUNT_FIELDS}"
-        )
-        self._outcomes = BatchTable(
-            spark, f"{folder}/upload_outcomes", f"upload_id bigint, object_key string, outcome string, {_COUNT_FIELDS}"
-        )
+        self._scored = FileLedger(spark, f"{folder}/scored_files", _FILES)
+        self._outcomes = UpsertTable(BatchTable(spark, f"{folder}/upload_outcomes", _OUTCOMES), ["upload_id"])
 
     def run(self, log: DataFrame, raw_files: DataFrame, rights_requests: DataFrame) -> DataFrame:
         """Handle the unfinished pending uploads of ``log`` and return the outcome of all pending ones."""
@@ -50,18 +49,18 @@ class UploadScoring:
         decided = materialize(self._decide(unfinished, raw_files, rights_requests))
         self._score(raw_files.join(_keys(decided.where("outcome = 'scored'")), "object_key", "left_semi"))
 
-        counts = self._files.read_current("object_key").selectExpr("object_key", "'scored' AS outcome", *_COUNTS)
+        counts = self._scored.files().selectExpr("object_key", "'scored' AS outcome", *_COUNTS)
         outcomes = attach(decided, counts, on=["object_key", "outcome"], how="left", spread_by=["upload_id"])
-        write_table(outcomes, self._outcomes.folder(self._outcomes.next_batch()))
+        self._outcomes.upsert(outcomes)
         return self.outcomes().join(pending, "upload_id", "left_semi")
 
     def outcomes(self) -> DataFrame:
         """The latest outcome of every upload that was handled."""
-        return self._outcomes.read_current("upload_id").drop("batch_no")
+        return self._outcomes.read()
 
     def scores(self) -> DataFrame:
         """The scores of every scored file."""
-        return self._scores.read_loaded(self._files, "record_no")
+        return self._scored.current_rows(self._scores, "record_no")
 
     def _decide(self, waiting: DataFrame, raw_files: DataFrame, rights_requests: DataFrame) -> DataFrame:
         def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -80,8 +79,8 @@ class UploadScoring:
         return look_up(waiting, verdicts, "object_key").selectExpr("upload_id", "object_key", f"{outcome} AS outcome")
 
     def _score(self, files: DataFrame) -> None:
-        batch_no = self._files.next_batch()
-        files = files.join(self._files.read_current("object_key"), ["object_key", "modified_at"], "left_anti")
+        batch_no = self._scored.next_batch()
+        files = files.join(self._scored.files(), ["object_key", "modified_at"], "left_anti")
         records = materialize(good_member_records(files).withColumn("row_id", F.col("record_no")))
         scored = linear.score(records, self._models)
         scores = save_by_client(
@@ -100,7 +99,7 @@ class UploadScoring:
                 F.count_if(F.col("churn_probability") >= self._settings.threshold).alias("watchlist_count"),
             )
         )
-        write_table(counts, self._files.folder(batch_no))
+        write_table(counts, self._scored.folder(batch_no))
 
 
 def _keys(log_rows: DataFrame) -> DataFrame:

@@ -1,20 +1,15 @@
-"""Parquet tables: whole, by date, organised by client, or as a series of numbered batches.
+"""Parquet tables: written whole or by date, and optionally organised by client.
 
 A table *organised by client* has a fixed number of ``client_bucket`` folders, and each file is sorted by
 client. Reading one client opens one folder and skips to its pages. A folder per client would instead
 make a tiny file for every small club.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.operators.skew import attach, latest
-from stayline.session import empty_table
-from stayline.sources.paths import matching
-
 CLIENT_BUCKETS = 8
 
 
@@ -67,73 +62,3 @@ def save_by_client(rows: DataFrame, path: str, run_date: date | None = None) ->
 
 def _as_written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-@dataclass(frozen=True)
-class BatchTable:
-    """A table written in folders ``batch_no=0``, ``batch_no=1`` and so on.
-
-    A batch counts once Spark has put its ``_SUCCESS`` file there, so a stopped write is invisible, and
-    writing a number again replaces that batch. Batches can hold additions (``read``), upserts
-    (``read_current``) or successive versions of the whole table (``read_last``). A table has one writer
-    at a time.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def folder(self, batch_no: int) -> str:
-        """Where to write a batch."""
-        return f"{self.path}/batch_no={batch_no}"
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        marks = matching(self.spark, f"{self.path}/batch_no=*/_SUCCESS")
-        numbers = sorted(int(mark.split("/")[-2].removeprefix("batch_no=")) for mark in marks)
-        return [number for number in numbers if before is None or number < before]
-
-    def next_batch(self) -> int:
-        """The number after that of the last finished batch."""
-        return max(self.batches(), default=-1) + 1
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, with their ``batch_no``."""
-        return self.read_batches(self.batches(before))
-
-    def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the last finished batch; none if there is no such batch yet."""
-        return self.read_batches(self.batches(before)[-1:]).drop("batch_no")
-
-    def read_current(self, *key: str, among: DataFrame | None = None) -> DataFrame:
-        """For each key, the row of the last finished batch that has one, with its ``batch_no``.
-
-        With ``among``, only the keys that occur there are resolved, which keeps a small upsert cheap.
-        """
-        numbers = self.batches()
-        rows = self.read_batches(numbers)
-        if among is not None:
-            rows = rows.join(among.select(*key).distinct(), list(key), "left_semi")
-        return latest(rows, key, ["batch_no"]).select(*rows.columns) if len(numbers) > 1 else rows
-
-    def read_loaded(self, files: "BatchTable", row_number: str) -> DataFrame:
-        """The rows from each file's last load, where ``files`` lists the ``object_key``s of every load.
-
-        ``files`` is written last, so it decides which loads count. A file that is loaded again loses its
-        earlier rows, even if it now has none.
-        """
-        numbers = files.batches()
-        rows = self.read_batches(numbers)
-        if len(numbers) > 1:
-            key = ["object_key", "batch_no"]
-            loads = files.read_current("object_key").select(*key)
-            rows = attach(rows, loads, on=key, how="left_semi", spread_by=[row_number]).select(*rows.columns)
-        return rows.drop("batch_no")
-
-    def read_batches(self, numbers: list[int]) -> DataFrame:
-        """The rows of the given batches, with their ``batch_no``."""
-        schema = f"{self.schema}, batch_no bigint"
-        if not numbers:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, numbers)).drop("client_bucket")

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stayline.sinks.tables import BatchTable
+from stayline.sinks.batches import BatchTable
 
 
 class StreamJob(ABC):

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.operators.attendance import IS_ON_TIME, MEMBER_KEY, VISIT_KEY, WINDOW_DAYS
-from stayline.sinks.tables import write_table
+from stayline.sinks.batches import UpsertTable
 from stayline.streaming.base import StreamJob
 
 _DAY = 86_400
+_SPANS = "client_id string, member_id string, first_window_end date, counts array<bigint>"
 
 
 class VisitCounts(StreamJob):
@@ -21,9 +22,7 @@ class VisitCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._spans = self._table(
-            "visit_counts", "client_id string, member_id string, first_window_end date, counts array<bigint>"
-        )
+        self._spans = UpsertTable(self._table("visit_counts", _SPANS), [*MEMBER_KEY, "first_window_end"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         counts = ", ".join(
@@ -46,12 +45,12 @@ class VisitCounts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        write_table(batch, self._spans.folder(batch_no))
+        self._spans.upsert(batch, batch_no)
 
     def member_windows(self) -> DataFrame:
         """Each member's ``visits`` in the 30 days before every ``window_end``, open windows included."""
         return (
-            self._spans.read_current(*MEMBER_KEY, "first_window_end")
+            self._spans.read()
             .select("*", F.posexplode("counts").alias("place", "visits"))
             .where("visits > 0")
             .selectExpr(*MEMBER_KEY, "date_add(first_window_end, place) AS window_end", "visits")

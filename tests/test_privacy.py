@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from stayline.jobs import erasure, rectification
+from stayline.jobs import erasure
 from stayline.jobs.erasure import CLIENT_TABLES
 from stayline.jobs.portability import export_clients, read_export
 from stayline.jobs.rectification import MembershipTable
 from stayline.operators.rights import owner
 from stayline.plans.privacy import queries
+from stayline.sinks import batches
 from stayline.sources.tables import read_table
 from tests.building import at, frame, member, rows_of, stored_rows
 from tests.comparing import assert_same_rows, expected
@@ -64,7 +65,7 @@ def test_corrections_in_any_batches_give_the_same_table(spark, odd_data, output)
     table = MembershipTable(spark, output)
     table.upsert(frame(spark, "memberships", records[1::2]))
     before = repr(rows_of(table.current()))
-    with stop_before_writing(rectification, "current_memberships"):
+    with stop_before_writing(batches, "current_memberships"):
         table.upsert(frame(spark, "memberships", records[::2]))
     assert repr(rows_of(table.current())) == before
     for batch in (records[::2], records):

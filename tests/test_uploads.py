@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from stayline.jobs import member_store, upload_scoring
+from stayline.jobs import member_store
 from stayline.jobs.member_store import MemberStore
 from stayline.jobs.report_store import ReportStore
 from stayline.jobs.upload_log import UploadLog
 from stayline.plans.portal.queries import access_grants, report_catalogue
 from stayline.plans.uploads import queries
+from stayline.sinks import batches
 from stayline.sources.tables import read_table
 from tests.building import HEADER, as_csv, at, frame, member, rows_of, stored_rows, write_files, write_tables
 from tests.comparing import assert_same_rows, expected
@@ -112,7 +113,7 @@ def test_an_unfinished_write_leaves_the_old_log_whole(spark, odd_data, output):
 
 
 def test_the_queue_scores_each_file_once_across_a_stop(spark, odd_data, output):
-    with stop_before_writing(upload_scoring, "upload_outcomes"):
+    with stop_before_writing(batches, "upload_outcomes"):
         queries.pending_upload_scoring(spark, odd_data, output)
     for _ in range(2):
         assert_same_rows(
