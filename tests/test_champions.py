@@ -24,9 +24,8 @@ def test_the_higher_cross_validated_score_wins(spark, sample_data, output):
     assert 0.45 < np.average(champions.test_f1, weights=champions.test_rows) < 0.8
     assert all(json.loads(settings) for settings in result.best_params)
     for name, table in (("Logistic_Regression", "linear_models"), ("Boosted_Trees", "boosted_trees")):
-        assert {row["client_id"] for row in stored_rows(f"{output}/models", table)} == set(
-            champions[champions.model_name == name].client_id
-        )
+        wanted = set(champions[champions.model_name == name].client_id)
+        assert {row["client_id"] for row in stored_rows(f"{output}/models", table)} == wanted
     reports = pd.read_parquet(f"{output}/holdout_reports").query("entry == '1'").merge(champions)
     assert len(reports) == len(champions)
     np.testing.assert_allclose(reports.recall_score, reports.test_recall, atol=1e-4)

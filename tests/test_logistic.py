@@ -78,9 +78,8 @@ def test_a_sharded_client_gets_the_same_models(spark):
         "client_id", "train_rows", logistic_candidate((0.1, 10), ["balanced"]).settings()
     )
     folds = settings.selectExpr("*", "explode(array(0, 1)) AS left_out")
-    assert rows_of(logistic.evaluate(training.train, folds, shard_rows=70)) == rows_of(
-        logistic.evaluate(training.train, folds)
-    )
+    wanted = rows_of(logistic.evaluate(training.train, folds))
+    assert rows_of(logistic.evaluate(training.train, folds, shard_rows=70)) == wanted
 
     refits = settings.where("setting_no = 2").selectExpr("*", "-1 AS left_out")
     sharded, whole = (rows_of(logistic.train(training.train, refits, shard_rows)) for shard_rows in (70, 1000))

@@ -18,6 +18,5 @@ def test_lines_come_back_once_wherever_the_ranges_end(spark, output, monkeypatch
         spark.createDataFrame(pieces, "object_key string, piece_no int, text string"), output
     )
     assert all(Path(output, key).read_text(encoding="utf-8").splitlines() == lines for key in keys)
-    assert sorted(rows_of(objects.read_back_lines(written, output))) == sorted(
-        (key, line) for key in keys for line in lines
-    )
+    wanted = sorted((key, line) for key in keys for line in lines)
+    assert sorted(rows_of(objects.read_back_lines(written, output))) == wanted

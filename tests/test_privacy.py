@@ -18,9 +18,8 @@ from tests.stopping import stop_before_writing
 
 
 def test_erasure_keeps_other_clients_rows_and_confirms_each_client(spark, odd_data, output):
-    assert rows_of(queries.client_erasure(spark, odd_data, output)) == rows_of(
-        queries.client_erasure(spark, odd_data, output)
-    )
+    wanted = rows_of(queries.client_erasure(spark, odd_data, output))
+    assert rows_of(queries.client_erasure(spark, odd_data, output)) == wanted
     for name in CLIENT_TABLES:
         before, after = read_table(spark, odd_data, name), read_table(spark, f"{output}/cleaned", name)
         assert repr(rows_of(after)) == repr(rows_of(before.where(owner(before) != "cedar")))

@@ -79,9 +79,8 @@ def test_intake_stores_files_unchanged_and_logs_each_once(spark, odd_data, tmp_p
         (number, True) for number in range(1, len(files) + 1)
     ]
     assert all(Path(output, "store", row["object_key"]).read_bytes() == row["csv_text"].encode() for row in files)
-    assert sorted(queries.upload_intake(spark, without_log, output).collect()) == sorted(
-        (*row[:-1], False) for row in first
-    )
+    wanted = sorted((*row[:-1], False) for row in first)
+    assert sorted(queries.upload_intake(spark, without_log, output).collect()) == wanted
 
 
 def test_a_file_named_like_an_archive_is_stored_as_it_came(spark, output):
