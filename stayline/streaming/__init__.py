@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each keeps its tables and Spark's progress under one folder. Output is written per batch number, so a
-batch that is repeated after a stop overwrites itself, and a restart neither loses nor repeats a row.
+Each keeps its tables and Spark's progress under one folder. A batch that is repeated after a stop
+overwrites its own output or upserts the same rows, so a restart neither loses nor repeats a row.
 """

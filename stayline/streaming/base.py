@@ -1,13 +1,29 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.sinks.batches import BatchTable
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop exact copies within each Arrow batch, before any shuffle.
+
+    Unlike ``distinct`` on a table, a stream's de-duplication does not combine rows first, so a sender that
+    is stuck on one row would flood a single task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 class StreamJob(ABC):
     """A stream transformation and the writing of its batches into tables under ``folder``."""
 

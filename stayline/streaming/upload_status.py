@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stayline.jobs.upload_log import UploadLog
 from stayline.operators import uploads
-from stayline.streaming.base import StreamJob
+from stayline.streaming.base import StreamJob, thin_copies
 
 
 class UploadStatus(StreamJob):
@@ -19,7 +19,7 @@ class UploadStatus(StreamJob):
         self.log, self._users = log, users
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return uploads.net_changes(uploads.authorised_changes(stream, self._users))
+        return uploads.net_changes(thin_copies(uploads.authorised_changes(stream, self._users)))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.log.apply(batch)

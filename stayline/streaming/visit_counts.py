@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayline.operators.attendance import IS_ON_TIME, MEMBER_KEY, VISIT_KEY, WINDOW_DAYS
 from stayline.sinks.batches import UpsertTable
-from stayline.streaming.base import StreamJob
+from stayline.streaming.base import StreamJob, thin_copies
 
 _DAY = 86_400
 _SPANS = "client_id string, member_id string, first_window_end date, counts array<bigint>"
@@ -29,7 +29,7 @@ class VisitCounts(StreamJob):
             f"count_if(day BETWEEN {first} AND {first + WINDOW_DAYS - 1})" for first in range(WINDOW_DAYS)
         )
         return (
-            stream.where(f"member_id IS NOT NULL AND {IS_ON_TIME}")
+            thin_copies(stream.where(f"member_id IS NOT NULL AND {IS_ON_TIME}").select(*VISIT_KEY))
             .selectExpr(*VISIT_KEY, f"timestamp_seconds(unix_date(date(checkin_at)) * {_DAY}L) AS visit_day")
             .withWatermark("visit_day", "2 days")
             .dropDuplicates()

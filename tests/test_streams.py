@@ -10,6 +10,7 @@ import pytest
 from stayline.plans.streams import queries
 from stayline.sources.tables import stream_table
 from stayline.streaming.absence_alerts import AbsenceAlerts
+from stayline.streaming.base import thin_copies
 from stayline.streaming.checkin_ingest import CheckinIngest
 from stayline.streaming.file_landing import FileLanding
 from stayline.streaming.member_scoring import MemberScoring
@@ -60,6 +61,11 @@ def test_a_backlog_can_be_worked_off_in_steps(spark, small_data, tmp_path, outpu
     assert len(list(Path(output).glob("*/report_cards/batch_no=*"))) == 2
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(30_000, numPartitions=3).selectExpr("if(id < 5, id, NULL) AS value")
+    assert rows_of(thin_copies(flood)) == [(0,), (1,), (2,), (3,), (4,), (None,), (None,), (None,)]
+
+
 def test_a_visit_a_full_day_behind_the_newest_still_counts_once(spark, tmp_path, output):
     now = at("2026-03-10 00:00")
     day_old = ("ash", "b", now - timedelta(hours=24), now)
