@@ -25,7 +25,8 @@ MAX_SHARD_ROWS = 200_000
 _PATTERNS = 2 ** len(FEATURES)
 _LEAVES_PER_STEP = 64
 
-Leaves = dict[str, np.ndarray]
+# A small table of nodes or leaves: one array per column.
+Arrays = dict[str, np.ndarray]
 
 
 def score(members: DataFrame, trees: DataFrame) -> DataFrame:
@@ -78,52 +79,57 @@ def _explain_shard(rows: pa.Table, trees: pa.Table) -> pa.Table:
     )
 
 
-def _leaves(trees: pa.Table) -> Leaves:
-    """Walk down all trees at once and describe every leaf by its ``value`` and, per feature, its box.
-
-    A box takes values from ``lower`` to below ``upper`` (NaN: no limit) and, if ``missing``, nulls.
-    ``share`` is the part of the training weight that follows the leaf's path at that feature's nodes.
-    """
+def _nodes(trees: pa.Table) -> tuple[Arrays, np.ndarray]:
+    """The nodes of all trees numbered through, with ``feature`` as a place (-1 at a leaf), and the roots."""
     lists = trees.sort_by("tree_id")["nodes"].combine_chunks()
-    flat = lists.flatten()
-    sizes = lists.value_lengths().to_numpy()
+    flat, sizes = lists.flatten(), lists.value_lengths().to_numpy()
     roots = np.cumsum(sizes) - sizes
-    feature = pc.index_in(flat.field("feature"), pa.array(FEATURES)).fill_null(-1).to_numpy()
-    low, high = (
-        flat.field(side).fill_null(0).to_numpy() + np.repeat(roots, sizes) for side in ("low_child", "high_child")
-    )
-    threshold, cover, value = (
-        flat.field(name).fill_null(0).to_numpy() for name in ("threshold", "cover", "leaf_value")
-    )
-    missing_low = flat.field("missing_low").fill_null(False).to_numpy(zero_copy_only=False)
+    nodes = {name: flat.field(name).fill_null(0).to_numpy() for name in ("threshold", "cover", "leaf_value")}
+    for child in ("low_child", "high_child"):
+        nodes[child] = flat.field(child).fill_null(0).to_numpy() + np.repeat(roots, sizes)
+    nodes["feature"] = pc.index_in(flat.field("feature"), pa.array(FEATURES)).fill_null(-1).to_numpy()
+    nodes["missing_low"] = flat.field("missing_low").fill_null(False).to_numpy(zero_copy_only=False)
+    return nodes, roots
 
-    def pick(boxes: Leaves, chosen: np.ndarray) -> Leaves:
-        return {name: column[chosen] for name, column in boxes.items()}
 
-    def join(parts: list[Leaves]) -> Leaves:
-        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+def _leaves(trees: pa.Table) -> Arrays:
+    """Walk down all trees at once and describe every leaf by its ``value`` and, per feature, its box.
 
+    A box takes values from ``lower`` to below ``upper`` (NaN: no limit) and, if ``missing``, nulls.
+    ``share`` is the part of the training weight that follows the leaf's path at that feature's nodes.
+    """
+    nodes, roots = _nodes(trees)
     unlimited = {"lower": -np.inf, "upper": np.nan, "missing": True, "share": 1.0}
     level = {"node": roots} | {name: np.full((len(roots), len(FEATURES)), start) for name, start in unlimited.items()}
     found = []
     while len(level["node"]):
-        splits = feature[level["node"]] >= 0
-        found.append(pick(level, ~splits))
-        below, above = pick(level, splits), pick(level, splits)
-        node = level["node"][splits]
-        side = (np.arange(len(node)), feature[node])
-        below["upper"][side] = np.fmin(below["upper"][side], threshold[node])
-        above["lower"][side] = np.fmax(above["lower"][side], threshold[node])
-        for boxes, child, takes_missing in ((below, low, missing_low), (above, high, ~missing_low)):
-            boxes["node"] = child[node]
-            boxes["missing"][side] &= takes_missing[node]
-            boxes["share"][side] *= cover[child[node]] / (cover[low[node]] + cover[high[node]])
-        level = join([below, above])
-    leaves = join(found)
-    return leaves | {"value": value[leaves["node"]]}
-
-
-def _patterns(values: np.ndarray, all_leaves: Leaves) -> Iterator[tuple[Leaves, np.ndarray]]:
+        splits = nodes["feature"][level["node"]] >= 0
+        found.append(_pick(level, ~splits))
+        parents = _pick(nodes, level["node"][splits])
+        low, high = _pick(level, splits), _pick(level, splits)
+        low["node"], high["node"] = parents["low_child"], parents["high_child"]
+        cut = (np.arange(splits.sum()), parents["feature"])
+        low["upper"][cut] = np.fmin(low["upper"][cut], parents["threshold"])
+        high["lower"][cut] = np.fmax(high["lower"][cut], parents["threshold"])
+        low["missing"][cut] &= parents["missing_low"]
+        high["missing"][cut] &= ~parents["missing_low"]
+        low_cover, high_cover = nodes["cover"][low["node"]], nodes["cover"][high["node"]]
+        low["share"][cut] *= low_cover / (low_cover + high_cover)
+        high["share"][cut] *= high_cover / (low_cover + high_cover)
+        level = _join([low, high])
+    leaves = _join(found)
+    return leaves | {"value": nodes["leaf_value"][leaves["node"]]}
+
+
+def _pick(arrays: Arrays, chosen: np.ndarray | slice) -> Arrays:
+    return {name: column[chosen] for name, column in arrays.items()}
+
+
+def _join(parts: list[Arrays]) -> Arrays:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _patterns(values: np.ndarray, all_leaves: Arrays) -> Iterator[tuple[Arrays, np.ndarray]]:
     """Yield a few leaves at a time with the members-by-leaves matrix of their patterns.
 
     Values between the same two thresholds behave alike, so boxes are tested on one stand-in for each
@@ -132,7 +138,7 @@ def _patterns(values: np.ndarray, all_leaves: Leaves) -> Iterator[tuple[Leaves,
     stand_ins = [np.append(np.unique(np.append(lower, -np.inf)), np.nan) for lower in all_leaves["lower"].T]
     intervals = [np.searchsorted(starts, column, "right") - 1 for starts, column in zip(stand_ins, values.T)]
     for first in range(0, len(all_leaves["value"]), _LEAVES_PER_STEP):
-        leaves = {name: column[first : first + _LEAVES_PER_STEP] for name, column in all_leaves.items()}
+        leaves = _pick(all_leaves, slice(first, first + _LEAVES_PER_STEP))
         patterns = np.zeros((len(values), len(leaves["value"])), np.uint8)
         for place, starts in enumerate(stand_ins):
             inside = ~((starts[:, None] < leaves["lower"][:, place]) | (starts[:, None] >= leaves["upper"][:, place]))
@@ -141,12 +147,12 @@ def _patterns(values: np.ndarray, all_leaves: Leaves) -> Iterator[tuple[Leaves,
         yield leaves, patterns
 
 
-def _reached(leaves: Leaves, patterns: np.ndarray) -> np.ndarray:
+def _reached(leaves: Arrays, patterns: np.ndarray) -> np.ndarray:
     member, leaf = np.divmod(np.flatnonzero(patterns == _PATTERNS - 1), patterns.shape[1])
     return np.bincount(member, leaves["value"][leaf], len(patterns)).astype(float)
 
 
-def _shapley_tables(leaves: Leaves, patterns: np.ndarray) -> np.ndarray:
+def _shapley_tables(leaves: Arrays, patterns: np.ndarray) -> np.ndarray:
     """Each leaf's eight Shapley values for every pattern that occurs.
 
     A leaf is worth its value times a product with one factor per feature: the pattern's bit if the

@@ -13,7 +13,7 @@ from stayline.plans.explanations import queries
 from stayline.schemas import FEATURES
 from stayline.sources.tables import read_tables
 from tests.brute_force import complete, shapley_values, tree_value, values_of
-from tests.building import frame, linear_model, planted_members, rows_of, stored_rows
+from tests.building import frame, leaf, linear_model, member, planted_members, rows_of, split, stored_rows
 
 IMPACTS = [f"{name}_impact" for name in FEATURES]
 
@@ -75,6 +75,33 @@ def test_the_boosted_watchlist_ranks_and_explains_the_listed_members(spark, expl
         assert list(zip(listed.row_id, listed.driver_1)) == list(zip(wanted.row_id, wanted.driver))
 
 
+def test_deep_random_trees_with_unreachable_branches(spark):
+    random, marks = np.random.default_rng(3), [-np.inf, 0.0, 1.0, 1.5, 2.0, np.inf]
+
+    def grow(nodes, levels):
+        place, cover = len(nodes), 10 ** random.uniform(-3, 3)
+        nodes.append(leaf(random.normal(), cover))
+        if levels and random.random() < 0.8:
+            feature, children = str(random.choice(FEATURES)), (grow(nodes, levels - 1), grow(nodes, levels - 1))
+            nodes[place] = split(feature, random.choice(marks), *children, cover, random.random() < 0.5)
+        return place
+
+    forest = [[] for _ in range(5)]
+    for nodes in forest:
+        grow(nodes, 9)
+    rows = [member(n, **{name: random.choice([None, 0, 1, 2]) for name in FEATURES}) for n in range(60)]
+    rows = [row | {"velocity": random.choice([*marks, np.nan])} for row in rows]
+    stored = frame(spark, "boosted_trees", [(tree_id, "ash", nodes) for tree_id, nodes in enumerate(forest)])
+    result = trees.explain(frame(spark, "member_snapshots", rows), stored).toPandas()
+
+    def worth(known):
+        return sum(tree_value(nodes, values_of(result), known) for nodes in forest)
+
+    assert sum(map(len, forest)) > 300
+    np.testing.assert_allclose(np.stack(result.contributions), shapley_values(worth), atol=1e-12)
+    np.testing.assert_allclose(result.margin, worth(frozenset(range(8))), atol=1e-12)
+
+
 def test_sharding_a_client_changes_no_tree_result(spark, small_data, monkeypatch):
     members, forest = read_tables(spark, small_data, "member_snapshots", "boosted_trees")
     columns = ("row_id", "margin", "base_margin", "contributions")
