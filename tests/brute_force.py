@@ -38,7 +38,7 @@ def shapley_values(worth: Callable[[frozenset], np.ndarray]) -> np.ndarray:
 def tree_value(nodes: list[dict], values: np.ndarray, known: frozenset, place: int = 0) -> np.ndarray:
     """Follow the rows at nodes on known features, and average by cover at the others."""
     node = nodes[place]
-    if node["feature"] is None:
+    if node.get("feature") is None:
         return np.full(len(values), node["leaf_value"])
     low, high = (tree_value(nodes, values, known, node[side]) for side in ("low_child", "high_child"))
     feature = FEATURES.index(node["feature"])
