@@ -123,7 +123,7 @@ class _Stack:
         order = np.argsort(~used.ravel(), kind="stable")
         self.n_used = used.sum()
         self.sequence, row = np.divmod(order, len(values))
-        self.cells = np.hstack([cells[fold] for fold in left_out]).take(order, axis=1)
+        self.cells = np.hstack([cells[fold] for fold in left_out]).take(order)
         self.churned = churned[row]
         self.weights = np.where(self.churned, churner_weights[self.sequence], 1.0)
         churners = used @ churned
@@ -136,11 +136,13 @@ class _Stack:
         for _ in range(n_trees):
             gradients = histograms.gradients(self.margins[used], self.churned[used], self.weights[used])
             nodes, levels = self.sequence, []
-            for level in range(self.depth):
-                sums = histograms.histogram(self.cells[:, used], nodes[used], gradients, len(self.rates) << level)
+            sums = histograms.histogram(self.cells[used], nodes[used], gradients, len(self.rates))
+            for level in range(1, self.depth + 1):
                 cuts, children = histograms.best_cuts(sums)
                 nodes = histograms.descend(self.cells, nodes, cuts)
                 levels.append(cuts)
+                if level < self.depth:
+                    sums = histograms.child_histograms(sums, children, self.cells[used], nodes[used], gradients)
             self.margins += (self.rates.repeat(2**self.depth) * histograms.leaf_steps(children)).take(nodes)
             yield np.concatenate(levels), children
 

@@ -19,6 +19,7 @@ BINS = 32
 CELLS = BINS * len(FEATURES)
 NO_CUT = CELLS - 1
 SIGNIFICANT_BITS = 9
+ROW_OF_CELLS = np.dtype("<u8")
 
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
@@ -40,11 +41,10 @@ def bin_edges(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def to_cells(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The features-by-rows matrix of cells."""
+    """Each row's eight cells, one byte per feature, as a single word that is cheap to pick and to test."""
     per_feature = enumerate(zip(np.reshape(edges, (-1, BINS)), values.T))
-    return np.array(
-        [BINS * place + ends.searchsorted(column, "right") for place, (ends, column) in per_feature], np.uint8
-    )
+    cells = [BINS * place + ends.searchsorted(column, "right") for place, (ends, column) in per_feature]
+    return np.column_stack(cells).astype(np.uint8, order="C").view(ROW_OF_CELLS).ravel()
 
 
 def prior_margin(churners: ArrayLike, stayers: ArrayLike, churner_weight: ArrayLike) -> np.ndarray:
@@ -63,21 +63,39 @@ def gradients(margins: np.ndarray, churned: np.ndarray, weights: np.ndarray) ->
 
 
 def histogram(cells: np.ndarray, nodes: np.ndarray, row_gradients: np.ndarray, n_nodes: int) -> np.ndarray:
-    """The sum of the rows' gradients per node and cell."""
+    """The nodes-by-cells matrix of the rows' summed gradients."""
     sums, offsets = np.zeros(n_nodes * CELLS, complex), nodes * CELLS
-    for of_feature in cells:
+    for of_feature in cells.view(np.uint8).reshape(-1, len(FEATURES)).T:
         np.add.at(sums, offsets + of_feature, row_gradients)
+    return sums.reshape(-1, CELLS)
+
+
+def child_histograms(
+    parents: np.ndarray, children: np.ndarray, cells: np.ndarray, nodes: np.ndarray, row_gradients: np.ndarray
+) -> np.ndarray:
+    """The ``histogram`` of the next level.
+
+    While nodes hold more rows than cells, only each lighter child is counted. Its sibling is the parent's rest.
+    """
+    if len(cells) < parents.size:
+        return histogram(cells, nodes, row_gradients, len(children))
+    lighter = np.arange(0, len(children), 2) + (children.imag[1::2] < children.imag[::2])
+    is_lighter = np.zeros(len(children), bool)
+    is_lighter[lighter] = True
+    rows = np.flatnonzero(is_lighter.take(nodes))
+    counted = histogram(cells.take(rows), nodes.take(rows) >> 1, row_gradients.take(rows), len(parents))
+    sums = np.empty((len(children), CELLS), complex)
+    sums[lighter], sums[~is_lighter] = counted, parents - counted
     return sums
 
 
 def best_cuts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best cut and its children's gradient sums. A node not worth splitting sends all rows low."""
-    sums = sums.reshape(-1, len(FEATURES), BINS)
-    totals = sums[:, 0].sum(axis=1)
+    totals = sums[:, :BINS].sum(axis=1)
     cuts, children = np.full(len(sums), NO_CUT, np.uint8), np.zeros((len(sums), 2), complex)
     children[:, 0] = totals
     (heavy,) = np.nonzero(totals.imag >= 2 * MIN_CHILD_CURVATURE)
-    parents, every_low = totals[heavy], sums[heavy].cumsum(axis=2).reshape(-1, CELLS)
+    parents, every_low = totals[heavy], sums[heavy].reshape(-1, BINS).cumsum(axis=1).reshape(-1, CELLS)
     best = _rough_worth(every_low, parents[:, None]).argmax(axis=1)
     low = every_low[np.arange(len(heavy)), best]
     high = parents - low
@@ -104,9 +122,9 @@ def _rough_worth(low: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 def descend(cells: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Move every row from its node to one of the node's children."""
-    n_rows = cells.shape[1]
-    starts = (cuts // BINS).astype(np.intp) * n_rows
-    return 2 * nodes + (cells.take(starts.take(nodes) + np.arange(n_rows)) > cuts.take(nodes))
+    shifts = (8 * (cuts // BINS)).astype(ROW_OF_CELLS)
+    of_feature, last_low = np.uint64(255) << shifts, cuts.astype(ROW_OF_CELLS) << shifts
+    return 2 * nodes + ((cells & of_feature.take(nodes)) > last_low.take(nodes))
 
 
 def leaf_steps(sums: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ from stayline.models.shards import (
     cogroup,
     count_outcomes,
     feature_matrix,
-    per_record,
+    partial_sums,
     per_shard,
     sum_shards,
 )
@@ -51,7 +51,6 @@ _FIT = (
 )
 _SEARCH = f"{_FIT}, n_rows bigint, churners bigint, last_point array<double>, last_loss double, converged boolean"
 _BLOCK = "client_id string, shard int, packed binary"
-_PARTIALS = f"partials array<struct<{_SEARCH}, shard int, sums binary>>"
 _NOISE = 1e-9
 _TERMS = len(FEATURES) + 1
 _PENALTY = np.array([0.0] + [1.0] * len(FEATURES))
@@ -121,9 +120,8 @@ def _fit_across_tasks(rows: DataFrame, starts: DataFrame, shard_counts: DataFram
     finished = []
     for _ in range(MAX_ITERATIONS):
         per_client = searches.groupBy("client_id").agg(F.expr("collect_list(struct(*)) AS searches"))
-        partials = per_record(attach(blocks, per_client, spread_by=["shard"]), _block_sums, _PARTIALS)
-        stepped = sum_shards(partials.select(F.inline("partials")), _TRIAL_KEY, most_shards, _newton_step, _SEARCH)
-        stepped = materialize(stepped)
+        partials = partial_sums(attach(blocks, per_client, spread_by=["shard"]), _block_sums, _TRIAL_KEY, _SEARCH)
+        stepped = materialize(sum_shards(partials, _TRIAL_KEY, most_shards, _newton_step, _SEARCH))
         finished.append(stepped.where("converged"))
         searches = stepped.where("NOT converged")
         if searches.isEmpty():
@@ -136,16 +134,15 @@ def _pack_block(rows: pa.Table, shard: pa.Table) -> list[Record]:
     return [shard.to_pylist()[0] | {"packed": packed.tobytes()}]
 
 
-def _block_sums(block: Record) -> Record:
+def _block_sums(block: Record) -> list[Record]:
     packed = np.frombuffer(block["packed"]).reshape(-1, len(FEATURES) + 2)
     values, churned, folds = packed[:, :-2], packed[:, -2].astype(int), packed[:, -1]
     one_per_fold = {search["left_out"]: search for search in block["searches"]}
     inputs = {fold: (_design(values, search), churned, folds != fold) for fold, search in one_per_fold.items()}
-    partials = [
-        search | {"shard": block["shard"], "sums": _sums(*inputs[search["left_out"]], search).tobytes()}
+    return [
+        search | {"shard": block["shard"], "sums": _sums(*inputs[search["left_out"]], search)}
         for search in block["searches"]
     ]
-    return {"partials": partials}
 
 
 def _design(values: np.ndarray, search: Record) -> np.ndarray:

@@ -6,6 +6,8 @@ up, and the best cuts follow from the totals. Only histograms are shuffled, and
 trees all lie in the shared folder, so a lost executor costs no more than its running tasks.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayline.models import histograms, trees
 from stayline.models.metrics import COUNTS, confusion_counts
-from stayline.models.shards import Record, cogroup, feature_matrix, per_record, per_shard, sum_shards
+from stayline.models.shards import Record, cogroup, feature_matrix, partial_sums, per_record, per_shard, sum_shards
 from stayline.models.splits import rows_by_left_out
 from stayline.operators.skew import Lookup, attach
 from stayline.schemas import FEATURES, TREE_NODES
@@ -41,6 +43,8 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
     n_trees, max_depth, most_shards, tree_bytes = limits.first()
     shard_counts = sequences.selectExpr("client_id", f"{shards} AS shards").distinct()
     blocks = per_shard(rows, sequences, shard_counts, _pack_blocks, _BLOCK).repartition(task_count(rows.sparkSession))
+    # Blocks of one sequence that are read together share one histogram in the shuffle.
+    blocks = blocks.sortWithinPartitions(*_SEQUENCE_KEY)
 
     def with_blocks(tree: DataFrame) -> DataFrame:
         return attach(blocks, Lookup(tree, tree_bytes), _SEQUENCE_KEY, spread_by=["shard"])
@@ -48,10 +52,14 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
     for tree_no in range(n_trees):
         # Two folders take turns, so the blocks never occupy more than twice their size.
         blocks = save(blocks, f"{folder}/blocks_{tree_no % 2}")
-        tree = sequences.where(f"n_trees > {tree_no}").drop("edges").withColumn("cuts", F.expr("array_repeat(0, 0)"))
-        for _ in range(max_depth):
-            partials = per_record(with_blocks(tree), _block_histogram, f"{_TREE}, shard int, sums binary")
-            tree = materialize(sum_shards(partials, _SEQUENCE_KEY, most_shards, _add_level, _TREE))
+        growing = sequences.where(f"n_trees > {tree_no}").selectExpr("* EXCEPT (edges)", "array_repeat(0, 0) AS cuts")
+        finished = []
+        for depth in range(1, max_depth + 1):
+            partials = partial_sums(with_blocks(growing), _block_histogram, _SEQUENCE_KEY, _TREE)
+            deeper = materialize(sum_shards(partials, _SEQUENCE_KEY, most_shards, _add_level, _TREE))
+            finished.append(deeper.where(f"max_depth = {depth}"))
+            growing = deeper.where(f"max_depth > {depth}")
+        tree = reduce(DataFrame.union, finished)
         write_table(tree, f"{folder}/trees/tree_no={tree_no}")
         blocks = per_record(with_blocks(tree), _add_tree, _BLOCK)
 
@@ -116,26 +124,22 @@ def _pack_blocks(rows: pa.Table, sequences: pa.Table) -> list[Record]:
 
 def _route(block: Record) -> tuple[np.ndarray, np.ndarray]:
     """The block's cells, and the node that each row reaches through the levels cut so far."""
-    cells = np.frombuffer(block["cells"], np.uint8).reshape(len(FEATURES), -1)
-    cuts, nodes = np.array(block["cuts"], np.uint8), np.zeros(cells.shape[1], np.intp)
+    cells = np.frombuffer(block["cells"], histograms.ROW_OF_CELLS)
+    cuts, nodes = np.array(block["cuts"], np.uint8), np.zeros(len(cells), np.intp)
     for level in range(len(cuts).bit_length()):
         nodes = histograms.descend(cells, nodes, cuts[2**level - 1 : 2 ** (level + 1) - 1])
     return cells, nodes
 
 
-def _block_histogram(block: Record) -> Record:
-    if len(block["cuts"]).bit_length() == block["max_depth"]:
-        return block | {"sums": b""}
+def _block_histogram(block: Record) -> list[Record]:
     churned = np.frombuffer(block["churned"], np.uint8)
     weights = np.where(churned, block["churner_weight"], 1.0)
     gradients = histograms.gradients(np.frombuffer(block["margins"]), churned, weights)
-    return block | {"sums": histograms.histogram(*_route(block), gradients, len(block["cuts"]) + 1).tobytes()}
+    return [block | {"sums": histograms.histogram(*_route(block), gradients, len(block["cuts"]) + 1)}]
 
 
 def _add_level(tree: Record) -> Record:
-    if not tree["sums"]:
-        return tree
-    cuts, children = histograms.best_cuts(np.frombuffer(tree["sums"], complex))
+    cuts, children = histograms.best_cuts(np.frombuffer(tree["sums"], complex).reshape(-1, histograms.CELLS))
     return tree | {"cuts": tree["cuts"] + cuts.tolist(), "leaf_sums": children.view(float)}
 
 

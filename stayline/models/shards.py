@@ -5,6 +5,7 @@ The numpy code in the task therefore never sees more than one shard, however lar
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -79,10 +80,32 @@ def per_record(records: DataFrame, function: Callable[[Record], Record], schema:
     return records.mapInArrow(apply, schema)
 
 
+def partial_sums(
+    blocks: DataFrame, function: Callable[[Record], list[Record]], by: Sequence[str], schema: str
+) -> DataFrame:
+    """Map packed shards to records with an array of ``sums``, ready for ``sum_shards``.
+
+    Records of one Arrow batch that agree in ``by`` are added up at once, so few of them are shuffled.
+    """
+    schema = f"{schema}, shard int, sums binary"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = {}
+            for record in chain.from_iterable(map(function, batch.to_pylist())):
+                total = totals.setdefault(tuple(record[name] for name in by), record | {"sums": 0})
+                total["sums"] += record["sums"]
+            packed = [total | {"sums": total["sums"].tobytes()} for total in totals.values()]
+            yield pa.RecordBatch.from_pylist(packed, arrow_schema)
+
+    return blocks.mapInArrow(apply, schema)
+
+
 def sum_shards(
     partials: DataFrame, by: Sequence[str], most_shards: int, finish: Callable[[Record], Record], schema: str
 ) -> DataFrame:
-    """Add up the shards' ``sums``, which are packed doubles, and map each total through ``finish``.
+    """Add up the ``partial_sums``, which are packed doubles, and map each total through ``finish``.
 
     Rows of one group agree in all columns but ``shard`` and ``sums``. They are added in as many stages as
     it takes for no task to receive more than ``FAN_IN`` of them.
