@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+from stayline.models.candidates import MODEL_KINDS
 from stayline.operators.attendance import WINDOW_DAYS
 from stayline.plans.catalogue import named_queries
 from stayline.schemas import MissingColumnsError
@@ -35,6 +36,7 @@ def _options(today: date) -> dict[str, tuple[str, dict]]:
         "complete_until": ("--complete-until", {**day, "default": None, "help": "all earlier visits have arrived"}),
         "client": ("--client", {"help": "the one client to audit"}),
         "filename": ("--file", {"help": "name of the upload to audit (default: the newest)"}),
+        "model_name": ("--model", {"choices": list(MODEL_KINDS), "help": "kind of stored model (default: logistic)"}),
         "full_grid": ("--full-grid", {"action": "store_true", "help": "tune trees over 81 settings instead of 8"}),
         "files_per_batch": ("--files-per-batch", {"type": int, "help": "work off a backlog in steps of this size"}),
         "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, for example every '5 minutes'"}),

@@ -10,6 +10,9 @@ from stayline.functions import Expression, as_column
 RAW_FOLDER = "raw"
 PAYLOAD_FOLDER = "payloads"
 
+_EXPORT_PREFIX = "derived_members_"
+_EXPORT_PART = rf"(/{RAW_FOLDER}/{_EXPORT_PREFIX}[0-9]{{8}})_part([0-9]{{1,7}})\.csv\z"
+
 
 def raw_key(client: Expression, filename: Expression) -> Column:
     """Where a client's uploaded file is stored."""
@@ -39,3 +42,18 @@ def key_basename(key: Expression = "object_key") -> Column:
 def raw_filename(key: Expression = "object_key") -> Column:
     """The name under which a file was uploaded: all that follows the first ``/raw/``."""
     return F.regexp_extract(as_column(key), f"(?s)/{RAW_FOLDER}/(.*)", 1)
+
+
+def export_stem(snapshot_day: date) -> str:
+    """How the member files that are derived for a day begin; ``_part1.csv``, ``_part2.csv`` and so on follow."""
+    return f"{_EXPORT_PREFIX}{snapshot_day:%d%m%Y}"
+
+
+def first_part(key: Expression = "object_key") -> Column:
+    """The key of the first file of the same export. Any other upload is its own first part."""
+    return F.regexp_replace(as_column(key), _EXPORT_PART, "$1_part1.csv")
+
+
+def part_no(key: Expression = "object_key") -> Column:
+    """A file's place in its export, from 1; also 1 for any other upload."""
+    return F.coalesce(F.regexp_extract(as_column(key), _EXPORT_PART, 2).try_cast("bigint"), F.lit(1))

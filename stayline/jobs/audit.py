@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.keys import key_client, raw_filename
+from stayline.functions.keys import first_part, key_client, part_no, raw_filename
 from stayline.functions.members import TIERS
 from stayline.functions.text import MISSING_MARK, percent, pounds
 from stayline.jobs.publishing import publish_reports
 from stayline.models.tuning import F1_SEARCH, Champions, Search, find_champions
 from stayline.operators.reports import trained_model_section
-from stayline.operators.skew import latest
+from stayline.operators.skew import latest, pick_files
 from stayline.schemas import BOOSTED_TREES, LOGISTIC_REGRESSION, MEMBER_COLUMNS
 from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
@@ -20,6 +20,8 @@ from stayline.sources.member_files import check_headers, good_member_records
 
 # The console names this many rejected files; the result holds all of them.
 REJECTIONS_PRINTED = 20
+# More than any one file can hold, which keeps the row ids of an upload's parts apart.
+RECORDS_PER_PART = 2**32
 
 
 @dataclass(frozen=True)
@@ -70,16 +72,20 @@ def audit_members(
 
 
 def newest_files(raw_files: DataFrame, client: str | None = None, filename: str | None = None) -> DataFrame:
-    """Each client's most recent upload, optionally of one client or one file name."""
-    listing = raw_files.select(key_client().alias("client_id"), "object_key", "modified_at")
+    """Each client's most recent upload, optionally of one client or one file name.
+
+    A chain's derived members are exported as several files. They count as one upload, so all are returned.
+    """
+    listing = raw_files.select(
+        key_client().alias("client_id"), "object_key", "modified_at", first_part().alias("upload")
+    )
     if client is not None:
         listing = listing.where(F.col("client_id") == client)
-    if filename is not None:
-        listing = listing.where(raw_filename() == filename)
-    newest = materialize(latest(listing, ["client_id"], ["modified_at", "object_key"]).select("object_key"))
-    if (client is not None or filename is not None) and newest.isEmpty():
+    wanted = listing if filename is None else listing.where(raw_filename() == filename)
+    if (client is not None or filename is not None) and wanted.isEmpty():
         raise FileNotFoundError(f"no upload matches {client or '*'}/raw/{filename or '*'}")
-    return raw_files.join(newest, "object_key", "left_semi")
+    newest = latest(wanted, ["client_id"], ["modified_at", "object_key"]).select("upload")
+    return pick_files(raw_files, listing.join(newest, "upload", "left_semi"))
 
 
 def audit_uploads(
@@ -96,11 +102,13 @@ def audit_uploads(
     ``status`` is ``rejected`` for a file that lacks the ``missing_columns``, ``untrainable`` for one with
     too few rows in a class, and ``reported`` otherwise.
     """
-    files = newest_files(raw_files, client, filename)
-    headers = materialize(check_headers(files))
+    # The newest files are a small part of the store, which is read only once to find them.
+    files = materialize(newest_files(raw_files, client, filename))
+    headers = materialize(latest(check_headers(files), ["client_id"], ["accepted", "object_key"]))
     for rejected in headers.where("NOT accepted").orderBy("object_key").take(REJECTIONS_PRINTED):
         print(f"Rejected {rejected.object_key}: it lacks {rejected.missing_columns}")
-    members = materialize(good_member_records(files).selectExpr("record_no AS row_id", "client_id", *MEMBER_COLUMNS))
+    row_id = (F.col("record_no") + (part_no() - 1) * RECORDS_PER_PART).alias("row_id")
+    members = materialize(good_member_records(files).select(row_id, "client_id", *MEMBER_COLUMNS))
     reports = audit_members(members, store_dir, run_at, settings, search).reports
     status = "CASE WHEN NOT accepted THEN 'rejected' WHEN report_key IS NULL THEN 'untrainable' ELSE 'reported' END"
     return headers.join(reports, "client_id", "left").selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stayline.operators.screening import screen_files
+from stayline.operators.skew import pick_files
 from stayline.session import materialize, run_together
 from stayline.sinks.tables import write_by_client, write_table
 
@@ -17,7 +18,7 @@ def gate_files(raw_files: DataFrame, output_dir: str) -> DataFrame:
         "object_key", "client_id", "flagged_columns", "email_records", "number_records", "rejected"
     )
     rejected = findings.where("rejected")
-    passed = raw_files.join(rejected, "object_key", "left_anti")
+    passed = pick_files(raw_files, rejected, "left_anti")
     run_together(
         raw_files.sparkSession,
         lambda: write_table(passed, f"{output_dir}/screened/raw_files.parquet"),

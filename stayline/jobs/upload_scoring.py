@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayline.models import linear
 from stayline.operators.rights import asking_clients
 from stayline.operators.screening import screen_files
-from stayline.operators.skew import attach
+from stayline.operators.skew import attach, pick_files
 from stayline.operators.uploads import IS_PENDING, upload_key
 from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
@@ -47,7 +47,7 @@ class UploadScoring:
         finished = self.outcomes().where(F.col("outcome").isin(*FINAL_OUTCOMES))
         unfinished = pending.join(finished, "upload_id", "left_anti")
         decided = materialize(self._decide(unfinished, raw_files, rights_requests))
-        self._score(raw_files.join(_keys(decided.where("outcome = 'scored'")), "object_key", "left_semi"))
+        self._score(raw_files, _keys(decided.where("outcome = 'scored'")))
 
         counts = self._scored.files().selectExpr("object_key", "'scored' AS outcome", *_COUNTS)
         outcomes = attach(decided, counts, on=["object_key", "outcome"], how="left", spread_by=["upload_id"])
@@ -70,7 +70,7 @@ class UploadScoring:
         modelled = self._models.selectExpr("client_id AS owner", "true AS has_model")
         waiting = look_up(look_up(waiting, paused, "owner"), modelled, "owner")
         # The files of a client who restricted processing are not opened.
-        files = raw_files.join(_keys(waiting.where("paused IS NULL")), "object_key", "left_semi")
+        files = pick_files(raw_files, _keys(waiting.where("paused IS NULL")))
         verdicts = screen_files(files).selectExpr("object_key", "reason", "true AS has_file")
         outcome = (
             "CASE WHEN paused THEN 'paused' WHEN has_file IS NULL THEN 'no_file' WHEN reason IS NOT NULL THEN reason "
@@ -78,18 +78,19 @@ class UploadScoring:
         )
         return look_up(waiting, verdicts, "object_key").selectExpr("upload_id", "object_key", f"{outcome} AS outcome")
 
-    def _score(self, files: DataFrame) -> None:
-        batch_no = self._scored.next_batch()
-        files = files.join(self._scored.files(), ["object_key", "modified_at"], "left_anti")
-        records = materialize(good_member_records(files).withColumn("row_id", F.col("record_no")))
+    def _score(self, raw_files: DataFrame, keys: DataFrame) -> None:
+        batch_no, version = self._scored.next_batch(), ["object_key", "modified_at"]
+        versions = raw_files.select(*version).join(keys, "object_key", "left_semi")
+        unscored = materialize(versions.join(self._scored.files(), version, "left_anti"))
+        records = good_member_records(pick_files(raw_files, unscored))
+        records = materialize(records.withColumn("row_id", F.col("record_no")))
         scored = linear.score(records, self._models)
         scores = save_by_client(
             scored.select("object_key", "record_no", "client_id", "member_id", "churn_probability", "risk_level"),
             self._scores.folder(batch_no),
         )
         counts = (
-            files.select("object_key", "modified_at")
-            .unionByName(records.select("object_key", "record_no"), allowMissingColumns=True)
+            unscored.unionByName(records.select("object_key", "record_no"), allowMissingColumns=True)
             .unionByName(scores.select("object_key", "churn_probability"), allowMissingColumns=True)
             .groupBy("object_key")
             .agg(

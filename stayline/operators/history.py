@@ -16,11 +16,13 @@ from stayline.operators.skew import attach, number_rows
 from stayline.session import materialize
 from stayline.sources.reports import watchlist_entries
 
+_REPORT = ("object_key", "client_id", "report_date")
 _TREND_FIGURES = ("churn_rate", "watchlist_count", "total_long_term_var")
 
 
 def _in_date_order(reports: DataFrame, *columns: str) -> DataFrame:
-    dated = reports.where("report_date IS NOT NULL").select("object_key", "client_id", "report_date", *columns)
+    """Add ``report_no``. Numbering reads its input twice, so pass rows that need no more parsing."""
+    dated = reports.where("report_date IS NOT NULL").select(*_REPORT, *columns)
     return number_rows(dated, ["client_id"], ["report_date", "object_key"], "report_no")
 
 
@@ -32,7 +34,8 @@ def _with_neighbour(numbered: DataFrame, step: int, name: str) -> DataFrame:
 
 def report_trend(reports: DataFrame) -> DataFrame:
     """Each dated report's headline figures and their change since the one before. Needs ``summary``."""
-    numbered = _in_date_order(reports, *(f"summary.{name}" for name in _TREND_FIGURES))
+    figures = materialize(reports.select(*_REPORT, *(f"summary.{name}" for name in _TREND_FIGURES)))
+    numbered = _in_date_order(figures, *_TREND_FIGURES)
     return _with_neighbour(numbered, -1, "previous").select(
         "object_key",
         "client_id",
@@ -53,7 +56,7 @@ def watchlist_changes(reports: DataFrame) -> DataFrame:
     next. One aggregate then picks a member's first entry on each side, in place of a full outer join.
     """
     slim = "transform(watchlist, e -> struct(e.member_id, e.risk_level, e.churn_probability)) AS watchlist"
-    lists = materialize(reports.selectExpr("object_key", "client_id", "report_date", slim))
+    lists = materialize(reports.selectExpr(*_REPORT, slim))
     sides = "stack(2, if(report_no > 1, object_key, NULL), true, following.object_key, false)"
     comparisons = (
         _with_neighbour(_in_date_order(lists), 1, "following")
@@ -124,7 +127,7 @@ def model_benchmarks(reports: DataFrame) -> DataFrame:
         "model.winner",
         "explode(model.all_models) AS (model_name, scores)",
     ).selectExpr("* EXCEPT (scores)", "scores.*", "scores.test_recall IS NOT NULL AS has_recall")
-    numbered = number_rows(results, [*group, "has_recall"], ["test_recall", "object_key"], "place", size="n")
+    numbered = number_rows(materialize(results), [*group, "has_recall"], ["test_recall", "object_key"], "place", "n")
     is_middle = "place IN ((n + 1) DIV 2, n DIV 2 + 1)"
     return numbered.groupBy(*group).agg(
         F.expr("count(*) AS reports"),

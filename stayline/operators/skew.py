@@ -10,6 +10,8 @@ from stayline.session import materialize, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 SLICES_PER_TASK = 8
+# A stream's keys cannot be counted ahead of its batches, so every key gets this many salts.
+STREAM_SALTS = 32
 ROWS_PER_BLOCK = 10_000
 
 
@@ -54,13 +56,15 @@ def attach(
     hash of ``spread_by``, which gives the same one when a task is retried.
     """
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
-    # A stream's keys cannot be counted ahead of its batches.
-    if lookup.is_small or rows.isStreaming:
+    if lookup.is_small:
         return rows.join(lookup.hinted(), list(on), how)
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    hot_keys = None if rows.isStreaming else F.broadcast(_hot_keys(rows, on))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left").fillna(1, ["_salts"])
+        if hot_keys is None:
+            counted = side.withColumn("_salts", F.lit(STREAM_SALTS))
+        else:
+            counted = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left").fillna(1, ["_salts"])
         return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
     spread = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), _salts)")
@@ -68,6 +72,14 @@ def attach(
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def pick_files(files: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The files whose ``object_key`` is ``listed`` once, or with ``left_anti`` the others.
+
+    The list is measured first, so that the files' text is shuffled only if the list is too long to broadcast.
+    """
+    return files.join(Lookup.of(listed.select("object_key")).hinted(), "object_key", how)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the keys that hold more than one slice of all rows, with a salt for each slice they fill.
 

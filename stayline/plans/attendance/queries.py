@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.dates import month_starts
+from stayline.functions.keys import export_stem
 from stayline.jobs.backfill import backfill_feature_history
 from stayline.operators import attendance, features, memberships, triggers
 from stayline.plans.defaults import FIRST_SNAPSHOT, LAST_SNAPSHOT, TODAY, output_folder
@@ -23,7 +24,7 @@ def member_feature_export(
     """
     derived = features.member_features(*read_tables(spark, data_dir, "checkins", "memberships"), snapshot_day)
     members = materialize(derived.select("client_id", *MEMBER_COLUMNS))
-    write_member_files(members, output_folder(spark, output_dir), f"derived_members_{snapshot_day:%d%m%Y}")
+    write_member_files(members, output_folder(spark, output_dir), export_stem(snapshot_day))
     return members
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.jobs.audit import audit_members, audit_uploads
 from stayline.jobs.publishing import publish_with_stored_models
 from stayline.models import linear
+from stayline.models.candidates import model_kind
 from stayline.models.tuning import F1_SEARCH, FULL_F1_SEARCH, RECALL_SEARCH
 from stayline.operators.features import member_features
 from stayline.operators.watchlists import ranked_watchlist
@@ -16,7 +17,7 @@ from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sinks.tables import save, save_by_client
 from stayline.sources.prepared_csv import read_member_csv
-from stayline.sources.tables import read_member_table, read_table, read_tables
+from stayline.sources.tables import read_member_table, read_tables, read_uploads
 
 
 def churn_audit_run(
@@ -37,7 +38,7 @@ def churn_audit_run(
     """
     output = output_folder(spark, output_dir)
     runs = audit_uploads(
-        read_table(spark, data_dir, "raw_files"),
+        read_uploads(spark, data_dir, client),
         store_folder(output, store_dir),
         midnight(day),
         settings,
@@ -73,14 +74,16 @@ def report_publish(
     output_dir: str | None = None,
     day: date = TODAY,
     settings: AuditSettings = DEFAULT_SETTINGS,
+    model_name: str = LOGISTIC_REGRESSION,
 ) -> DataFrame:
-    """Score all clients with their stored logistic models and publish each one's report, without training.
+    """Score all clients with their stored models and publish each one's report, without training.
 
-    Reports go to ``{client}/payloads/`` under ``output_dir``. Returns one row per document, as read back.
+    The models are the logistic ones unless ``model_name`` asks for the boosted trees. Reports go to
+    ``{client}/payloads/`` under ``output_dir``. Returns one row per document, as read back.
     """
-    members, models = read_tables(spark, data_dir, "member_snapshots", "linear_models")
+    members, models = read_tables(spark, data_dir, "member_snapshots", model_kind(model_name).table)
     store = output_folder(spark, output_dir)
-    return publish_with_stored_models(members, models, LOGISTIC_REGRESSION, store, midnight(day), settings).selectExpr(
+    return publish_with_stored_models(members, models, model_name, store, midnight(day), settings).selectExpr(
         "client_id",
         "report_key",
         "meta.report_name",

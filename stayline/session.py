@@ -17,12 +17,22 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# A stream's state grows with the members and their recent visits, so it is kept on disk rather than on the heap.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` it uses whatever ``spark-submit`` was given."""
     builder = SparkSession.builder.appName("stayline").config(map=SESSION_DEFAULTS | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, default in STREAM_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

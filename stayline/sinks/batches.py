@@ -59,7 +59,7 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per ``key``. A batch holds the changed rows only, and a key's last batch wins.
+    """One row per non-null ``key``. A batch holds the changed rows only, and a key's last batch wins.
 
     Every 24th batch holds the whole table instead, so reading never goes further back than that. Older
     batches are then no longer used and may be expired.
@@ -78,13 +78,17 @@ class UpsertTable:
         write_table(rows, self.table.folder(batch_no))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``among``, which keeps a small change cheap."""
-        numbers = self._in_use()
-        rows = self.table.read_batches(numbers)
-        columns = rows.drop("batch_no").columns
+        """The current rows, or only those whose key occurs in ``among``, which keeps a small change cheap.
+
+        Only the changes are ranked. The last whole table, by far the larger part, just loses their keys.
+        """
+        numbers, key = self._in_use(), list(self.key)
+        whole, changes = self.table.read_batches(numbers[:1]), self.table.read_batches(numbers[1:])
+        columns = whole.drop("batch_no").columns
         if among is not None:
-            rows = rows.join(among.select(*self.key).distinct(), list(self.key), "left_semi")
-        return (latest(rows, self.key, ["batch_no"]) if len(numbers) > 1 else rows).select(*columns)
+            whole, changes = (rows.join(among.select(*key).distinct(), key, "left_semi") for rows in (whole, changes))
+        newest = latest(changes, key, ["batch_no"]) if len(numbers) > 2 else changes
+        return whole.join(changes.select(*key), key, "left_anti").unionByName(newest).select(*columns)
 
     def _in_use(self, before: int | None = None) -> list[int]:
         numbers = self.table.batches(before)

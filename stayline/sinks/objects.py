@@ -5,16 +5,16 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.session import materialize, task_count
-from stayline.sources.paths import qualified
+from stayline.sources.paths import arrow_uri
 
 RANGE_BYTES = 16 * 2**20
 
@@ -31,7 +31,7 @@ def write_objects(pieces: DataFrame, root: str) -> DataFrame:
         pieces.repartition(task_count(spark), "object_key")
         .sortWithinPartitions("object_key", "piece_no", "text")
         .selectExpr("object_key", "binary(text) AS content")
-        .mapInArrow(partial(_write_partition, _uri(spark, root)), "object_key string, n_bytes bigint")
+        .mapInArrow(partial(_write_partition, arrow_uri(spark, root)), "object_key string, n_bytes bigint")
     )
 
 
@@ -45,25 +45,27 @@ def read_back_lines(written: DataFrame, root: str) -> DataFrame:
         written.selectExpr("object_key", f"explode(sequence(0L, n_bytes, {RANGE_BYTES})) AS start")
         .selectExpr("*", f"start + {RANGE_BYTES} AS end")
         .repartition(task_count(spark), "object_key", "start")
-        .mapInArrow(partial(_read_partition, _uri(spark, root)), "object_key string, lines string")
+        .mapInArrow(partial(_read_partition, arrow_uri(spark, root)), "object_key string, lines string")
         .selectExpr("object_key", r"explode(array_remove(split(lines, '\n'), '')) AS line")
     )
 
 
-def _uri(spark: SparkSession, root: str) -> str:
-    return quote(qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
-
-
 def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    for key, of_key in groupby(pieces, itemgetter("object_key")):
+    for key, of_key in groupby(chain.from_iterable(map(_joined_pieces, batches)), itemgetter(0)):
         if {"", ".", ".."} & set(key.split("/")):
             raise ValueError(f"object key {key!r} does not name a file inside its client's folder")
-        n_bytes = _put(store, f"{root}/{key}", map(itemgetter("content"), of_key))
+        n_bytes = _put(store, f"{root}/{key}", (content for _, content in of_key))
         yield pa.record_batch({"object_key": [key], "n_bytes": [n_bytes]})
 
 
+def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each key of a sorted batch with its pieces end to end."""
+    runs, contents = pc.run_end_encode(batch["object_key"]), batch["content"]
+    of_key = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], contents)
+    return zip(runs.values.to_pylist(), pc.binary_join(of_key, pa.scalar(b"", contents.type)).to_pylist())
+
+
 def _put(store: fs.FileSystem, path: str, contents: Iterable[bytes]) -> int:
     folder = posixpath.dirname(path)
     store.create_dir(folder)

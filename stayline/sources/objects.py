@@ -1,10 +1,16 @@
 """Read files of the object store as rows of key, modification time and text."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stayline.sources.paths import qualified
+from stayline.session import task_count
+from stayline.sources.paths import arrow_uri, qualified
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -12,7 +18,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_objects(
     spark: SparkSession, root: str, pattern: str, text_column: str, stream: DataStreamReader | None = None
 ) -> DataFrame:
-    """One row per file in or below the paths under ``root`` that match the glob ``pattern``.
+    """One row per non-empty file in or below the paths under ``root`` that match the glob ``pattern``.
 
     Bytes that are not UTF-8 become replacement characters, so one broken upload cannot fail a load.
     """
@@ -28,3 +34,39 @@ def read_objects(
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at"),
         F.expr(f"make_valid_utf8(string(content)) AS {text_column}"),
     )
+
+
+def read_empty_objects(
+    spark: SparkSession, root: str, folder: str, text_column: str, client: str | None = None
+) -> DataFrame:
+    """The files of length 0 in or below ``{client}/{folder}``, for one client or all, shaped like ``read_objects``.
+
+    Spark's file source yields no row for them, yet an empty upload must be logged and answered like any
+    other. The executors list the clients' folders side by side.
+    """
+    root_uri, start = arrow_uri(spark, root), spark.range(1, numPartitions=1)
+    if client is None:
+        clients = start.mapInArrow(partial(_list_clients, root_uri), "client string")
+        clients = clients.repartition(task_count(spark), "client")
+    else:
+        clients = start.select(F.lit(client).alias("client"))
+    found = clients.mapInArrow(partial(_list_empty, root_uri, folder), "object_key string, modified_at timestamp_ntz")
+    return found.withColumn(text_column, F.lit(""))
+
+
+def _list_clients(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = fs.FileSystem.from_uri(root_uri)
+    for _ in batches:
+        names = [entry.base_name for entry in store.get_file_info(fs.FileSelector(root)) if not entry.is_file]
+        yield pa.record_batch({"client": pa.array(names, pa.string())})
+
+
+def _list_empty(root_uri: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = fs.FileSystem.from_uri(root_uri)
+    for client in (client for batch in batches for client in batch["client"].to_pylist()):
+        below = fs.FileSelector(f"{root}/{client}/{folder}", allow_not_found=True, recursive=True)
+        for entry in store.get_file_info(below):
+            key = entry.path.removeprefix(f"{root}/")
+            # As in Spark's readers, names that start with a dot or an underscore are markers, not data.
+            if entry.is_file and entry.size == 0 and "/." not in key and "/_" not in key:
+                yield pa.record_batch({"object_key": [key], "modified_at": [entry.mtime.replace(tzinfo=None)]})

@@ -1,5 +1,8 @@
 """Questions about paths, answered by the same file systems that Spark reads and writes through."""
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +17,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as pyarrow's file systems take it, for file work on the executors."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
+def literal(name: str) -> str:
+    """The glob pattern that matches exactly this name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

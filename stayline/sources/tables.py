@@ -6,18 +6,17 @@ and portal users from ``config/users.json``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.functions.keys import PAYLOAD_FOLDER, RAW_FOLDER
 from stayline.schemas import TABLES, require_member_columns
 from stayline.session import empty_table
 from stayline.sources.access_config import ACCESS_CONFIG_KEY, read_access_config
 from stayline.sources.objects import read_objects
-from stayline.sources.paths import exists
+from stayline.sources.paths import exists, literal
 
-_OBJECT_TABLES = {
-    "raw_files": (f"*/{RAW_FOLDER}", "csv_text"),
-    "report_files": (f"*/{PAYLOAD_FOLDER}", "json_text"),
-}
+# For each table of files: their folder inside a client's, and the column that holds their text.
+_OBJECT_TABLES = {"raw_files": (RAW_FOLDER, "csv_text"), "report_files": (PAYLOAD_FOLDER, "json_text")}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
@@ -25,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     path = f"{data_dir}/{name}.parquet"
     if not exists(spark, path):
         if name in _OBJECT_TABLES:
-            return read_objects(spark, data_dir, *_OBJECT_TABLES[name])
+            return _read_store(spark, data_dir, name)
         if name == "portal_users":
             return read_access_config(spark, f"{data_dir}/{ACCESS_CONFIG_KEY}")
         if missing_ok:
@@ -39,6 +38,23 @@ def read_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "member_snapshots")
 
 
+def read_uploads(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
+    """Read ``raw_files``, or only one client's, without listing or opening the other clients' folders."""
+    if client is None:
+        return read_table(spark, data_dir, "raw_files")
+    if exists(spark, f"{data_dir}/raw_files.parquet"):
+        return read_table(spark, data_dir, "raw_files").where(F.col("object_key").startswith(f"{client}/"))
+    if not exists(spark, f"{data_dir}/{literal(client)}/{RAW_FOLDER}"):
+        return empty_table(spark, TABLES["raw_files"])
+    return _read_store(spark, data_dir, "raw_files", client)
+
+
+def _read_store(spark: SparkSession, root: str, name: str, client: str | None = None) -> DataFrame:
+    folder, text_column = _OBJECT_TABLES[name]
+    with_text = read_objects(spark, root, f"{'*' if client is None else literal(client)}/{folder}", text_column)
+    return with_text.unionByName(read_empty_objects(spark, root, folder, text_column, client))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -52,6 +68,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """
     reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
     if name in _OBJECT_TABLES and not exists(spark, f"{data_dir}/{name}.parquet"):
-        return read_objects(spark, data_dir, *_OBJECT_TABLES[name], reader)
+        folder, text_column = _OBJECT_TABLES[name]
+        return read_objects(spark, data_dir, f"*/{folder}", text_column, reader)
     # The braces make the path a glob, the only form in which a stream accepts a single file too.
     return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from stayline.cli import build_parser, main
+from stayline.functions.keys import export_stem
 from stayline.jobs.audit import newest_files
 from stayline.plans.audits import queries
 from stayline.plans.catalogue import named_queries
@@ -16,21 +17,24 @@ from stayline.plans.portal.queries import dashboard_kpis
 from stayline.schemas import REPORT_HEAD_SECTIONS, WATCHLIST_ENTRY_FIELDS
 from stayline.settings import AuditSettings
 from stayline.sinks import reports
+from stayline.sinks.member_files import write_member_files
 from stayline.sinks.tables import read_client
 from stayline.sources.prepared_csv import read_member_csv
+from stayline.sources.tables import read_uploads
 from tests.building import HEADER, as_csv, at, frame, member, planted_members, rows_of, write_files, write_tables
 from tests.comparing import expected
 
 REPORT = "payloads/results_01_06_2026.json"
 
 
-def load_report(path: str | Path) -> dict:
+def load_report(path: str | Path, unknown_fees: int = 0) -> dict:
     """A written report, after checking that it is strict JSON with all fields and that its totals add up."""
     report = json.loads(Path(path).read_text(encoding="utf-8"), parse_constant=pytest.fail)
     assert list(report) == [*REPORT_HEAD_SECTIONS, "watchlist"]
     assert all(list(report[name]) == list(fields) for name, fields in REPORT_HEAD_SECTIONS.items())
     summary, exposures = report["summary"], [entry["long_term_var"] for entry in report["watchlist"]]
     assert len(exposures) == summary["watchlist_count"] == sum(summary["risk_distribution"].values())
+    assert [exposures.pop() for _ in range(unknown_fees)] == [None] * unknown_fees
     assert sum(exposures) == pytest.approx(summary["total_long_term_var"])
     assert exposures == sorted(exposures, reverse=True)
     return report
@@ -84,6 +88,33 @@ def test_the_newest_file_is_audited_unless_one_is_named(spark):
     assert rows_of(newest_files(files, "a", "z"), "object_key") == [("a/raw/z",)]
 
 
+def test_one_clients_audit_opens_no_other_clients_files(spark, tmp_path, odd_data):
+    store = write_files(tmp_path, {"a[1]*/raw/x": "", "a[1]*/raw/y": "y", "a1/raw/x": "", "a[1]b/raw/y": "y"})
+    uploads = read_uploads(spark, store, "a[1]*")
+    assert rows_of(uploads, "object_key") == [("a[1]*/raw/x",), ("a[1]*/raw/y",)] and len(uploads.inputFiles()) == 2
+    assert read_uploads(spark, store, "absent").count() == 0
+    assert rows_of(read_uploads(spark, odd_data, "no_model"), "object_key") == [("no_model/raw/plain.csv",)]
+
+
+def test_an_export_in_several_files_is_audited_whole(spark, tmp_path, output):
+    store = write_files(tmp_path / "store", {"chain/raw/a_part1.csv": as_csv(planted_members("chain", 50))})
+    members = frame(spark, "member_snapshots", planted_members("chain", 120))
+    write_member_files(members, store, export_stem(date(2026, 5, 1)), members_per_file=50)
+    assert newest_files(read_uploads(spark, store)).count() == 3
+    assert rows_of(queries.churn_audit_run(spark, store, output), "status", "total_members") == [("reported", 120)]
+
+
+def test_reports_from_stored_trees_hold_the_boosted_watchlist(spark, odd_data, output):
+    main(["report_publish", "--data", odd_data, "--out", output, "--day", "2026-06-01", "--model", "Boosted_Trees"])
+    listed = named_queries()["boosted_watchlist"](spark, odd_data).toArrow().sort_by("list_rank").to_pylist()
+    assert {entry["client_id"] for entry in listed} == {"ash"}
+    for client, unknown_fees in (("ash", 1), ("cedar", 0)):
+        report = load_report(f"{output}/{client}/{REPORT}", unknown_fees)
+        own = [entry for entry in listed if entry["client_id"] == client]
+        assert report["watchlist"] == [{name: entry[name] for name in WATCHLIST_ENTRY_FIELDS} for entry in own]
+        assert report["meta"]["model_type"] == "Boosted_Trees"
+
+
 def test_audit_of_an_object_store(spark, tmp_path, output, capsys):
     crossed = planted_members("crossed", 400, crossed=True) + [member(900, age=None, membership_fee=None)]
     store = write_files(

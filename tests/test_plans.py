@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from stayline.jobs.audit import newest_files
 from stayline.models import linear
 from stayline.operators import drivers, skew
+from stayline.operators.screening import screen_files
 from stayline.plans.catalogue import named_queries
 from stayline.sources.tables import read_tables
 from tests.comparing import assert_same_rows, expected
@@ -69,3 +71,14 @@ def test_generated_code_per_member_is_small_enough_to_be_compiled(spark, small_d
 def test_results_are_the_same_when_no_lookup_is_small_enough_to_broadcast(spark, odd_data, monkeypatch, name):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     assert_same_rows(QUERIES[name](spark, odd_data).toArrow(), expected(name, odd_data))
+
+
+def test_screening_reads_each_file_once(spark, small_data, plan_of):
+    (raw_files,) = read_tables(spark, small_data, "raw_files")
+    assert plan_of(screen_files(raw_files)).count("FileScan") == 1
+
+
+def test_picking_a_few_files_does_not_shuffle_their_text(spark, small_data, plan_of, session_conf):
+    session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (raw_files,) = read_tables(spark, small_data, "raw_files")
+    assert "Exchange hash" not in plan_of(newest_files(raw_files))

@@ -10,6 +10,7 @@ from stayline.jobs import member_store
 from stayline.jobs.member_store import MemberStore
 from stayline.jobs.report_store import ReportStore
 from stayline.jobs.upload_log import UploadLog
+from stayline.plans.catalogue import named_queries
 from stayline.plans.portal.queries import access_grants, report_catalogue
 from stayline.plans.uploads import queries
 from stayline.sinks import batches
@@ -27,6 +28,16 @@ def test_files_on_disk_load_like_the_table_of_their_texts(spark, odd_data, tmp_p
     assert_same_rows(queries.member_csv_ingest(spark, store).toArrow(), expected("member_csv_ingest", odd_data))
 
 
+@pytest.mark.parametrize(
+    ("table", "name"), [("raw_files", "required_columns_check"), ("report_files", "report_documents_load")]
+)
+def test_empty_files_on_disk_are_accounted_for(spark, odd_data, tmp_path, table, name):
+    texts = {key: text for key, _, text in map(dict.values, stored_rows(odd_data, table))}
+    assert "" in texts.values()
+    store = write_files(tmp_path / "the store", texts | {"ash/raw/_SUCCESS": "", "ash/payloads/.x.part": "", "x": ""})
+    assert_same_rows(named_queries()[name](spark, store).toArrow(), expected(name, odd_data))
+
+
 def test_loading_a_file_again_replaces_its_rows(spark, output):
     def files(**texts):
         return frame(spark, "raw_files", [(f"ash/raw/{name}", NOON, text) for name, text in texts.items()])
