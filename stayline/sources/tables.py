@@ -12,7 +12,7 @@ from stayline.functions.keys import PAYLOAD_FOLDER, RAW_FOLDER
 from stayline.schemas import TABLES, require_member_columns
 from stayline.session import empty_table
 from stayline.sources.access_config import ACCESS_CONFIG_KEY, read_access_config
-from stayline.sources.objects import read_objects
+from stayline.sources.objects import read_empty_objects, read_objects
 from stayline.sources.paths import exists, literal
 
 # For each table of files: their folder inside a client's, and the column that holds their text.
