@@ -143,16 +143,20 @@ def _tune(training: TrainingSet, candidate: Candidate, measure: str) -> tuple[Da
     return models, result.withColumn("test_rows", F.expr(" + ".join(metrics.COUNTS)))
 
 
-def compare_stored_models(members: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Evaluate stored models, given by ``model_name``, on the same labelled rows, by F1 and by recall."""
+def score_labelled(members: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Each labelled row once for every stored model of its client, scored and with that ``model_name``."""
     labelled = members.where(is_labelled()).drop("member_id")
-    counts = (
-        metrics.confusion_counts(model_kind(name).score(labelled, of_kind), rounded("margin", 9)).withColumn(
-            "model_name", F.lit(name)
-        )
+    scored = (
+        model_kind(name).score(labelled, of_kind).withColumn("model_name", F.lit(name))
         for name, of_kind in models.items()
     )
-    evaluated = reduce(DataFrame.unionByName, counts).select(
+    return reduce(DataFrame.unionByName, scored)
+
+
+def compare_stored_models(members: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Evaluate stored models, given by ``model_name``, on the same labelled rows, by F1 and by recall."""
+    scored = score_labelled(members, models)
+    evaluated = metrics.confusion_counts(scored, rounded("margin", 9), by=["client_id", "model_name"]).select(
         "client_id",
         "model_name",
         F.expr(" + ".join(metrics.COUNTS)).alias("n_rows"),

@@ -65,6 +65,36 @@ def dashboard_request_outcomes(requests: DataFrame, users: DataFrame, reports: D
 
     Nothing of a report is returned unless it is shown.
     """
+    return _resolve(requests, users, reports).selectExpr(
+        "request_id",
+        "username",
+        "object_key",
+        "outcome",
+        "if(outcome = 'shown', total_members, NULL) AS total_members",
+    )
+
+
+def report_access_summary(requests: DataFrame, users: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per client and account that asked for its dashboards: what was shown, when, and how often it was refused.
+
+    Requests are judged by today's grants and reports, as the log does not record what was answered.
+    """
+    shown = F.col("outcome") == "shown"
+    return (
+        _resolve(requests, users, reports, "requested_at")
+        .where("client_id IS NOT NULL AND outcome <> 'sign_in'")
+        .groupBy("client_id", "username")
+        .agg(
+            F.count_if(shown).alias("views"),
+            F.count_distinct(F.when(shown, F.col("object_key"))).alias("reports_viewed"),
+            F.min(F.when(shown, F.col("requested_at"))).alias("first_view_at"),
+            F.max(F.when(shown, F.col("requested_at"))).alias("last_view_at"),
+            F.count_if(F.col("outcome") == "forbidden").alias("refusals"),
+        )
+    )
+
+
+def _resolve(requests: DataFrame, users: DataFrame, reports: DataFrame, *request_columns: str) -> DataFrame:
     asked = (
         requests.where("route = 'dashboard'")
         .select(
@@ -72,6 +102,7 @@ def dashboard_request_outcomes(requests: DataFrame, users: DataFrame, reports: D
             folded("username").alias("username"),
             "client_id",
             payload_key("client_id", "filename").alias("object_key"),
+            *request_columns,
         )
         .distinct()
     )
@@ -84,10 +115,4 @@ def dashboard_request_outcomes(requests: DataFrame, users: DataFrame, reports: D
         "CASE WHEN has_account IS NULL THEN 'sign_in' WHEN granted IS NULL THEN 'forbidden' "
         "WHEN readable IS NULL THEN 'not_found' ELSE 'shown' END"
     )
-    return asked.withColumn("outcome", F.expr(outcome)).selectExpr(
-        "request_id",
-        "username",
-        "object_key",
-        "outcome",
-        "if(outcome = 'shown', total_members, NULL) AS total_members",
-    )
+    return asked.withColumn("outcome", F.expr(outcome))

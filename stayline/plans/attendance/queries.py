@@ -85,6 +85,11 @@ def cohort_retention(spark: SparkSession, data_dir: str, day: date = TODAY) -> D
     return memberships.cohort_retention(read_table(spark, data_dir, "memberships"), day)
 
 
+def cancellation_lead_times(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+    """How long each client's leavers had already stayed away when they cancelled, and the fees that went with them."""
+    return memberships.cancellation_lead_times(*read_tables(spark, data_dir, "checkins", "memberships"), day)
+
+
 def churn_trigger_discovery(
     spark: SparkSession, data_dir: str, first_month: date = FIRST_SNAPSHOT, last_month: date = LAST_SNAPSHOT
 ) -> DataFrame:

@@ -23,6 +23,12 @@ def dashboard_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.dashboard_request_outcomes(requests, users, read_reports(spark, data_dir))
 
 
+def report_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each client which accounts viewed its reports or were refused, for access reviews and incident reports."""
+    requests, users = read_tables(spark, data_dir, "portal_requests", "portal_users")
+    return access.report_access_summary(requests, users, read_reports(spark, data_dir))
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heading, headline figures and footer values of every stored report's dashboard."""
     return dashboards.kpis(read_reports(spark, data_dir, "summary", "recovery_projection", "member_ltv"))

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.functions.evaluation import fence
 from stayline.functions.members import is_labelled, probability
 from stayline.functions.numbers import rounded
-from stayline.jobs.training import fit_and_score_split, fit_models, save_champions, search_grid
+from stayline.jobs.backfill import backfill_feature_history
+from stayline.jobs.training import (
+    fit_and_score_out_of_time,
+    fit_and_score_split,
+    fit_models,
+    save_champions,
+    search_grid,
+)
 from stayline.models import linear, metrics, scaling, tuning
 from stayline.models.candidates import (
     BOOSTED_GRID,
@@ -20,7 +27,7 @@ from stayline.models.candidates import (
 from stayline.models.splits import TrainingSet, stratify
 from stayline.operators.drivers import driver_columns, with_drivers
 from stayline.operators.features import member_features
-from stayline.plans.defaults import LAST_SNAPSHOT, output_folder
+from stayline.plans.defaults import FIRST_SNAPSHOT, LAST_SNAPSHOT, output_folder
 from stayline.schemas import FEATURES
 from stayline.session import materialize, run_together
 from stayline.settings import DEFAULT_SETTINGS, MEASURE_DECIMALS, AuditSettings
@@ -188,3 +195,23 @@ def attendance_churn_model(
         TrainingSet.split(members, settings), logistic_candidate(), output_folder(spark, output_dir)
     )
     return scored.select("client_id", "member_id", "churned", "split_name", "probability")
+
+
+def journey_churn_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: date = FIRST_SNAPSHOT,
+    last_month: date = LAST_SNAPSHOT,
+) -> DataFrame:
+    """Learn each club's logistic model from its monthly history, and try it on the last month as if that were today.
+
+    A random holdout shares its month with the training rows. Here the model sees only what was known on the
+    last month's first day, so ``probability`` next to ``churned`` shows how it would have done in use.
+    Saves the models, and extends ``feature_history`` by the months that it lacks.
+    """
+    output = output_folder(spark, output_dir)
+    checkins, memberships = read_tables(spark, data_dir, "checkins", "memberships")
+    history = backfill_feature_history(checkins, memberships, output, first_month, last_month)
+    scored = fit_and_score_out_of_time(history, last_month.replace(day=1), logistic_candidate(), output)
+    return scored.select("snapshot_date", "client_id", "member_id", "churned", "probability")

@@ -1,5 +1,7 @@
 """Logistic fits reach the unique optimum, in one task or over many."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from stayline.plans.training import queries
 from stayline.schemas import FEATURES
 from tests.brute_force import area_under_curve, complete, logistic_margins
 from tests.building import frame, member, planted_members, rows_of, stored_rows, write_tables
+from tests.comparing import expected
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +98,25 @@ def test_attendance_alone_predicts_who_stays_away(spark, sample_data, output):
     for _, rows in result.groupby(["client_id", "churned"]):
         assert len(rows) >= 10 and (rows.split_name == "test").sum() == round(0.2 * len(rows))
     assert {model["client_id"] for model in stored_rows(f"{output}/models", "linear_models")} == set(result.client_id)
+
+
+def test_a_model_of_past_months_equals_a_fit_by_hand_and_predicts_the_next(spark, sample_data, output):
+    march = date(2026, 3, 1)
+    result = queries.journey_churn_model(spark, sample_data, output, last_month=march).toPandas()
+    assert area_under_curve(result.probability, result.churned) >= 0.75
+
+    history = complete(expected("feature_history_backfill", sample_data).to_pandas())
+    # February's 30 days run into March, so January is the last month whose outcome is known.
+    matured = history[history.snapshot_date <= date(2026, 1, 1)]
+    classes = pd.crosstab(matured.client_id, matured.churned).min(axis=1)
+    assert set(result.client_id) == set(classes.index[classes >= 10])
+    for client, scored in result.sort_values("member_id").groupby("client_id"):
+        current = history[(history.client_id == client) & (history.snapshot_date == march)].sort_values("member_id")
+        _, margins = logistic_margins(matured[matured.client_id == client], 1.0, False)
+        assert scored.member_id.tolist() == current.member_id.tolist()
+        np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-margins(current))), atol=1e-9)
+
+
+def test_a_history_too_thin_to_learn_from_is_reported(spark, odd_data, output):
+    assert queries.journey_churn_model(spark, odd_data, output).count() == 0
+    assert set(pd.read_parquet(f"{output}/untrainable_clients").client_id) == {"ash", "cedar"}
