@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayline.operators.attendance import MEMBER_KEY
 from stayline.operators.memberships import RECORD_ORDER
-from stayline.operators.skew import latest
+from stayline.operators.skew import latest, sieve
 from stayline.schemas import TABLES
 from stayline.session import materialize, run_together
 from stayline.sinks.batches import BatchTable, UpsertTable
@@ -29,7 +29,8 @@ class MembershipTable:
     def upsert(self, records: DataFrame) -> None:
         """Apply a batch. A late older export overwrites nothing, and records applied before are skipped."""
         batch_no = self._changes.next_batch()
-        new = materialize(records.distinct().join(self._applied.read(before=batch_no), "record_id", "left_anti"))
+        applied = sieve(self._applied.read(before=batch_no), records, ["record_id"])
+        new = materialize(records.distinct().join(applied, "record_id", "left_anti"))
         if new.isEmpty():
             return
         run_together(

@@ -13,6 +13,8 @@ SLICES_PER_TASK = 8
 # A stream's keys cannot be counted ahead of its batches, so every key gets this many salts.
 STREAM_SALTS = 32
 ROWS_PER_BLOCK = 10_000
+# A sieve has at most this many rows of two longs, which is 32 MB and 134 million bits.
+SIEVE_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,23 @@ def pick_files(files: DataFrame, listed: DataFrame, how: str = "left_semi") -> D
     return files.join(Lookup.of(listed.select("object_key")).hinted(), "object_key", how)
 
 
+def sieve(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row of ``history`` whose key occurs in ``batch``, and a few others, without a shuffle of ``history``.
+
+    Each key of the batch sets one bit in a table of bounded size, which is broadcast. An exact join must
+    follow. The larger the batch, the more other rows come through, but a matching row is never lost.
+    """
+
+    def with_bit(rows: DataFrame) -> DataFrame:
+        place = f"pmod(xxhash64({', '.join(on)}), {64 * SIEVE_WORDS})"
+        return rows.selectExpr("*", f"{place} DIV 64 AS _word", f"shiftleft(1L, int({place} % 64)) AS _bit")
+
+    # Equal numbers hash alike only if they have the same type.
+    keys = batch.select(*on).to(history.select(*on).schema.toNullable())
+    words = with_bit(keys).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return with_bit(history).join(F.broadcast(words), "_word").where("(_bits & _bit) <> 0").select(*history.columns)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the keys that hold more than one slice of all rows, with a salt for each slice they fill.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.operators.skew import attach, latest
+from stayline.operators.skew import attach, latest, sieve
 from stayline.session import empty_table
 from stayline.sinks.tables import write_table
 from stayline.sources.paths import matching
@@ -86,7 +86,8 @@ class UpsertTable:
         whole, changes = self.table.read_batches(numbers[:1]), self.table.read_batches(numbers[1:])
         columns = whole.drop("batch_no").columns
         if among is not None:
-            whole, changes = (rows.join(among.select(*key).distinct(), key, "left_semi") for rows in (whole, changes))
+            wanted = among.select(*key).distinct()
+            whole, changes = (rows.join(wanted, key, "left_semi") for rows in (sieve(whole, among, key), changes))
         newest = latest(changes, key, ["batch_no"]) if len(numbers) > 2 else changes
         return whole.join(changes.select(*key), key, "left_anti").unionByName(newest).select(*columns)
 

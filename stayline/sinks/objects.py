@@ -1,6 +1,5 @@
 """Write files under exact keys, which Spark's own writers cannot name. The executors do all the file work."""
 
-import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -11,9 +10,11 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayline.session import materialize, task_count
+from stayline.sources.objects import cut_into_ranges, read_ranges
 from stayline.sources.paths import arrow_uri
 
 RANGE_BYTES = 16 * 2**20
@@ -40,20 +41,16 @@ def read_back_lines(written: DataFrame, root: str) -> DataFrame:
 
     Going by key spares listing every client's folder, and long files are read in ranges by many tasks.
     """
-    spark = written.sparkSession
-    return (
-        written.selectExpr("object_key", f"explode(sequence(0L, n_bytes, {RANGE_BYTES})) AS start")
-        .selectExpr("*", f"start + {RANGE_BYTES} AS end")
-        .repartition(task_count(spark), "object_key", "start")
-        .mapInArrow(partial(_read_partition, arrow_uri(spark, root)), "object_key string, lines string")
-        .selectExpr("object_key", r"explode(array_remove(split(lines, '\n'), '')) AS line")
-    )
+    located = written.withColumn("root_uri", F.lit(arrow_uri(written.sparkSession, root)))
+    texts = read_ranges(cut_into_ranges(located, RANGE_BYTES))
+    return texts.select("object_key", F.explode(F.array_remove(F.split("text", "\n"), "")).alias("line"))
 
 
 def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for key, of_key in groupby(chain.from_iterable(map(_joined_pieces, batches)), itemgetter(0)):
-        if {"", ".", ".."} & set(key.split("/")):
+        # A blank client id leaves the first segment empty, which reaches into no other client's folder.
+        if {"", ".", ".."} & set(key.removeprefix("/").split("/")):
             raise ValueError(f"object key {key!r} does not name a file inside its client's folder")
         n_bytes = _put(store, f"{root}/{key}", (content for _, content in of_key))
         yield pa.record_batch({"object_key": [key], "n_bytes": [n_bytes]})
@@ -75,16 +72,3 @@ def _put(store: fs.FileSystem, path: str, contents: Iterable[bytes]) -> int:
         n_bytes = sum(stream.write(content) for content in contents)
     store.move(unfinished, path)
     return n_bytes
-
-
-def _read_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every range, the lines that start in it."""
-    store, root = fs.FileSystem.from_uri(root_uri)
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        with io.BufferedReader(store.open_input_file(f"{root}/{part['object_key']}")) as file:
-            if part["start"]:
-                file.seek(part["start"] - 1)
-                file.readline()
-            remaining = part["end"] - file.tell()
-            lines = file.read(remaining - 1) + file.readline() if remaining > 0 else b""
-        yield pa.record_batch({"object_key": [part["object_key"]], "lines": [lines.decode()]})

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.keys import key_client, payload_key
+from stayline.functions.keys import payload_key
 from stayline.schemas import REPORT_HEAD_SECTIONS, REPORT_SECTIONS, WATCHLIST_ENTRY_FIELDS, ddl
 from stayline.sinks.objects import read_back_lines, write_objects
 
@@ -69,7 +69,7 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
             F.expr("max(entry) FILTER (WHERE NOT startswith(line, ',')) AS first_entry"),
         )
         .select(
-            key_client().alias("client_id"),
+            F.expr("head.meta.client_name AS client_id"),
             F.expr("object_key AS report_key"),
             "head.*",
             "watchlist_entries",

@@ -1,7 +1,8 @@
-"""Read files of the object store as rows of key, modification time and text."""
+"""List the files of the object store, and read them whole or in ranges of lines."""
 
+import io
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -9,18 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stayline.functions import Expression, as_column
 from stayline.session import task_count
 from stayline.sources.paths import arrow_uri, qualified
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING = "object_key string, modified_at timestamp_ntz, n_bytes bigint"
 
 
 def read_objects(
-    spark: SparkSession, root: str, pattern: str, text_column: str, stream: DataStreamReader | None = None
+    spark: SparkSession,
+    root: str,
+    pattern: str,
+    text_column: str,
+    stream: DataStreamReader | None = None,
+    up_to_bytes: int | None = None,
 ) -> DataFrame:
     """One row per non-empty file in or below the paths under ``root`` that match the glob ``pattern``.
 
-    Bytes that are not UTF-8 become replacement characters, so one broken upload cannot fail a load.
+    Bytes that are not UTF-8 become replacement characters, so one broken upload cannot fail a load. A caller
+    who sets ``up_to_bytes`` gets the longer files through ``list_objects`` and ``read_ranges``.
     """
     files = (
         (stream or spark.read)
@@ -29,6 +38,8 @@ def read_objects(
         .option("recursiveFileLookup", "true")
         .load(f"{root}/{pattern}")
     )
+    if up_to_bytes is not None:
+        files = files.where(F.col("length") <= up_to_bytes)
     return files.select(
         F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("object_key"),
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at"),
@@ -36,13 +47,10 @@ def read_objects(
     )
 
 
-def read_empty_objects(
-    spark: SparkSession, root: str, folder: str, text_column: str, client: str | None = None
-) -> DataFrame:
-    """The files of length 0 in or below ``{client}/{folder}``, for one client or all, shaped like ``read_objects``.
+def list_objects(spark: SparkSession, root: str, folder: str, client: str | None = None) -> DataFrame:
+    """Key, ``modified_at`` and ``n_bytes`` of the files in or below ``{client}/{folder}``, for one client or all.
 
-    Spark's file source yields no row for them, yet an empty upload must be logged and answered like any
-    other. The executors list the clients' folders side by side.
+    The executors list the clients' folders side by side. Unlike Spark's file source, they see empty files too.
     """
     root_uri, start = arrow_uri(spark, root), spark.range(1, numPartitions=1)
     if client is None:
@@ -50,8 +58,22 @@ def read_empty_objects(
         clients = clients.repartition(task_count(spark), "client")
     else:
         clients = start.select(F.lit(client).alias("client"))
-    found = clients.mapInArrow(partial(_list_empty, root_uri, folder), "object_key string, modified_at timestamp_ntz")
-    return found.withColumn(text_column, F.lit(""))
+    return clients.mapInArrow(partial(_list_files, root_uri, folder), LISTING)
+
+
+def cut_into_ranges(files: DataFrame, range_bytes: int, first_byte: Expression = "0") -> DataFrame:
+    """Repeat each row of a file of ``n_bytes`` for every range of it, from ``start`` up to ``end``."""
+    starts = F.sequence(as_column(first_byte), F.col("n_bytes"), F.lit(range_bytes))
+    return files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + range_bytes)
+
+
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """Add the ``text`` of the lines that begin in each range of the file ``object_key`` under ``root_uri``.
+
+    The ranges are dealt over the cluster, so a file of any length is read by many tasks.
+    """
+    spread = ranges.repartition(task_count(ranges.sparkSession), "object_key", "start")
+    return spread.mapInArrow(_read_ranges, ranges.withColumn("text", F.lit("")).schema)
 
 
 def _list_clients(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,12 +83,30 @@ def _list_clients(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"client": pa.array(names, pa.string())})
 
 
-def _list_empty(root_uri: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_files(root_uri: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for client in (client for batch in batches for client in batch["client"].to_pylist()):
         below = fs.FileSelector(f"{root}/{client}/{folder}", allow_not_found=True, recursive=True)
-        for entry in store.get_file_info(below):
-            key = entry.path.removeprefix(f"{root}/")
-            # As in Spark's readers, names that start with a dot or an underscore are markers, not data.
-            if entry.is_file and entry.size == 0 and "/." not in key and "/_" not in key:
-                yield pa.record_batch({"object_key": [key], "modified_at": [entry.mtime.replace(tzinfo=None)]})
+        by_key = {entry.path.removeprefix(f"{root}/"): entry for entry in store.get_file_info(below) if entry.is_file}
+        # As in Spark's readers, names that start with a dot or an underscore are markers, not data.
+        files = [
+            {"object_key": key, "modified_at": entry.mtime.replace(tzinfo=None), "n_bytes": entry.size}
+            for key, entry in by_key.items()
+            if "/." not in key and "/_" not in key
+        ]
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_store = cache(fs.FileSystem.from_uri)
+    for batch in batches:
+        for place, part in enumerate(batch.select(["root_uri", "object_key", "start", "end"]).to_pylist()):
+            store, root = open_store(part["root_uri"])
+            with io.BufferedReader(store.open_input_file(f"{root}/{part['object_key']}")) as file:
+                if part["start"]:
+                    file.seek(part["start"] - 1)
+                    file.readline()
+                remaining = part["end"] - file.tell()
+                lines = file.read(remaining - 1) + file.readline() if remaining > 0 else b""
+            yield batch.take([place]).append_column("text", pa.array([lines.decode(errors="replace")]))

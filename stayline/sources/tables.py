@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from stayline.functions.keys import PAYLOAD_FOLDER, RAW_FOLDER
 from stayline.schemas import TABLES, require_member_columns
 from stayline.session import empty_table
+from stayline.sources import long_files
 from stayline.sources.access_config import ACCESS_CONFIG_KEY, read_access_config
-from stayline.sources.objects import read_empty_objects, read_objects
+from stayline.sources.objects import list_objects, read_objects
 from stayline.sources.paths import exists, literal
 
 # For each table of files: their folder inside a client's, and the column that holds their text.
@@ -39,20 +40,30 @@ def read_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
-    """Read ``raw_files``, or only one client's, without listing or opening the other clients' folders."""
-    if client is None:
-        return read_table(spark, data_dir, "raw_files")
+    """Read ``raw_files`` in order to parse them. Jobs that copy a file's text use ``read_table`` instead.
+
+    In an object store, files may then have any length; see ``stayline.sources.long_files``. With ``client``,
+    the other clients' folders are neither listed nor opened.
+    """
     if exists(spark, f"{data_dir}/raw_files.parquet"):
-        return read_table(spark, data_dir, "raw_files").where(F.col("object_key").startswith(f"{client}/"))
-    if not exists(spark, f"{data_dir}/{literal(client)}/{RAW_FOLDER}"):
+        files = read_table(spark, data_dir, "raw_files")
+        return files if client is None else files.where(F.col("object_key").startswith(f"{client}/"))
+    if client is not None and not exists(spark, f"{data_dir}/{literal(client)}/{RAW_FOLDER}"):
         return empty_table(spark, TABLES["raw_files"])
-    return _read_store(spark, data_dir, "raw_files", client)
+    short = _read_store(spark, data_dir, "raw_files", client, long_files.LONG_FILE_BYTES)
+    long = long_files.describe(list_objects(spark, data_dir, RAW_FOLDER, client), data_dir)
+    return short.unionByName(long, allowMissingColumns=True)
 
 
-def _read_store(spark: SparkSession, root: str, name: str, client: str | None = None) -> DataFrame:
+def _read_store(
+    spark: SparkSession, root: str, name: str, client: str | None = None, up_to_bytes: int | None = None
+) -> DataFrame:
     folder, text_column = _OBJECT_TABLES[name]
-    with_text = read_objects(spark, root, f"{'*' if client is None else literal(client)}/{folder}", text_column)
-    return with_text.unionByName(read_empty_objects(spark, root, folder, text_column, client))
+    pattern = f"{'*' if client is None else literal(client)}/{folder}"
+    # Spark's file source yields no row for an empty file, which must be logged and answered like any other.
+    empty = list_objects(spark, root, folder, client).where("n_bytes = 0").drop("n_bytes")
+    with_text = read_objects(spark, root, pattern, text_column, up_to_bytes=up_to_bytes)
+    return with_text.unionByName(empty.withColumn(text_column, F.lit("")))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.dates import month_start
 from stayline.operators.attendance import IS_ON_TIME, VISIT_KEY
+from stayline.operators.skew import sieve
 from stayline.schemas import TABLES
 from stayline.session import run_together
 from stayline.sinks.tables import write_table
@@ -21,7 +22,8 @@ class CheckinIngest(StreamJob):
     """Sort a ``checkins`` stream, in order of arrival, into visits, duplicates and invalid rows.
 
     A gate may resend an entry months later, which no watermark could cover. Duplicates are therefore
-    found against the visits table itself, of which only the months that occur in the batch are read.
+    found against the visits table itself. Only the months that occur in the batch are read, and only the
+    visits that may be in it are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -59,7 +61,7 @@ class CheckinIngest(StreamJob):
             return arrivals
         (months,) = valid.select(F.collect_set("visit_month")).first()
         stored = self._visits.read_batches(earlier).where(F.col("visit_month").isin(months))
-        return arrivals.join(stored, [*VISIT_KEY, "visit_month"], "left_anti")
+        return arrivals.join(sieve(stored, valid, VISIT_KEY), [*VISIT_KEY, "visit_month"], "left_anti")
 
     def visits(self) -> DataFrame:
         """Every visit, with the time at which its first copy arrived."""

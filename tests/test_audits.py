@@ -19,9 +19,21 @@ from stayline.settings import AuditSettings
 from stayline.sinks import reports
 from stayline.sinks.member_files import write_member_files
 from stayline.sinks.tables import read_client
+from stayline.sources import long_files
 from stayline.sources.prepared_csv import read_member_csv
 from stayline.sources.tables import read_uploads
-from tests.building import HEADER, as_csv, at, frame, member, planted_members, rows_of, write_files, write_tables
+from tests.building import (
+    HEADER,
+    as_csv,
+    at,
+    frame,
+    linear_model,
+    member,
+    planted_members,
+    rows_of,
+    write_files,
+    write_tables,
+)
 from tests.comparing import expected
 
 REPORT = "payloads/results_01_06_2026.json"
@@ -70,6 +82,17 @@ def test_a_rerun_replaces_that_days_report_and_no_other(spark, odd_data, output)
     assert load_report(f"{output}/birch/{REPORT}")["summary"]["avg_risk_score"] is None
 
 
+def test_blank_and_nested_client_ids_get_their_own_reports(spark, tmp_path, output):
+    clients = ["", "ash", "ash/north"]
+    data_dir = write_tables(
+        tmp_path / "data",
+        member_snapshots=[member(row_id, client) for row_id, client in enumerate(clients)],
+        linear_models=[linear_model(client, 2.0) for client in clients],
+    )
+    published = rows_of(queries.report_publish(spark, data_dir, output), "client_id", "report_key", "first_member_id")
+    assert published == [(client, f"{client}/{REPORT}", f"m{row_id}") for row_id, client in enumerate(clients)]
+
+
 def test_failed_reads_and_writes_fail_the_run(spark, odd_data, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         queries.churn_audit_run(spark, str(tmp_path / "nowhere"))
@@ -96,7 +119,9 @@ def test_one_clients_audit_opens_no_other_clients_files(spark, tmp_path, odd_dat
     assert rows_of(read_uploads(spark, odd_data, "no_model"), "object_key") == [("no_model/raw/plain.csv",)]
 
 
-def test_an_export_in_several_files_is_audited_whole(spark, tmp_path, output):
+def test_an_export_in_several_long_files_is_audited_whole(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 1000)
+    monkeypatch.setattr(long_files, "RANGE_BYTES", 300)
     store = write_files(tmp_path / "store", {"chain/raw/a_part1.csv": as_csv(planted_members("chain", 50))})
     members = frame(spark, "member_snapshots", planted_members("chain", 120))
     write_member_files(members, store, export_stem(date(2026, 5, 1)), members_per_file=50)

@@ -73,6 +73,15 @@ def test_a_hot_client_is_spread_over_many_tasks(skewed):
         assert tasks[tasks.client_id == "chain"].task.value_counts(normalize=True).max() < 0.6
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 3000), (2**21, 310)])
+def test_a_sieve_keeps_every_match_and_few_others(spark, skewed, monkeypatch, words, most_rows):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    batch = spark.range(-50, 3000, 10).selectExpr("int(id) AS row_id")
+    kept = rows_of(skew.sieve(skewed, batch.union(batch), ["row_id"]))
+    assert set(rows_of(skewed.where("row_id % 10 = 0"))) <= set(kept)
+    assert len(kept) == len(set(kept)) <= most_rows
+
+
 def test_latest_keeps_the_whole_newest_row(spark):
     rows = spark.createDataFrame(
         [("a", None, "x"), ("a", 1, None), ("b", None, "y")], "key string, version int, note string"
