@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayline.schemas import REPORT_HEAD_SECTIONS, REPORT_SECTIONS, WATCHLIST_ENTRY_FIELDS, ddl
 from stayline.session import materialize
 from stayline.sinks.batches import BatchTable, FileLedger
-from stayline.sinks.tables import write_by_client, write_table
+from stayline.sinks.tables import save_by_client, write_table
 from stayline.sources.reports import parse_reports, watchlist_entries
 
 _DOCUMENTS = (
@@ -27,9 +27,13 @@ class ReportStore:
         """Load documents of any version, replacing the rows of any that were loaded before."""
         batch_no = self._documents.next_batch()
         parsed = materialize(parse_reports(report_files, *REPORT_SECTIONS))
-        write_by_client(watchlist_entries(parsed, "client_id"), self._entries.folder(batch_no))
-        heads = parsed.withColumn("watchlist_entries", F.array_size("watchlist")).drop("watchlist")
-        write_table(heads, self._documents.folder(batch_no))
+        entries = save_by_client(watchlist_entries(parsed, "client_id"), self._entries.folder(batch_no))
+        heads = (
+            parsed.withColumn("has_watchlist", F.isnotnull("watchlist"))
+            .join(entries.groupBy("object_key").count(), "object_key", "left")
+            .withColumn("watchlist_entries", F.expr("if(has_watchlist, int(coalesce(count, 0)), NULL)"))
+        )
+        write_table(heads.drop("watchlist", "rest", "has_watchlist", "count"), self._documents.folder(batch_no))
 
     def documents(self) -> DataFrame:
         """Every document with its ``load_status`` and, if loaded, its five head sections."""

@@ -17,7 +17,7 @@ from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sinks.tables import save, save_by_client
 from stayline.sources.prepared_csv import read_member_csv
-from stayline.sources.tables import read_member_table, read_tables, read_uploads
+from stayline.sources.tables import read_files, read_member_table, read_tables
 
 
 def churn_audit_run(
@@ -38,7 +38,7 @@ def churn_audit_run(
     """
     output = output_folder(spark, output_dir)
     runs = audit_uploads(
-        read_uploads(spark, data_dir, client),
+        read_files(spark, data_dir, "raw_files", client),
         store_folder(output, store_dir),
         midnight(day),
         settings,

@@ -11,7 +11,7 @@ from stayline.operators import rights
 from stayline.plans.defaults import TODAY, output_folder
 from stayline.session import materialize
 from stayline.sinks.tables import write_table
-from stayline.sources.tables import read_table, read_tables
+from stayline.sources.tables import read_files, read_table, read_tables
 
 
 def membership_rectification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,5 +54,5 @@ def client_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def portable_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand each client with an open export request its inputs as CSV and its watchlists as JSON."""
     inputs = {name: read_table(spark, data_dir, name) for name in ("checkins", "memberships", "member_snapshots")}
-    requests, report_files = read_tables(spark, data_dir, "rights_requests", "report_files")
+    requests, report_files = read_table(spark, data_dir, "rights_requests"), read_files(spark, data_dir, "report_files")
     return export_clients(requests, inputs, report_files, output_folder(spark, output_dir))

@@ -9,13 +9,13 @@ from stayline.operators import history
 from stayline.plans.defaults import TODAY, output_folder
 from stayline.sinks.tables import save
 from stayline.sources.reports import read_reports
-from stayline.sources.tables import read_table
+from stayline.sources.tables import read_files, read_table
 
 
 def report_documents_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all report documents, of any version, into typed tables, and account for the unreadable ones."""
     store = ReportStore(spark, output_folder(spark, output_dir))
-    store.load(read_table(spark, data_dir, "report_files"))
+    store.load(read_files(spark, data_dir, "report_files"))
     return store.documents().selectExpr(
         "object_key",
         "client_id",

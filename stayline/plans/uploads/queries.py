@@ -10,12 +10,12 @@ from stayline.operators import uploads
 from stayline.plans.defaults import output_folder, store_folder
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sources.member_files import check_headers
-from stayline.sources.tables import read_table, read_tables, read_uploads
+from stayline.sources.tables import read_files, read_table, read_tables
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every uploaded file's header for the ten member columns and name those that are missing."""
-    return check_headers(read_uploads(spark, data_dir))
+    return check_headers(read_files(spark, data_dir, "raw_files"))
 
 
 def pii_file_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def pii_file_gate(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def member_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all uploaded CSV files into one typed member table, setting bad files and records aside."""
     store = MemberStore(spark, output_folder(spark, output_dir))
-    store.load(read_uploads(spark, data_dir))
+    store.load(read_files(spark, data_dir, "raw_files"))
     return store.members()
 
 
@@ -64,4 +64,4 @@ def pending_upload_scoring(
     """Screen, validate and score the file of every pending upload, and record what became of it."""
     queue = UploadScoring(read_table(spark, data_dir, "linear_models"), output_folder(spark, output_dir), settings)
     log, rights_requests = read_tables(spark, data_dir, "uploads", "rights_requests")
-    return queue.run(log, read_uploads(spark, data_dir), rights_requests)
+    return queue.run(log, read_files(spark, data_dir, "raw_files"), rights_requests)

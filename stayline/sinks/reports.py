@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.keys import payload_key
+from stayline.functions.report_lines import CLOSE_LIST, OPEN_LIST, parse_entry
 from stayline.schemas import REPORT_HEAD_SECTIONS, REPORT_SECTIONS, WATCHLIST_ENTRY_FIELDS, ddl
 from stayline.sinks.objects import read_back_lines, write_objects
 
 ENTRIES_PER_PIECE = 2_000
 
-_OPEN_LIST = ',"watchlist":['
-_CLOSE_LIST = "]}"
 _LAST_PIECE = 2**63 - 1
 
 
@@ -40,9 +39,9 @@ def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filena
     sections, the number of ``watchlist_entries`` and the ``first_entry``.
     """
     sections = ", ".join(f"{_section(fields)} AS {name}" for name, fields in REPORT_HEAD_SECTIONS.items())
-    opening = F.regexp_replace(_json(f"struct({sections})"), r"\}\z", f"{_OPEN_LIST}\n")
+    opening = F.regexp_replace(_json(f"struct({sections})"), r"\}\z", f"{OPEN_LIST}\n")
     ends = heads.withColumn("opening", opening).selectExpr(
-        "client_id", rf"stack(2, -1L, opening, {_LAST_PIECE}L, '{_CLOSE_LIST}\n') AS (piece_no, text)"
+        "client_id", rf"stack(2, -1L, opening, {_LAST_PIECE}L, '{CLOSE_LIST}\n') AS (piece_no, text)"
     )
     line = F.concat(F.expr("if(list_rank > 1, ',', '')"), _json(_section(WATCHLIST_ENTRY_FIELDS)), F.lit("\n"))
     entries = (
@@ -57,14 +56,13 @@ def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filena
 def _parse_lines(lines: DataFrame) -> DataFrame:
     strict = {"mode": "FAILFAST"}
     line = F.col("line")
-    is_head = line.endswith(_OPEN_LIST)
-    entry = F.from_json(F.btrim(line, F.lit(",")), ddl(WATCHLIST_ENTRY_FIELDS), strict)
+    is_head = line.endswith(OPEN_LIST)
     head_schema = ddl({name: REPORT_SECTIONS[name] for name in REPORT_HEAD_SECTIONS})
     return (
-        lines.withColumn("entry", F.when(~is_head & (line != _CLOSE_LIST), entry))
+        lines.withColumn("entry", F.when(~is_head & (line != CLOSE_LIST), parse_entry(line)))
         .groupBy("object_key")
         .agg(
-            F.from_json(F.concat(F.max(F.when(is_head, line)), F.lit(_CLOSE_LIST)), head_schema, strict).alias("head"),
+            F.from_json(F.concat(F.max(F.when(is_head, line)), F.lit(CLOSE_LIST)), head_schema, strict).alias("head"),
             F.expr("count(entry) AS watchlist_entries"),
             F.expr("max(entry) FILTER (WHERE NOT startswith(line, ',')) AS first_entry"),
         )

@@ -1,14 +1,15 @@
-"""Uploads that are too long to pass around as one value.
+"""Uploads and reports that are too long to pass around as one value.
 
-Such a file is still one row of ``raw_files``, but its ``csv_text`` ends after the header. Three more columns,
-``root_uri``, ``header_bytes`` and ``n_bytes``, say where the records are, and are null for other files. The
-records are read when they are needed, range by range on many executors.
+Such a file is still one row of its table, but the row's text is only the *head*: an upload up to its header,
+or a report without the entries of its watchlist. The column ``rest`` says where the other lines are, and is
+null for ordinary files. Those lines are read only when they are needed, range by range on many executors.
 """
 
 import codecs
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.csv_text import non_empty_lines
+from stayline.functions.report_lines import CLOSE_LIST, OPEN_LIST
 from stayline.sources.objects import LISTING, cut_into_ranges, read_ranges
 from stayline.sources.paths import arrow_uri
 
@@ -23,49 +25,68 @@ LONG_FILE_BYTES = 64 * 2**20
 RANGE_BYTES = 4 * 2**20
 
 
-def describe(listing: DataFrame, root: str) -> DataFrame:
+def read_heads(listing: DataFrame, root: str, text_column: str) -> DataFrame:
     """The rows that stand for the long files among the ``list_objects`` under ``root``."""
     root_uri = arrow_uri(listing.sparkSession, root)
-    long_files = listing.where(F.col("n_bytes") > LONG_FILE_BYTES)
-    return long_files.mapInArrow(partial(_read_heads, root_uri), f"{LISTING}, head binary").select(
-        "object_key",
-        "modified_at",
-        F.make_valid_utf8(F.col("head").cast("string")).alias("csv_text"),
-        F.lit(root_uri).alias("root_uri"),
-        F.octet_length("head").alias("header_bytes"),
-        "n_bytes",
+    read_head = {"csv_text": _upload_head, "json_text": _report_head}[text_column]
+    heads = listing.where(F.col("n_bytes") > LONG_FILE_BYTES).mapInArrow(
+        partial(_read_heads, root_uri, read_head), f"{LISTING}, {text_column} string, first_byte bigint"
     )
+    rest = F.struct(F.lit(root_uri).alias("root_uri"), "first_byte", "n_bytes")
+    return heads.select(
+        "object_key", "modified_at", text_column, F.when(F.expr("first_byte < n_bytes"), rest).alias("rest")
+    )
+
+
+def rest_column(files: DataFrame) -> list[str]:
+    """The column that a selection must carry along; none if the files came from a table, where all are whole."""
+    return ["rest"] if "rest" in files.columns else []
 
 
 def line_blocks(files: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The record ``lines`` of each range of the long files, and the number of ``records_before`` them.
+    """The non-empty ``lines`` in each range of the long files' rest, and the number of ``lines_before`` them.
 
     A first pass only counts lines, so neither pass shuffles any text. The window sees one row per range.
     """
     earlier = Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    long_files = files.where("root_uri IS NOT NULL").select(*kept, "root_uri", "header_bytes", "n_bytes")
+    ranges = cut_into_ranges(files.where("rest IS NOT NULL").select(*kept, "rest.*"), RANGE_BYTES, "first_byte")
     counted = (
-        read_ranges(cut_into_ranges(long_files, RANGE_BYTES, first_byte="header_bytes"))
-        .withColumn("records", F.size(non_empty_lines("text")))
+        read_ranges(ranges)
+        .withColumn("n_lines", F.size(non_empty_lines("text")))
         .drop("text")
-        .withColumn("records_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
     )
-    return read_ranges(counted).select(*kept, "records_before", non_empty_lines("text").alias("lines"))
+    return read_ranges(counted).select(*kept, "lines_before", non_empty_lines("text").alias("lines"))
 
 
-def _read_heads(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_heads(
+    root_uri: str, read_head: Callable[[BinaryIO], bytes], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for batch in batches:
-        heads = [_up_to_header(store, f"{root}/{key}") for key in batch["object_key"].to_pylist()]
-        yield batch.append_column("head", pa.array(heads, pa.binary()))
-
-
-def _up_to_header(store: fs.FileSystem, path: str) -> bytes:
-    """A file's byte-order mark and blank lines, if it starts with any, and its first other line."""
-    with io.BufferedReader(store.open_input_file(path)) as file:
-        lines = [file.readline()]
-        line = lines[0].removeprefix(codecs.BOM_UTF8)
-        while line in (b"\n", b"\r\n"):
-            line = file.readline()
-            lines.append(line)
+        for place, key in enumerate(batch["object_key"].to_pylist()):
+            with io.BufferedReader(store.open_input_file(f"{root}/{key}")) as file:
+                head, first_byte = pa.array([read_head(file).decode(errors="replace")]), pa.array([file.tell()])
+            yield batch.take([place]).append_column("head", head).append_column("first_byte", first_byte)
+
+
+def _upload_head(file: BinaryIO) -> bytes:
+    """The byte-order mark and blank lines, if the file starts with any, and its first other line."""
+    lines = [file.readline()]
+    line = lines[0].removeprefix(codecs.BOM_UTF8)
+    while line in (b"\n", b"\r\n"):
+        line = file.readline()
+        lines.append(line)
     return b"".join(lines)
+
+
+def _report_head(file: BinaryIO) -> bytes:
+    """The first and last line of a report that this library wrote. Any other document must be taken whole."""
+    last_line = f"\n{CLOSE_LIST}\n".encode()
+    file.seek(-len(last_line), io.SEEK_END)
+    ends_as_written = file.read() == last_line
+    file.seek(0)
+    first_line = file.readline()
+    if ends_as_written and first_line.endswith(f"{OPEN_LIST}\n".encode()):
+        return first_line + last_line
+    return first_line + file.read()

@@ -11,8 +11,10 @@ from stayline.functions.dates import parse_report_date
 from stayline.functions.evaluation import once
 from stayline.functions.json_text import is_empty_document, parse_document, whole_document
 from stayline.functions.keys import key_basename, key_client
+from stayline.functions.report_lines import CLOSE_LIST, parse_entry
 from stayline.schemas import REPORT_SECTIONS, ddl
-from stayline.sources.tables import read_table
+from stayline.sources import long_files
+from stayline.sources.tables import read_files
 
 
 def parse_reports(report_files: DataFrame, *sections: str) -> DataFrame:
@@ -20,16 +22,18 @@ def parse_reports(report_files: DataFrame, *sections: str) -> DataFrame:
 
     The status is ``skipped`` (not a ``.json`` key), ``empty``, ``malformed`` or ``loaded``, and the
     sections are null unless loaded. Sections that are not asked for are checked for syntax but not
-    built, which saves most of the work on long watchlists.
+    built, which saves most of the work on long watchlists. Read a watchlist with ``watchlist_entries``,
+    as a long file's entries are not in its row.
     """
     schema = ddl({name: REPORT_SECTIONS[name] for name in ("meta", *sections)})
     unread = F.when(~F.col("object_key").endswith(".json"), "skipped").when(
         is_empty_document("json_text"), "empty"
     )
     parsed = once(F.when(F.isnull("unread"), parse_document("json_text", schema)))
+    rest = long_files.rest_column(report_files)
     return (
         report_files.withColumn("unread", unread)
-        .select("object_key", "modified_at", "unread", parsed.alias("parsed"))
+        .select("object_key", "modified_at", *rest, "unread", parsed.alias("parsed"))
         .withColumn("report", whole_document("parsed"))
         .select(
             "object_key",
@@ -39,6 +43,7 @@ def parse_reports(report_files: DataFrame, *sections: str) -> DataFrame:
             F.expr("coalesce(unread, if(report IS NULL, 'malformed', 'loaded')) AS load_status"),
             parse_report_date("report.meta.snapshot_date").alias("report_date"),
             "report.*",
+            *rest,
         )
     )
 
@@ -50,11 +55,18 @@ def readable_reports(report_files: DataFrame, *sections: str) -> DataFrame:
 
 def read_reports(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
     """The ``readable_reports`` of a data folder."""
-    return readable_reports(read_table(spark, data_dir, "report_files"), *sections)
+    return readable_reports(read_files(spark, data_dir, "report_files"), *sections)
 
 
 def watchlist_entries(reports: DataFrame, *report_columns: str) -> DataFrame:
     """One row per stored watchlist entry, with its place ``entry_no`` from 1."""
-    return reports.select(
-        "object_key", *report_columns, F.posexplode("watchlist").alias("place", "entry")
-    ).selectExpr("object_key", *report_columns, "place + 1 AS entry_no", "entry.*")
+    kept = ("object_key", *report_columns)
+    entries = reports.select(*kept, F.posexplode("watchlist").alias("place", "entry"))
+    if long_files.rest_column(reports):
+        lines = long_files.line_blocks(reports, kept).select("*", F.posexplode("lines").alias("place", "line"))
+        in_store = lines.where(F.col("line") != CLOSE_LIST).select(
+            *kept, F.expr("int(lines_before + place) AS place"), once(parse_entry("line")).alias("entry")
+        )
+        # A caller may have narrowed the watchlist to the fields that it needs.
+        entries = entries.unionByName(in_store.to(entries.schema.toNullable()))
+    return entries.selectExpr(*kept, "place + 1 AS entry_no", "entry.*")

@@ -39,19 +39,20 @@ def read_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "member_snapshots")
 
 
-def read_uploads(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
-    """Read ``raw_files`` in order to parse them. Jobs that copy a file's text use ``read_table`` instead.
+def read_files(spark: SparkSession, data_dir: str, name: str, client: str | None = None) -> DataFrame:
+    """Read ``raw_files`` or ``report_files`` in order to parse them. Jobs that copy the text use ``read_table``.
 
     In an object store, files may then have any length; see ``stayline.sources.long_files``. With ``client``,
     the other clients' folders are neither listed nor opened.
     """
-    if exists(spark, f"{data_dir}/raw_files.parquet"):
-        files = read_table(spark, data_dir, "raw_files")
+    if exists(spark, f"{data_dir}/{name}.parquet"):
+        files = read_table(spark, data_dir, name)
         return files if client is None else files.where(F.col("object_key").startswith(f"{client}/"))
-    if client is not None and not exists(spark, f"{data_dir}/{literal(client)}/{RAW_FOLDER}"):
-        return empty_table(spark, TABLES["raw_files"])
-    short = _read_store(spark, data_dir, "raw_files", client, long_files.LONG_FILE_BYTES)
-    long = long_files.describe(list_objects(spark, data_dir, RAW_FOLDER, client), data_dir)
+    folder, text_column = _OBJECT_TABLES[name]
+    if client is not None and not exists(spark, f"{data_dir}/{literal(client)}/{folder}"):
+        return empty_table(spark, TABLES[name])
+    short = _read_store(spark, data_dir, name, client, long_files.LONG_FILE_BYTES)
+    long = long_files.read_heads(list_objects(spark, data_dir, folder, client), data_dir, text_column)
     return short.unionByName(long, allowMissingColumns=True)
 
 

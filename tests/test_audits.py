@@ -21,7 +21,7 @@ from stayline.sinks.member_files import write_member_files
 from stayline.sinks.tables import read_client
 from stayline.sources import long_files
 from stayline.sources.prepared_csv import read_member_csv
-from stayline.sources.tables import read_uploads
+from stayline.sources.tables import read_files
 from tests.building import (
     HEADER,
     as_csv,
@@ -113,10 +113,10 @@ def test_the_newest_file_is_audited_unless_one_is_named(spark):
 
 def test_one_clients_audit_opens_no_other_clients_files(spark, tmp_path, odd_data):
     store = write_files(tmp_path, {"a[1]*/raw/x": "", "a[1]*/raw/y": "y", "a1/raw/x": "", "a[1]b/raw/y": "y"})
-    uploads = read_uploads(spark, store, "a[1]*")
+    uploads = read_files(spark, store, "raw_files", "a[1]*")
     assert rows_of(uploads, "object_key") == [("a[1]*/raw/x",), ("a[1]*/raw/y",)] and len(uploads.inputFiles()) == 2
-    assert read_uploads(spark, store, "absent").count() == 0
-    assert rows_of(read_uploads(spark, odd_data, "no_model"), "object_key") == [("no_model/raw/plain.csv",)]
+    assert read_files(spark, store, "raw_files", "absent").count() == 0
+    assert rows_of(read_files(spark, odd_data, "raw_files", "no_model"), "object_key") == [("no_model/raw/plain.csv",)]
 
 
 def test_an_export_in_several_long_files_is_audited_whole(spark, tmp_path, output, monkeypatch):
@@ -125,7 +125,7 @@ def test_an_export_in_several_long_files_is_audited_whole(spark, tmp_path, outpu
     store = write_files(tmp_path / "store", {"chain/raw/a_part1.csv": as_csv(planted_members("chain", 50))})
     members = frame(spark, "member_snapshots", planted_members("chain", 120))
     write_member_files(members, store, export_stem(date(2026, 5, 1)), members_per_file=50)
-    assert newest_files(read_uploads(spark, store)).count() == 3
+    assert newest_files(read_files(spark, store, "raw_files")).count() == 3
     assert rows_of(queries.churn_audit_run(spark, store, output), "status", "total_members") == [("reported", 120)]
 
 

@@ -14,7 +14,6 @@ from stayline.plans.catalogue import named_queries
 from stayline.plans.portal.queries import access_grants, report_catalogue
 from stayline.plans.uploads import queries
 from stayline.sinks import batches
-from stayline.sources import long_files
 from stayline.sources.tables import read_table
 from tests.building import HEADER, as_csv, at, frame, member, rows_of, stored_rows, write_files, write_tables
 from tests.comparing import assert_same_rows, expected
@@ -39,20 +38,6 @@ def test_empty_files_on_disk_are_accounted_for(spark, odd_data, tmp_path, table,
     assert_same_rows(named_queries()[name](spark, store).toArrow(), expected(name, odd_data))
 
 
-@pytest.mark.parametrize("name", ["required_columns_check", "member_csv_ingest", "pending_upload_scoring"])
-@pytest.mark.parametrize(("data", "range_bytes"), [("odd_data", 7), ("small_data", 1000)])
-def test_long_files_read_in_ranges_give_the_same_results(
-    spark, request, tmp_path, monkeypatch, name, data, range_bytes
-):
-    monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 170)
-    monkeypatch.setattr(long_files, "RANGE_BYTES", range_bytes)
-    data_dir = request.getfixturevalue(data)
-    store = write_files(tmp_path, {row["object_key"]: row["csv_text"] for row in stored_rows(data_dir, "raw_files")})
-    others = ("uploads", "rights_requests", "linear_models")
-    write_tables(tmp_path, **{table: stored_rows(data_dir, table) for table in others})
-    assert_same_rows(named_queries()[name](spark, store).toArrow(), expected(name, data_dir))
-
-
 def test_loading_a_file_again_replaces_its_rows(spark, output):
     def files(**texts):
         return frame(spark, "raw_files", [(f"ash/raw/{name}", NOON, text) for name, text in texts.items()])
