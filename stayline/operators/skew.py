@@ -13,6 +13,8 @@ SLICES_PER_TASK = 8
 # A stream's keys cannot be counted ahead of its batches, so every key gets this many salts.
 STREAM_SALTS = 32
 ROWS_PER_BLOCK = 10_000
+# Partitions are even while the largest holds at most this many times the average.
+EVEN_LOAD = 1.5
 # A sieve has at most this many rows of two longs, which is 32 MB and 134 million bits.
 SIEVE_WORDS = 2**21
 
@@ -110,6 +112,18 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return counts.selectExpr("_key", f"ceil(count / {total} * {slices}) AS _salts").where("_salts > 1")
 
 
+def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition by ``key`` if that loads the tasks evenly, so that no later step within a key shuffles again.
+
+    The partitions are counted beforehand, which takes a scan but no shuffle of rows. If a hot key would
+    overload one, the rows stay where they are, and each later aggregate combines them before its own shuffle.
+    """
+    partitions = task_count(rows.sparkSession)
+    loads = rows.groupBy(F.pmod(F.hash(*key), F.lit(partitions))).count()
+    (is_even,) = loads.select(F.max("count") <= EVEN_LOAD * F.sum("count") / partitions).first()
+    return rows.repartition(partitions, *key) if is_even else rows
+
+
 def number_rows(
     rows: DataFrame,
     within: Sequence[str],

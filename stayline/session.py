@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stayline-")
     if context.getCheckpointDir() is None:
@@ -68,8 +68,17 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose cost is computation, which adaptive execution would size by bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Partitions for a stage whose cost is computation, which adaptive execution would size by bytes.
+
+    Spark's default of 200 suits no single machine, so a local session that sets none uses its cores.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if _is_local(spark) else spark.conf.get(setting)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

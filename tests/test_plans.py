@@ -82,3 +82,9 @@ def test_picking_a_few_files_does_not_shuffle_their_text(spark, small_data, plan
     session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     (raw_files,) = read_tables(spark, small_data, "raw_files")
     assert "Exchange hash" not in plan_of(newest_files(raw_files))
+
+
+@pytest.mark.parametrize("name", ["visit_velocity", "daypart_shift", "visit_frequency_decay"])
+def test_check_ins_are_shuffled_once(spark, sample_data, plan_of, monkeypatch, name):
+    monkeypatch.setattr(skew, "task_count", lambda spark: 4)
+    assert plan_of(QUERIES[name](spark, sample_data)).count("Exchange") == 1

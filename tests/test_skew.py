@@ -82,6 +82,18 @@ def test_a_sieve_keeps_every_match_and_few_others(spark, skewed, monkeypatch, wo
     assert len(kept) == len(set(kept)) <= most_rows
 
 
+@pytest.mark.parametrize(("key", "shuffles"), [("row_id", 1), ("client_id", 2)])
+def test_rows_are_gathered_by_a_key_unless_one_is_hot(skewed, capsys, key, shuffles):
+    def distinct_values(rows):
+        return rows.select(key, "value").distinct().groupBy(key).count()
+
+    gathered = distinct_values(skew.gather(skewed, [key]))
+    gathered.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert rows_of(gathered) == rows_of(distinct_values(skewed))
+    assert skew.gather(skewed.where("row_id < 0"), [key]).count() == 0
+
+
 def test_latest_keeps_the_whole_newest_row(spark):
     rows = spark.createDataFrame(
         [("a", None, "x"), ("a", 1, None), ("b", None, "y")], "key string, version int, note string"
