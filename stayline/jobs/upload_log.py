@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.operators import uploads
+from stayline.operators.skew import sieve
 from stayline.schemas import TABLES
 from stayline.session import materialize
-from stayline.sinks.objects import write_objects
 from stayline.sinks.batches import BatchTable, UpsertTable
+from stayline.sinks.objects import write_objects
+from stayline.sinks.tables import write_table
 
-_LOG = f"{TABLES['uploads']}, updates bigint, changed_at timestamp_ntz, deleted boolean"
+_LOG = f"{TABLES['uploads']}, updates bigint, changed_at timestamp_ntz, change_id bigint, deleted boolean"
+_UNCHANGED = (
+    "0L AS updates",
+    "CAST(NULL AS timestamp_ntz) AS changed_at",
+    "CAST(NULL AS bigint) AS change_id",
+    "false AS deleted",
+)
 
 
 class UploadLog:
-    """The log as batches of new and changed rows.
+    """The log as batches of new and changed rows, next to the ids of the requests that each batch applied.
 
     A change writes only the rows it touches and shows entirely or not at all. A deleted row stays
     as a marked one, so its id is never given out again and its file is not logged anew.
@@ -21,9 +29,10 @@ class UploadLog:
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None) -> None:
         """Open the log under ``folder``; if there is none yet, start it with the rows of ``initial``."""
-        stored = BatchTable(spark, f"{folder}/upload_log", _LOG)
-        self._table = UpsertTable(stored, ["upload_id"])
-        if initial is not None and not stored.batches():
+        self._batches = BatchTable(spark, f"{folder}/upload_log", _LOG)
+        self._table = UpsertTable(self._batches, ["upload_id"])
+        self._applied = BatchTable(spark, f"{folder}/applied_requests", "request_id bigint")
+        if initial is not None and not self._batches.batches():
             self._append(initial)
 
     def rows(self) -> DataFrame:
@@ -32,7 +41,7 @@ class UploadLog:
 
     def current(self) -> DataFrame:
         """The uploads that have not been deleted."""
-        return self.rows().where("NOT deleted").drop("deleted")
+        return self.rows().where("NOT deleted").drop("change_id", "deleted")
 
     def take_in(self, raw_files: DataFrame, store_dir: str) -> DataFrame:
         """Store the files unchanged, log the new ones as pending, and return the log with ``is_new``.
@@ -45,12 +54,22 @@ class UploadLog:
         self._append(uploads.new_log_rows(raw_files, known, last_id))
         return self.current().withColumn("is_new", F.col("upload_id") > last_id)
 
-    def apply(self, net_changes: DataFrame) -> None:
-        """Write the rows that ``net_changes`` touch. Stored files are never affected."""
-        changes = materialize(net_changes)
-        self._table.upsert(uploads.apply_changes(self._table.read(among=changes), changes))
+    def apply(self, changes: DataFrame) -> None:
+        """Write the rows that ``authorised_changes`` touch, skipping requests that were applied before.
+
+        The log's batch is written last and decides whether the requests count. Stored files are never affected.
+        """
+        batch_no = self._batches.next_batch()
+        applied = sieve(self._applied.read(before=batch_no), changes, ["request_id"])
+        new = materialize(changes.distinct().join(applied, "request_id", "left_anti"))
+        if new.isEmpty():
+            return
+        write_table(new.select("request_id"), self._applied.folder(batch_no))
+        self._table.upsert(uploads.apply_changes(self._table.read(among=new), new), batch_no)
 
     def _append(self, new_rows: DataFrame) -> None:
-        self._table.upsert(
-            new_rows.selectExpr("*", "0L AS updates", "CAST(NULL AS timestamp_ntz) AS changed_at", "false AS deleted")
-        )
+        batch_no = self._batches.next_batch()
+        if batch_no in self._applied.batches():
+            # A merge stopped before it wrote this batch of the log, so its requests must not count as applied.
+            write_table(self._applied.read_batches([]).drop("batch_no"), self._applied.folder(batch_no))
+        self._table.upsert(new_rows.selectExpr("*", *_UNCHANGED), batch_no)

@@ -47,41 +47,36 @@ def authorised_changes(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def net_changes(changes: DataFrame) -> DataFrame:
-    """Per upload: whether it was ``deleted``, its number of ``updates`` and the ``last_update``.
+def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new state of the stored log rows touched by ``changes``, none of which is repeated or was applied before.
 
-    Neither the order of requests nor a redelivery matters, so this serves a batch and a stream alike.
+    A deletion is final, and a status stays if it was set by a later request, so the order of batches does
+    not matter.
     """
     update = "if(route = 'update', struct(requested_at, request_id, new_status), NULL)"
+    per_upload = changes.groupBy("upload_id").agg(
+        F.expr("bool_or(route = 'delete') AS deletes"),
+        F.expr("count_if(route = 'update') AS new_updates"),
+        F.expr(f"max({update}) AS last_update"),
+    )
+    stored = "struct(changed_at AS requested_at, change_id AS request_id, status AS new_status)"
     return (
-        changes.distinct()
-        .groupBy("upload_id")
-        .agg(
-            F.expr("bool_or(route = 'delete') AS deleted"),
-            F.expr("count_if(route = 'update') AS updates"),
-            F.expr(f"max({update}) AS last_update"),
+        log.join(per_upload, "upload_id")
+        .withColumn("in_force", F.expr(f"greatest({stored}, last_update)"))
+        .selectExpr(
+            "upload_id",
+            "filename",
+            "client_name",
+            "in_force.new_status AS status",
+            "uploaded_at",
+            "updates + new_updates AS updates",
+            "in_force.requested_at AS changed_at",
+            "in_force.request_id AS change_id",
+            "deleted OR deletes AS deleted",
         )
     )
 
 
-def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new state of the stored log rows that ``net_changes`` touch.
-
-    A deletion is final, and a status stays if it was set later than the last update among the changes.
-    """
-    is_newer = "change.last_update.requested_at >= coalesce(changed_at, change.last_update.requested_at)"
-    return log.join(changes.selectExpr("upload_id", "struct(*) AS change"), "upload_id").selectExpr(
-        "upload_id",
-        "filename",
-        "client_name",
-        f"if({is_newer}, change.last_update.new_status, status) AS status",
-        "uploaded_at",
-        "greatest(updates, change.updates) AS updates",
-        "greatest(changed_at, change.last_update.requested_at) AS changed_at",
-        "deleted OR change.deleted AS deleted",
-    )
-
-
 def review_backlog(log: DataFrame) -> DataFrame:
     """Live, waiting and deleted uploads per client, from a log with its deleted rows marked."""
     waiting = f"NOT deleted AND NOT ({IS_LIVE})"

@@ -44,7 +44,7 @@ def upload_review_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the administrators' status changes and deletions into the upload log; nobody else's count."""
     initial, requests, users = read_tables(spark, data_dir, "uploads", "portal_requests", "portal_users")
     log = UploadLog(spark, output_folder(spark, output_dir), initial)
-    log.apply(uploads.net_changes(uploads.authorised_changes(requests, users)))
+    log.apply(uploads.authorised_changes(requests, users))
     return log.current()
 
 

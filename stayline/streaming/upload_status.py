@@ -4,25 +4,22 @@ from pyspark.sql import DataFrame
 
 from stayline.jobs.upload_log import UploadLog
 from stayline.operators import uploads
-from stayline.streaming.base import StreamJob, thin_copies
+from stayline.streaming.base import StreamJob
 
 
 class UploadStatus(StreamJob):
     """Keep ``log`` in step with a ``portal_requests`` stream.
 
-    Requests are logged days late and still count, so there is no watermark. State is kept only for the
-    administrators' own changes, a small part of the portal's traffic.
+    Requests are logged days late and still count, which no watermark could cover. The stream therefore keeps
+    no state of its own: the log knows which requests it has applied.
     """
 
     def __init__(self, log: UploadLog, users: DataFrame, folder: str) -> None:
         super().__init__(users.sparkSession, folder)
         self.log, self._users = log, users
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return uploads.net_changes(thin_copies(uploads.authorised_changes(stream, self._users)))
-
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.log.apply(batch)
+        self.log.apply(uploads.authorised_changes(batch, self._users))
 
     def backlog(self) -> DataFrame:
         """Live, waiting and deleted uploads per client."""

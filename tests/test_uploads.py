@@ -115,6 +115,25 @@ def test_merging_twice_gives_the_same_log_and_deleted_uploads_stay_gone(spark, o
     assert Path(output, "store/ash/raw/empty.csv").exists()
 
 
+def test_requests_may_be_merged_in_any_batches(spark, odd_data, tmp_path, output):
+    fixed = {table: stored_rows(odd_data, table) for table in ("uploads", "portal_users")}
+    requests = stored_rows(odd_data, "portal_requests")
+    # Requests 22 and 23 change the same upload in the same second, and the later one arrives first.
+    for run, parity in enumerate((1, 0, 0)):
+        batch = [request for request in requests if request["request_id"] % 2 == parity]
+        data_dir = write_tables(tmp_path / f"run{run}", portal_requests=batch, **fixed)
+        merged = queries.upload_review_merge(spark, data_dir, output)
+    assert_same_rows(merged.toArrow(), expected("upload_review_merge", odd_data))
+
+
+def test_a_stopped_merge_is_made_up_for_even_after_an_intake(spark, odd_data, output):
+    with stop_before_writing(batches, "upload_log/batch_no=1"):
+        queries.upload_review_merge(spark, odd_data, output)
+    new = queries.upload_intake(spark, odd_data, output).where("is_new")
+    merged = queries.upload_review_merge(spark, odd_data, output).join(new, "upload_id", "left_anti")
+    assert_same_rows(merged.toArrow(), expected("upload_review_merge", odd_data))
+
+
 def test_an_unfinished_write_leaves_the_old_log_whole(spark, odd_data, output):
     queries.upload_review_merge(spark, odd_data, output)
     Path(output, "upload_log/batch_no=1/_SUCCESS").unlink()
