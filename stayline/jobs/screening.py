@@ -7,6 +7,8 @@ from stayline.operators.skew import pick_files
 from stayline.session import materialize, run_together
 from stayline.sinks.tables import write_by_client, write_table
 
+SCREENED = "screened"
+
 
 def gate_files(raw_files: DataFrame, output_dir: str) -> DataFrame:
     """Screen all files and return the findings.
@@ -21,7 +23,7 @@ def gate_files(raw_files: DataFrame, output_dir: str) -> DataFrame:
     passed = pick_files(raw_files, rejected, "left_anti")
     run_together(
         raw_files.sparkSession,
-        lambda: write_table(passed, f"{output_dir}/screened/raw_files.parquet"),
+        lambda: write_table(passed, f"{output_dir}/{SCREENED}/raw_files.parquet"),
         lambda: write_by_client(rejected.drop("rejected"), f"{output_dir}/rejected_files"),
     )
     return findings

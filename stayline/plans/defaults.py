@@ -5,6 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import SparkSession
 
 from stayline.session import scratch_folder
+from stayline.sources.paths import qualified
 
 # Results never depend on the clock. The command line passes the real date; these serve direct callers.
 TODAY = date(2026, 6, 1)
@@ -18,6 +19,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark, "output")
 
 
+def output_apart_from(spark: SparkSession, data_dir: str, output_dir: str | None, copies: str) -> str:
+    """``output_folder`` for a job that writes new versions of its input tables to the subfolder ``copies``."""
+    output = output_folder(spark, output_dir)
+    if qualified(spark, f"{output}/{copies}") == qualified(spark, data_dir):
+        raise ValueError(f"the job would write over its own input in {data_dir}; choose another output folder")
+    return output
+
+
 def store_folder(output: str, store_dir: str | None) -> str:
     """Where files are written by key: the caller's object store, or ``store`` in the output folder."""
     return store_dir.rstrip("/") if store_dir else f"{output}/store"

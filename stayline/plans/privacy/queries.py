@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.jobs.erasure import CLIENT_TABLES, erase_clients
+from stayline.jobs.erasure import CLEANED, CLIENT_TABLES, erase_clients
 from stayline.jobs.portability import export_clients
 from stayline.jobs.rectification import MembershipTable
 from stayline.operators import rights
-from stayline.plans.defaults import TODAY, output_folder
+from stayline.plans.defaults import TODAY, output_apart_from, output_folder
 from stayline.session import materialize
 from stayline.sinks.tables import write_table
 from stayline.sources.tables import read_files, read_table, read_tables
@@ -41,8 +41,9 @@ def rights_request_deadlines(spark: SparkSession, data_dir: str, day: date = TOD
 
 def client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every table without the clients who asked for erasure, and confirm what went."""
+    output = output_apart_from(spark, data_dir, output_dir, CLEANED)
     tables = {name: read_table(spark, data_dir, name) for name in CLIENT_TABLES}
-    return erase_clients(read_table(spark, data_dir, "rights_requests"), tables, output_folder(spark, output_dir))
+    return erase_clients(read_table(spark, data_dir, "rights_requests"), tables, output)
 
 
 def client_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

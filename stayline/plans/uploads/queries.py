@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.jobs.member_store import MemberStore
-from stayline.jobs.screening import gate_files
+from stayline.jobs.screening import SCREENED, gate_files
 from stayline.jobs.upload_log import UploadLog
 from stayline.jobs.upload_scoring import UploadScoring
 from stayline.operators import uploads
-from stayline.plans.defaults import output_folder, store_folder
+from stayline.plans.defaults import output_apart_from, output_folder, store_folder
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sources.member_files import check_headers
 from stayline.sources.tables import read_files, read_table, read_tables
@@ -20,7 +20,8 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_file_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on only the uploads without names, contact or payment details, and list the others by client."""
-    return gate_files(read_table(spark, data_dir, "raw_files"), output_folder(spark, output_dir))
+    output = output_apart_from(spark, data_dir, output_dir, SCREENED)
+    return gate_files(read_table(spark, data_dir, "raw_files"), output)
 
 
 def member_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -49,8 +49,9 @@ class AbsenceAlerts(StreamJob):
 
     def close(self, until: datetime) -> None:
         """Declare that no visit before ``until`` is still to come, and raise the alerts due by then."""
-        step = max(self._open.batches(), default=0) | 1
-        self._advance(self._open.read_last(before=step), step, until)
+        if steps := self._open.batches():
+            step = steps[-1] | 1
+            self._advance(self._open.read_last(before=step), step, until)
 
     def _advance(self, visits: DataFrame, step: int, clock: datetime) -> None:
         in_order = Window.partitionBy(*MEMBER_KEY).orderBy("period")
@@ -83,6 +84,8 @@ class AbsenceAlerts(StreamJob):
 
     def alerts(self) -> DataFrame:
         """Every alert raised so far, with the member's next visit as ``returned_at`` if there was one."""
-        recent = self._open.read_last().where("alerted").select(*_ALERT_KEY, "returned_at")
-        returns = self._returns.read().drop("batch_no").unionByName(recent)
-        return self._alerts.read().drop("batch_no").join(returns, _ALERT_KEY, "left")
+        # The open stretches are written last, so they decide which steps count.
+        steps = self._open.batches()
+        recent = self._open.read_batches(steps[-1:]).where("alerted").select(*_ALERT_KEY, "returned_at")
+        returns = self._returns.read_batches(steps).drop("batch_no").unionByName(recent)
+        return self._alerts.read_batches(steps).drop("batch_no").join(returns, _ALERT_KEY, "left")

@@ -1,7 +1,5 @@
 """Files that are read in ranges give the same results as the same texts read whole."""
 
-from pathlib import Path
-
 import pytest
 
 from stayline.plans.catalogue import named_queries

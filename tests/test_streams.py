@@ -9,6 +9,7 @@ import pytest
 
 from stayline.plans.streams import queries
 from stayline.sources.tables import stream_table
+from stayline.streaming import absence_alerts
 from stayline.streaming.absence_alerts import AbsenceAlerts
 from stayline.streaming.base import thin_copies
 from stayline.streaming.checkin_ingest import CheckinIngest
@@ -17,6 +18,7 @@ from stayline.streaming.member_scoring import MemberScoring
 from tests.building import as_csv, at, frame, linear_model, member, rows_of, write_files, write_tables
 from tests.comparing import assert_same_rows, expected
 from tests.odd_rows import report
+from tests.stopping import stop_before_writing
 
 # For each stream: its source, the order in which the source's rows arrive, and the tables that stay fixed.
 STREAMS = {
@@ -106,6 +108,19 @@ def test_an_alert_waits_for_stragglers_is_written_once_and_notes_the_return(spar
     assert spark.read.parquet(f"{output}/alerts").count() == 2
 
 
+@pytest.mark.parametrize("mishap", ["closed_before_any_batch", "stopped_while_closing"])
+def test_an_untimely_close_neither_loses_nor_repeats_an_alert(spark, output, mishap):
+    watch, start, later = AbsenceAlerts(spark, output), at("2026-01-01"), at("2026-03-01")
+    if mishap == "closed_before_any_batch":
+        watch.close(start)
+    watch.write_batch(frame(spark, "checkins", [("ash", "away", start, start)]), 0)
+    if mishap == "stopped_while_closing":
+        with stop_before_writing(absence_alerts, "open_stretches"):
+            watch.close(later)
+    watch.write_batch(frame(spark, "checkins", [("ash", "regular", later, later)]), 1)
+    assert rows_of(watch.alerts(), "member_id") == [("away",)]
+
+
 def test_files_land_from_client_folders_and_personal_data_does_not(spark, tmp_path, output):
     landing = FileLanding(spark, output)
     # The address is made up for the test.

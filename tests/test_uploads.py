@@ -82,6 +82,16 @@ def test_the_gate_passes_on_clean_files_and_copies_no_personal_value(spark, odd_
     assert "example.invalid" not in str(rows_of(passed) + rows_of(rejected))
 
 
+@pytest.mark.parametrize(("name", "folder"), [("pii_file_gate", "screened"), ("client_erasure", "cleaned")])
+def test_a_job_refuses_to_write_over_its_own_input(spark, odd_data, output, name, folder):
+    job, written = named_queries()[name], f"{output}/{folder}"
+    job(spark, odd_data, output)
+    before = stored_rows(written, "raw_files")
+    with pytest.raises(ValueError, match="own input"):
+        job(spark, f"{written}/", output)
+    assert stored_rows(written, "raw_files") == before
+
+
 def test_intake_stores_files_unchanged_and_logs_each_once(spark, odd_data, tmp_path, output):
     files = stored_rows(odd_data, "raw_files")
     without_log = write_tables(tmp_path / "data", raw_files=files)
