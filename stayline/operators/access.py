@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayline.functions.keys import payload_key
 from stayline.functions.text import MISSING_MARK, capitalised, folded
 from stayline.operators.skew import attach, number_rows
-from stayline.session import materialize
+from stayline.session import materialize, task_count
 
 IS_ADMIN = "user_role <=> 'admin'"
 
@@ -38,7 +38,8 @@ def report_cards(reports: DataFrame) -> DataFrame:
 
 def report_catalogue(users: DataFrame, reports: DataFrame) -> DataFrame:
     """Every user's report cards, numbered by date (``card_no``) and by the date's text (``text_card_no``)."""
-    cards = materialize(report_cards(reports)).withColumns(
+    # A card is repeated for every user who may see it, so a chain's cards are first dealt over all tasks.
+    cards = materialize(report_cards(reports).repartition(task_count(reports.sparkSession), "object_key")).withColumns(
         {
             name: F.expr(f"coalesce(string({name}), '{MISSING_MARK}')")
             for name in ("snapshot_date", "total_members")

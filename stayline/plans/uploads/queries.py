@@ -56,7 +56,7 @@ def upload_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the upload log with the store, to find untracked, missing and overwritten files."""
-    return uploads.reconcile(*read_tables(spark, data_dir, "uploads", "raw_files"))
+    return uploads.reconcile(read_table(spark, data_dir, "uploads"), read_files(spark, data_dir, "raw_files"))
 
 
 def pending_upload_scoring(

@@ -25,17 +25,18 @@ LONG_FILE_BYTES = 64 * 2**20
 RANGE_BYTES = 4 * 2**20
 
 
-def read_heads(listing: DataFrame, root: str, text_column: str) -> DataFrame:
-    """The rows that stand for the long files among the ``list_objects`` under ``root``."""
-    root_uri = arrow_uri(listing.sparkSession, root)
-    read_head = {"csv_text": _upload_head, "json_text": _report_head}[text_column]
-    heads = listing.where(F.col("n_bytes") > LONG_FILE_BYTES).mapInArrow(
-        partial(_read_heads, root_uri, read_head), f"{LISTING}, {text_column} string, first_byte bigint"
-    )
+def cut_to_heads(files: DataFrame, root: str, text_column: str) -> DataFrame:
+    """The rows of ``read_objects``, as a batch or a stream, with head and ``rest`` in place of a long text."""
+    root_uri, is_long = arrow_uri(files.sparkSession, root), F.col("n_bytes") > LONG_FILE_BYTES
+    read_heads = partial(_read_heads, root_uri, {"csv_text": _upload_head, "json_text": _report_head}[text_column])
     rest = F.struct(F.lit(root_uri).alias("root_uri"), "first_byte", "n_bytes")
-    return heads.select(
-        "object_key", "modified_at", text_column, F.when(F.expr("first_byte < n_bytes"), rest).alias("rest")
+    heads = (
+        files.where(is_long)
+        .drop(text_column)
+        .mapInArrow(read_heads, f"{LISTING}, {text_column} string, first_byte bigint")
+        .withColumn("rest", F.when(F.col("first_byte") < F.col("n_bytes"), rest))
     )
+    return files.where(~is_long).unionByName(heads, allowMissingColumns=True).drop("first_byte", "n_bytes")
 
 
 def rest_column(files: DataFrame) -> list[str]:

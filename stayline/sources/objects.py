@@ -19,17 +19,12 @@ LISTING = "object_key string, modified_at timestamp_ntz, n_bytes bigint"
 
 
 def read_objects(
-    spark: SparkSession,
-    root: str,
-    pattern: str,
-    text_column: str,
-    stream: DataStreamReader | None = None,
-    up_to_bytes: int | None = None,
+    spark: SparkSession, root: str, pattern: str, text_column: str, stream: DataStreamReader | None = None
 ) -> DataFrame:
-    """One row per non-empty file in or below the paths under ``root`` that match the glob ``pattern``.
+    """The ``LISTING`` and text of each non-empty file in or below the paths under ``root`` that match a glob.
 
-    Bytes that are not UTF-8 become replacement characters, so one broken upload cannot fail a load. A caller
-    who sets ``up_to_bytes`` gets the longer files through ``list_objects`` and ``read_ranges``.
+    A file is opened only if its text is used and it passes any filter on ``n_bytes``. Bytes that are not
+    UTF-8 become replacement characters, so one broken upload cannot fail a load.
     """
     files = (
         (stream or spark.read)
@@ -38,17 +33,16 @@ def read_objects(
         .option("recursiveFileLookup", "true")
         .load(f"{root}/{pattern}")
     )
-    if up_to_bytes is not None:
-        files = files.where(F.col("length") <= up_to_bytes)
     return files.select(
         F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("object_key"),
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at"),
+        F.col("length").alias("n_bytes"),
         F.expr(f"make_valid_utf8(string(content)) AS {text_column}"),
     )
 
 
 def list_objects(spark: SparkSession, root: str, folder: str, client: str | None = None) -> DataFrame:
-    """Key, ``modified_at`` and ``n_bytes`` of the files in or below ``{client}/{folder}``, for one client or all.
+    """The ``LISTING`` of the files in or below ``{client}/{folder}``, for one client or all.
 
     The executors list the clients' folders side by side. Unlike Spark's file source, they see empty files too.
     """

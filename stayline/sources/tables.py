@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from stayline.functions.keys import PAYLOAD_FOLDER, RAW_FOLDER
 from stayline.schemas import TABLES, require_member_columns
 from stayline.session import empty_table
-from stayline.sources import long_files
 from stayline.sources.access_config import ACCESS_CONFIG_KEY, read_access_config
+from stayline.sources.long_files import cut_to_heads
 from stayline.sources.objects import list_objects, read_objects
 from stayline.sources.paths import exists, literal
 
@@ -25,7 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     path = f"{data_dir}/{name}.parquet"
     if not exists(spark, path):
         if name in _OBJECT_TABLES:
-            return _read_store(spark, data_dir, name)
+            folder, text_column = _OBJECT_TABLES[name]
+            files = read_objects(spark, data_dir, f"*/{folder}", text_column).drop("n_bytes")
+            return files.unionByName(_empty_files(spark, data_dir, name))
         if name == "portal_users":
             return read_access_config(spark, f"{data_dir}/{ACCESS_CONFIG_KEY}")
         if missing_ok:
@@ -49,22 +51,18 @@ def read_files(spark: SparkSession, data_dir: str, name: str, client: str | None
         files = read_table(spark, data_dir, name)
         return files if client is None else files.where(F.col("object_key").startswith(f"{client}/"))
     folder, text_column = _OBJECT_TABLES[name]
-    if client is not None and not exists(spark, f"{data_dir}/{literal(client)}/{folder}"):
+    pattern = f"{'*' if client is None else literal(client)}/{folder}"
+    if client is not None and not exists(spark, f"{data_dir}/{pattern}"):
         return empty_table(spark, TABLES[name])
-    short = _read_store(spark, data_dir, name, client, long_files.LONG_FILE_BYTES)
-    long = long_files.read_heads(list_objects(spark, data_dir, folder, client), data_dir, text_column)
-    return short.unionByName(long, allowMissingColumns=True)
+    files = cut_to_heads(read_objects(spark, data_dir, pattern, text_column), data_dir, text_column)
+    return files.unionByName(_empty_files(spark, data_dir, name, client), allowMissingColumns=True)
 
 
-def _read_store(
-    spark: SparkSession, root: str, name: str, client: str | None = None, up_to_bytes: int | None = None
-) -> DataFrame:
+def _empty_files(spark: SparkSession, root: str, name: str, client: str | None = None) -> DataFrame:
+    """Spark's file source yields no row for an empty file, which must be logged and answered like any other."""
     folder, text_column = _OBJECT_TABLES[name]
-    pattern = f"{'*' if client is None else literal(client)}/{folder}"
-    # Spark's file source yields no row for an empty file, which must be logged and answered like any other.
-    empty = list_objects(spark, root, folder, client).where("n_bytes = 0").drop("n_bytes")
-    with_text = read_objects(spark, root, pattern, text_column, up_to_bytes=up_to_bytes)
-    return with_text.unionByName(empty.withColumn(text_column, F.lit("")))
+    empty = list_objects(spark, root, folder, client).where("n_bytes = 0")
+    return empty.select("object_key", "modified_at", F.lit("").alias(text_column))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -81,6 +79,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
     if name in _OBJECT_TABLES and not exists(spark, f"{data_dir}/{name}.parquet"):
         folder, text_column = _OBJECT_TABLES[name]
-        return read_objects(spark, data_dir, f"*/{folder}", text_column, reader)
+        return cut_to_heads(read_objects(spark, data_dir, f"*/{folder}", text_column, reader), data_dir, text_column)
     # The braces make the path a glob, the only form in which a stream accepts a single file too.
     return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

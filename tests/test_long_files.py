@@ -11,7 +11,9 @@ from tests.comparing import assert_same_rows, expected
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("name", ["required_columns_check", "member_csv_ingest", "pending_upload_scoring"])
+@pytest.mark.parametrize(
+    "name", ["required_columns_check", "member_csv_ingest", "pending_upload_scoring", "upload_reconciliation"]
+)
 @pytest.mark.parametrize(("data", "range_bytes"), [("odd_data", 7), ("small_data", 1000)])
 def test_long_uploads(spark, request, tmp_path, monkeypatch, name, data, range_bytes):
     monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 170)
@@ -23,6 +25,16 @@ def test_long_uploads(spark, request, tmp_path, monkeypatch, name, data, range_b
     assert_same_rows(QUERIES[name](spark, store).toArrow(), expected(name, data_dir))
 
 
+def test_long_uploads_land_from_a_stream(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 170)
+    monkeypatch.setattr(long_files, "RANGE_BYTES", 50)
+    files = [row for row in stored_rows(odd_data, "raw_files") if row["csv_text"]]
+    store = write_files(tmp_path / "store", {row["object_key"]: row["csv_text"] for row in files})
+    wanted = expected("stream_file_landing", write_tables(tmp_path / "table", raw_files=files))
+    landed = QUERIES["stream_file_landing"](spark, store).toArrow()
+    assert_same_rows(landed.drop_columns("uploaded_at"), wanted.drop_columns("uploaded_at"))
+
+
 @pytest.fixture(scope="module")
 def published(spark, odd_data, tmp_path_factory) -> tuple[str, str]:
     """A store with two runs' reports, one cut off on purpose and the odd documents; and a table of the same texts."""
