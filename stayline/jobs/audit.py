@@ -102,7 +102,7 @@ def audit_uploads(
     ``status`` is ``rejected`` for a file that lacks the ``missing_columns``, ``untrainable`` for one with
     too few rows in a class, and ``reported`` otherwise.
     """
-    # The newest files are a small part of the store, which is read only once to find them.
+    # Most of the store is older files. Keeping the newest aside means passing over the others only once.
     files = materialize(newest_files(raw_files, client, filename))
     headers = materialize(latest(check_headers(files), ["client_id"], ["accepted", "object_key"]))
     for rejected in headers.where("NOT accepted").orderBy("object_key").take(REJECTIONS_PRINTED):

@@ -27,6 +27,7 @@ from stayline.models.metrics import COUNTS
 from stayline.models.shards import Record, ShardFunction, cogroup, count_outcomes, feature_matrix
 from stayline.operators.skew import attach
 from stayline.schemas import FEATURES, TREE_NODES
+from stayline.session import materialize, run_together
 
 # The most rows that one task fits on, at about 300 bytes of working memory each.
 TASK_ROWS = 1_000_000
@@ -73,7 +74,13 @@ def _by_client_size(
     large = trials.where(f"train_rows > {task_rows}")
     if large.isEmpty():
         return result
-    return result.unionByName(sharded(rows, large, min(task_rows, sharded_boosting.SHARD_ROWS)).select(*result.columns))
+    # The sharded clients wait on many short jobs in a row, which leaves the cluster room for all the others.
+    in_tasks, across_tasks = run_together(
+        rows.sparkSession,
+        lambda: materialize(result),
+        lambda: sharded(rows, large, min(task_rows, sharded_boosting.SHARD_ROWS)),
+    )
+    return in_tasks.unionByName(across_tasks.select(*result.columns))
 
 
 def _train_in_task(rows: pa.Table, trials: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 """Write report documents to the object store and read them back.
 
-A document is ordinary JSON whose first line holds the head and whose further lines hold one watchlist
-entry each. So a chain's report is rendered by many tasks, and read back by many, whatever its size.
+A document has one line per watchlist entry; see ``stayline.functions.report_lines``. So a chain's report is
+rendered by many tasks, and read back by many, whatever its size.
 """
 
 from collections.abc import Mapping

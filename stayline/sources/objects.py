@@ -3,6 +3,7 @@
 import io
 from collections.abc import Iterator
 from functools import cache, partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -95,12 +96,18 @@ def _list_files(root_uri: str, folder: str, batches: Iterator[pa.RecordBatch]) -
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_store = cache(fs.FileSystem.from_uri)
     for batch in batches:
-        for place, part in enumerate(batch.select(["root_uri", "object_key", "start", "end"]).to_pylist()):
+        for place, part in enumerate(batch.select(["root_uri", "object_key", "n_bytes", "start", "end"]).to_pylist()):
             store, root = open_store(part["root_uri"])
             with io.BufferedReader(store.open_input_file(f"{root}/{part['object_key']}")) as file:
-                if part["start"]:
-                    file.seek(part["start"] - 1)
-                    file.readline()
-                remaining = part["end"] - file.tell()
-                lines = file.read(remaining - 1) + file.readline() if remaining > 0 else b""
+                if file.raw.size() != part["n_bytes"]:
+                    raise OSError(f"{part['object_key']} was replaced while it was being read")
+                lines = _lines_beginning_in(file, part["start"], part["end"])
             yield batch.take([place]).append_column("text", pa.array([lines.decode(errors="replace")]))
+
+
+def _lines_beginning_in(file: BinaryIO, start: int, end: int) -> bytes:
+    if start:
+        file.seek(start - 1)
+        file.readline()
+    remaining = end - file.tell()
+    return file.read(remaining - 1) + file.readline() if remaining > 0 else b""

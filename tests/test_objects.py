@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from stayline.sinks import objects
 from tests.building import rows_of
@@ -20,3 +21,11 @@ def test_lines_come_back_once_wherever_the_ranges_end(spark, output, monkeypatch
     assert all(Path(output, key).read_text(encoding="utf-8").splitlines() == lines for key in keys)
     wanted = sorted((key, line) for key in keys for line in lines)
     assert sorted(rows_of(objects.read_back_lines(written, output))) == wanted
+
+
+def test_a_file_that_changes_in_length_while_it_is_read_fails_the_job(spark, output):
+    pieces = spark.createDataFrame([("ash/raw/a", 0, "old\n")], "object_key string, piece_no int, text string")
+    written = objects.write_objects(pieces, output)
+    Path(output, "ash/raw/a").write_text("a newer version\n")
+    with pytest.raises(PythonException, match="was replaced"):
+        objects.read_back_lines(written, output).collect()
