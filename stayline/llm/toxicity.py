@@ -13,10 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.abuse_grammar import ARC_WEIGHTS, INSULT, SEED_LEXICON, SLIGHT, Grammar, terms, tokens
+from stayline.llm.abuse_grammar import (
+    ARC_WEIGHTS,
+    INSULT,
+    SEED_LEXICON,
+    SLIGHT,
+    STEM_LENGTHS,
+    STEM_MARK,
+    Grammar,
+    terms,
+    tokens,
+)
 from stayline.llm.arrays import as_lists, as_structs, factorize, owners
 from stayline.llm.tables import MAX_TRAINING_ROWS, training_sample
-from stayline.llm.texts import chunks, per_text, whole_text
+from stayline.llm.texts import Words, chunks, per_text, whole_text
 from stayline.session import materialize, task_count
 
 # Log-odds before any training. Besides the arcs' weights, ``clause`` counts once per matched clause and ``diluted``
@@ -36,11 +46,12 @@ PRIOR_SPREAD = 3.0
 TYPICAL_TOKENS = 256
 FIT_STEPS = 200
 
-MIN_TOXIC_DOCUMENTS = 3
+# A learned term needs this much prominence in toxic documents, and this share of all its prominence there.
+MIN_PROMINENCE = 2
+MIN_LEANING = 0.5
 MAX_TERMS = 100_000
-# The least share of toxic documents, among those with a term, for it to be a slight and to be an insult.
-SLIGHT_SHARE = 0.5
-INSULT_SHARE = 0.95
+# From this share of toxic documents among those with a term, it is an insult rather than a slight.
+INSULT_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -73,7 +84,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     """
     sample = training_sample(documents, labels, "toxic", max_rows).withColumn("text", whole_text())
     sample = materialize(sample.repartition(task_count(documents.sparkSession), "doc_id"))
-    lexicon = SEED_LEXICON | _elected_terms(sample, _candidate_terms(sample))
+    lexicon = _learned_lexicon(sample, _candidate_terms(sample))
     return ToxicityModel(lexicon, _fitted_weights(sample, Grammar.of(lexicon)))
 
 
@@ -96,55 +107,72 @@ def _chance_of_any(margins: np.ndarray, text: np.ndarray, repeats: np.ndarray |
 
 
 def _candidate_terms(sample: DataFrame) -> pa.Table:
-    """The words and stems that occur mostly in toxic documents, with their ``toxic`` and ``total`` documents."""
+    """The words and stems that stand out mostly in toxic documents, the most telling first.
+
+    A term's *prominence* in a text is its occurrences per ``TYPICAL_TOKENS``, and at most 1. So a stray use in a
+    long text says little either way. Its ``share`` is that of toxic documents among all that hold it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
                 for words in map(tokens, chunks(batch["text"].filter(pc.equal(batch["label"], label)))):
-                    text = owners(words.bounds)
-                    for form in terms(words.vocabulary):
-                        form = form.dictionary_encode(null_encoding="encode")
-                        pairs, _ = factorize(text << 32 | form.indices.to_numpy()[words.ids])
-                        total = np.bincount(pairs % 2**32)
-                        yield pa.record_batch({"term": form.dictionary, "toxic": label * total, "total": total})
+                    yield from (_term_counts(words, form, label) for form in terms(words.vocabulary))
 
     return (
-        sample.mapInArrow(count, "term string, toxic bigint, total bigint")
+        sample.mapInArrow(count, "term string, label bigint, documents bigint, prominence double")
         .where(F.length("term") > 2)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic >= {SLIGHT_SHARE} * (total + 1)")
-        .orderBy(F.desc("toxic"), "term")
+        .agg(
+            F.expr("sum(label * prominence) AS toxic"),
+            F.expr("sum(label * prominence) / (sum(prominence) + 1) AS leaning"),
+            F.expr("sum(label * documents) / (sum(documents) + 1) AS share"),
+        )
+        .where(f"toxic >= {MIN_PROMINENCE} AND leaning >= {MIN_LEANING}")
+        .orderBy(F.expr("-toxic * leaning * leaning"), -F.length(F.rtrim("term", F.lit(STEM_MARK))), "term")
         .limit(MAX_TERMS)
         .toArrow()
     )
 
 
-def _elected_terms(sample: DataFrame, candidates: pa.Table) -> dict[str, int]:
-    """Let every toxic document name its surest and its most telling candidate.
+def _term_counts(words: Words, form: pa.Array, label: int) -> pa.RecordBatch:
+    form = form.dictionary_encode(null_encoding="encode")
+    pairs, numbers = factorize(owners(words.bounds) * len(form) + form.indices.to_numpy()[words.ids])
+    text, term = np.divmod(pairs, len(form))
+    prominence = np.minimum(np.bincount(numbers) * TYPICAL_TOKENS / np.diff(words.bounds)[text], 1)
+    counts = {"documents": np.bincount(term), "prominence": np.bincount(term, prominence).astype(float)}
+    return pa.record_batch({"term": form.dictionary, "label": np.full(len(form.dictionary), label), **counts})
+
+
+def _without_loose_stems(candidates: pa.Table) -> pa.Table:
+    """Drop each stem that a more telling candidate extends: it owes its rank to that one, and adds harmless words."""
+    loose, kept = set(), []
+    for term in candidates["term"].to_pylist():
+        kept.append(term not in loose)
+        loose.update(term[:size] + STEM_MARK for size in STEM_LENGTHS)
+    return candidates.filter(pa.array(kept, pa.bool_()))
+
+
+def _learned_lexicon(sample: DataFrame, candidates: pa.Table) -> dict[str, int]:
+    """Add the most telling candidate of every toxic document, and raise known slights that prove to be insults.
 
     Words that merely keep company with abuse, as in a much-copied post, lose to the words that explain it.
     """
-    longest_first = pc.sort_indices(pc.negate(pc.utf8_length(pc.utf8_rtrim(candidates["term"], "*"))))
-    candidates = candidates.take(longest_first)
+    candidates = _without_loose_stems(candidates)
     known = candidates["term"].combine_chunks()
-    toxic, total = candidates["toxic"].to_numpy(), candidates["total"].to_numpy()
-    shares = toxic / (total + 1)
-    merits = toxic / (total + 4), toxic * shares**2
 
     def vote(texts: pa.Array) -> pa.Array:
-        words = tokens(texts)
-        places = np.stack([pc.index_in(form, known).fill_null(-1).to_numpy() for form in terms(words.vocabulary)])
-        ballots = []
-        for ids in np.split(words.ids, words.bounds[1:-1]):
-            present = np.setdiff1d(places[:, ids], -1)
-            ballots.append([present[merit[present].argmax()] for merit in merits if len(present)])
-        return pa.array(ballots, pa.list_(pa.int32()))
-
-    ballots = sample.where("label = 1").select(per_text(vote, "array<int>").alias("ballot"))
-    elected = sorted(place for (place,) in ballots.select(F.explode("ballot")).distinct().collect())
-    return {known[place].as_py(): INSULT if shares[place] >= INSULT_SHARE else SLIGHT for place in elected}
+        words, best = tokens(texts), np.full(len(texts), len(known))
+        places = [pc.index_in(form, known).fill_null(len(known)).to_numpy() for form in terms(words.vocabulary)]
+        np.minimum.at(best, owners(words.bounds), np.minimum.reduce(places, dtype=np.int64)[words.ids])
+        return pa.array(best)
+
+    elected = {place for (place,) in sample.where("label = 1").select(per_text(vote, "bigint")).distinct().collect()}
+    lexicon = dict(SEED_LEXICON)
+    for place, (term, share) in enumerate(zip(known.to_pylist(), candidates["share"].to_pylist())):
+        if place in elected or lexicon.get(term) == SLIGHT:
+            lexicon[term] = max(lexicon.get(term, SLIGHT), INSULT if share >= INSULT_SHARE else SLIGHT)
+    return lexicon
 
 
 def _fitted_weights(sample: DataFrame, grammar: Grammar) -> dict[str, float]:
