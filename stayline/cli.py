@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from stayline.models.candidates import MODEL_KINDS
 from stayline.operators.attendance import WINDOW_DAYS
@@ -18,12 +18,15 @@ _SETTINGS = {
     "months": "horizon of the long-term figures",
     "test_size": "share of each class held out of training",
     "seed": "seed of the holdout and the folds",
+    "drivers_per_member": "features that explain each member's risk",
+    "macro_drivers": "features that are named for the whole club",
 }
 
 
 def _options(today: date) -> dict[str, tuple[str, dict]]:
     """The flag and its definition for each parameter that a query may have."""
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    time = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM", "required": True}
     last_labelled = today - timedelta(days=WINDOW_DAYS)
     return {
         "data_dir": ("--data", {"required": True, "help": "folder with the input tables, or the object store"}),
@@ -34,6 +37,10 @@ def _options(today: date) -> dict[str, tuple[str, dict]]:
         "first_month": ("--first-month", {**day, "required": True, "help": "any day of the first month"}),
         "last_month": ("--last-month", {**day, "default": last_labelled, "help": "any day of the last month"}),
         "complete_until": ("--complete-until", {**day, "default": None, "help": "all earlier visits have arrived"}),
+        "close": ("--close", {"action": "store_true", "help": "store the alerts due by --complete-until for good"}),
+        "started_at": ("--started-at", {**time, "help": "when the incident began"}),
+        "discovered_at": ("--discovered-at", {**time, "help": "when it was discovered and ended"}),
+        "places": ("--outputs", {"nargs": "+", "required": True, "help": "folders that earlier runs wrote to"}),
         "client": ("--client", {"help": "the one client to audit"}),
         "filename": ("--file", {"help": "name of the upload to audit (default: the newest)"}),
         "model_name": ("--model", {"choices": list(MODEL_KINDS), "help": "kind of stored model (default: logistic)"}),
@@ -82,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     try:
         result = query(build_session(), **arguments)
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"stayline: {error}\n")
     if save_to:
         result.write.parquet(save_to)

@@ -1,5 +1,7 @@
 """Strict reading of text that should be exactly one JSON object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,24 +13,27 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A name that no stored text can know.
+_MARK = f"mark_{secrets.token_hex(12)}"
 
 
 def parse_document(text: Expression, schema: str) -> Column:
     """Parse text against a schema, reading a bare NaN as null. Pass the result to ``whole_document``.
 
-    ``from_json`` ignores whatever follows the first value. Wrapping the text in a list with an end mark
-    makes trailing text and second documents visible.
+    ``from_json`` ignores whatever follows the first value. So the text is put in a list before an end mark, which
+    comes second in that list only if the text was exactly one value.
     """
     text = as_column(text)
     text = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"ended":true}'))
-    return F.from_json(wrapped, f"documents array<struct<{schema}>>, ended boolean, corrupt string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    return F.from_json(wrapped, f"{_MARK} array<struct<{schema}, {_MARK} boolean>>, corrupt string", _STRICT)
 
 
 def whole_document(parsed: str) -> Column:
     """The document in the column ``parsed``, or null unless the text was one whole object."""
-    is_whole = f"{parsed}.ended AND {parsed}.corrupt IS NULL AND size({parsed}.documents) = 1"
-    return F.expr(f"if({is_whole}, {parsed}.documents[0], NULL)")
+    values = f"{parsed}.{_MARK}"
+    is_whole = F.expr(f"{parsed}.corrupt IS NULL AND get({values}, 1).{_MARK}")
+    return F.when(is_whole, F.expr(f"{values}[0]").dropFields(_MARK))
 
 
 def is_empty_document(text: Expression) -> Column:

@@ -10,8 +10,8 @@ from stayline.functions import Expression, as_column
 RAW_FOLDER = "raw"
 PAYLOAD_FOLDER = "payloads"
 
-_EXPORT_PREFIX = "derived_members_"
-_EXPORT_PART = rf"(/{RAW_FOLDER}/{_EXPORT_PREFIX}[0-9]{{8}})_part([0-9]{{1,7}})\.csv\z"
+# An upload in several files says so in each of their names.
+_PART = r"_part([1-9][0-9]{0,6})_of_([1-9][0-9]{0,6})\.csv\z"
 
 
 def raw_key(client: Expression, filename: Expression) -> Column:
@@ -45,15 +45,26 @@ def raw_filename(key: Expression = "object_key") -> Column:
 
 
 def export_stem(snapshot_day: date) -> str:
-    """How the member files that are derived for a day begin; ``_part1.csv``, ``_part2.csv`` and so on follow."""
-    return f"{_EXPORT_PREFIX}{snapshot_day:%d%m%Y}"
+    """How the names of the member files that are derived for a day begin."""
+    return f"derived_members_{snapshot_day:%d%m%Y}"
+
+
+def part_filename(stem: str, part: str, parts: str) -> Column:
+    """``{stem}.csv`` for an upload in one file, else a name like ``{stem}_part2_of_3.csv``."""
+    numbering = F.expr(f"if({parts} = 1, '', concat('_part', {part}, '_of_', {parts}))")
+    return F.concat(F.lit(stem), numbering, F.lit(".csv"))
 
 
 def first_part(key: Expression = "object_key") -> Column:
-    """The key of the first file of the same export. Any other upload is its own first part."""
-    return F.regexp_replace(as_column(key), _EXPORT_PART, "$1_part1.csv")
+    """The key of the first file of the same upload. A file that declares no parts is its own first part."""
+    return F.regexp_replace(as_column(key), _PART, "_part1_of_$2.csv")
 
 
 def part_no(key: Expression = "object_key") -> Column:
-    """A file's place in its export, from 1; also 1 for any other upload."""
-    return F.coalesce(F.regexp_extract(as_column(key), _EXPORT_PART, 2).try_cast("bigint"), F.lit(1))
+    """A file's place in its upload, from 1."""
+    return F.coalesce(F.regexp_extract(as_column(key), _PART, 1).try_cast("bigint"), F.lit(1))
+
+
+def part_count(key: Expression = "object_key") -> Column:
+    """How many files the upload of this one has."""
+    return F.coalesce(F.regexp_extract(as_column(key), _PART, 2).try_cast("bigint"), F.lit(1))

@@ -3,20 +3,22 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.keys import first_part, key_client, part_no, raw_filename
+from stayline.functions.keys import first_part, key_client, part_count, part_no, raw_filename
 from stayline.functions.members import TIERS
 from stayline.functions.text import MISSING_MARK, percent, pounds
+from stayline.jobs.audit_evidence import AuditEvidence, holdout_lines
 from stayline.jobs.publishing import publish_reports
 from stayline.models.tuning import F1_SEARCH, Champions, Search, find_champions
 from stayline.operators.reports import trained_model_section
+from stayline.operators.rights import rows_of
 from stayline.operators.skew import latest, pick_files
 from stayline.schemas import BOOSTED_TREES, LOGISTIC_REGRESSION, MEMBER_COLUMNS
 from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
-from stayline.sources.member_files import check_headers, good_member_records
+from stayline.sources.member_files import good_member_records, with_header
 
 # The console names this many rejected files; the result holds all of them.
 REJECTIONS_PRINTED = 20
@@ -58,7 +60,7 @@ def audit_members(
     settings: AuditSettings = DEFAULT_SETTINGS,
     search: Search = F1_SEARCH,
 ) -> Audit:
-    """Audit every trainable client of a member table, each on its own rows, and print a summary.
+    """Audit every trainable client of a member table, each on its own rows; print holdout results and a summary.
 
     The champion scores all complete rows, those it was trained on included. Any failed read or write
     raises, so a run never looks successful without its reports.
@@ -67,14 +69,17 @@ def audit_members(
     explained = materialize(champions.explain(members))
     section = trained_model_section(champions.results)
     reports = materialize(publish_reports(members, explained, section, store_dir, run_at, settings))
+    for line in holdout_lines(champions):
+        print(line)
     print(run_summary(reports, settings))
     return Audit(champions, explained, reports)
 
 
-def newest_files(raw_files: DataFrame, client: str | None = None, filename: str | None = None) -> DataFrame:
-    """Each client's most recent upload, optionally of one client or one file name.
+def newest_listing(raw_files: DataFrame, client: str | None = None, filename: str | None = None) -> DataFrame:
+    """``client_id``, ``object_key`` and ``modified_at`` of each client's most recent upload, without opening a file.
 
-    A chain's derived members are exported as several files. They count as one upload, so all are returned.
+    An upload is one file, unless that file's name declares it a part, as ``members_part2_of_3.csv`` does. Then all
+    parts that are there are listed.
     """
     listing = raw_files.select(
         key_client().alias("client_id"), "object_key", "modified_at", first_part().alias("upload")
@@ -85,33 +90,54 @@ def newest_files(raw_files: DataFrame, client: str | None = None, filename: str
     if (client is not None or filename is not None) and wanted.isEmpty():
         raise FileNotFoundError(f"no upload matches {client or '*'}/raw/{filename or '*'}")
     newest = latest(wanted, ["client_id"], ["modified_at", "object_key"]).select("upload")
-    return pick_files(raw_files, listing.join(newest, "upload", "left_semi"))
+    return listing.join(newest, "upload", "left_semi").drop("upload")
+
+
+def newest_files(raw_files: DataFrame, client: str | None = None, filename: str | None = None) -> DataFrame:
+    """The files of ``newest_listing``, optionally of one client or one file name."""
+    return pick_files(raw_files, newest_listing(raw_files, client, filename))
+
+
+def per_upload(files: DataFrame, *aggregates: Column) -> DataFrame:
+    """From the rows of each client's one upload: its newest ``object_key``, whether it ``is_whole``, and aggregates."""
+    is_whole = (F.count("*") == F.max(part_count())) & (F.count("*") == F.max(part_no()))
+    newest = F.expr("max(struct(modified_at, object_key)).object_key AS object_key")
+    return files.groupBy("client_id").agg(newest, is_whole.alias("is_whole"), *aggregates)
+
+
+def uploaded_members(files: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The good records in the files of the ``accepted`` clients, shaped like ``member_snapshots``."""
+    row_id = (F.col("record_no") + (part_no() - 1) * RECORDS_PER_PART).alias("row_id")
+    records = good_member_records(rows_of(files, accepted.selectExpr("client_id AS owner")))
+    return materialize(records.select(row_id, "client_id", *MEMBER_COLUMNS))
 
 
 def audit_uploads(
     raw_files: DataFrame,
     store_dir: str,
+    evidence: AuditEvidence,
     run_at: datetime,
     settings: AuditSettings = DEFAULT_SETTINGS,
     search: Search = F1_SEARCH,
     client: str | None = None,
     filename: str | None = None,
 ) -> DataFrame:
-    """Audit the ``newest_files`` and return one row per client with its report's main figures.
+    """Audit the ``newest_files``, save the champions, and return one row per client with its report's main figures.
 
-    ``status`` is ``rejected`` for a file that lacks the ``missing_columns``, ``untrainable`` for one with
-    too few rows in a class, and ``reported`` otherwise.
+    ``status`` is ``rejected`` for an upload that lacks a part or, in any part, the ``missing_columns``. It is
+    ``untrainable`` for one with too few rows in a class, and ``reported`` otherwise.
     """
-    # Most of the store is older files. Keeping the newest aside means passing over the others only once.
-    files = materialize(newest_files(raw_files, client, filename))
-    headers = materialize(latest(check_headers(files), ["client_id"], ["accepted", "object_key"]))
-    for rejected in headers.where("NOT accepted").orderBy("object_key").take(REJECTIONS_PRINTED):
-        print(f"Rejected {rejected.object_key}: it lacks {rejected.missing_columns}")
-    row_id = (F.col("record_no") + (part_no() - 1) * RECORDS_PER_PART).alias("row_id")
-    members = materialize(good_member_records(files).select(row_id, "client_id", *MEMBER_COLUMNS))
-    reports = audit_members(members, store_dir, run_at, settings, search).reports
+    files = newest_files(raw_files, client, filename)
+    missing = F.expr("array_join(sort_array(array_distinct(flatten(collect_set(missing)))), ',') AS missing_columns")
+    uploads = materialize(
+        per_upload(with_header(files), missing).withColumn("accepted", F.expr("is_whole AND missing_columns = ''"))
+    )
+    for rejected in uploads.where("NOT accepted").orderBy("object_key").take(REJECTIONS_PRINTED):
+        print(f"Rejected {rejected.object_key}: it lacks {rejected.missing_columns or 'some of its parts'}")
+    audit = audit_members(uploaded_members(files, uploads.where("accepted")), store_dir, run_at, settings, search)
+    evidence.save(audit.champions, keep_other_clients=client is not None or filename is not None)
     status = "CASE WHEN NOT accepted THEN 'rejected' WHEN report_key IS NULL THEN 'untrainable' ELSE 'reported' END"
-    return headers.join(reports, "client_id", "left").selectExpr(
+    return uploads.join(audit.reports, "client_id", "left").selectExpr(
         "client_id",
         "object_key",
         f"{status} AS status",

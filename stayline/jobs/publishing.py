@@ -30,7 +30,7 @@ def publish_reports(
         lambda: materialize(report_heads(members, explained, model_section, run_at, settings)),
         lambda: watchlist_with_drivers(explained, settings),
     )
-    return write_reports(heads, watchlist, store_dir, report_filename(run_at))
+    return write_reports(heads, watchlist, store_dir, report_filename(run_at), settings.drivers_per_member)
 
 
 def publish_with_stored_models(

@@ -32,8 +32,9 @@ class ReportStore:
             parsed.withColumn("has_watchlist", F.isnotnull("watchlist"))
             .join(entries.groupBy("object_key").count(), "object_key", "left")
             .withColumn("watchlist_entries", F.expr("if(has_watchlist, int(coalesce(count, 0)), NULL)"))
+            .drop("watchlist", "location", "cuts", "has_watchlist", "count")
         )
-        write_table(heads.drop("watchlist", "rest", "has_watchlist", "count"), self._documents.folder(batch_no))
+        write_table(heads, self._documents.folder(batch_no))
 
     def documents(self) -> DataFrame:
         """Every document with its ``load_status`` and, if loaded, its five head sections."""

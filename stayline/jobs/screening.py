@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from stayline.operators.screening import screen_files
 from stayline.operators.skew import pick_files
 from stayline.session import materialize, run_together
-from stayline.sinks.tables import write_by_client, write_table
+from stayline.sinks.copies import save_input
+from stayline.sinks.tables import write_by_client
+from stayline.sources.objects import is_stored
 
 SCREENED = "screened"
 
@@ -13,17 +15,20 @@ SCREENED = "screened"
 def gate_files(raw_files: DataFrame, output_dir: str) -> DataFrame:
     """Screen all files and return the findings.
 
-    Files that pass go to ``screened/``, which later jobs can use as their data folder.
-    ``rejected_files`` lists the others by client, to ask for corrected exports.
+    Files that pass go to ``screened/``, which later jobs can use as their data folder. ``rejected_files`` lists
+    the others by client, to ask for corrected exports. Nothing is deleted, so the job fails if ``screened/`` still
+    holds an earlier copy of a stored file that no longer passes.
     """
     findings = materialize(screen_files(raw_files)).select(
         "object_key", "client_id", "flagged_columns", "email_records", "number_records", "rejected"
     )
     rejected = findings.where("rejected")
     passed = pick_files(raw_files, rejected, "left_anti")
-    run_together(
+    screened, _ = run_together(
         raw_files.sparkSession,
-        lambda: write_table(passed, f"{output_dir}/{SCREENED}/raw_files.parquet"),
+        lambda: save_input(passed, f"{output_dir}/{SCREENED}", "raw_files"),
         lambda: write_by_client(rejected.drop("rejected"), f"{output_dir}/rejected_files"),
     )
+    if is_stored(screened) and (stale := screened.select("object_key").subtract(passed.select("object_key")).first()):
+        raise FileExistsError(f"{SCREENED}/ still holds an earlier {stale.object_key}; use a new output folder")
     return findings

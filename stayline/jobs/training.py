@@ -4,7 +4,6 @@
 of later runs. ``untrainable_clients`` lists those with too few rows in a class.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,8 +13,7 @@ from stayline.functions.members import is_complete, probability
 from stayline.models import tuning
 from stayline.models.candidates import Candidate, model_kind
 from stayline.models.splits import TrainingSet
-from stayline.operators.attendance import WINDOW_DAYS
-from stayline.session import run_together
+from stayline.session import materialize, run_together
 from stayline.sinks.tables import save, write_table
 
 
@@ -44,16 +42,15 @@ def fit_and_score_split(training: TrainingSet, candidate: Candidate, output_dir:
     return scored.withColumns({"split_name": F.expr("if(fold IS NULL, 'test', 'train')"), "probability": probability()})
 
 
-def fit_and_score_out_of_time(history: DataFrame, day: date, candidate: Candidate, output_dir: str) -> DataFrame:
-    """Fit on the snapshots of a ``feature_history`` whose outcome was known by ``day``, and score that day's.
+def fit_and_score_out_of_time(past: DataFrame, current: DataFrame, candidate: Candidate, output_dir: str) -> DataFrame:
+    """Fit on the ``past`` snapshots of a ``feature_history`` and score the ``current`` one.
 
-    Returns the day's complete rows of trainable clients with the saved model's ``probability``.
+    Returns its complete rows of trainable clients with the saved model's ``probability``.
     """
-    rows = history.withColumn("row_id", F.xxhash64("snapshot_date", "client_id", "member_id"))
-    matured = rows.where(F.date_add("snapshot_date", WINDOW_DAYS) <= day)
-    models = fit_models(TrainingSet.whole(matured), candidate, output_dir)
-    current = rows.where((F.col("snapshot_date") == day) & is_complete())
-    return candidate.kind.score(current, models).withColumn("probability", probability())
+    row_id = F.xxhash64("snapshot_date", "client_id", "member_id")
+    models = fit_models(TrainingSet.whole(materialize(past.withColumn("row_id", row_id))), candidate, output_dir)
+    scored = candidate.kind.score(current.where(is_complete()).withColumn("row_id", row_id), models)
+    return scored.withColumn("probability", probability())
 
 
 def save_champions(champions: tuning.Champions, output_dir: str) -> None:

@@ -7,8 +7,8 @@ from stayline.operators import uploads
 from stayline.operators.skew import sieve
 from stayline.schemas import TABLES
 from stayline.session import materialize
-from stayline.sinks.batches import BatchTable, UpsertTable
-from stayline.sinks.objects import write_objects
+from stayline.sinks.batches import BatchTable, KeyHistory, UpsertTable
+from stayline.sinks.copies import land_uploads
 from stayline.sinks.tables import write_table
 
 _LOG = f"{TABLES['uploads']}, updates bigint, changed_at timestamp_ntz, change_id bigint, deleted boolean"
@@ -44,11 +44,11 @@ class UploadLog:
         return self.rows().where("NOT deleted").drop("change_id", "deleted")
 
     def take_in(self, raw_files: DataFrame, store_dir: str) -> DataFrame:
-        """Store the files unchanged, log the new ones as pending, and return the log with ``is_new``.
+        """Store new and changed files byte for byte, log the new ones as pending, and return the log with ``is_new``.
 
         Files are stored first, so a stop in between leaves no log row without its file.
         """
-        write_objects(raw_files.selectExpr("object_key", "0 AS piece_no", "csv_text AS text"), store_dir)
+        land_uploads(raw_files, store_dir)
         known = self.rows()
         (last_id,) = known.selectExpr("coalesce(max(upload_id), 0)").first()
         self._append(uploads.new_log_rows(raw_files, known, last_id))
@@ -60,8 +60,11 @@ class UploadLog:
         The log's batch is written last and decides whether the requests count. Stored files are never affected.
         """
         batch_no = self._batches.next_batch()
-        applied = sieve(self._applied.read(before=batch_no), changes, ["request_id"])
-        new = materialize(changes.distinct().join(applied, "request_id", "left_anti"))
+        changes = materialize(changes.distinct())
+        in_range = F.col("request_id").between(*changes.selectExpr("min(request_id)", "max(request_id)").first())
+        earlier = KeyHistory(self._applied, ["request_id"]).read(before=batch_no)
+        applied = sieve(earlier.where(in_range), changes, ["request_id"])
+        new = materialize(changes.join(applied, "request_id", "left_anti"))
         if new.isEmpty():
             return
         write_table(new.select("request_id"), self._applied.folder(batch_no))

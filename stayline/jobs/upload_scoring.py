@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.models import linear
-from stayline.operators.rights import asking_clients
+from stayline.operators.rights import asking_clients, rows_of
 from stayline.operators.screening import screen_files
 from stayline.operators.skew import attach, pick_files
 from stayline.operators.uploads import IS_PENDING, upload_key
@@ -17,7 +17,7 @@ from stayline.sources.member_files import good_member_records
 _COUNTS = ["good_rows", "scored_rows", "watchlist_count"]
 _COUNT_FIELDS = ", ".join(f"{name} bigint" for name in _COUNTS)
 _FILES = f"object_key string, modified_at timestamp_ntz, {_COUNT_FIELDS}"
-_OUTCOMES = f"upload_id bigint, object_key string, outcome string, {_COUNT_FIELDS}"
+_OUTCOMES = f"upload_id bigint, object_key string, outcome string, {_COUNT_FIELDS}, modified_at timestamp_ntz"
 _SCORES = (
     "object_key string, record_no bigint, client_id string, member_id string, "
     "churn_probability double, risk_level string"
@@ -31,7 +31,7 @@ class UploadScoring:
     """Three tables under one folder: ``upload_scores``, the ``scored_files`` behind them, and ``upload_outcomes``.
 
     They are written in that order. After a stop, files whose scores are recorded are not scored again,
-    and uploads with a final outcome are not even screened.
+    and uploads with a final outcome are not even screened, until their file is replaced or their client pauses.
     """
 
     def __init__(self, models: DataFrame, folder: str, settings: AuditSettings = DEFAULT_SETTINGS) -> None:
@@ -44,7 +44,9 @@ class UploadScoring:
     def run(self, log: DataFrame, raw_files: DataFrame, rights_requests: DataFrame) -> DataFrame:
         """Handle the unfinished pending uploads of ``log`` and return the outcome of all pending ones."""
         pending = log.where(IS_PENDING).select("upload_id", F.expr("client_name AS owner"), upload_key())
-        finished = self.outcomes().where(F.col("outcome").isin(*FINAL_OUTCOMES))
+        final = self._outcomes.read().where(F.col("outcome").isin(*FINAL_OUTCOMES))
+        unchanged = final.join(raw_files, ["object_key", "modified_at"], "left_semi")
+        finished = rows_of(unchanged, asking_clients(rights_requests, "restrict"), "left_anti")
         unfinished = pending.join(finished, "upload_id", "left_anti")
         decided = materialize(self._decide(unfinished, raw_files, rights_requests))
         self._score(raw_files, _keys(decided.where("outcome = 'scored'")))
@@ -56,7 +58,7 @@ class UploadScoring:
 
     def outcomes(self) -> DataFrame:
         """The latest outcome of every upload that was handled."""
-        return self._outcomes.read()
+        return self._outcomes.read().drop("modified_at")
 
     def scores(self) -> DataFrame:
         """The scores of every scored file."""
@@ -71,12 +73,13 @@ class UploadScoring:
         waiting = look_up(look_up(waiting, paused, "owner"), modelled, "owner")
         # The files of a client who restricted processing are not opened.
         files = pick_files(raw_files, _keys(waiting.where("paused IS NULL")))
-        verdicts = screen_files(files).selectExpr("object_key", "reason", "true AS has_file")
+        verdicts = screen_files(files).selectExpr("object_key", "modified_at", "reason", "true AS has_file")
         outcome = (
             "CASE WHEN paused THEN 'paused' WHEN has_file IS NULL THEN 'no_file' WHEN reason IS NOT NULL THEN reason "
             "WHEN has_model IS NULL THEN 'no_model' ELSE 'scored' END"
         )
-        return look_up(waiting, verdicts, "object_key").selectExpr("upload_id", "object_key", f"{outcome} AS outcome")
+        decided = look_up(waiting, verdicts, "object_key")
+        return decided.selectExpr("upload_id", "object_key", "modified_at", f"{outcome} AS outcome")
 
     def _score(self, raw_files: DataFrame, keys: DataFrame) -> None:
         batch_no, version = self._scored.next_batch(), ["object_key", "modified_at"]

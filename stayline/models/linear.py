@@ -16,7 +16,7 @@ from stayline.functions.members import is_complete, unusable_features
 from stayline.models.scaling import feature_stats, unpack
 from stayline.models.scores import with_scores
 from stayline.models.shards import Record, per_record
-from stayline.operators.skew import attach
+from stayline.operators.skew import Lookup, attach
 from stayline.schemas import FEATURES, ddl
 from stayline.session import task_count
 
@@ -34,16 +34,21 @@ def _unpacked(models: DataFrame, *other_arrays: str) -> DataFrame:
     return unpack(models, "means", "scales", "weights", *other_arrays)
 
 
-def score(members: DataFrame, models: DataFrame) -> DataFrame:
+def prepared(models: DataFrame | Lookup) -> Lookup:
+    """The models computed and measured once, for any number of calls of ``score`` and ``unscorable``."""
+    return models if isinstance(models, Lookup) else Lookup.of(_unpacked(models).withColumn("has_model", F.lit(True)))
+
+
+def score(members: DataFrame, models: DataFrame | Lookup) -> DataFrame:
     """The complete rows of clients with a model, with ``margin``, ``churn_probability`` and ``risk_level``."""
-    joined = attach(members.where(is_complete()), _unpacked(models))
+    joined = attach(members.where(is_complete()), prepared(models))
     return with_scores(joined.select(*members.columns, _margin().alias("margin")))
 
 
-def unscorable(members: DataFrame, models: DataFrame) -> DataFrame:
+def unscorable(members: DataFrame, models: DataFrame | Lookup) -> DataFrame:
     """The rows that ``score`` leaves out, with the ``reason`` and the names of any unusable features."""
     return (
-        attach(members, models.selectExpr("client_id", "true AS has_model"), how="left")
+        attach(members, prepared(models), how="left")
         .where(F.isnull("has_model") | ~is_complete())
         .select(
             "row_id",

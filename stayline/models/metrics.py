@@ -44,7 +44,7 @@ def f_score(beta: float = 1.0) -> Column:
 MEASURES = {"precision": precision, "recall": recall, "f1": f_score, "f2": lambda: f_score(2.0)}
 
 
-def classification_report(counts: DataFrame) -> DataFrame:
+def classification_report(counts: DataFrame, *other_columns: str) -> DataFrame:
     """Five rows per client: each class as the positive one, their plain and weighted means, and accuracy."""
     scores = ("precision", "recall", "f1")
     per_class = {
@@ -66,5 +66,6 @@ def classification_report(counts: DataFrame) -> DataFrame:
     )
     return counts.withColumns(per_class).selectExpr(
         "client_id",
+        *other_columns,
         f"stack({len(entries)}, {cells}) AS (entry, precision_score, recall_score, f1_score, support)",
     )

@@ -1,17 +1,22 @@
 """Grow boosted trees for clients whose rows do not fit one task.
 
-Rows are binned once and packed into *blocks*: one per sequence and shard. Each tree level is then one
-Spark job for all such clients and sequences together. Blocks yield gradient histograms, Spark adds them
-up, and the best cuts follow from the totals. Only histograms are shuffled, and blocks, cuts and finished
-trees all lie in the shared folder, so a lost executor costs no more than its running tasks.
+Rows are binned once per shard and left-out fold, into a *cell file* that all sequences of that fold share. A
+*block* holds one sequence's margins for one shard. Each Spark job then adds a level to the growing trees of all
+clients and sequences: blocks yield gradient histograms, Spark adds them up, and the cuts follow from the totals.
+
+Only histograms are shuffled. Margins are saved every few trees, and the trees since then are replayed on them.
+Everything lies in the shared folder, so a lost executor costs no more than its running tasks.
 """
 
-from functools import reduce
+import uuid
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayline.models import histograms, trees
 from stayline.models.metrics import COUNTS, confusion_counts
@@ -20,52 +25,59 @@ from stayline.models.splits import rows_by_left_out
 from stayline.operators.skew import Lookup, attach
 from stayline.schemas import FEATURES, TREE_NODES
 from stayline.session import materialize, scratch_folder, task_count
+from stayline.sinks.objects import put
 from stayline.sinks.tables import save, write_table
+from stayline.sources.paths import arrow_uri
 
 SHARD_ROWS = 100_000
+LEVELS_PER_SAVE = 20
 
 _SEQUENCE_KEY = ["client_id", "sequence_no"]
 _KEY = "client_id string, sequence_no int"
 _SETTINGS = f"{_KEY}, max_depth int, learning_rate double, churner_weight double"
 _SEQUENCE = f"{_SETTINGS}, left_out int, n_trees int, train_rows bigint, edges array<double>, prior double"
-_BLOCK = f"{_KEY}, shard int, cells binary, churned binary, margins binary"
-_TREE = f"{_SETTINGS}, cuts array<int>, leaf_sums array<double>"
-# An upper bound for one growing tree: per leaf an int cut and two doubles, plus its key and settings.
-_TREE_BYTES = "20 * shiftleft(1L, max_depth) + octet_length(client_id) + 200"
+_BLOCK = f"{_KEY}, shard int, cell_file string, margins binary"
+_TREE = "tree_no int, cuts array<int>, leaf_sums array<double>"
+# A sequence with its number of trees ``grown``, those finished since the last save, and the next one's ``cuts``.
+_GROWTH = f"{_SETTINGS}, n_trees int, grown int, recent array<struct<{_TREE}>>, cuts array<int>"
+# An upper bound for that: per tree and leaf an int cut and two doubles, plus the key and settings.
+_GROWTH_BYTES = f"({LEVELS_PER_SAVE} DIV max_depth + 2) * (20 * shiftleft(1L, max_depth) + 100) + length(client_id) * 4"
+_CELL_FILE = np.dtype([("cells", histograms.ROW_OF_CELLS), ("churned", np.uint8)])
 
 
 def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The trees of every trial, one row per trial and ``tree_no`` with its ``nodes``."""
-    folder = scratch_folder(rows.sparkSession, "boosting")
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "boosting")
     sequences = materialize(_binned_sequences(rows, trials))
     shards = f"ceil(train_rows / {shard_rows})"
-    limits = sequences.selectExpr("max(n_trees)", "max(max_depth)", f"max({shards})", f"sum({_TREE_BYTES})")
-    n_trees, max_depth, most_shards, tree_bytes = limits.first()
+    limits = sequences.selectExpr("max(n_trees * max_depth)", f"max({shards})", f"sum({_GROWTH_BYTES})")
+    n_levels, most_shards, growth_bytes = limits.first()
     shard_counts = sequences.selectExpr("client_id", f"{shards} AS shards").distinct()
-    blocks = per_shard(rows, sequences, shard_counts, _pack_blocks, _BLOCK).repartition(task_count(rows.sparkSession))
+    pack = partial(_pack_blocks, arrow_uri(spark, f"{folder}/cells"))
+    blocks = per_shard(rows, sequences, shard_counts, pack, _BLOCK)
     # Blocks of one sequence that are read together share one histogram in the shuffle.
-    blocks = blocks.sortWithinPartitions(*_SEQUENCE_KEY)
-
-    def with_blocks(tree: DataFrame) -> DataFrame:
-        return attach(blocks, Lookup(tree, tree_bytes), _SEQUENCE_KEY, spread_by=["shard"])
-
-    for tree_no in range(n_trees):
-        # Two folders take turns, so the blocks never occupy more than twice their size.
-        blocks = save(blocks, f"{folder}/blocks_{tree_no % 2}")
-        growing = sequences.where(f"n_trees > {tree_no}").selectExpr("* EXCEPT (edges)", "array_repeat(0, 0) AS cuts")
-        finished = []
-        for depth in range(1, max_depth + 1):
-            partials = partial_sums(with_blocks(growing), _block_histogram, _SEQUENCE_KEY, _TREE)
-            deeper = materialize(sum_shards(partials, _SEQUENCE_KEY, most_shards, _add_level, _TREE))
-            finished.append(deeper.where(f"max_depth = {depth}"))
-            growing = deeper.where(f"max_depth > {depth}")
-        tree = reduce(DataFrame.union, finished)
-        write_table(tree, f"{folder}/trees/tree_no={tree_no}")
-        blocks = per_record(with_blocks(tree), _add_tree, _BLOCK)
-
-    grown = rows.sparkSession.read.schema(f"{_TREE}, tree_no int").parquet(f"{folder}/trees")
-    with_bins = grown.join(sequences.select(*_SEQUENCE_KEY, "edges", "prior"), _SEQUENCE_KEY)
-    written = materialize(per_record(with_bins, _with_nodes, f"{_KEY}, tree_no int, nodes {TREE_NODES}"))
+    blocks = blocks.repartition(task_count(spark), *_SEQUENCE_KEY, "shard").sortWithinPartitions(*_SEQUENCE_KEY)
+
+    def with_blocks(growth: DataFrame) -> DataFrame:
+        return attach(blocks, Lookup(growth.where("grown < n_trees"), growth_bytes), _SEQUENCE_KEY, spread_by=["shard"])
+
+    no_trees = F.array().cast(f"array<struct<{_TREE}>>")
+    growth = sequences.withColumns({"grown": F.lit(0), "recent": no_trees, "cuts": F.array().cast("array<int>")})
+    growth = growth.select(*StructType.fromDDL(_GROWTH).names)
+    for save_no, first_level in enumerate(range(0, n_levels, LEVELS_PER_SAVE)):
+        # Two folders take turns, so the margins never occupy more than twice their size.
+        blocks = save(blocks, f"{folder}/margins_{save_no % 2}")
+        for _ in range(min(LEVELS_PER_SAVE, n_levels - first_level)):
+            partials = partial_sums(with_blocks(growth), _block_histogram, _SEQUENCE_KEY, _GROWTH)
+            deeper = sum_shards(partials, _SEQUENCE_KEY, most_shards, _add_level, _GROWTH)
+            growth = materialize(deeper.union(growth.where("grown = n_trees")).coalesce(task_count(spark)))
+        write_table(growth.select(*_SEQUENCE_KEY, F.inline("recent")), f"{folder}/trees/save_no={save_no}")
+        blocks = per_record(with_blocks(growth), _with_saved_margins, _BLOCK)
+        growth = growth.where("grown < n_trees").withColumn("recent", no_trees)
+
+    grown = spark.read.schema(f"{_KEY}, {_TREE}").parquet(f"{folder}/trees").join(sequences, _SEQUENCE_KEY)
+    written = materialize(per_record(grown, _with_nodes, f"{_KEY}, tree_no int, nodes {TREE_NODES}"))
     return written.join(trials, _SEQUENCE_KEY).where("tree_no < n_trees")
 
 
@@ -108,45 +120,61 @@ def _with_bins(counts: pa.Table, sequences: pa.Table) -> list[Record]:
     ]
 
 
-def _pack_blocks(rows: pa.Table, sequences: pa.Table) -> list[Record]:
+def _pack_blocks(folder_uri: str, rows: pa.Table, sequences: pa.Table) -> list[Record]:
     values, churned, folds = feature_matrix(rows), rows["churned"].to_numpy(), rows["fold"].to_numpy()
-
-    def pack(sequence: Record) -> Record:
-        used = folds != sequence["left_out"]
-        return sequence | {
-            "cells": histograms.to_cells(values[used], sequence["edges"]).tobytes(),
-            "churned": churned[used].astype(np.uint8).tobytes(),
-            "margins": np.full(used.sum(), sequence["prior"]).tobytes(),
-        }
-
-    return [pack(sequence) for sequence in sequences.to_pylist()]
-
-
-def _route(block: Record) -> tuple[np.ndarray, np.ndarray]:
-    """The block's cells, and the node that each row reaches through the levels cut so far."""
-    cells = np.frombuffer(block["cells"], histograms.ROW_OF_CELLS)
-    cuts, nodes = np.array(block["cuts"], np.uint8), np.zeros(len(cells), np.intp)
+    cell_files, blocks = {}, []
+    for sequence in sequences.to_pylist():
+        fold, used = sequence["left_out"], folds != sequence["left_out"]
+        if fold not in cell_files:
+            # A retried task may get its rows in another order, so it writes a file of its own.
+            cell_files[fold] = f"{folder_uri}/{uuid.uuid4().hex}"
+            packed = np.empty(used.sum(), _CELL_FILE)
+            packed["cells"], packed["churned"] = histograms.to_cells(values[used], sequence["edges"]), churned[used]
+            put(*fs.FileSystem.from_uri(cell_files[fold]), [packed.tobytes()])
+        margins = np.full(used.sum(), sequence["prior"])
+        blocks.append(sequence | {"cell_file": cell_files[fold], "margins": margins.tobytes()})
+    return blocks
+
+
+def _route(cells: np.ndarray, cuts: list[int]) -> np.ndarray:
+    """The node that each row reaches through the levels cut so far."""
+    cuts, nodes = np.array(cuts, np.uint8), np.zeros(len(cells), np.intp)
     for level in range(len(cuts).bit_length()):
         nodes = histograms.descend(cells, nodes, cuts[2**level - 1 : 2 ** (level + 1) - 1])
-    return cells, nodes
+    return nodes
+
+
+def _unpack(block: Record) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's cells and labels, and its margins after all finished trees."""
+    store, path = fs.FileSystem.from_uri(block["cell_file"])
+    with store.open_input_file(path) as file:
+        packed = np.frombuffer(file.read_buffer(), _CELL_FILE)
+    cells, margins = packed["cells"].copy(), np.frombuffer(block["margins"])
+    for tree in block["recent"]:
+        steps = block["learning_rate"] * histograms.leaf_steps(np.array(tree["leaf_sums"]).view(complex))
+        margins = margins + steps.take(_route(cells, tree["cuts"]))
+    return cells, packed["churned"], margins
 
 
 def _block_histogram(block: Record) -> list[Record]:
-    churned = np.frombuffer(block["churned"], np.uint8)
-    weights = np.where(churned, block["churner_weight"], 1.0)
-    gradients = histograms.gradients(np.frombuffer(block["margins"]), churned, weights)
-    return [block | {"sums": histograms.histogram(*_route(block), gradients, len(block["cuts"]) + 1)}]
+    cells, churned, margins = _unpack(block)
+    gradients = histograms.gradients(margins, churned, np.where(churned, block["churner_weight"], 1.0))
+    nodes = _route(cells, block["cuts"])
+    return [block | {"sums": histograms.histogram(cells, nodes, gradients, len(block["cuts"]) + 1)}]
 
 
-def _add_level(tree: Record) -> Record:
-    cuts, children = histograms.best_cuts(np.frombuffer(tree["sums"], complex).reshape(-1, histograms.CELLS))
-    return tree | {"cuts": tree["cuts"] + cuts.tolist(), "leaf_sums": children.view(float)}
+def _add_level(growth: Record) -> Record:
+    level, children = histograms.best_cuts(np.frombuffer(growth["sums"], complex).reshape(-1, histograms.CELLS))
+    cuts = growth["cuts"] + level.tolist()
+    if len(cuts).bit_length() < growth["max_depth"]:
+        return growth | {"cuts": cuts}
+    tree = {"tree_no": growth["grown"], "cuts": cuts, "leaf_sums": children.view(float)}
+    return growth | {"grown": growth["grown"] + 1, "recent": [*growth["recent"], tree], "cuts": []}
 
 
-def _add_tree(block: Record) -> Record:
-    steps = block["learning_rate"] * histograms.leaf_steps(np.array(block["leaf_sums"]).view(complex))
-    _, nodes = _route(block)
-    return block | {"margins": (np.frombuffer(block["margins"]) + steps.take(nodes)).tobytes()}
+def _with_saved_margins(block: Record) -> Record:
+    *_, margins = _unpack(block)
+    return block | {"margins": margins.tobytes()}
 
 
 def _with_nodes(tree: Record) -> Record:

@@ -103,9 +103,9 @@ class Champions:
         )
         return reduce(DataFrame.unionByName, explained)
 
-    def holdout_report(self) -> DataFrame:
-        """Each champion's per-class report on the holdout."""
-        return metrics.classification_report(self.results.where("is_champion"))
+    def holdout_report(self, *result_columns: str) -> DataFrame:
+        """Each champion's per-class report on the holdout, next to the named columns of ``results``."""
+        return metrics.classification_report(self.results.where("is_champion"), *result_columns)
 
 
 def find_champions(

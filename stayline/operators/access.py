@@ -22,7 +22,7 @@ def access_grants(users: DataFrame) -> DataFrame:
     )
 
 
-def report_cards(reports: DataFrame) -> DataFrame:
+def report_cards(reports: DataFrame, *other_columns: str) -> DataFrame:
     """What identifies each of the ``readable_reports`` in a list."""
     return reports.selectExpr(
         "object_key",
@@ -33,6 +33,7 @@ def report_cards(reports: DataFrame) -> DataFrame:
         "meta.snapshot_date",
         "meta.total_members",
         "report_date",
+        *other_columns,
     )
 
 
@@ -95,6 +96,12 @@ def report_access_summary(requests: DataFrame, users: DataFrame, reports: DataFr
     )
 
 
+def shown_requests(requests: DataFrame, users: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each request that was answered with a report, once: who saw which report of which client, and when."""
+    shown = _resolve(requests, users, reports, "requested_at").where("outcome = 'shown'")
+    return shown.select("request_id", "requested_at", "username", "client_id", "object_key")
+
+
 def _resolve(requests: DataFrame, users: DataFrame, reports: DataFrame, *request_columns: str) -> DataFrame:
     asked = (
         requests.where("route = 'dashboard'")

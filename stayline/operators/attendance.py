@@ -1,8 +1,8 @@
 """Attendance figures from gate check-ins.
 
-Gates resend entries, so everything starts from distinct visits. Normally one shuffle by member serves both
-that step and the counts per member. Where a stuck gate or a shared guest card would overload a task, each
-step aggregates before a shuffle of its own instead.
+Gates resend entries, so everything starts from distinct visits. The check-ins are scanned once. Repeats meet by
+the whole visit key, which spreads even a stuck gate or a shared guest card over all tasks, and only partial counts
+per member go through the second shuffle.
 """
 
 from datetime import date, timedelta
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from stayline.functions.dates import moment, month_start
 from stayline.functions.numbers import rounded
-from stayline.operators.skew import gather
 
 MEMBER_KEY = ["client_id", "member_id"]
 VISIT_KEY = [*MEMBER_KEY, "checkin_at"]
@@ -28,7 +27,7 @@ IS_IDENTIFIED = "member_id IS NOT NULL AND checkin_at IS NOT NULL"
 
 def distinct_visits(checkins: DataFrame) -> DataFrame:
     """One row per client, member and gate time, however often it was delivered."""
-    return gather(checkins.where(IS_IDENTIFIED).select(*VISIT_KEY), MEMBER_KEY).distinct()
+    return checkins.where(IS_IDENTIFIED).select(*VISIT_KEY).distinct()
 
 
 def during(day: date, start: int, end: int) -> str:

@@ -12,7 +12,7 @@ from stayline.functions.numbers import rounded
 from stayline.functions.wording import driver_label
 from stayline.operators.watchlists import WATCHLIST_COLUMNS, ranked_watchlist
 from stayline.schemas import FEATURES
-from stayline.settings import DEFAULT_SETTINGS, DRIVERS_PER_MEMBER, MACRO_DRIVERS, AuditSettings
+from stayline.settings import DEFAULT_SETTINGS, DRIVERS_PER_MEMBER, AuditSettings
 
 NOISE_DECIMALS = 9
 IMPACT_DECIMALS = 4
@@ -98,10 +98,11 @@ def labelled_drivers(explained: DataFrame, count: int = DRIVERS_PER_MEMBER) -> D
 def watchlist_with_drivers(explained: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The ranked watchlist with each member's drivers. Sentences are added after the ranking's shuffle."""
     narrow = explained.select(*_ROW, "churn_probability", "risk_level", "membership_fee", "contributions")
-    return with_drivers(ranked_watchlist(narrow, settings)).select(*WATCHLIST_COLUMNS, *driver_columns())
+    count = settings.drivers_per_member
+    return with_drivers(ranked_watchlist(narrow, settings), count).select(*WATCHLIST_COLUMNS, *driver_columns(count))
 
 
-def macro_drivers(explained: DataFrame, count: int = MACRO_DRIVERS) -> DataFrame:
+def macro_drivers(explained: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The features that are most often among the drivers that raise the risk of a client's members.
 
     Prevalence is relative to all rows passed in: pass every member, or only the watchlist. Each member
@@ -110,7 +111,7 @@ def macro_drivers(explained: DataFrame, count: int = MACRO_DRIVERS) -> DataFrame
     """
     client = Window.partitionBy("client_id")
     return (
-        top_drivers(explained)
+        top_drivers(explained, settings.drivers_per_member)
         .groupBy("client_id", "feature")
         .agg(
             F.expr("count_if(impact > 0) AS members"),
@@ -126,5 +127,5 @@ def macro_drivers(explained: DataFrame, count: int = MACRO_DRIVERS) -> DataFrame
             driver_label("feature", "true").alias("label"),
             rounded(F.col("members") / F.sum("first_for").over(client) * 100, 1).alias("prevalence_pct"),
         )
-        .where(f"members > 0 AND macro_rank <= {count}")
+        .where(f"members > 0 AND macro_rank <= {settings.macro_drivers}")
     )

@@ -14,8 +14,7 @@ from stayline.operators.attendance import MEMBER_KEY, WINDOW_DAYS
 from stayline.operators.memberships import current_records
 from stayline.operators.skew import attach, number_rows
 from stayline.session import materialize
-from stayline.sources.long_files import rest_column
-from stayline.sources.reports import watchlist_entries
+from stayline.sources.reports import store_columns, watchlist_entries
 
 _REPORT = ("object_key", "client_id", "report_date")
 _TREND_FIGURES = ("churn_rate", "watchlist_count", "total_long_term_var")
@@ -57,7 +56,7 @@ def watchlist_changes(reports: DataFrame) -> DataFrame:
     next. One aggregate then picks a member's first entry on each side, in place of a full outer join.
     """
     slim = "transform(watchlist, e -> struct(e.member_id, e.risk_level, e.churn_probability)) AS watchlist"
-    lists = materialize(reports.selectExpr(*_REPORT, slim, *rest_column(reports)))
+    lists = materialize(reports.selectExpr(*_REPORT, slim, *store_columns(reports)))
     sides = "stack(2, if(report_no > 1, object_key, NULL), true, following.object_key, false)"
     comparisons = (
         _with_neighbour(_in_date_order(lists), 1, "following")

@@ -15,7 +15,7 @@ from stayline.operators.drivers import macro_drivers
 from stayline.operators.profiles import client_profile
 from stayline.operators.watchlists import watchlist_totals
 from stayline.schemas import REPORT_HEAD_SECTIONS
-from stayline.settings import DEFAULT_SETTINGS, DRIVERS_PER_MEMBER, MEASURE_DECIMALS, AuditSettings
+from stayline.settings import DEFAULT_SETTINGS, MEASURE_DECIMALS, AuditSettings
 
 DESCRIPTION = "Members who are likely to leave, the revenue at stake, and what contacting them could recover."
 
@@ -62,7 +62,7 @@ def report_heads(
 ) -> DataFrame:
     """One row per client with an explained member, with a column for every field of the five head sections."""
     driver = "struct(feature, members AS count, avg_impact, label, prevalence_pct) AS driver"
-    drivers = macro_drivers(explained).groupBy("client_id").agg(
+    drivers = macro_drivers(explained, settings).groupBy("client_id").agg(
         F.expr(f"sort_array(collect_list(struct(macro_rank, {driver}))).driver AS macro_drivers")
     )
     constants = {
@@ -71,7 +71,7 @@ def report_heads(
         "report_name": f"{run_at:%B %d, %Y} Churn Report",
         "snapshot_date": f"{run_at:%d/%m/%Y}",
         "drivers_computed": True,
-        "top_n_drivers": DRIVERS_PER_MEMBER,
+        "top_n_drivers": settings.drivers_per_member,
         "description": DESCRIPTION,
         "watchlist_threshold_pct": float(settings.threshold),
         "assumed_save_rate": float(settings.save_rate),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stayline.session import materialize, task_count
@@ -11,8 +11,6 @@ from stayline.session import materialize, task_count
 BROADCAST_BYTES = 32 * 2**20
 SLICES_PER_TASK = 8
 ROWS_PER_BLOCK = 10_000
-# Partitions are even while the largest holds at most this many times the average.
-EVEN_LOAD = 1.5
 # A sieve has at most this many rows of two longs, which is 32 MB and 134 million bits.
 SIEVE_WORDS = 2**21
 
@@ -30,10 +28,10 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute a table once and measure it by the length of its rows as JSON."""
-        table = materialize(table)
-        (n_bytes,) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-        return cls(table, n_bytes)
+        """Compute a table once, and in the same job measure it by the length of its rows as JSON."""
+        size, row = Observation(), F.struct(*(f"`{name}`" for name in table.columns))
+        table = materialize(table.observe(size, F.sum(F.octet_length(F.to_json(row))).alias("n_bytes")))
+        return cls(table, size.get["n_bytes"] or 0)
 
     @property
     def is_small(self) -> bool:
@@ -107,18 +105,6 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return counts.selectExpr("_key", f"ceil(count / {total} * {slices}) AS _salts").where("_salts > 1")
 
 
-def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partition by ``key`` if that loads the tasks evenly, so that no later step within a key shuffles again.
-
-    The partitions are counted beforehand, which takes a scan but no shuffle of rows. If a hot key would
-    overload one, the rows stay where they are, and each later aggregate combines them before its own shuffle.
-    """
-    partitions = task_count(rows.sparkSession)
-    loads = rows.groupBy(F.pmod(F.hash(*key), F.lit(partitions))).count()
-    (is_even,) = loads.select(F.max("count") <= EVEN_LOAD * F.sum("count") / partitions).first()
-    return rows.repartition(partitions, *key) if is_even else rows
-
-
 def number_rows(
     rows: DataFrame,
     within: Sequence[str],

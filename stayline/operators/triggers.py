@@ -1,7 +1,7 @@
 """Find which combinations of changing habits precede churn at each club."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,9 +50,8 @@ def member_months(checkins: DataFrame, memberships: DataFrame, days: Sequence[da
     return (
         attendance.with_daypart(attendance.distinct_visits(checkins.where(span)))
         .selectExpr(*MEMBER_KEY, "daypart", "date(checkin_at) AS day")
-        .withColumn("snapshot_date", F.explode(F.lit(list(days))))
+        .withColumn("snapshot_date", F.explode(_snapshots_around(days)))
         .withColumn("window_no", F.expr(f"floor(datediff(day, snapshot_date) / {WINDOW_DAYS})"))
-        .where("window_no BETWEEN -2 AND 0")
         .groupBy(*MEMBER_KEY, "snapshot_date")
         .agg(
             attendance.daypart_counts("window_no = -2").alias("earlier"),
@@ -68,6 +67,16 @@ def member_months(checkins: DataFrame, memberships: DataFrame, days: Sequence[da
     )
 
 
+def _snapshots_around(days: Sequence[date]) -> Column:
+    """Those of ``days`` whose two earlier windows or later one hold a visit's ``day``, from a constant calendar."""
+    first = min(days) - timedelta(days=2 * WINDOW_DAYS)
+    calendar = (
+        ", ".join(f"DATE '{day}'" for day in days if -2 * WINDOW_DAYS <= place - (day - first).days < WINDOW_DAYS)
+        for place in range((max(days) - first).days + WINDOW_DAYS)
+    )
+    return F.expr(f"get(array({', '.join(map('array({})'.format, calendar))}), datediff(day, DATE '{first}'))")
+
+
 def churn_triggers(months: DataFrame, check_from: date) -> DataFrame:
     """Every combination of one to three signals that occurs at a club, with the churn that followed it.
 

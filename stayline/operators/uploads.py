@@ -7,7 +7,7 @@ from stayline.functions.keys import key_client, raw_filename, raw_key
 from stayline.functions.text import folded
 from stayline.operators.access import IS_ADMIN
 from stayline.operators.skew import attach, number_rows
-from stayline.sources.long_files import rest_column
+from stayline.sources.objects import upload_bytes
 
 IS_LIVE = "upper(status) <=> 'LIVE'"
 IS_PENDING = "upper(status) <=> 'PENDING'"
@@ -111,8 +111,7 @@ def reconcile(log: DataFrame, raw_files: DataFrame) -> DataFrame:
         F.expr("max(upload_id) AS last_upload_id"),
         F.expr("max_by(status, upload_id) AS last_status"),
     )
-    lengths = (*(f"{rest}.n_bytes" for rest in rest_column(raw_files)), F.octet_length("csv_text").cast("bigint"))
-    stored = raw_files.select("object_key", F.coalesce(*lengths).alias("file_bytes"))
+    stored = raw_files.select("object_key", upload_bytes(raw_files).alias("file_bytes"))
     finding = (
         "CASE WHEN log_rows IS NULL THEN 'unlogged' WHEN file_bytes IS NULL THEN 'file_missing' "
         "WHEN log_rows > 1 THEN 'overwritten' ELSE 'ok' END"

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.jobs.audit import audit_members, audit_uploads
+from stayline.jobs.audit_evidence import AuditEvidence
 from stayline.jobs.publishing import publish_with_stored_models
+from stayline.jobs.screened_audit import audit_screened_uploads
 from stayline.models import linear
 from stayline.models.candidates import model_kind
 from stayline.models.tuning import F1_SEARCH, FULL_F1_SEARCH, RECALL_SEARCH
@@ -17,7 +19,7 @@ from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sinks.tables import save, save_by_client
 from stayline.sources.prepared_csv import read_member_csv
-from stayline.sources.tables import read_files, read_member_table, read_tables
+from stayline.sources.tables import read_files, read_member_table, read_table, read_tables
 
 
 def churn_audit_run(
@@ -34,12 +36,14 @@ def churn_audit_run(
     """Audit each client's newest uploaded file: tune, score, explain and store a JSON churn report.
 
     Returns one row per client with its ``status`` and main figures. The table ``audit_runs`` holds the
-    same rows and names the columns that a rejected file lacks.
+    same rows and names the columns that a rejected file lacks. ``audits/`` keeps each day's champions
+    and their holdout results.
     """
     output = output_folder(spark, output_dir)
     runs = audit_uploads(
         read_files(spark, data_dir, "raw_files", client),
         store_folder(output, store_dir),
+        AuditEvidence(spark, output, day),
         midnight(day),
         settings,
         FULL_F1_SEARCH if full_grid else F1_SEARCH,
@@ -49,6 +53,25 @@ def churn_audit_run(
     return save(runs, f"{output}/audit_runs").drop("missing_columns")
 
 
+def screened_audit_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    day: date = TODAY,
+    settings: AuditSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Audit each client's newest upload, but pause restricted clients, refuse personal data and do without age.
+
+    Returns one row per client with its ``status`` and its champion's holdout measures. ``audits/`` keeps each
+    day's champions, their stand-in ages and per-class reports, and the ``refusals`` with their reasons.
+    """
+    output = output_folder(spark, output_dir)
+    raw_files, requests = read_files(spark, data_dir, "raw_files"), read_table(spark, data_dir, "rights_requests")
+    store, evidence = store_folder(output, store_dir), AuditEvidence(spark, output, day)
+    return audit_screened_uploads(raw_files, requests, store, evidence, midnight(day), settings)
+
+
 def churn_audit_recall_run(
     spark: SparkSession,
     data_dir: str,
@@ -61,11 +84,14 @@ def churn_audit_recall_run(
 
     Both candidates are tuned for recall over three folds, and the higher holdout recall wins.
     ``data_dir`` may also be a ``.csv`` file, whose rows belong to ``client`` unless it has a
-    ``client_id`` column. Reports go to ``{client}/payloads/`` under ``output_dir``.
+    ``client_id`` column. Reports go to ``{client}/payloads/`` and champions to ``audits/`` under ``output_dir``.
     """
     is_csv = data_dir.lower().endswith(".csv")
     members = materialize(read_member_csv(spark, data_dir, client)) if is_csv else read_member_table(spark, data_dir)
-    return audit_members(members, output_folder(spark, output_dir), midnight(day), settings, RECALL_SEARCH).recalls()
+    output = output_folder(spark, output_dir)
+    audit = audit_members(members, output, midnight(day), settings, RECALL_SEARCH)
+    AuditEvidence(spark, output, day).save(audit.champions, keep_other_clients=is_csv)
+    return audit.recalls()
 
 
 def report_publish(

@@ -40,14 +40,14 @@ def correlated_linear_contributions(spark: SparkSession, data_dir: str) -> DataF
     return explained.select("row_id", "client_id", *drivers.impact_columns())
 
 
-def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_drivers(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The three features that move each member's churn risk most, up or down."""
-    return drivers.top_drivers(_explained(spark, data_dir))
+    return drivers.top_drivers(_explained(spark, data_dir), settings.drivers_per_member)
 
 
-def member_driver_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_driver_labels(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every scored member's three drivers side by side, each with a plain-English sentence."""
-    return drivers.labelled_drivers(_explained(spark, data_dir))
+    return drivers.labelled_drivers(_explained(spark, data_dir), settings.drivers_per_member)
 
 
 def watchlist_with_drivers(
@@ -83,13 +83,13 @@ def boosted_watchlist(
     )
 
 
-def macro_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def macro_drivers(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The five features that most often push a client's members, listed or not, towards leaving."""
-    return drivers.macro_drivers(_explained(spark, data_dir))
+    return drivers.macro_drivers(_explained(spark, data_dir), settings)
 
 
 def boosted_watchlist_drivers(
     spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The five features that most often put members on a client's watchlist under its boosted model."""
-    return drivers.macro_drivers(at_risk(_explained_by_trees(spark, data_dir), settings))
+    return drivers.macro_drivers(at_risk(_explained_by_trees(spark, data_dir), settings), settings)

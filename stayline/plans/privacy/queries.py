@@ -1,14 +1,19 @@
 """Retention of data and the rights of clients."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.jobs.erasure import CLEANED, CLIENT_TABLES, erase_clients
-from stayline.jobs.portability import export_clients
+from stayline.jobs.incidents import report_incident
+from stayline.jobs.output_erasure import MAIN_OUTPUTS, erase_from_outputs
+from stayline.jobs.portability import INPUTS, export_clients
 from stayline.jobs.rectification import MembershipTable
+from stayline.jobs.retention import RETAINED, purge_expired
 from stayline.operators import rights
-from stayline.plans.defaults import TODAY, output_apart_from, output_folder
+from stayline.plans.defaults import LAST_SNAPSHOT, TODAY, midnight, output_apart_from, output_folder
 from stayline.session import materialize
 from stayline.sinks.tables import write_table
 from stayline.sources.tables import read_files, read_table, read_tables
@@ -34,9 +39,20 @@ def raw_data_expiry(spark: SparkSession, data_dir: str, output_dir: str | None =
     return schedule
 
 
+def retention_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = TODAY) -> DataFrame:
+    """Write every table without what has expired: audit input 30 days after delivery, and ended agreements' data.
+
+    Returns expired and kept rows per client and table. Anonymous statistics of expired reports are kept.
+    """
+    output = output_apart_from(spark, data_dir, output_dir, RETAINED)
+    tables = {name: read_table(spark, data_dir, name) for name in CLIENT_TABLES}
+    return purge_expired(read_table(spark, data_dir, "engagements"), tables, output, day)
+
+
 def rights_request_deadlines(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
     """Track every data-rights request against the answer time that the privacy policy promises."""
-    return rights.request_deadlines(read_table(spark, data_dir, "rights_requests"), day)
+    holidays = read_table(spark, data_dir, "public_holidays", missing_ok=True)
+    return rights.request_deadlines(read_table(spark, data_dir, "rights_requests"), holidays, day)
 
 
 def client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,6 +62,34 @@ def client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None =
     return erase_clients(read_table(spark, data_dir, "rights_requests"), tables, output)
 
 
+def derived_output_erasure(
+    spark: SparkSession, data_dir: str, places: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Write copies of earlier runs' output folders without the clients who asked for erasure, and confirm what went.
+
+    All tables, models, reports and exports in ``places`` are cleaned. Returns erased and kept rows of the five main
+    outputs: scores, watchlists, members, feature history and exports.
+    """
+    requests = read_table(spark, data_dir, "rights_requests")
+    totals = erase_from_outputs(requests, places, output_folder(spark, output_dir))
+    return totals.where(F.col("table_name").isin(*MAIN_OUTPUTS.values())).withColumnRenamed("table_name", "output_name")
+
+
+def breach_incident_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    started_at: datetime = midnight(LAST_SNAPSHOT),
+    discovered_at: datetime = midnight(TODAY),
+) -> DataFrame:
+    """After a breach of the portal, tell each client which members' risk data was exposed, how often and when.
+
+    Writes one report per affected client under ``incident_reports``, with the deadline to notify it.
+    """
+    tables = read_tables(spark, data_dir, "portal_requests", "portal_users", "report_files")
+    return report_incident(*tables, output_folder(spark, output_dir), started_at, discovered_at)
+
+
 def client_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer open access requests with a summary of the data held about each asking client."""
     tables = {name: read_table(spark, data_dir, name) for name in rights.INVENTORY_TABLES}
@@ -54,6 +98,6 @@ def client_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portable_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand each client with an open export request its inputs as CSV and its watchlists as JSON."""
-    inputs = {name: read_table(spark, data_dir, name) for name in ("checkins", "memberships", "member_snapshots")}
+    inputs = {name: read_table(spark, data_dir, name) for name in INPUTS}
     requests, report_files = read_table(spark, data_dir, "rights_requests"), read_files(spark, data_dir, "report_files")
     return export_clients(requests, inputs, report_files, output_folder(spark, output_dir))

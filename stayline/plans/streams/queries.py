@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.dates import moment
 from stayline.jobs.upload_log import UploadLog
 from stayline.plans.defaults import TODAY, midnight, output_folder
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
@@ -32,7 +31,7 @@ def stream_file_landing(
 ) -> DataFrame:
     """Screen, validate and load member files as they arrive, and queue them for review; returns the log."""
     landing = FileLanding(spark, f"{output_folder(spark, output_dir)}/file_landing")
-    landing.run(stream_table(spark, data_dir, "raw_files", files_per_batch), every)
+    landing.follow(data_dir, every, files_per_batch)
     return landing.log()
 
 
@@ -69,18 +68,20 @@ def stream_absence_alerts(
     every: str | None = None,
     files_per_batch: int | None = None,
     complete_until: date | None = TODAY,
+    close: bool = False,
 ) -> DataFrame:
     """Raise an alert whenever a member has stayed away for 30 days, and note when they return.
 
-    With ``complete_until``, all visits before that day are taken to have arrived, and exactly the alerts
-    due before it are returned.
+    With ``complete_until``, the result holds exactly the alerts that are due before that day if no earlier visit
+    is still to come. That is a view, which later visits may change; ``close`` also stores those alerts for good.
     """
+    if close and complete_until is None:
+        raise ValueError("closing needs the day until which all visits have arrived")
     watch = AbsenceAlerts(spark, f"{output_folder(spark, output_dir)}/absence_alerts")
     watch.run(stream_table(spark, data_dir, "checkins", files_per_batch), every)
-    if complete_until is None:
-        return watch.alerts()
-    watch.close(midnight(complete_until))
-    return watch.alerts().where(f"alert_at < {moment(complete_until)}")
+    if close:
+        watch.close(midnight(complete_until))
+    return watch.alerts() if complete_until is None else watch.alerts_due(midnight(complete_until))
 
 
 def stream_member_scoring(
@@ -122,5 +123,5 @@ def stream_latest_reports(
 ) -> DataFrame:
     """Keep a catalogue of report cards current as reports are published; returns each client's newest."""
     reports = LatestReports(spark, f"{output_folder(spark, output_dir)}/latest_reports")
-    reports.run(stream_table(spark, data_dir, "report_files", files_per_batch), every)
+    reports.follow(data_dir, every, files_per_batch)
     return reports.newest()

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.functions.dates import month_starts
 from stayline.functions.evaluation import fence
 from stayline.functions.members import is_labelled, probability
 from stayline.functions.numbers import rounded
@@ -26,7 +27,7 @@ from stayline.models.candidates import (
 )
 from stayline.models.splits import TrainingSet, stratify
 from stayline.operators.drivers import driver_columns, with_drivers
-from stayline.operators.features import member_features
+from stayline.operators.features import history_known_on, member_features
 from stayline.plans.defaults import FIRST_SNAPSHOT, LAST_SNAPSHOT, output_folder
 from stayline.schemas import FEATURES
 from stayline.session import materialize, run_together
@@ -159,7 +160,7 @@ def champion_scores_explained(
 ) -> DataFrame:
     """Score and explain every complete member row with its client's newly trained champion.
 
-    Saves the champions, and the scores with all three drivers as ``champion_scores``.
+    Saves the champions, and the scores with their drivers as ``champion_scores``.
     """
     members, output = read_member_table(spark, data_dir), output_folder(spark, output_dir)
     champions = tuning.find_champions(members, settings=settings)
@@ -174,8 +175,8 @@ def champion_scores_explained(
         "base_margin",
         "contributions",
     ]
-    scored = fence(champions.explain(members).select(*columns))
-    explained = with_drivers(scored, denoise=False).select(*columns, *driver_columns())
+    scored, count = fence(champions.explain(members).select(*columns)), settings.drivers_per_member
+    explained = with_drivers(scored, count, denoise=False).select(*columns, *driver_columns(count))
     scores, _ = run_together(
         spark, lambda: save_by_client(explained, f"{output}/champion_scores"), lambda: save_champions(champions, output)
     )
@@ -213,5 +214,7 @@ def journey_churn_model(
     output = output_folder(spark, output_dir)
     checkins, memberships = read_tables(spark, data_dir, "checkins", "memberships")
     history = backfill_feature_history(checkins, memberships, output, first_month, last_month)
-    scored = fit_and_score_out_of_time(history, last_month.replace(day=1), logistic_candidate(), output)
+    days = month_starts(first_month, last_month)
+    past, current = history_known_on(history, checkins, days, days[-1]), history.where(f"snapshot_date = '{days[-1]}'")
+    scored = fit_and_score_out_of_time(past, current, logistic_candidate(), output)
     return scored.select("snapshot_date", "client_id", "member_id", "churned", "probability")

@@ -62,23 +62,29 @@ TABLES = {
         "client_id string, intercept double, means array<double>, scales array<double>, weights array<double>"
     ),
     "boosted_trees": f"tree_id bigint, client_id string, nodes {TREE_NODES}",
+    "public_holidays": "holiday_on date, holiday_name string",
 }
 
+
+def watchlist_entry_fields(drivers: int) -> dict[str, str]:
+    """The fields of a report's watchlist entry with that many drivers."""
+    return {
+        "member_id": "string",
+        "churn_probability": "double",
+        "risk_level": "string",
+        "membership_fee": "double",
+        "short_term_var": "double",
+        "long_term_var": "double",
+        **{
+            f"driver_{rank}{suffix}": kind
+            for rank in range(1, drivers + 1)
+            for suffix, kind in (("", "string"), ("_impact", "double"), ("_label", "string"))
+        },
+    }
+
+
 # The report document, in the field order that dashboards and stored reports use.
-DRIVER_FIELDS = {
-    f"driver_{rank}{suffix}": kind
-    for rank in range(1, DRIVERS_PER_MEMBER + 1)
-    for suffix, kind in (("", "string"), ("_impact", "double"), ("_label", "string"))
-}
-WATCHLIST_ENTRY_FIELDS = {
-    "member_id": "string",
-    "churn_probability": "double",
-    "risk_level": "string",
-    "membership_fee": "double",
-    "short_term_var": "double",
-    "long_term_var": "double",
-    **DRIVER_FIELDS,
-}
+WATCHLIST_ENTRY_FIELDS = watchlist_entry_fields(DRIVERS_PER_MEMBER)
 REPORT_HEAD_SECTIONS = {
     "meta": {
         "generated_at": "string",

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 DRIVERS_PER_MEMBER = 3
 MACRO_DRIVERS = 5
+MAX_DRIVERS = 8
 MEASURE_DECIMALS = 4
 
 
@@ -17,6 +18,8 @@ class AuditSettings:
         months: horizon of the long-term value at risk and of the recovery projection.
         test_size: share of each class that is held out of training.
         seed: decides which rows are held out and how the rest are dealt into folds.
+        drivers_per_member: how many of the eight features explain each member's risk.
+        macro_drivers: how many of them are named as driving the whole club's.
     """
 
     threshold: float = 70.0
@@ -24,6 +27,8 @@ class AuditSettings:
     months: int = 12
     test_size: float = 0.20
     seed: int = 42
+    drivers_per_member: int = DRIVERS_PER_MEMBER
+    macro_drivers: int = MACRO_DRIVERS
 
     def __post_init__(self) -> None:
         if not 0 <= self.threshold <= 100:
@@ -34,6 +39,8 @@ class AuditSettings:
             raise ValueError(f"test_size is a share strictly between 0 and 1, got {self.test_size}")
         if self.months < 1:
             raise ValueError(f"months must be at least 1, got {self.months}")
+        if not (1 <= self.drivers_per_member <= MAX_DRIVERS and 1 <= self.macro_drivers <= MAX_DRIVERS):
+            raise ValueError(f"both driver counts must be from 1 to {MAX_DRIVERS}, the number of features")
 
 
 DEFAULT_SETTINGS = AuditSettings()

@@ -6,6 +6,7 @@ a number again replaces that batch. Each table has one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from stayline.operators.skew import attach, latest, sieve
 from stayline.session import empty_table
 from stayline.sinks.tables import write_table
-from stayline.sources.paths import matching
+from stayline.sources.paths import exists, matching
 
 WHOLE_TABLE_EVERY = 24
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,38 @@ class BatchTable:
         return reader.parquet(*map(self.folder, numbers)).drop("client_bucket")
 
 
+@dataclass(frozen=True)
+class KeyHistory:
+    """The ``key`` columns of all earlier batches of a table, for a job that asks after every batch.
+
+    Eight batches are merged into a *run*, eight runs into a longer one and so on, each sorted by ``key``. So a
+    million batches are under 50 folders, and a filter on the first key column skips most of their pages.
+    """
+
+    table: BatchTable
+    key: Sequence[str]
+
+    def read(self, before: int) -> DataFrame:
+        """The keys in the batches before that number, which must no longer change. Missing runs are written."""
+        parts, size = [], 1
+        while before:
+            before, count = divmod(before, MERGE_EVERY)
+            parts += [self._run((before * MERGE_EVERY + place) * size, size) for place in range(count)]
+            size *= MERGE_EVERY
+        return reduce(DataFrame.union, parts, self.table.read_batches([]).select(*self.key))
+
+    def _run(self, first: int, size: int) -> DataFrame:
+        spark = self.table.spark
+        if size == 1:
+            is_finished = exists(spark, f"{self.table.folder(first)}/_SUCCESS")
+            return self.table.read_batches([first] if is_finished else []).select(*self.key)
+        folder, step = f"{self.table.path}_keys/run={first}_to_{first + size - 1}", size // MERGE_EVERY
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            merged = reduce(DataFrame.union, (self._run(start, step) for start in range(first, first + size, step)))
+            write_table(merged.orderBy(*self.key), folder)
+        return spark.read.schema(self.table.schema).parquet(folder).select(*self.key)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """One row per non-null ``key``. A batch holds the changed rows only, and a key's last batch wins.
@@ -87,7 +121,8 @@ class UpsertTable:
         columns = whole.drop("batch_no").columns
         if among is not None:
             wanted = among.select(*key).distinct()
-            whole, changes = (rows.join(wanted, key, "left_semi") for rows in (sieve(whole, among, key), changes))
+            # The optimiser would move a semi join below the sieve, and so shuffle the whole table after all.
+            whole, changes = (rows.join(wanted, key) for rows in (sieve(whole, among, key), changes))
         newest = latest(changes, key, ["batch_no"]) if len(numbers) > 2 else changes
         return whole.join(changes.select(*key), key, "left_anti").unionByName(newest).select(*columns)
 

@@ -1,38 +1,40 @@
 """Write member tables as CSV files that the audit accepts as uploads."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.csv_text import as_field
-from stayline.functions.keys import RAW_FOLDER, key_client, raw_key
-from stayline.operators.skew import attach
+from stayline.functions.keys import RAW_FOLDER, part_filename, raw_filename, raw_key
+from stayline.operators.skew import Lookup, attach
 from stayline.schemas import MEMBER_COLUMNS, MEMBER_FIELDS
 from stayline.sinks.objects import write_objects
-from stayline.sources.objects import read_objects
-from stayline.sources.paths import exists
+from stayline.sources.objects import list_objects
+from stayline.sources.paths import exists, literal
 
 MEMBERS_PER_FILE = 1_000_000
 
 
 def write_member_files(members: DataFrame, store_dir: str, stem: str, members_per_file: int = MEMBERS_PER_FILE) -> None:
-    """Write ``{client}/raw/{stem}_part1.csv``, and further parts for a client too large for one file.
+    """Write ``{client}/raw/{stem}.csv``, or ``{stem}_part1_of_3.csv`` and so on for a client too large for one file.
 
-    A part that an earlier run wrote for one of these clients, and that is no longer needed, is left with
-    its header only.
+    Any other file of this stem from an earlier run, of whichever client, is left with its header only. That is
+    done first, so that it does not become the client's newest upload.
     """
     spark = members.sparkSession
-    parts = members.groupBy("client_id").agg(F.expr(f"ceil(count(*) / {members_per_file}) AS parts"))
-    key = raw_key("client_id", F.concat(F.lit(f"{stem}_part"), "part", F.lit(".csv"))).alias("object_key")
+    parts = Lookup.of(members.groupBy("client_id").agg(F.expr(f"ceil(count(*) / {members_per_file}) AS parts")))
+    key = raw_key("client_id", part_filename(stem, "part", "parts")).alias("object_key")
     line = F.concat_ws(",", *(as_field(name, kind) for name, kind in MEMBER_FIELDS.items()))
     records = (
         attach(members, parts, spread_by=["member_id"])
         .withColumn("part", F.expr("pmod(hash(member_id), parts) + 1"))
         .select(key, F.expr("1 AS piece_no"), F.concat(line, F.lit("\n")).alias("text"))
     )
-    keys = parts.withColumn("part", F.expr("explode(sequence(1, parts))")).select(key)
-    pattern = f"*/{RAW_FOLDER}/{stem}_part[0-9]*.csv"
-    if exists(spark, f"{store_dir}/{pattern}"):
-        earlier = read_objects(spark, store_dir, pattern, "csv_text").select("object_key")
-        keys = keys.union(earlier.join(parts, key_client() == F.col("client_id"), "left_semi")).distinct()
-    headers = keys.withColumns({"piece_no": F.lit(0), "text": F.lit(",".join(MEMBER_COLUMNS) + "\n")})
-    write_objects(headers.unionByName(records), store_dir)
+    keys = parts.table.withColumn("part", F.expr("explode(sequence(1, parts))")).select(key)
+    header = {"piece_no": F.lit(0), "text": F.lit(",".join(MEMBER_COLUMNS) + "\n")}
+    if exists(spark, literal(store_dir)):
+        of_stem = raw_filename().rlike(rf"\A{re.escape(stem)}(_part[0-9]+(_of_[0-9]+)?)?\.csv\z")
+        earlier = list_objects(spark, store_dir, RAW_FOLDER).where(of_stem)
+        write_objects(earlier.join(keys, "object_key", "left_anti").withColumns(header), store_dir)
+    write_objects(keys.withColumns(header).unionByName(records), store_dir)

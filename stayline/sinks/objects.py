@@ -1,9 +1,14 @@
-"""Write files under exact keys, which Spark's own writers cannot name. The executors do all the file work."""
+"""Write and copy files under exact keys, which Spark's own writers cannot name. Executors do all the file work.
 
+A file appears complete or not at all, replaces an earlier one of its key, and comes out the same when a task is
+retried.
+"""
+
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -11,49 +16,73 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayline.session import materialize, task_count
-from stayline.sources.objects import cut_into_ranges, read_ranges
+from stayline.sources.objects import between_cuts, is_stored, location, open_listed
 from stayline.sources.paths import arrow_uri
 
-RANGE_BYTES = 16 * 2**20
+COPY_BYTES = 8 * 2**20
 
 
 def write_objects(pieces: DataFrame, root: str) -> DataFrame:
     """Write each ``object_key`` under ``root`` as its ``text`` pieces in the order of ``piece_no``.
 
-    Pieces are rendered anywhere in the cluster and streamed into the file, so no task holds a whole
-    object. An object appears complete or not at all, replaces an earlier one of its key, and comes out
-    the same when a task is retried. Returns the keys that were written, with their ``n_bytes``.
+    Pieces are rendered anywhere in the cluster and streamed into the file, so no task holds a whole object.
+    Returns the keys that were written, with their ``location`` and the ``cuts`` between batches of pieces.
     """
-    spark = pieces.sparkSession
-    return materialize(
-        pieces.repartition(task_count(spark), "object_key")
+    root_uri = arrow_uri(pieces.sparkSession, root)
+    written = materialize(
+        pieces.repartition(task_count(pieces.sparkSession), "object_key")
         .sortWithinPartitions("object_key", "piece_no", "text")
         .selectExpr("object_key", "binary(text) AS content")
-        .mapInArrow(partial(_write_partition, arrow_uri(spark, root)), "object_key string, n_bytes bigint")
+        .mapInArrow(partial(_write_partition, root_uri), "object_key string, n_bytes bigint, cuts array<bigint>")
     )
+    return written.select("object_key", location(root_uri), "cuts")
+
+
+def read_back_lines(written: DataFrame) -> DataFrame:
+    """One row per ``object_key`` and ``line`` of files that ``write_objects`` made from pieces of whole lines."""
+    return between_cuts(written).selectExpr("object_key", r"explode(array_remove(split(text, '\n'), '')) AS line")
 
 
-def read_back_lines(written: DataFrame, root: str) -> DataFrame:
-    """One row per ``object_key`` and ``line`` of the files that ``write_objects`` returned.
+def copy_objects(files: DataFrame, root: str, to_key: str = "object_key", suffix: bytes = b"") -> None:
+    """Put stored files, or the ``csv_text`` of a table's rows, under ``root`` byte for byte and without a shuffle.
 
-    Going by key spares listing every client's folder, and long files are read in ranges by many tasks.
+    A stored file is streamed and may have any length. Each copy keeps its ``modified_at`` where the file system
+    allows that, as a mounted one does.
     """
-    located = written.withColumn("root_uri", F.lit(arrow_uri(written.sparkSession, root)))
-    texts = read_ranges(cut_into_ranges(located, RANGE_BYTES))
-    return texts.select("object_key", F.explode(F.array_remove(F.split("text", "\n"), "")).alias("line"))
+    source = "location" if is_stored(files) else "binary(csv_text) AS content"
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', modified_at) AS micros"
+    copies = files.selectExpr("object_key", f"{to_key} AS to_key", micros, source)
+    copies.mapInArrow(partial(_copy_partition, arrow_uri(files.sparkSession, root), suffix), "to_key string").count()
+
+
+def put(store: fs.FileSystem, path: str, contents: Iterable[bytes], micros: int | None = None) -> list[int]:
+    """Write one file from within a task. Returns 0 and the place after each of the contents."""
+    folder = posixpath.dirname(path)
+    store.create_dir(folder)
+    unfinished, cuts = f"{folder}/.{uuid.uuid4().hex}.part", [0]
+    with store.open_output_stream(unfinished, buffer_size=2**20) as stream:
+        for content in contents:
+            cuts.append(cuts[-1] + stream.write(content))
+    if micros is not None and isinstance(store, fs.LocalFileSystem):
+        os.utime(unfinished, ns=(1000 * micros, 1000 * micros))
+    store.move(unfinished, path)
+    return cuts
+
+
+def _path(root: str, key: str) -> str:
+    # A blank client id leaves the first segment empty, which reaches into no other client's folder.
+    if {"", ".", ".."} & set(key.removeprefix("/").split("/")):
+        raise ValueError(f"object key {key!r} does not name a file inside its client's folder")
+    return f"{root}/{key}"
 
 
 def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for key, of_key in groupby(chain.from_iterable(map(_joined_pieces, batches)), itemgetter(0)):
-        # A blank client id leaves the first segment empty, which reaches into no other client's folder.
-        if {"", ".", ".."} & set(key.removeprefix("/").split("/")):
-            raise ValueError(f"object key {key!r} does not name a file inside its client's folder")
-        n_bytes = _put(store, f"{root}/{key}", (content for _, content in of_key))
-        yield pa.record_batch({"object_key": [key], "n_bytes": [n_bytes]})
+        cuts = put(store, _path(root, key), (content for _, content in of_key))
+        yield pa.record_batch({"object_key": [key], "n_bytes": cuts[-1:], "cuts": [cuts]})
 
 
 def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
@@ -63,12 +92,17 @@ def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     return zip(runs.values.to_pylist(), pc.binary_join(of_key, pa.scalar(b"", contents.type)).to_pylist())
 
 
-def _put(store: fs.FileSystem, path: str, contents: Iterable[bytes]) -> int:
-    folder = posixpath.dirname(path)
-    store.create_dir(folder)
-    # Spark's readers skip names that start with a dot, so a half-written file is never picked up.
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-    with store.open_output_stream(unfinished, buffer_size=2**20) as stream:
-        n_bytes = sum(stream.write(content) for content in contents)
-    store.move(unfinished, path)
-    return n_bytes
+def _copy_partition(root_uri: str, suffix: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_store = cache(fs.FileSystem.from_uri)
+
+    def blocks(key: str, root_uri: str, n_bytes: int) -> Iterator[bytes]:
+        source, source_root = open_store(root_uri)
+        with open_listed(source, f"{source_root}/{key}", n_bytes) as file:
+            yield from iter(partial(file.read, COPY_BYTES), b"")
+
+    store, root = open_store(root_uri)
+    for batch in batches:
+        for row in batch.to_pylist():
+            contents = [row["content"]] if "content" in row else blocks(row["object_key"], **row["location"])
+            put(store, _path(root, row["to_key"]), chain(contents, [suffix]), row["micros"])
+        yield batch.select(["to_key"])

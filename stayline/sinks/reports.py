@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.keys import payload_key
 from stayline.functions.report_lines import CLOSE_LIST, OPEN_LIST, parse_entry
-from stayline.schemas import REPORT_HEAD_SECTIONS, REPORT_SECTIONS, WATCHLIST_ENTRY_FIELDS, ddl
+from stayline.schemas import REPORT_HEAD_SECTIONS, REPORT_SECTIONS, ddl, watchlist_entry_fields
 from stayline.sinks.objects import read_back_lines, write_objects
 
 ENTRIES_PER_PIECE = 2_000
@@ -32,7 +32,7 @@ def _json(struct: str) -> Column:
     return F.to_json(F.expr(struct), {"ignoreNullFields": "false"})
 
 
-def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filename: str) -> DataFrame:
+def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filename: str, drivers: int) -> DataFrame:
     """Write ``{client}/payloads/{filename}`` for each of the ``report_heads``, entries in ``list_rank`` order.
 
     Returns one row per document as read back from the store: ``client_id``, ``report_key``, the five head
@@ -43,14 +43,15 @@ def write_reports(heads: DataFrame, watchlist: DataFrame, store_dir: str, filena
     ends = heads.withColumn("opening", opening).selectExpr(
         "client_id", rf"stack(2, -1L, opening, {_LAST_PIECE}L, '{CLOSE_LIST}\n') AS (piece_no, text)"
     )
-    line = F.concat(F.expr("if(list_rank > 1, ',', '')"), _json(_section(WATCHLIST_ENTRY_FIELDS)), F.lit("\n"))
+    entry = _json(_section(watchlist_entry_fields(drivers)))
+    line = F.concat(F.expr("if(list_rank > 1, ',', '')"), entry, F.lit("\n"))
     entries = (
         watchlist.withColumn("line", line)
         .groupBy("client_id", F.expr(f"list_rank DIV {ENTRIES_PER_PIECE}").alias("piece_no"))
         .agg(F.expr("array_join(sort_array(collect_list(struct(list_rank, line))).line, '') AS text"))
     )
     pieces = ends.unionByName(entries).withColumn("object_key", payload_key("client_id", F.lit(filename)))
-    return _parse_lines(read_back_lines(write_objects(pieces, store_dir), store_dir))
+    return _parse_lines(read_back_lines(write_objects(pieces, store_dir)))
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:

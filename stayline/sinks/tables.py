@@ -1,20 +1,22 @@
 """Parquet tables: written whole or by date, and optionally organised by client.
 
-A table *organised by client* has a fixed number of ``client_bucket`` folders, and each file is sorted by
+A table *organised by client* has folders such as ``client_bucket=3_of_8``, and each file is sorted by
 client. Reading one client opens one folder and skips to its pages. A folder per client would instead
-make a tiny file for every small club.
+make a tiny file for every small club. The setting ``spark.stayline.clientBuckets`` gives their number
+for new tables; a reader takes it from the folders' names.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLIENT_BUCKETS = 8
 
 
-def _client_bucket(client: Column) -> Column:
-    return F.pmod(F.hash(client), F.lit(CLIENT_BUCKETS))
+def of_day(path: str, run_date: date) -> str:
+    """The folder of one run date in a table."""
+    return f"{path}/run_date={run_date:%Y-%m-%d}"
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str, keep_other_partitions: bool = False) -> None:
@@ -33,15 +35,17 @@ def write_by_client(rows: DataFrame, path: str) -> None:
     Rows come by file, shard or range and so lie together by client already. Each task therefore sorts and
     writes its own: nothing is shuffled, and a chain is written by as many tasks as computed it.
     """
-    bucketed = rows.withColumn("client_bucket", _client_bucket(F.col("client_id")))
+    buckets = int(rows.sparkSession.conf.get("spark.stayline.clientBuckets", str(CLIENT_BUCKETS)))
+    bucketed = rows.withColumn("client_bucket", F.expr(f"concat(pmod(hash(client_id), {buckets}), '_of_{buckets}')"))
     write_table(bucketed.sortWithinPartitions("client_bucket", "client_id"), path, "client_bucket")
 
 
 def read_client(spark: SparkSession, path: str, client_id: str) -> DataFrame:
     """One client's rows of a table organised by client."""
+    buckets = F.expr(f"coalesce(try_cast(split_part(client_bucket, '_of_', 2) AS int), {CLIENT_BUCKETS})")
     return (
         spark.read.parquet(path)
-        .where(F.col("client_bucket") == _client_bucket(F.lit(client_id)))
+        .where(F.expr("int(split_part(client_bucket, '_of_', 1))") == F.pmod(F.hash(F.lit(client_id)), buckets))
         .where(F.col("client_id") == client_id)
         .drop("client_bucket")
     )
@@ -55,7 +59,7 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 def save_by_client(rows: DataFrame, path: str, run_date: date | None = None) -> DataFrame:
     """Like ``save``, organised by client. With ``run_date``, only that date's partition is replaced."""
-    path = f"{path}/run_date={run_date:%Y-%m-%d}" if run_date else path
+    path = of_day(path, run_date) if run_date else path
     write_by_client(rows, path)
     return _as_written(rows, path)
 

@@ -1,93 +1,151 @@
 """Uploads and reports that are too long to pass around as one value.
 
-Such a file is still one row of its table, but the row's text is only the *head*: an upload up to its header,
-or a report without the entries of its watchlist. The column ``rest`` says where the other lines are, and is
-null for ordinary files. Those lines are read only when they are needed, range by range on many executors.
+Such a file is still one row of its table, but the row's text is only the *head*: an upload up to its header, or
+a report without the entries of its watchlist. The rest is parsed by many tasks, under the same rules as a short
+file, so length changes the plan and never the result.
 """
 
 import codecs
 import io
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from typing import BinaryIO
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.functions.csv_text import non_empty_lines
-from stayline.functions.report_lines import CLOSE_LIST, OPEN_LIST
-from stayline.sources.objects import LISTING, cut_into_ranges, read_ranges
-from stayline.sources.paths import arrow_uri
+from stayline.operators.skew import attach
+from stayline.session import materialize, scratch_folder
+from stayline.sinks.objects import copy_objects
+from stayline.sources.objects import from_file, read_text
+from stayline.sources.paths import arrow_uri, literal
 
 LONG_FILE_BYTES = 64 * 2**20
 RANGE_BYTES = 4 * 2**20
 
+# Keys that Spark's text reader neither hides, nor takes for a URI or for an archive.
+_PLAIN_KEY = r"\A(?:[^_./:][^/:]*/)*[^_./:][^/:]*\.csv\z"
+_BEFORE_LIST = re.compile(rb'(?<!\\)"watchlist"\s*:\s*\Z')
+_NAME_BYTES = 4096
+_NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
+_IS_MARK = np.array([byte in b'[]{},"' for byte in range(256)])
+
+
+def is_long() -> Column:
+    """Whether a stored file's row holds only its head."""
+    return F.col("location.n_bytes") > LONG_FILE_BYTES
+
+
+def with_upload_text(listing: DataFrame) -> DataFrame:
+    """Add ``csv_text``."""
+    return listing.withColumn("csv_text", from_file(_read_upload, "string", is_long()))
 
-def cut_to_heads(files: DataFrame, root: str, text_column: str) -> DataFrame:
-    """The rows of ``read_objects``, as a batch or a stream, with head and ``rest`` in place of a long text."""
-    root_uri, is_long = arrow_uri(files.sparkSession, root), F.col("n_bytes") > LONG_FILE_BYTES
-    read_heads = partial(_read_heads, root_uri, {"csv_text": _upload_head, "json_text": _report_head}[text_column])
-    rest = F.struct(F.lit(root_uri).alias("root_uri"), "first_byte", "n_bytes")
-    heads = (
-        files.where(is_long)
-        .drop(text_column)
-        .mapInArrow(read_heads, f"{LISTING}, {text_column} string, first_byte bigint")
-        .withColumn("rest", F.when(F.col("first_byte") < F.col("n_bytes"), rest))
-    )
-    return files.where(~is_long).unionByName(heads, allowMissingColumns=True).drop("first_byte", "n_bytes")
 
+def with_report_text(listing: DataFrame) -> DataFrame:
+    """Add ``json_text``, and the ``cuts`` of a long watchlist: the places of its brackets and some of its commas."""
+    content = from_file(_read_report, "json_text string, cuts array<bigint>", is_long())
+    return listing.withColumn("content", content).select(*listing.columns, "content.*")
 
-def rest_column(files: DataFrame) -> list[str]:
-    """The column that a selection must carry along; none if the files came from a table, where all are whole."""
-    return ["rest"] if "rest" in files.columns else []
+
+def upload_lines(files: DataFrame, kept: Sequence[str]) -> DataFrame | None:
+    """The ``record_no`` and ``line`` of every record of the long uploads, if there are any, next to ``kept``.
+
+    Spark's text reader splits the files and reads them once. A line's number is its place in its split plus the
+    lines of earlier splits. Only paths are fetched, one per ``LONG_FILE_BYTES`` at most.
+    """
+    long = materialize(files.where(is_long()).select(*dict.fromkeys([*kept, "modified_at", "location"])))
+    if long.isEmpty():
+        return None
+    readable = _where_readable(long)
+    paths = [f"{unquote(root_uri)}/{key}" for root_uri, key in readable.select("root_uri", "plain_key").collect()]
+    lines = materialize(
+        files.sparkSession.read.text(list(map(literal, paths)), lineSep="\n")
+        .where(r"value NOT IN ('', '\r')")
+        .selectExpr("_metadata.file_path", "_metadata.file_block_start", "value", "monotonically_increasing_id() place")
+    )
+    split = ["file_path", "file_block_start"]
+    through = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.expr("count(*) AS n_lines"), F.expr("min(place) AS first_place"))
+        .withColumn("shift", through - F.col("n_lines") - F.col("first_place"))
+        .join(readable, _decoded("file_path") == F.concat_ws("/", _decoded("root_uri"), "plain_key"))
+        .select(*split, "shift", *kept)
+    )
+    line = r"make_valid_utf8(regexp_replace(value, r'\r\z', '')) AS line"
+    numbered = attach(lines, splits, split, spread_by=["place"]).selectExpr(*kept, "place + shift AS record_no", line)
+    return numbered.where("record_no > 0")
 
 
-def line_blocks(files: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The non-empty ``lines`` in each range of the long files' rest, and the number of ``lines_before`` them.
+def _where_readable(long: DataFrame) -> DataFrame:
+    """Add the ``root_uri`` and ``plain_key`` under which Spark's text reader gets each file right.
 
-    A first pass only counts lines, so neither pass shuffles any text. The window sees one row per range.
+    A file with an unusual name is first copied to the shared folder. So is one that ends in a lone carriage return,
+    which would pass for part of a line ending.
     """
-    earlier = Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = cut_into_ranges(files.where("rest IS NOT NULL").select(*kept, "rest.*"), RANGE_BYTES, "first_byte")
-    counted = (
-        read_ranges(ranges)
-        .withColumn("n_lines", F.size(non_empty_lines("text")))
-        .drop("text")
-        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
+    last_byte = from_file(read_text, "string", "location.n_bytes - 1", "location.n_bytes")
+    long = materialize(long.withColumn("is_plain", F.col("object_key").rlike(_PLAIN_KEY) & (last_byte != "\r")))
+    folder = scratch_folder(long.sparkSession, "uploads")
+    renamed = long.where("NOT is_plain").withColumn("plain_key", F.sha2("object_key", 256))
+    copy_objects(renamed, folder, to_key="plain_key", suffix=b"\r\n")
+    return (
+        long.where("is_plain")
+        .selectExpr("*", "object_key AS plain_key", "location.root_uri")
+        .unionByName(renamed.withColumn("root_uri", F.lit(arrow_uri(long.sparkSession, folder))))
     )
-    return read_ranges(counted).select(*kept, "lines_before", non_empty_lines("text").alias("lines"))
 
 
-def _read_heads(
-    root_uri: str, read_head: Callable[[BinaryIO], bytes], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(root_uri)
-    for batch in batches:
-        for place, key in enumerate(batch["object_key"].to_pylist()):
-            with io.BufferedReader(store.open_input_file(f"{root}/{key}")) as file:
-                head, first_byte = pa.array([read_head(file).decode(errors="replace")]), pa.array([file.tell()])
-            yield batch.take([place]).append_column("head", head).append_column("first_byte", first_byte)
+def _decoded(uri: str) -> Column:
+    return F.expr(f"url_decode(replace(regexp_replace({uri}, '^[^/]*/+|/$', ''), '+', '%2B'))")
 
 
-def _upload_head(file: BinaryIO) -> bytes:
-    """The byte-order mark and blank lines, if the file starts with any, and its first other line."""
-    lines = [file.readline()]
-    line = lines[0].removeprefix(codecs.BOM_UTF8)
+def _read_upload(file: pa.NativeFile, head_only: bool) -> str:
+    """All of an upload, or the byte-order mark and blank lines that it may start with and its first other line."""
+    if not head_only:
+        return read_text(file, 0, file.size())
+    reader = io.BufferedReader(file)
+    line = reader.readline().removeprefix(codecs.BOM_UTF8)
     while line in (b"\n", b"\r\n"):
-        line = file.readline()
-        lines.append(line)
-    return b"".join(lines)
-
-
-def _report_head(file: BinaryIO) -> bytes:
-    """The first and last line of a report that this library wrote. Any other document must be taken whole."""
-    last_line = f"\n{CLOSE_LIST}\n".encode()
-    file.seek(-len(last_line), io.SEEK_END)
-    ends_as_written = file.read() == last_line
-    file.seek(0)
-    first_line = file.readline()
-    if ends_as_written and first_line.endswith(f"{OPEN_LIST}\n".encode()):
-        return first_line + last_line
-    return first_line + file.read()
+        line = reader.readline()
+    return read_text(file, 0, reader.tell())
+
+
+def _read_report(file: pa.NativeFile, head_only: bool) -> tuple[str, list[int]]:
+    """All of a report, or its head and cuts. JSON cannot be split blindly, so one pass follows its nesting."""
+    cuts: list[int] = []
+    for places, signs, depths in _outer_marks(file) if head_only else ():
+        if not cuts:
+            opens = places[(signs == ord("[")) & (depths == 2)].tolist()
+            cuts = [place for place in opens if _BEFORE_LIST.search(_preceding(file, place))][:1]
+        if cuts:
+            inside = places > cuts[0]
+            if ends := places[inside & (depths < 2)].tolist():
+                return read_text(file, 0, cuts[0] + 1) + read_text(file, ends[0], file.size()), [*cuts, ends[0]]
+            cuts += places[inside & (signs == ord(","))][-1:].tolist()
+    if cuts:
+        return read_text(file, 0, cuts[0] + 1), []
+    # What does not even start as an object is malformed, and its start shows that as well as all of it would.
+    start = read_text(file, 0, min(file.size(), _NAME_BYTES))
+    return (start if head_only and start.lstrip()[:1] not in "{" else read_text(file, 0, file.size())), []
+
+
+def _preceding(file: pa.NativeFile, place: int) -> bytes:
+    return file.read_at(min(place, _NAME_BYTES), max(place - _NAME_BYTES, 0))
+
+
+def _outer_marks(file: pa.NativeFile) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per range: the place, byte and following depth of the brackets and commas outside strings, down to depth 2."""
+    start = quotes = depth = 0
+    while start < file.size():
+        block = file.read_at(RANGE_BYTES, start).replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
+        data = np.frombuffer(block, np.uint8)
+        places = np.flatnonzero(_IS_MARK.take(data))
+        is_quote = data[places] == ord('"')
+        places = places[~is_quote & ((quotes + is_quote.cumsum()) % 2 == 0)]
+        steps = _NESTING[data[places]]
+        depths = depth + steps.cumsum()
+        yield start + places[depths <= 2], data[places[depths <= 2]], depths[depths <= 2]
+        # A last backslash escapes the first byte of the next range.
+        start, quotes, depth = start + len(block) + block.endswith(b"\\"), quotes + is_quote.sum(), depth + steps.sum()

@@ -1,51 +1,32 @@
-"""List the files of the object store, and read them whole or in ranges of lines."""
+"""List the files of the object store and read their bytes, both on the executors.
 
-import io
-from collections.abc import Iterator
+An upload may have any name and any length. Spark's file sources skip empty files and names that start with a
+dot or an underscore, so the listing decides which files there are.
+"""
+
+from collections.abc import Callable, Iterator
 from functools import cache, partial
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from stayline.functions import Expression, as_column
-from stayline.session import task_count
-from stayline.sources.paths import arrow_uri, qualified
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-LISTING = "object_key string, modified_at timestamp_ntz, n_bytes bigint"
-
-
-def read_objects(
-    spark: SparkSession, root: str, pattern: str, text_column: str, stream: DataStreamReader | None = None
-) -> DataFrame:
-    """The ``LISTING`` and text of each non-empty file in or below the paths under ``root`` that match a glob.
+from stayline.session import materialize, task_count
+from stayline.sources.paths import arrow_uri
 
-    A file is opened only if its text is used and it passes any filter on ``n_bytes``. Bytes that are not
-    UTF-8 become replacement characters, so one broken upload cannot fail a load.
-    """
-    files = (
-        (stream or spark.read)
-        .format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("recursiveFileLookup", "true")
-        .load(f"{root}/{pattern}")
-    )
-    return files.select(
-        F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("object_key"),
-        F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at"),
-        F.col("length").alias("n_bytes"),
-        F.expr(f"make_valid_utf8(string(content)) AS {text_column}"),
-    )
+# What writers leave next to the data: marks of success, checksums and files that are not finished yet.
+_MARKER = r"(?s)/(_SUCCESS|\.[^/]*\.(crc|part)|_temporary/[0-9]+/.*)\z"
 
 
-def list_objects(spark: SparkSession, root: str, folder: str, client: str | None = None) -> DataFrame:
-    """The ``LISTING`` of the files in or below ``{client}/{folder}``, for one client or all.
+def list_files(spark: SparkSession, root: str, folder: str = "", client: str | None = None) -> DataFrame:
+    """``object_key``, ``modified_at`` and ``location`` of all files in or below ``{client}/{folder}``.
 
-    The executors list the clients' folders side by side. Unlike Spark's file source, they see empty files too.
+    The clients' folders are listed side by side and once, and their files are then dealt over the cluster.
+    A ``location`` holds the store's ``root_uri`` and the file's ``n_bytes``.
     """
     root_uri, start = arrow_uri(spark, root), spark.range(1, numPartitions=1)
     if client is None:
@@ -53,61 +34,100 @@ def list_objects(spark: SparkSession, root: str, folder: str, client: str | None
         clients = clients.repartition(task_count(spark), "client")
     else:
         clients = start.select(F.lit(client).alias("client"))
-    return clients.mapInArrow(partial(_list_files, root_uri, folder), LISTING)
+    listing = clients.mapInArrow(
+        partial(_list_below, root_uri, folder), "object_key string, modified_at timestamp_ntz, n_bytes bigint"
+    )
+    dealt = materialize(listing.repartition(task_count(spark), "object_key"))
+    return dealt.select("object_key", "modified_at", location(root_uri))
+
+
+def list_objects(spark: SparkSession, root: str, folder: str, client: str | None = None) -> DataFrame:
+    """``list_files`` without the markers of writers."""
+    return list_files(spark, root, folder, client).where(~is_marker())
+
+
+def is_marker() -> Column:
+    """Whether ``object_key`` names something that a writer left next to the data."""
+    return F.col("object_key").rlike(_MARKER)
+
 
+def location(root_uri: str) -> Column:
+    """The ``location`` of a file of ``n_bytes`` in the given store."""
+    return F.struct(F.lit(root_uri).alias("root_uri"), "n_bytes").alias("location")
 
-def cut_into_ranges(files: DataFrame, range_bytes: int, first_byte: Expression = "0") -> DataFrame:
-    """Repeat each row of a file of ``n_bytes`` for every range of it, from ``start`` up to ``end``."""
-    starts = F.sequence(as_column(first_byte), F.col("n_bytes"), F.lit(range_bytes))
-    return files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + range_bytes)
 
+def is_stored(files: DataFrame) -> bool:
+    """Whether the rows stand for files in a store rather than for the rows of a table."""
+    return "location" in files.columns
 
-def read_ranges(ranges: DataFrame) -> DataFrame:
-    """Add the ``text`` of the lines that begin in each range of the file ``object_key`` under ``root_uri``.
 
-    The ranges are dealt over the cluster, so a file of any length is read by many tasks.
+def upload_bytes(raw_files: DataFrame) -> Column:
+    """The ``n_bytes`` of each upload, without opening a stored one."""
+    return F.expr("location.n_bytes" if is_stored(raw_files) else "bigint(octet_length(csv_text))").alias("n_bytes")
+
+
+def open_listed(store: fs.FileSystem, path: str, n_bytes: int) -> pa.NativeFile:
+    """Open a file, unless it no longer has the length that it was listed with."""
+    file = store.open_input_file(path)
+    if file.size() != n_bytes:
+        file.close()
+        raise OSError(f"{path} was replaced while it was being read")
+    return file
+
+
+def from_file(read: Callable[..., object], returns: str, *arguments: Expression) -> Column:
+    """What ``read`` makes of the open file at each row's ``object_key`` and ``location``, and of its ``arguments``.
+
+    As this is a column, a file is opened only if the column is used and its row has passed all filters.
+    """
+    result_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        open_store = cache(fs.FileSystem.from_uri)
+        for columns in batches:
+            for key, place, *values in zip(*(column.to_pylist() for column in columns)):
+                store, root = open_store(place["root_uri"])
+                with open_listed(store, f"{root}/{key}", place["n_bytes"]) as file:
+                    yield pa.array([read(file, *values)], result_type)
+
+    return F.arrow_udf(over_batches, returns)("object_key", "location", *map(as_column, arguments))
+
+
+def read_text(file: pa.NativeFile, start: int, end: int) -> str:
+    """Some bytes of a file. Those that are not UTF-8 become replacement characters, so they cannot fail a load."""
+    return file.read_at(end - start, start).decode(errors="replace")
+
+
+def between_cuts(files: DataFrame, gap: int = 0) -> DataFrame:
+    """One row per ``piece_no`` of each file, with the ``text`` between two of its ``cuts``.
+
+    A piece starts ``gap`` bytes after its cut. The pieces are dealt over the cluster before they are read.
     """
-    spread = ranges.repartition(task_count(ranges.sparkSession), "object_key", "start")
-    return spread.mapInArrow(_read_ranges, ranges.withColumn("text", F.lit("")).schema)
+    pieces = "transform(slice(cuts, 2, size(cuts)), (end, place) -> struct(cuts[place] AS start, end))"
+    return (
+        files.selectExpr("* EXCEPT (cuts)", f"posexplode({pieces}) AS (piece_no, piece)")
+        .repartition(task_count(files.sparkSession), "object_key", "piece_no")
+        .withColumn("text", from_file(read_text, "string", f"piece.start + {gap}", "piece.end"))
+        .drop("piece")
+    )
 
 
 def _list_clients(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for _ in batches:
-        names = [entry.base_name for entry in store.get_file_info(fs.FileSelector(root)) if not entry.is_file]
-        yield pa.record_batch({"client": pa.array(names, pa.string())})
+        entries = store.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        yield pa.record_batch({"client": pa.array([each.base_name for each in entries if not each.is_file], "string")})
 
 
-def _list_files(root_uri: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_below(root_uri: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for client in (client for batch in batches for client in batch["client"].to_pylist()):
-        below = fs.FileSelector(f"{root}/{client}/{folder}", allow_not_found=True, recursive=True)
-        by_key = {entry.path.removeprefix(f"{root}/"): entry for entry in store.get_file_info(below) if entry.is_file}
-        # As in Spark's readers, names that start with a dot or an underscore are markers, not data.
-        files = [
-            {"object_key": key, "modified_at": entry.mtime.replace(tzinfo=None), "n_bytes": entry.size}
-            for key, entry in by_key.items()
-            if "/." not in key and "/_" not in key
-        ]
-        if files:
-            yield pa.RecordBatch.from_pylist(files)
-
-
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    open_store = cache(fs.FileSystem.from_uri)
-    for batch in batches:
-        for place, part in enumerate(batch.select(["root_uri", "object_key", "n_bytes", "start", "end"]).to_pylist()):
-            store, root = open_store(part["root_uri"])
-            with io.BufferedReader(store.open_input_file(f"{root}/{part['object_key']}")) as file:
-                if file.raw.size() != part["n_bytes"]:
-                    raise OSError(f"{part['object_key']} was replaced while it was being read")
-                lines = _lines_beginning_in(file, part["start"], part["end"])
-            yield batch.take([place]).append_column("text", pa.array([lines.decode(errors="replace")]))
-
-
-def _lines_beginning_in(file: BinaryIO, start: int, end: int) -> bytes:
-    if start:
-        file.seek(start - 1)
-        file.readline()
-    remaining = end - file.tell()
-    return file.read(remaining - 1) + file.readline() if remaining > 0 else b""
+        below = fs.FileSelector(f"{root}/{client}/{folder}".rstrip("/"), allow_not_found=True, recursive=True)
+        if files := [entry for entry in store.get_file_info(below) if entry.is_file]:
+            yield pa.record_batch(
+                {
+                    "object_key": [file.path.removeprefix(f"{root}/") for file in files],
+                    "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
+                    "n_bytes": [file.size for file in files],
+                }
+            )

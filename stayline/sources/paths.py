@@ -37,3 +37,9 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
     file_system, location = _locate(spark, pattern)
     return bool(file_system.globStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)

@@ -4,16 +4,18 @@ Older documents span many lines and lack some fields, which read as null. Empty,
 files are told apart but never fail a job.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.dates import parse_report_date
 from stayline.functions.evaluation import once
 from stayline.functions.json_text import is_empty_document, parse_document, whole_document
 from stayline.functions.keys import key_basename, key_client
-from stayline.functions.report_lines import CLOSE_LIST, parse_entry
+from stayline.operators.skew import Lookup
 from stayline.schemas import REPORT_SECTIONS, ddl
-from stayline.sources import long_files
+from stayline.session import materialize
+from stayline.sources.long_files import is_long
+from stayline.sources.objects import between_cuts, is_stored
 from stayline.sources.tables import read_files
 
 
@@ -26,14 +28,13 @@ def parse_reports(report_files: DataFrame, *sections: str) -> DataFrame:
     as a long file's entries are not in its row.
     """
     schema = ddl({name: REPORT_SECTIONS[name] for name in ("meta", *sections)})
-    unread = F.when(~F.col("object_key").endswith(".json"), "skipped").when(
-        is_empty_document("json_text"), "empty"
-    )
+    unread = F.when(~F.col("object_key").endswith(".json"), "skipped").when(is_empty_document("json_text"), "empty")
     parsed = once(F.when(F.isnull("unread"), parse_document("json_text", schema)))
-    rest = long_files.rest_column(report_files)
+    in_store = store_columns(report_files)
     return (
-        report_files.withColumn("unread", unread)
-        .select("object_key", "modified_at", *rest, "unread", parsed.alias("parsed"))
+        (_with_long_lists_checked(report_files, schema) if in_store else report_files)
+        .withColumn("unread", unread)
+        .select("object_key", "modified_at", *in_store, "unread", parsed.alias("parsed"))
         .withColumn("report", whole_document("parsed"))
         .select(
             "object_key",
@@ -43,7 +44,7 @@ def parse_reports(report_files: DataFrame, *sections: str) -> DataFrame:
             F.expr("coalesce(unread, if(report IS NULL, 'malformed', 'loaded')) AS load_status"),
             parse_report_date("report.meta.snapshot_date").alias("report_date"),
             "report.*",
-            *rest,
+            *in_store,
         )
     )
 
@@ -58,15 +59,44 @@ def read_reports(spark: SparkSession, data_dir: str, *sections: str) -> DataFram
     return readable_reports(read_files(spark, data_dir, "report_files"), *sections)
 
 
+def store_columns(reports: DataFrame) -> list[str]:
+    """The columns that a selection must carry along for ``watchlist_entries``; none for the rows of a table."""
+    return ["location", "cuts"] if is_stored(reports) else []
+
+
 def watchlist_entries(reports: DataFrame, *report_columns: str) -> DataFrame:
     """One row per stored watchlist entry, with its place ``entry_no`` from 1."""
     kept = ("object_key", *report_columns)
     entries = reports.select(*kept, F.posexplode("watchlist").alias("place", "entry"))
-    if long_files.rest_column(reports):
-        lines = long_files.line_blocks(reports, kept).select("*", F.posexplode("lines").alias("place", "line"))
-        in_store = lines.where(F.col("line") != CLOSE_LIST).select(
-            *kept, F.expr("int(lines_before + place) AS place"), once(parse_entry("line")).alias("entry")
+    if is_stored(reports) and not (long := reports.where(is_long()).select(*kept, "location", "cuts")).isEmpty():
+        pieces = _parsed_pieces(long, f"watchlist {REPORT_SECTIONS['watchlist']}")
+        pieces = materialize(pieces.select(*kept, "piece_no", "piece.watchlist"))
+        through = F.sum("n_entries").over(Window.partitionBy("object_key").orderBy("piece_no"))
+        sizes = pieces.selectExpr("object_key", "piece_no", "size(watchlist) n_entries").withColumn("through", through)
+        in_store = (
+            pieces.join(Lookup.of(sizes).hinted(), ["object_key", "piece_no"])
+            .selectExpr(*kept, "through - n_entries AS earlier", "posexplode(watchlist) AS (place, entry)")
+            .withColumn("place", F.expr("int(earlier + place)"))
         )
         # A caller may have narrowed the watchlist to the fields that it needs.
         entries = entries.unionByName(in_store.to(entries.schema.toNullable()))
     return entries.selectExpr(*kept, "place + 1 AS entry_no", "entry.*")
+
+
+def _with_long_lists_checked(report_files: DataFrame, schema: str) -> DataFrame:
+    """The same files, but a long report with a fault anywhere in its watchlist has a malformed head too."""
+    long = materialize(report_files.where(is_long()))
+    if long.isEmpty():
+        return report_files
+    pieces = _parsed_pieces(long.selectExpr("object_key", "location", "cuts", "size(cuts) > 2 AS has_commas"), schema)
+    broken = pieces.where(r"piece IS NULL OR has_commas AND text NOT RLIKE r'\S'").select("object_key").distinct()
+    checked = long.join(materialize(broken).withColumn("is_broken", F.lit(True)), "object_key", "left")
+    heads = checked.withColumn("json_text", F.expr("if(is_broken, '{', json_text)")).drop("is_broken")
+    return report_files.where(~is_long()).unionByName(heads)
+
+
+def _parsed_pieces(long: DataFrame, schema: str) -> DataFrame:
+    """Each stretch between two ``cuts``, parsed as the ``piece`` that holds only those entries; null if broken."""
+    document = F.concat(F.lit('{"watchlist":['), "text", F.lit("]}"))
+    parsed = between_cuts(long, gap=1).withColumn("parsed", once(parse_document(document, schema)))
+    return parsed.withColumn("piece", whole_document("parsed"))

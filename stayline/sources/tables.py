@@ -12,27 +12,29 @@ from stayline.functions.keys import PAYLOAD_FOLDER, RAW_FOLDER
 from stayline.schemas import TABLES, require_member_columns
 from stayline.session import empty_table
 from stayline.sources.access_config import ACCESS_CONFIG_KEY, read_access_config
-from stayline.sources.long_files import cut_to_heads
-from stayline.sources.objects import list_objects, read_objects
+from stayline.sources.long_files import with_report_text, with_upload_text
+from stayline.sources.objects import list_objects
 from stayline.sources.paths import exists, literal
 
-# For each table of files: their folder inside a client's, and the column that holds their text.
-_OBJECT_TABLES = {"raw_files": (RAW_FOLDER, "csv_text"), "report_files": (PAYLOAD_FOLDER, "json_text")}
+# For each table of files: their folder inside a client's, and what adds their text to a listing.
+_OBJECT_TABLES = {"raw_files": (RAW_FOLDER, with_upload_text), "report_files": (PAYLOAD_FOLDER, with_report_text)}
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds that table as Parquet."""
+    return exists(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read one table with its declared schema. An absent table is an error, or empty if ``missing_ok``."""
-    path = f"{data_dir}/{name}.parquet"
-    if not exists(spark, path):
+    if not has_table(spark, data_dir, name):
         if name in _OBJECT_TABLES:
-            folder, text_column = _OBJECT_TABLES[name]
-            files = read_objects(spark, data_dir, f"*/{folder}", text_column).drop("n_bytes")
-            return files.unionByName(_empty_files(spark, data_dir, name))
+            return read_files(spark, data_dir, name)
         if name == "portal_users":
             return read_access_config(spark, f"{data_dir}/{ACCESS_CONFIG_KEY}")
         if missing_ok:
             return empty_table(spark, TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,27 +44,17 @@ def read_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, data_dir: str, name: str, client: str | None = None) -> DataFrame:
-    """Read ``raw_files`` or ``report_files`` in order to parse them. Jobs that copy the text use ``read_table``.
+    """Read ``raw_files`` or ``report_files``; with ``client``, no other client's folder is listed or opened.
 
-    In an object store, files may then have any length; see ``stayline.sources.long_files``. With ``client``,
-    the other clients' folders are neither listed nor opened.
+    Files of an object store also have a ``location``, and may have any length; see ``stayline.sources.long_files``.
     """
-    if exists(spark, f"{data_dir}/{name}.parquet"):
+    if has_table(spark, data_dir, name):
         files = read_table(spark, data_dir, name)
         return files if client is None else files.where(F.col("object_key").startswith(f"{client}/"))
-    folder, text_column = _OBJECT_TABLES[name]
-    pattern = f"{'*' if client is None else literal(client)}/{folder}"
-    if client is not None and not exists(spark, f"{data_dir}/{pattern}"):
-        return empty_table(spark, TABLES[name])
-    files = cut_to_heads(read_objects(spark, data_dir, pattern, text_column), data_dir, text_column)
-    return files.unionByName(_empty_files(spark, data_dir, name, client), allowMissingColumns=True)
-
-
-def _empty_files(spark: SparkSession, root: str, name: str, client: str | None = None) -> DataFrame:
-    """Spark's file source yields no row for an empty file, which must be logged and answered like any other."""
-    folder, text_column = _OBJECT_TABLES[name]
-    empty = list_objects(spark, root, folder, client).where("n_bytes = 0")
-    return empty.select("object_key", "modified_at", F.lit("").alias(text_column))
+    if not exists(spark, literal(data_dir)):
+        raise FileNotFoundError(f"there is no data folder {data_dir}")
+    folder, with_text = _OBJECT_TABLES[name]
+    return with_text(list_objects(spark, data_dir, folder, client))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -71,14 +63,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as files are added to it.
+    """Follow a Parquet table as files are added to it.
 
     A batch takes all files that have arrived, or the oldest ``files_per_batch`` of them, which lets a long
     backlog be worked off in steps if its files were written in order of arrival.
     """
     reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-    if name in _OBJECT_TABLES and not exists(spark, f"{data_dir}/{name}.parquet"):
-        folder, text_column = _OBJECT_TABLES[name]
-        return cut_to_heads(read_objects(spark, data_dir, f"*/{folder}", text_column, reader), data_dir, text_column)
     # The braces make the path a glob, the only form in which a stream accepts a single file too.
     return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

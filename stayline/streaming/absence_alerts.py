@@ -12,6 +12,7 @@ from stayline.sinks.tables import write_table
 from stayline.streaming.base import StreamJob
 
 _ALERT_KEY = [*MEMBER_KEY, "last_visit_at"]
+_ALERT_AT = f"last_visit_at + INTERVAL {WINDOW_DAYS} DAYS AS alert_at"
 _KEY = "client_id string, member_id string, last_visit_at timestamp_ntz"
 
 
@@ -67,7 +68,7 @@ class AbsenceAlerts(StreamJob):
             .withColumn("returned_at", F.lead("first_visit_at").over(in_order))
             .selectExpr(
                 "*",
-                f"last_visit_at + INTERVAL {WINDOW_DAYS} DAYS AS alert_at",
+                _ALERT_AT,
                 f"alerted_before OR alert_at < least(returned_at, {moment(clock)}) AS alerted",
                 f"coalesce(returned_at <= {moment(clock)}, false) AS settled",
             )
@@ -89,3 +90,9 @@ class AbsenceAlerts(StreamJob):
         recent = self._open.read_batches(steps[-1:]).where("alerted").select(*_ALERT_KEY, "returned_at")
         returns = self._returns.read_batches(steps).drop("batch_no").unionByName(recent)
         return self._alerts.read_batches(steps).drop("batch_no").join(returns, _ALERT_KEY, "left")
+
+    def alerts_due(self, until: datetime) -> DataFrame:
+        """The alerts before ``until`` as they would be after a ``close``, without storing anything."""
+        waiting = self._open.read_last().where("NOT alerted").selectExpr(*_ALERT_KEY, _ALERT_AT, "returned_at")
+        due = waiting.where("returned_at IS NULL OR alert_at < returned_at")
+        return self.alerts().unionByName(due).where(f"alert_at < {moment(until)}")

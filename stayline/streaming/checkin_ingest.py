@@ -8,6 +8,7 @@ from stayline.operators.attendance import IS_ON_TIME, VISIT_KEY
 from stayline.operators.skew import sieve
 from stayline.schemas import TABLES
 from stayline.session import run_together
+from stayline.sinks.batches import KeyHistory
 from stayline.sinks.tables import write_table
 from stayline.streaming.base import StreamJob
 
@@ -56,11 +57,11 @@ class CheckinIngest(StreamJob):
     def _new_visits(self, batch: DataFrame, batch_no: int) -> DataFrame:
         valid = batch.where("fault IS NULL").withColumn("visit_month", month_start("checkin_at"))
         arrivals = valid.groupBy(*VISIT_KEY, "visit_month").agg(F.expr("min(received_at) AS received_at"))
-        earlier = self._visits.batches(before=batch_no)
-        if not earlier:
+        if batch_no == 0:
             return arrivals
         (months,) = valid.select(F.collect_set("visit_month")).first()
-        stored = self._visits.read_batches(earlier).where(F.col("visit_month").isin(months))
+        earlier = KeyHistory(self._visits, ["visit_month", *VISIT_KEY]).read(before=batch_no)
+        stored = earlier.where(F.col("visit_month").isin(months))
         return arrivals.join(sieve(stored, valid, VISIT_KEY), [*VISIT_KEY, "visit_month"], "left_anti")
 
     def visits(self) -> DataFrame:

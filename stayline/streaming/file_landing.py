@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.jobs.member_store import MemberStore
 from stayline.operators.uploads import as_uploads
-from stayline.streaming.base import StreamJob
+from stayline.streaming.arriving_files import FileStreamJob
 
 
-class FileLanding(StreamJob):
+class FileLanding(FileStreamJob):
     """Screen, validate and load every file of a ``raw_files`` stream into ``store``."""
 
+    source = "raw_files"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.store = MemberStore(spark, folder)

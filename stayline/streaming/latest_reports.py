@@ -6,31 +6,34 @@ from pyspark.sql import functions as F
 from stayline.operators.access import report_cards
 from stayline.operators.skew import latest
 from stayline.sinks.tables import write_table
-from stayline.sources.reports import readable_reports
-from stayline.streaming.base import StreamJob
+from stayline.sources.reports import parse_reports
+from stayline.streaming.arriving_files import FileStreamJob
 
 _CARDS = (
     "object_key string, client_id string, filename string, modified_at timestamp_ntz, report_name string, "
-    "snapshot_date string, total_members bigint, report_date date"
+    "snapshot_date string, total_members bigint, report_date date, load_status string"
 )
 
 
-class LatestReports(StreamJob):
+class LatestReports(FileStreamJob):
     """Upsert one card per readable document of a ``report_files`` stream; others are skipped."""
 
+    source = "report_files"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._cards = self._table("report_cards", _CARDS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return report_cards(readable_reports(stream))
+        return report_cards(parse_reports(stream), "load_status")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         write_table(batch, self._cards.folder(batch_no))
 
     def catalogue(self) -> DataFrame:
-        """One card per report; of a document that was delivered again, the most recently modified."""
-        return latest(self._cards.read(), ["object_key"], ["modified_at", "batch_no"]).drop("batch_no")
+        """One card per report. Of a document that was delivered again, only the most recently modified counts."""
+        cards = latest(self._cards.read(), ["object_key"], ["modified_at", "batch_no"])
+        return cards.where("coalesce(load_status = 'loaded', true)").drop("batch_no", "load_status")
 
     def newest(self) -> DataFrame:
         """Each client's number of reports and its newest by report date, in whatever order they arrived."""

@@ -29,7 +29,7 @@ class MemberScoring(StreamJob):
 
     def __init__(self, models: DataFrame, folder: str, settings: AuditSettings = DEFAULT_SETTINGS) -> None:
         super().__init__(models.sparkSession, folder)
-        self._models, self._settings = models, settings
+        self._models, self._settings = linear.prepared(models), settings
         self._watchlist = self._table("watchlist", f"{_ROW}, {_LISTED}")
         self._unscored = self._table("unscored", f"{_ROW}, reason string, unusable_features string")
         self._totals = self._table("tier_totals", _TOTALS)
