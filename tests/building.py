@@ -1,7 +1,8 @@
 """Build small input tables. Every client, member and figure in here is made up for the tests."""
 
+import os
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +49,18 @@ def write_files(root: Path, files: dict[str, str]) -> str:
     return str(root)
 
 
+def write_store(root: Path, data_dir: str) -> str:
+    """The same data with uploads and reports as the files of an object store."""
+    for name in TABLES:
+        if name in ("raw_files", "report_files"):
+            for key, modified_at, text in map(dict.values, stored_rows(data_dir, name)):
+                write_files(root, {key: text})
+                os.utime(root / key, (0, modified_at.replace(tzinfo=timezone.utc).timestamp()))
+        else:
+            write_tables(root, **{name: pq.read_table(f"{data_dir}/{name}.parquet")})
+    return str(root)
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -215,7 +215,7 @@ def _portal_requests() -> list[tuple]:
 
 
 def odd_tables() -> dict[str, list]:
-    """The rows of all twelve input tables."""
+    """The rows of all input tables."""
     noon = at("2026-05-01 12:00")
     return {
         "member_snapshots": _members(),
@@ -226,6 +226,7 @@ def odd_tables() -> dict[str, list]:
             linear_model("gone"),
         ],
         "boosted_trees": _trees(),
+        "public_holidays": [(date(2026, 5, day), None) for day in (2, 4, 4, 5, 6, 7, 8, 11)],
         "raw_files": _raw_files(),
         "report_files": _report_files(),
         "checkins": _checkins(),

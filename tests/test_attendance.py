@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from stayline.jobs import backfill
+from stayline.operators.features import feature_history, history_known_on
 from stayline.operators.triggers import member_months
 from stayline.plans.attendance import queries
 from stayline.plans.uploads.queries import member_csv_ingest, required_columns_check
 from stayline.schemas import MEMBER_COLUMNS
 from stayline.sinks.member_files import write_member_files
 from stayline.sources.tables import read_tables
-from tests.building import frame, member, rows_of, write_tables
+from tests.building import at, frame, member, rows_of, write_tables
 from tests.comparing import assert_same_rows, expected
 from tests.stopping import stop_before_writing
 
@@ -27,9 +28,9 @@ def test_exported_member_files_load_back_exactly(spark, sample_data, output):
 def test_a_large_client_gets_several_files_and_a_smaller_rerun_leaves_no_stale_row(spark, output):
     odd = member(0, member_id=' a, "b" é', velocity=0.0001, membership_fee=2.5e7, age=None)
     members = frame(spark, "member_snapshots", [odd, *map(member, range(1, 50))]).select("client_id", *MEMBER_COLUMNS)
-    for rows in (members, members.where("age IS NULL")):
+    for rows, n_files in ((members, 5), (members.where("age IS NULL"), 6), (members.limit(0), 6)):
         write_member_files(rows, output, "members", members_per_file=10)
-        assert rows_of(required_columns_check(spark, output), "accepted") == [(True,)] * 5
+        assert rows_of(required_columns_check(spark, output), "accepted") == [(True,)] * n_files
         assert rows_of(member_csv_ingest(spark, output), *members.columns) == rows_of(rows)
 
 
@@ -52,6 +53,17 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_months(spark, small_data,
     assert computed == [date(2026, 3, 1), date(2026, 4, 1), date(2026, 5, 1)]
 
 
+def test_training_labels_know_nothing_that_arrived_after_the_scored_day(spark):
+    days, visit = [date(2026, 4, 1), date(2026, 5, 1)], at("2026-04-30 18:00")
+    checkins = frame(spark, "checkins", [("ash", "prompt", visit, visit), ("ash", "late", visit, at("2026-05-01"))])
+    joined = {"record_id": 1, "client_id": "ash", "joined_on": date(2025, 1, 1), "exported_at": at("2025-01-01")}
+    records = frame(spark, "memberships", [joined | {"member_id": name} for name in ("prompt", "late")])
+    history = feature_history(checkins, records, days)
+    assert rows_of(history.where("snapshot_date = '2026-04-01'"), "churned") == [(0,), (0,)]
+    known = history_known_on(history, checkins, days, days[-1])
+    assert rows_of(known, "snapshot_date", "member_id", "churned") == [(days[0], "late", 1), (days[0], "prompt", 0)]
+
+
 def test_signals_of_odd_members(spark, odd_data):
     months = member_months(
         *read_tables(spark, odd_data, "checkins", "memberships"), [date(2026, 4, 1), date(2026, 5, 1)]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from stayline.cli import build_parser, main
 from stayline.functions.keys import export_stem
@@ -94,7 +94,7 @@ def test_blank_and_nested_client_ids_get_their_own_reports(spark, tmp_path, outp
 
 
 def test_failed_reads_and_writes_fail_the_run(spark, odd_data, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no data folder"):
         queries.churn_audit_run(spark, str(tmp_path / "nowhere"))
     with pytest.raises(FileNotFoundError, match="ash/raw/absent.csv"):
         queries.churn_audit_run(spark, odd_data, client="ash", filename="absent.csv")
@@ -114,14 +114,13 @@ def test_the_newest_file_is_audited_unless_one_is_named(spark):
 def test_one_clients_audit_opens_no_other_clients_files(spark, tmp_path, odd_data):
     store = write_files(tmp_path, {"a[1]*/raw/x": "", "a[1]*/raw/y": "y", "a1/raw/x": "", "a[1]b/raw/y": "y"})
     uploads = read_files(spark, store, "raw_files", "a[1]*")
-    assert rows_of(uploads, "object_key") == [("a[1]*/raw/x",), ("a[1]*/raw/y",)] and len(uploads.inputFiles()) == 2
+    assert rows_of(uploads, "object_key", "csv_text") == [("a[1]*/raw/x", ""), ("a[1]*/raw/y", "y")]
     assert read_files(spark, store, "raw_files", "absent").count() == 0
     assert rows_of(read_files(spark, odd_data, "raw_files", "no_model"), "object_key") == [("no_model/raw/plain.csv",)]
 
 
 def test_an_export_in_several_long_files_is_audited_whole(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 1000)
-    monkeypatch.setattr(long_files, "RANGE_BYTES", 300)
     store = write_files(tmp_path / "store", {"chain/raw/a_part1.csv": as_csv(planted_members("chain", 50))})
     members = frame(spark, "member_snapshots", planted_members("chain", 120))
     write_member_files(members, store, export_stem(date(2026, 5, 1)), members_per_file=50)
@@ -129,6 +128,21 @@ def test_an_export_in_several_long_files_is_audited_whole(spark, tmp_path, outpu
     assert rows_of(queries.churn_audit_run(spark, store, output), "status", "total_members") == [("reported", 120)]
 
 
+def test_no_part_of_an_upload_is_reported_as_if_it_were_the_whole(spark, tmp_path):
+    good, old, new = as_csv(planted_members("any", 80)), at("2026-01-01"), at("2026-02-01")
+    files = [
+        ("undeclared/raw/derived_members_01052026_part1.csv", old, good),
+        ("undeclared/raw/derived_members_01052026_part2.csv", new, "member_id\n1\n"),
+        ("bad_part/raw/a_part1_of_2.csv", old, "member_id\n1\n"),
+        ("bad_part/raw/a_part2_of_2.csv", new, good),
+        ("lost_part/raw/a_part2_of_2.csv", new, good),
+    ]
+    runs = queries.churn_audit_run(spark, write_tables(tmp_path, raw_files=files))
+    assert rows_of(runs, "object_key", "status", "report_key") == sorted(
+        (key, "rejected", None) for key, modified_at, _ in files if modified_at == new
+    )
+
+
 def test_reports_from_stored_trees_hold_the_boosted_watchlist(spark, odd_data, output):
     main(["report_publish", "--data", odd_data, "--out", output, "--day", "2026-06-01", "--model", "Boosted_Trees"])
     listed = named_queries()["boosted_watchlist"](spark, odd_data).toArrow().sort_by("list_rank").to_pylist()

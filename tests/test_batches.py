@@ -1,7 +1,14 @@
 """Tables that change by numbered batches."""
 
+from datetime import date
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from stayline.sinks import batches
-from stayline.sinks.batches import BatchTable, UpsertTable
+from stayline.sinks.batches import BatchTable, KeyHistory, UpsertTable
+from stayline.sinks.tables import read_client, save_by_client
 from tests.building import rows_of
 
 
@@ -20,3 +27,26 @@ def test_upserts_act_like_a_dictionary_and_reading_stays_short(spark, output, mo
         assert rows_of(table.read(), "key", "note") == sorted(wanted.items())
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_no=6", "batch_no=7"}
     assert rows_of(table.read(among=spark.createDataFrame([(4,), (4,), (9,)], "key int"))) == [("f", 4)]
+
+
+def test_the_files_behind_a_history_stay_few_over_a_hundred_batches(spark, output):
+    history, finished = KeyHistory(BatchTable(spark, output, "key bigint"), ["key"]), set(range(100)) - {3, 70}
+    files_opened = []
+    for batch_no in range(100):
+        files_opened.append(len(history.read(before=batch_no).inputFiles()))
+        folder = Path(history.table.folder(batch_no))
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"key": [batch_no]}), folder / "part.parquet")
+        if batch_no in finished:
+            (folder / "_SUCCESS").touch()
+    assert max(files_opened[50:]) <= 14
+    assert sorted(key for (key,) in history.read(before=100).collect()) == sorted(finished)
+
+
+def test_one_client_is_found_in_days_that_were_written_with_different_bucket_counts(spark, output, session_conf):
+    rows = spark.range(200).selectExpr("string(id % 40) AS client_id", "id")
+    for day, buckets in ((1, "3"), (2, "16")):
+        session_conf("spark.stayline.clientBuckets", buckets)
+        save_by_client(rows, output, date(2026, 5, day))
+    assert len(list(Path(output).glob("run_date=2026-05-01/client_bucket=*"))) == 3
+    assert sorted(rows_of(read_client(spark, output, "7"), "id")) == sorted([(7,), (47,), (87,), (127,), (167,)] * 2)

@@ -57,3 +57,9 @@ def test_each_kind_of_champion_explains_the_planted_cause(spark, tmp_path):
     assert list(result.contributions[900]) == list(result.contributions[901])
     labelled = result.join(pd.DataFrame(rows).set_index("row_id").churned).dropna()
     assert area_under_curve(labelled.churn_probability, labelled.churned) > 0.95
+
+
+def test_champions_rank_the_sample_members_well(spark, sample_data):
+    scores = queries.champion_scores_explained(spark, sample_data).select("row_id", "churn_probability").toPandas()
+    labelled = scores.merge(pd.DataFrame(stored_rows(sample_data, "member_snapshots"))).query("churned in (0, 1)")
+    assert area_under_curve(labelled.churn_probability, labelled.churned) >= 0.78

@@ -1,38 +1,79 @@
-"""Files that are read in ranges give the same results as the same texts read whole."""
+"""Files that are parsed in pieces give the same results as the same texts read whole."""
+
+import json
+import random
+from pathlib import Path
 
 import pytest
 
 from stayline.plans.catalogue import named_queries
 from stayline.sources import long_files
 from stayline.sources.tables import read_files
-from tests.building import at, stored_rows, write_files, write_tables
+from tests.building import as_csv, at, member, rows_of, stored_rows, write_files, write_store, write_tables
 from tests.comparing import assert_same_rows, expected
+from tests.odd_rows import report
 
 QUERIES = named_queries()
+NOON = at("2026-05-01 12:00")
+
+
+@pytest.fixture
+def cut_small(monkeypatch, session_conf):
+    """Treat all but tiny files as long, and cut them into pieces of the given size."""
+
+    def cut(range_bytes: int, split_bytes: int = 100_000) -> None:
+        monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 100)
+        monkeypatch.setattr(long_files, "RANGE_BYTES", range_bytes)
+        session_conf("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        session_conf("spark.sql.files.openCostInBytes", "1")
+
+    return cut
 
 
 @pytest.mark.parametrize(
     "name", ["required_columns_check", "member_csv_ingest", "pending_upload_scoring", "upload_reconciliation"]
 )
-@pytest.mark.parametrize(("data", "range_bytes"), [("odd_data", 7), ("small_data", 1000)])
-def test_long_uploads(spark, request, tmp_path, monkeypatch, name, data, range_bytes):
-    monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 170)
-    monkeypatch.setattr(long_files, "RANGE_BYTES", range_bytes)
+@pytest.mark.parametrize(("data", "split_bytes"), [("odd_data", 2_000), ("small_data", 20_000)])
+def test_long_uploads(spark, request, tmp_path, cut_small, name, data, split_bytes):
+    cut_small(1_000, split_bytes)
     data_dir = request.getfixturevalue(data)
-    store = write_files(tmp_path, {row["object_key"]: row["csv_text"] for row in stored_rows(data_dir, "raw_files")})
-    others = ("uploads", "rights_requests", "linear_models")
-    write_tables(tmp_path, **{table: stored_rows(data_dir, table) for table in others})
-    assert_same_rows(QUERIES[name](spark, store).toArrow(), expected(name, data_dir))
+    assert_same_rows(QUERIES[name](spark, write_store(tmp_path, data_dir)).toArrow(), expected(name, data_dir))
+
 
+@pytest.mark.parametrize(
+    "name", ["stream_file_landing", "pii_file_gate", "upload_intake", "client_erasure", "retention_purge"]
+)
+def test_jobs_that_copy_or_land_long_files(spark, odd_data, tmp_path, cut_small, name):
+    cut_small(50)
+    assert_same_rows(QUERIES[name](spark, write_store(tmp_path, odd_data)).toArrow(), expected(name, odd_data))
 
-def test_long_uploads_land_from_a_stream(spark, odd_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 170)
-    monkeypatch.setattr(long_files, "RANGE_BYTES", 50)
-    files = [row for row in stored_rows(odd_data, "raw_files") if row["csv_text"]]
-    store = write_files(tmp_path / "store", {row["object_key"]: row["csv_text"] for row in files})
-    wanted = expected("stream_file_landing", write_tables(tmp_path / "table", raw_files=files))
-    landed = QUERIES["stream_file_landing"](spark, store).toArrow()
-    assert_same_rows(landed.drop_columns("uploaded_at"), wanted.drop_columns("uploaded_at"))
+
+@pytest.mark.parametrize("is_long", [False, True])
+def test_an_upload_may_have_any_name_and_any_ending(spark, tmp_path, cut_small, is_long):
+    if is_long:
+        cut_small(50)
+    text = as_csv([member(1), member(2)])
+    names = ["_members.csv", ".hidden.csv", "_old/a.csv", "a.csv.gz", "12:30.csv", "a [1]+%20{é}*.csv"]
+    files = {f"ash/raw/{name}": text for name in names} | {"_birch/raw/a.csv": text, "ash/raw/cr.csv": text[:-1] + "\r"}
+    table = write_tables(tmp_path / "table", raw_files=[(key, NOON, text) for key, text in files.items()])
+    loaded = QUERIES["member_csv_ingest"](spark, write_files(tmp_path / "a store+1", files)).toArrow()
+    assert loaded.num_rows == 15
+    assert_same_rows(loaded, expected("member_csv_ingest", table))
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"), [("upload_intake", "store"), ("pii_file_gate", "screened"), ("client_erasure", "cleaned")]
+)
+def test_copies_keep_every_byte_and_the_time_of_a_file(spark, odd_data, tmp_path, output, cut_small, name, folder):
+    cut_small(50)
+    store = write_store(tmp_path / "store", odd_data)
+    for filename, lines in (("short.csv", 1), ("long.csv", 99)):
+        Path(store, "ash/raw", filename).write_bytes(("member_id,fee\r\n" + "René,£45\r\n" * lines).encode("cp1252"))
+    QUERIES[name](spark, store, output)
+    for filename in ("short.csv", "long.csv"):
+        original, copy = Path(store, "ash/raw", filename), Path(output, folder, "ash/raw", filename)
+        assert copy.read_bytes() == original.read_bytes()
+        assert copy.stat().st_mtime_ns // 1000 == original.stat().st_mtime_ns // 1000
 
 
 @pytest.fixture(scope="module")
@@ -44,19 +85,38 @@ def published(spark, odd_data, tmp_path_factory) -> tuple[str, str]:
     cut_off = (store / "ash/payloads/results_01_03_2026.json").read_text(encoding="utf-8")[:-3]
     odd = {row["object_key"]: row["json_text"] for row in stored_rows(odd_data, "report_files")}
     write_files(store, odd | {"ash/payloads/cut.json": cut_off})
-    texts = [
-        (str(path.relative_to(store)), at("2026-05-01"), path.read_text(encoding="utf-8"))
-        for path in store.rglob("*.*")
-    ]
+    texts = [(str(path.relative_to(store)), NOON, path.read_text(encoding="utf-8")) for path in store.rglob("*.*")]
     return str(store), write_tables(tmp_path_factory.mktemp("table"), report_files=texts)
 
 
 @pytest.mark.parametrize(
     "name", ["dashboard_kpis", "dashboard_watchlist_table", "watchlist_changes", "report_documents_load"]
 )
-def test_long_reports(spark, published, monkeypatch, name):
-    monkeypatch.setattr(long_files, "LONG_FILE_BYTES", 100)
-    monkeypatch.setattr(long_files, "RANGE_BYTES", 700)
+def test_long_reports(spark, published, cut_small, name):
+    cut_small(700)
     store, data_dir = published
-    assert read_files(spark, store, "report_files").where("rest IS NOT NULL").count() == 4
+    assert read_files(spark, store, "report_files").where("size(cuts) > 3").count() >= 2
     assert_same_rows(QUERIES[name](spark, store).toArrow(), expected(name, data_dir))
+
+
+@pytest.mark.parametrize("range_bytes", [1, 37])
+def test_a_fault_anywhere_makes_a_report_malformed_at_any_length(spark, tmp_path, cut_small, range_bytes):
+    # The documents are corrupted on purpose, by one character each.
+    entries = ({"member_id": text, "membership_fee": 1.5} for text in ("a", '"],[', "\\", '\\"}', "é", '"watchlist":['))
+    whole = {"nested": {"watchlist": [1, 2]}, "watchlist": list(entries), "meta": report("01/05/2026")["meta"]}
+    draw, texts = random.Random(range_bytes), [json.dumps(whole), json.dumps(whole, indent=1, ensure_ascii=False)]
+    texts += [texts[0].replace("}, {", gap, 1) for gap in ("},, {", "} {")] + [texts[0].replace("}]", "},]")]
+    for text in texts[:2] * 60:
+        place = draw.randrange(len(text))
+        texts.append(text[:place] + draw.choice(["", *'",[]{}\\x']) + text[place + 1 :])
+    files = {f"ash/payloads/{number}.json": text for number, text in enumerate(texts)}
+    table = write_tables(tmp_path / "table", report_files=[(key, NOON, text) for key, text in files.items()])
+    store = write_files(tmp_path / "store", files)
+    cut_small(range_bytes)
+
+    loaded = rows_of(QUERIES["report_documents_load"](spark, store))
+    assert loaded == rows_of(QUERIES["report_documents_load"](spark, table))
+    status = {filename: load_status for _, _, filename, load_status, *_ in loaded}
+    assert [status[f"{number}.json"] for number in range(5)] == ["loaded"] * 2 + ["malformed"] * 3
+    for name in ("dashboard_kpis", "dashboard_watchlist_table"):
+        assert rows_of(QUERIES[name](spark, store)) == rows_of(QUERIES[name](spark, table))

@@ -9,9 +9,9 @@ from stayline.sinks import objects
 from tests.building import rows_of
 
 
-@pytest.mark.parametrize("range_bytes", [1, 5, 6, 1000])
-def test_lines_come_back_once_wherever_the_ranges_end(spark, output, monkeypatch, range_bytes):
-    monkeypatch.setattr(objects, "RANGE_BYTES", range_bytes)
+@pytest.mark.parametrize("pieces_per_batch", [1, 3, 1000])
+def test_lines_come_back_once_wherever_the_files_are_cut(spark, output, session_conf, pieces_per_batch):
+    session_conf("spark.sql.execution.arrow.maxRecordsPerBatch", str(pieces_per_batch))
     lines = ["first", "é — £", "x", "a line that is longer than several ranges", "last"]
     keys = ["Zoë's gym & spa/payloads/a.json", "_x:y%20/payloads/[b].json"]
     pieces = [(key, -place, f"{line}\n") for key in keys for place, line in enumerate(reversed(lines))]
@@ -20,7 +20,7 @@ def test_lines_come_back_once_wherever_the_ranges_end(spark, output, monkeypatch
     )
     assert all(Path(output, key).read_text(encoding="utf-8").splitlines() == lines for key in keys)
     wanted = sorted((key, line) for key in keys for line in lines)
-    assert sorted(rows_of(objects.read_back_lines(written, output))) == wanted
+    assert sorted(rows_of(objects.read_back_lines(written))) == wanted
 
 
 def test_a_file_that_changes_in_length_while_it_is_read_fails_the_job(spark, output):
@@ -28,4 +28,4 @@ def test_a_file_that_changes_in_length_while_it_is_read_fails_the_job(spark, out
     written = objects.write_objects(pieces, output)
     Path(output, "ash/raw/a").write_text("a newer version\n")
     with pytest.raises(PythonException, match="was replaced"):
-        objects.read_back_lines(written, output).collect()
+        objects.read_back_lines(written).collect()

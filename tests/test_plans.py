@@ -8,6 +8,7 @@ from stayline.jobs.audit import newest_files
 from stayline.models import linear
 from stayline.operators import drivers, skew
 from stayline.operators.screening import screen_files
+from stayline.plans.attendance import queries as attendance_queries
 from stayline.plans.catalogue import named_queries
 from stayline.sources.tables import read_tables
 from tests.comparing import assert_same_rows, expected
@@ -65,6 +66,8 @@ def test_generated_code_per_member_is_small_enough_to_be_compiled(spark, small_d
         "watchlist_changes",
         "raw_data_expiry",
         "client_erasure",
+        "retention_purge",
+        "breach_incident_report",
         "stream_upload_status",
     ],
 )
@@ -84,7 +87,15 @@ def test_picking_a_few_files_does_not_shuffle_their_text(spark, small_data, plan
     assert "Exchange hash" not in plan_of(newest_files(raw_files))
 
 
-@pytest.mark.parametrize("name", ["visit_velocity", "daypart_shift", "visit_frequency_decay"])
-def test_check_ins_are_shuffled_once(spark, sample_data, plan_of, monkeypatch, name):
-    monkeypatch.setattr(skew, "task_count", lambda spark: 4)
-    assert plan_of(QUERIES[name](spark, sample_data)).count("Exchange") == 1
+@pytest.mark.parametrize("name", ["visit_velocity", "daypart_shift", "visit_frequency_decay", "seasonal_attendance"])
+def test_check_ins_are_read_once(spark, small_data, monkeypatch, name):
+    (checkins,), rows_read = read_tables(spark, small_data, "checkins"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(attendance_queries, "read_table", lambda *_: checkins.mapInArrow(counting, checkins.schema))
+    QUERIES[name](spark, small_data).collect()
+    assert rows_read.value == checkins.count()

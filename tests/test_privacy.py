@@ -1,19 +1,25 @@
-"""Erasure, portability, rectification and retention."""
+"""Erasure, portability, rectification, retention and incidents."""
 
+import json
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from stayline.jobs import erasure
+from stayline.jobs import erasure, output_erasure
 from stayline.jobs.erasure import CLIENT_TABLES
+from stayline.jobs.member_store import MemberStore
 from stayline.jobs.portability import export_clients, read_export
 from stayline.jobs.rectification import MembershipTable
 from stayline.operators.rights import owner
+from stayline.plans.catalogue import named_queries
 from stayline.plans.privacy import queries
 from stayline.sinks import batches
 from stayline.sources.tables import read_table
-from tests.building import at, frame, member, rows_of, stored_rows
+from tests.building import at, frame, member, rows_of, stored_rows, write_files, write_tables
 from tests.comparing import assert_same_rows, expected
+from tests.odd_rows import odd_tables, report
 from tests.stopping import stop_before_writing
 
 
@@ -77,3 +83,121 @@ def test_only_due_raw_files_are_listed_for_deletion(spark, odd_data, output):
     schedule = queries.raw_data_expiry(spark, odd_data, output)
     listed = rows_of(spark.read.parquet(f"{output}/files_due_for_deletion"), "object_key")
     assert listed and listed == rows_of(schedule.where("is_due"), "object_key")
+
+
+def contents(folder: str) -> list[str]:
+    """Every row and every other file under a folder as text, each behind the folder that it lies in."""
+    found = []
+    for path in filter(Path.is_file, Path(folder).rglob("[!._]*.*")):
+        rows = pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else [path.read_bytes()]
+        found += [f"/{path.parent.relative_to(folder)}/ {row}" for row in rows]
+    return sorted(found)
+
+
+def test_no_row_or_file_of_an_erased_client_remains_in_any_output(spark, tmp_path, output):
+    def is_of_ash(content: str) -> bool:
+        return any(sign in content for sign in ("'ash'", "'ash/", "/ash/", "owner=ash/"))
+
+    asked, earlier, jobs = at("2026-05-01"), f"{tmp_path}/earlier runs", named_queries()
+    requests = [(1, "ash", "export", asked), (2, "birch", "export", asked), (3, "ash", "erasure", asked, asked)]
+    data_dir = write_tables(tmp_path / "data", **odd_tables() | {"rights_requests": requests})
+    names = "score_members_linear member_csv_ingest feature_history_backfill portable_export report_publish"
+    for name in [*names.split(), "upload_intake", "member_csv_ingest", "membership_rectification", "model_benchmarks"]:
+        jobs[name](spark, data_dir, earlier)
+    for day in (date(2026, 5, 31), date(2026, 6, 1)):
+        listed = jobs["watchlist_with_drivers"](spark, data_dir, earlier, day).where("client_id = 'ash'").count()
+    read_table(spark, data_dir, "boosted_trees").write.parquet(f"{earlier}/models/boosted_trees.parquet")
+    before = contents(earlier)
+    write_files(Path(earlier), {"a_stream/progress/state/0": "ash"})
+
+    with stop_before_writing(output_erasure, "watchlists"):
+        queries.derived_output_erasure(spark, data_dir, [earlier], output)
+    result = queries.derived_output_erasure(spark, data_dir, [earlier], output)
+    totals = {name: counts for name, *counts in rows_of(result)}
+    cleaned = f"{output}/cleaned_outputs/earlier runs"
+    assert contents(earlier) == before
+    assert contents(cleaned) == [content for content in before if not is_of_ash(content)]
+    assert {name: clients for name, (_, clients, _) in totals.items()} == dict.fromkeys(
+        ["exports", "feature_history", "members", "scores", "watchlists"], 1
+    )
+    assert totals["watchlists"][0] == 2 * listed
+    kept_members = MemberStore(spark, earlier).members().where("client_id <> 'ash'")
+    assert rows_of(MemberStore(spark, cleaned).members()) == rows_of(kept_members) != []
+    assert rows_of(spark.read.parquet(f"{output}/files_left_out/earlier runs")) == [("a_stream/progress/state/0",)]
+    assert set(rows_of(spark.read.parquet(f"{output}/output_erasure_confirmations"), "client_id")) == {("ash",)}
+    again = queries.derived_output_erasure(spark, data_dir, [cleaned], f"{tmp_path}/again")
+    assert rows_of(again) == [(name, 0, 0, kept) for name, (_, _, kept) in totals.items()]
+
+
+def test_outputs_are_not_cleaned_into_themselves(spark, odd_data, tmp_path):
+    with pytest.raises(ValueError, match="own input"):
+        queries.derived_output_erasure(spark, odd_data, [str(tmp_path)], f"{tmp_path}/inside")
+
+
+def test_the_purge_drops_exactly_what_is_due(spark, tmp_path, output):
+    old, recent, start = at("2026-05-02 23:59"), at("2026-05-03 00:00"), date(2025, 1, 1)
+    agreements = [
+        ("audited", "audit", start),
+        ("audited_again", "audit", start),
+        ("ended", "ongoing", start, date(2026, 5, 2)),
+        ("ending", "ongoing", start, date(2026, 5, 3)),
+        ("retained", "ongoing", start, start, date(2026, 6, 2)),
+        ("running", "ongoing", start, None, start),
+    ]
+    clients = [client for client, *_ in agreements] + ["unknown"]
+    document = json.dumps({"model": {"winner": "A", "all_models": {"A": {"cv_recall": 0.5, "test_recall": 0.25}}}})
+    tables = dict.fromkeys(CLIENT_TABLES, []) | {
+        "checkins": [(client, "m", None, received_at) for client in clients for received_at in (old, old, recent)],
+        "member_snapshots": [member(row_id, client) for row_id, client in enumerate(clients)],
+        "report_files": [(f"{client}/payloads/a.json", old, document) for client in clients]
+        + [("audited/payloads/b.JSON", recent, ""), ("audited_again/payloads/b.json", recent, "")],
+    }
+    data_dir = write_tables(tmp_path / "data", engagements=agreements, **tables)
+    for _ in range(2):
+        assert rows_of(queries.retention_purge(spark, data_dir, output).where("rows_expired > 0")) == [
+            ("audited", "checkins", 2, 1),
+            ("audited", "member_snapshots", 1, 0),
+            ("audited_again", "checkins", 2, 1),
+            ("ended", "checkins", 3, 0),
+            ("ended", "member_snapshots", 1, 0),
+            ("ended", "report_files", 1, 0),
+        ]
+    assert read_table(spark, f"{output}/retained", "checkins").count() == 14
+    statistics = spark.read.parquet(f"{output}/expired_model_benchmarks")
+    assert rows_of(statistics) == [("unknown", "A", 1, 1, 1, 0.5, 0.25, 0.25, date(2026, 6, 1))]
+
+
+def test_the_purged_uploads_are_those_that_the_schedule_lists_as_due(spark, sample_data, output):
+    queries.retention_purge(spark, sample_data, output)
+    not_due = queries.raw_data_expiry(spark, sample_data).where("NOT is_due")
+    assert rows_of(read_table(spark, f"{output}/retained", "raw_files"), "object_key") == rows_of(not_due, "object_key")
+
+
+def test_an_incident_report_counts_what_was_shown_and_holds_one_client(spark, tmp_path, output):
+    start, later, end = at("2026-03-01"), at("2026-03-02"), at("2026-03-03 08:00")
+    lists = {"ash/payloads/a.json": [7, "7", "x", None], "ash/payloads/b.json": [7], "birch/payloads/a.json": []}
+    asked = [(start, f"user{number}", "ash", "a.json") for number in range(70)] + [
+        (later, " USER69 ", "ash", "b.json"),
+        (later, "user70", "ash", "b.json"),
+        (later, "user0", "birch", "a.json"),
+        (later, "stranger", "ash", "a.json"),
+        (end, "user0", "ash", "a.json"),
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        portal_users=[(f"user{number}", "client", None, ["ash", "birch"]) for number in range(71)],
+        portal_requests=[(n, time, user, "dashboard", *file) for n, (time, user, *file) in enumerate(asked)] * 2,
+        report_files=[
+            (key, start, json.dumps(report("01/03/2026", *({"member_id": value} for value in ids))))
+            for key, ids in lists.items()
+        ],
+    )
+    assert rows_of(queries.breach_incident_report(spark, data_dir, output, start, end)) == [
+        ("ash", "7", 72, 2, 71, start, later),
+        ("ash", "x", 70, 1, 70, start, start),
+    ]
+    for client, wanted in (("ash", (72, 2, 2)), ("birch", (1, 1, 0))):
+        own = spark.read.json(f"{output}/incident_reports/20260303T080000/owner={client}")
+        assert set(rows_of(own, "client_id")) == {(client,)}
+        summary = own.where("section = 'summary'")
+        assert rows_of(summary, "views", "reports", "members", "notify_by") == [(*wanted, "2026-03-06T08:00:00.000")]

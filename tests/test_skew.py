@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayline.operators import skew
+from stayline.operators.attendance import distinct_visits
 from stayline.operators.skew import attach, latest, number_rows, running_total
 from tests.building import rows_of
 
@@ -82,16 +83,10 @@ def test_a_sieve_keeps_every_match_and_few_others(spark, skewed, monkeypatch, wo
     assert len(kept) == len(set(kept)) <= most_rows
 
 
-@pytest.mark.parametrize(("key", "shuffles"), [("row_id", 1), ("client_id", 2)])
-def test_rows_are_gathered_by_a_key_unless_one_is_hot(skewed, capsys, key, shuffles):
-    def distinct_values(rows):
-        return rows.select(key, "value").distinct().groupBy(key).count()
-
-    gathered = distinct_values(skew.gather(skewed, [key]))
-    gathered.explain()
-    assert capsys.readouterr().out.count("Exchange") == shuffles
-    assert rows_of(gathered) == rows_of(distinct_values(skewed))
-    assert skew.gather(skewed.where("row_id < 0"), [key]).count() == 0
+def test_the_visits_of_one_hot_member_spread_over_all_tasks(skewed):
+    checkins = skewed.selectExpr("client_id", "'guest' AS member_id", "timestamp_seconds(row_id) AS checkin_at")
+    loads = distinct_visits(checkins).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(loads) == 11 and loads.max() < 1.3 * loads.mean()
 
 
 def test_latest_keeps_the_whole_newest_row(spark):

@@ -1,6 +1,7 @@
 """Streams give their statement's result in any batches, across stops and when a batch is delivered twice."""
 
 import json
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayline.plans.streams import queries
+from stayline.sinks import batches
 from stayline.sources.tables import stream_table
 from stayline.streaming import absence_alerts
 from stayline.streaming.absence_alerts import AbsenceAlerts
@@ -49,8 +51,7 @@ def test_batches_stops_and_repeats_do_not_change_the_result(spark, small_data, t
         if part == 2:
             forget_last_commit(output)
         data_dir = write_tables(tmp_path / "data", **{source: rows.slice(part * third, third)})
-        still_open = {"complete_until": None} if name == "stream_absence_alerts" and part < 2 else {}
-        result = getattr(queries, name)(spark, data_dir, output, **still_open)
+        result = getattr(queries, name)(spark, data_dir, output)
     assert_same_rows(result.toArrow(), expected(name, small_data))
 
 
@@ -126,7 +127,7 @@ def test_files_land_from_client_folders_and_personal_data_does_not(spark, tmp_pa
     # The address is made up for the test.
     personal = as_csv([member(2), member(3, member_id="nobody@example.invalid")]) + "bad\n"
     for files in ({"ash/raw/a.csv": as_csv([member(1)]) + "bad\n"}, {"new_client/raw/b c.csv": personal}):
-        landing.run(stream_table(spark, write_files(tmp_path / "store", files), "raw_files"))
+        landing.follow(write_files(tmp_path / "store", files))
     assert rows_of(landing.log(), "client_name", "filename", "reason", "good_rows", "bad_rows") == [
         ("ash", "a.csv", None, 1, 1),
         ("new_client", "b c.csv", "personal_data", 0, 0),
@@ -142,6 +143,44 @@ def test_a_late_older_report_does_not_displace_the_newest(spark, tmp_path, outpu
     assert rows_of(result, "reports", "object_key") == [(2, "ash/payloads/b.json")]
 
 
+def test_empty_hidden_and_replaced_files_land_once_each_across_a_stop(spark, tmp_path, output):
+    landing = FileLanding(spark, output)
+    store = write_files(tmp_path / "store", {"ash/raw/empty.csv": "", "ash/raw/_a.csv": as_csv([member(1)])})
+    landing.follow(store, files_per_batch=1)
+    write_files(tmp_path / "store", {"ash/raw/_a.csv": as_csv([member(2), member(3)])})
+    with stop_before_writing(batches, "handled_files"):
+        landing.follow(store)
+    for _ in range(2):
+        landing.follow(store)
+    assert rows_of(landing.log(), "filename", "status", "reason", "good_rows") == [
+        ("_a.csv", "PENDING", None, 2),
+        ("empty.csv", "REJECTED", "missing_columns", 0),
+    ]
+    assert rows_of(landing.store.members(), "member_id") == [("m2",), ("m3",)]
+    assert len(list(Path(output).glob("members/batch_no=*"))) == 3
+
+
+def test_a_republished_report_replaces_its_card(spark, tmp_path, output):
+    for day, other in (("01/02/2026", json.dumps(report("01/01/2026"))), ("02/02/2026", "{")):
+        files = {"ash/payloads/a.json": json.dumps(report(day)), "ash/payloads/b.json": other}
+        result = queries.stream_latest_reports(spark, write_files(tmp_path / "store", files), output)
+    assert rows_of(result, "reports", "report_date") == [(1, at("2026-02-02").date())]
+
+
+def test_a_watched_store_is_caught_up_with_on_every_trigger(spark, tmp_path, output):
+    landing, deadline = FileLanding(spark, output), time.monotonic() + 120
+    running = landing.watch(write_files(tmp_path / "store", {"ash/raw/0.csv": ""}), every="1 second")
+    try:
+        for batch_no in range(2):
+            while not Path(output, f"handled_files/batch_no={batch_no}/_SUCCESS").exists():
+                assert not running.awaitTermination(0.2) and time.monotonic() < deadline
+            if batch_no == 0:
+                write_files(tmp_path / "store", {"ash/raw/1.csv": ""})
+    finally:
+        running.stop()
+    assert rows_of(landing.log(), "filename") == [("0.csv",), ("1.csv",)]
+
+
 def test_a_running_stream_lists_members_at_risk_and_sets_others_aside(spark, tmp_path, output):
     scoring = MemberScoring(frame(spark, "linear_models", [linear_model("ash", velocity=1.0)]), output)
     data_dir = write_tables(tmp_path / "data", member_snapshots=[member(1, velocity=3.0), member(2)])

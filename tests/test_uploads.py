@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from stayline.jobs import member_store
+from stayline.jobs.audit import newest_files
 from stayline.jobs.member_store import MemberStore
 from stayline.jobs.report_store import ReportStore
 from stayline.jobs.upload_log import UploadLog
@@ -15,7 +16,18 @@ from stayline.plans.portal.queries import access_grants, report_catalogue
 from stayline.plans.uploads import queries
 from stayline.sinks import batches
 from stayline.sources.tables import read_table
-from tests.building import HEADER, as_csv, at, frame, member, rows_of, stored_rows, write_files, write_tables
+from tests.building import (
+    HEADER,
+    as_csv,
+    at,
+    frame,
+    linear_model,
+    member,
+    rows_of,
+    stored_rows,
+    write_files,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, expected
 from tests.odd_rows import report
 from tests.stopping import stop_before_writing
@@ -104,6 +116,46 @@ def test_intake_stores_files_unchanged_and_logs_each_once(spark, odd_data, tmp_p
     assert sorted(queries.upload_intake(spark, without_log, output).collect()) == wanted
 
 
+def test_intake_keeps_upload_times_and_rewrites_nothing_on_a_rerun_or_in_place(spark, sample_data, output):
+    def identities() -> dict:
+        return {path: (path.stat().st_ino, path.stat().st_ctime_ns) for path in Path(output).glob("store/*/raw/*")}
+
+    store, version = f"{output}/store", ("object_key", "modified_at")
+    queries.upload_intake(spark, sample_data, output)
+    landed = identities()
+    queries.upload_intake(spark, sample_data, output)
+    queries.upload_intake(spark, store, output, store)
+    assert identities() == landed
+    in_store, in_table = (newest_files(read_table(spark, folder, "raw_files")) for folder in (store, sample_data))
+    assert rows_of(in_store, *version) == rows_of(in_table, *version)
+
+
+def test_only_a_newer_upload_replaces_a_landed_file(spark, output):
+    for day, text, stored in ((2, "first", "first"), (1, "older", "first"), (3, "newer", "newer")):
+        files = frame(spark, "raw_files", [("ash/raw/a", NOON.replace(day=day), text)])
+        UploadLog(spark, output).take_in(files, output)
+        assert Path(output, "ash/raw/a").read_text() == stored
+
+
+def test_uploads_of_one_name_share_the_outcome_of_its_current_file(spark, tmp_path, output):
+    log, fixed = [], {"linear_models": [linear_model("ash")], "rights_requests": []}
+    versions = [(HEADER[:20], "missing_columns", None), (as_csv([member(1)] * 2), "scored", 2)]
+    for upload_id, (text, outcome, good_rows) in enumerate([*versions, (as_csv([member(1)] * 5), "scored", 5)], 1):
+        log.append((upload_id, "a.csv", "ash", "PENDING", NOON))
+        files = [("ash/raw/a.csv", NOON.replace(day=upload_id), text)]
+        data_dir = write_tables(tmp_path / f"run{upload_id}", uploads=log, raw_files=files, **fixed)
+        outcomes = queries.pending_upload_scoring(spark, data_dir, output)
+        assert rows_of(outcomes, "outcome", "good_rows") == [(outcome, good_rows)] * upload_id
+
+
+def test_text_cannot_close_the_list_that_it_is_parsed_in(spark, tmp_path):
+    # The endings are corrupted on purpose.
+    endings = ['],"x":[1', '],"ended":true}', "]}", ",{}", ',{"ended":true}]}', '],"documents":[{}', ",", ""]
+    files = [(f"ash/payloads/{n}.json", NOON, '{"meta":{"total_members":3}}' + end) for n, end in enumerate(endings)]
+    loaded = named_queries()["report_documents_load"](spark, write_tables(tmp_path, report_files=files))
+    assert [status for _, status in rows_of(loaded, "filename", "load_status")] == ["malformed"] * 7 + ["loaded"]
+
+
 def test_a_file_named_like_an_archive_is_stored_as_it_came(spark, output):
     UploadLog(spark, output).take_in(frame(spark, "raw_files", [("ash/raw/members.csv.gz", NOON, HEADER)]), output)
     assert Path(output, "ash/raw/members.csv.gz").read_bytes() == HEADER.encode()
