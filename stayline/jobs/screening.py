@@ -6,6 +6,7 @@ from stayline.operators.screening import screen_files
 from stayline.operators.skew import pick_files
 from stayline.session import materialize, run_together
 from stayline.sinks.copies import save_input
+from stayline.sinks.objects import copy_objects
 from stayline.sinks.tables import write_by_client
 from stayline.sources.objects import is_stored
 
@@ -16,8 +17,8 @@ def gate_files(raw_files: DataFrame, output_dir: str) -> DataFrame:
     """Screen all files and return the findings.
 
     Files that pass go to ``screened/``, which later jobs can use as their data folder. ``rejected_files`` lists
-    the others by client, to ask for corrected exports. Nothing is deleted, so the job fails if ``screened/`` still
-    holds an earlier copy of a stored file that no longer passes.
+    the others by client, to ask for corrected exports. An earlier run's copy of a stored file that no longer passes
+    is emptied, and dated so that it is no client's newest upload.
     """
     findings = materialize(screen_files(raw_files)).select(
         "object_key", "client_id", "flagged_columns", "email_records", "number_records", "rejected"
@@ -29,6 +30,8 @@ def gate_files(raw_files: DataFrame, output_dir: str) -> DataFrame:
         lambda: save_input(passed, f"{output_dir}/{SCREENED}", "raw_files"),
         lambda: write_by_client(rejected.drop("rejected"), f"{output_dir}/rejected_files"),
     )
-    if is_stored(screened) and (stale := screened.select("object_key").subtract(passed.select("object_key")).first()):
-        raise FileExistsError(f"{SCREENED}/ still holds an earlier {stale.object_key}; use a new output folder")
+    if is_stored(screened):
+        stale = screened.where("location.n_bytes > 0").join(passed, "object_key", "left_anti")
+        blank = "'' AS csv_text", "TIMESTAMP_NTZ '1970-01-01' AS modified_at"
+        copy_objects(stale.selectExpr("object_key", *blank), f"{output_dir}/{SCREENED}")
     return findings

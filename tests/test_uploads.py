@@ -94,6 +94,14 @@ def test_the_gate_passes_on_clean_files_and_copies_no_personal_value(spark, odd_
     assert "example.invalid" not in str(rows_of(passed) + rows_of(rejected))
 
 
+def test_the_gate_withdraws_its_copy_of_a_file_that_no_longer_passes(spark, tmp_path, output):
+    for text in (HEADER, f"{HEADER},email"):
+        queries.pii_file_gate(spark, write_files(tmp_path / "store", {"ash/raw/a": HEADER, "ash/raw/b": text}), output)
+    screened = read_table(spark, f"{output}/screened", "raw_files")
+    assert rows_of(screened, "object_key", "csv_text") == [("ash/raw/a", HEADER), ("ash/raw/b", "")]
+    assert rows_of(newest_files(screened), "object_key") == [("ash/raw/a",)]
+
+
 @pytest.mark.parametrize(("name", "folder"), [("pii_file_gate", "screened"), ("client_erasure", "cleaned")])
 def test_a_job_refuses_to_write_over_its_own_input(spark, odd_data, output, name, folder):
     job, written = named_queries()[name], f"{output}/{folder}"
