@@ -45,11 +45,12 @@ def find_benchmark_overlap(
         return searched
 
     hits = materialize(reduce(DataFrame.union, further).groupBy("address").agg(F.collect_list("found").alias("found")))
-    overlap = searched["overlap"]
+    searched = searched.withColumn("overlap", F.col("overlap").withField("address", address))
+    overlap = searched["overlap"].dropFields("address")
     for field in ("hit_words", "item_ids"):
         more = F.coalesce(F.flatten(hits["found"][field]), F.array())
         overlap = overlap.withField(field, F.sort_array(F.array_union(searched["overlap"][field], more)))
-    joined = searched.join(hits, address == hits["address"], "left")
+    joined = searched.join(hits, searched["overlap"]["address"] == hits["address"], "left")
     return joined.withColumn("overlap", overlap).drop(hits["address"], hits["found"])
 
 

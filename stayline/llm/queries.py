@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.llm.chat_format import format_conversations
 from stayline.llm.cross_entropy import cross_entropy_difference
 from stayline.llm.decontamination import find_benchmark_overlap
 from stayline.llm.near_duplicates import near_duplicate_classes
@@ -61,6 +62,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as segments of training text with their loss flags, and whether its turns are in order."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by the clause grammar as trained on the labels outside the holdout."""
     documents = read_corpus(spark, data_dir)
