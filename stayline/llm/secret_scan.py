@@ -83,9 +83,11 @@ def find_secrets(
         .agg(F.collect_set(F.struct("start", "end", "kind")).alias("found"))
         .withColumn("found", F.expr(in_order("found", [rule.kind for rule in rules])))
     )
-    versions = versions.drop("secrets")
-    secrets = F.coalesce(findings["found"], F.array().cast(SPANS)).alias("secrets")
-    return versions.join(findings, _blob_id() == findings["blob_id"], "left").select(versions["*"], secrets)
+    # The address stands in the result's column until the join is over, so no text is shuffled for its sake.
+    addressed = versions.withColumn("secrets", _blob_id())
+    joined = addressed.join(findings, addressed["secrets"] == findings["blob_id"], "left")
+    secrets = F.coalesce(findings["found"], F.array().cast(SPANS))
+    return joined.withColumn("secrets", secrets).drop(findings["blob_id"], findings["found"])
 
 
 def update_ledger(
