@@ -7,7 +7,7 @@ only in ``n_trees`` are beginnings of the same *sequence* of trees, which is gro
 The work is divided by the size of the client:
 
 * A small club's sequences grow side by side in one task.
-* A larger club's sequences are dealt to several tasks, each with a copy of its rows.
+* A larger club's sequences are dealt to several tasks, each with a copy of its rows as ten bytes of bins and flags.
 * Beyond ``TASK_ROWS``, the rows are sharded too; see ``stayline.models.sharded_boosting``.
 
 All three give the same trees.
@@ -37,6 +37,7 @@ STACKED_ROWS = 40_000
 
 _COUNTS = f"client_id string, setting_no int, left_out int, {', '.join(f'{name} bigint' for name in COUNTS)}"
 _TREES = f"client_id string, tree_no int, nodes {TREE_NODES}"
+_BINNED = "client_id string, fold int, parts array<int>, edges binary, cells binary, churned binary, used binary"
 
 
 def train(rows: DataFrame, trials: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -69,7 +70,9 @@ def _by_client_size(
         .withColumn("parts", F.expr(f"least(sequences, ceil(train_rows * sequences / {STACKED_ROWS}))"))
         .withColumn("part", F.expr("int(sequence_no * parts DIV sequences)"))
     )
-    copies = attach(rows, small.select("client_id", "part").distinct())
+    folds = small.selectExpr("client_id", "0 AS whole", "left_out", "part")
+    of_small = attach(rows, trials.where(f"train_rows <= {task_rows}").selectExpr("client_id", "0 whole").distinct())
+    copies = cogroup(of_small, folds, "whole", _bin_rows, _BINNED).withColumn("part", F.explode("parts"))
     result = cogroup(copies, small, "part", in_task, schema, waves)
     large = trials.where(f"train_rows > {task_rows}")
     if large.isEmpty():
@@ -83,9 +86,24 @@ def _by_client_size(
     return in_tasks.unionByName(across_tasks.select(*result.columns))
 
 
-def _train_in_task(rows: pa.Table, trials: pa.Table) -> pa.Table:
+def _bin_rows(rows: pa.Table, trials: pa.Table) -> list[Record]:
+    """A client's rows as packed cells, once per left-out fold, with the parts that need them."""
+    values, churned, folds = feature_matrix(rows), rows["churned"].to_numpy(), rows["fold"].to_numpy()
+
+    def binned(fold: int) -> Record:
+        edges = _edges(values, folds != fold)
+        cells = histograms.to_cells(values, edges)
+        arrays = {"edges": edges, "cells": cells, "churned": churned == 1, "used": folds != fold}
+        parts = np.unique(trials["part"].to_numpy()[trials["left_out"].to_numpy() == fold])
+        client = {"client_id": rows["client_id"][0].as_py(), "fold": fold, "parts": parts}
+        return client | {name: array.tobytes() for name, array in arrays.items()}
+
+    return list(map(binned, trials["left_out"].unique().to_pylist()))
+
+
+def _train_in_task(binned: pa.Table, trials: pa.Table) -> pa.Table:
     (trial,) = trials.to_pylist()
-    stack = _Stack(rows, [trial])
+    stack = _Stack(binned, [trial])
     cuts, leaf_sums = map(np.array, zip(*stack.grow(trial["n_trees"])))
     numbers = np.arange(trial["n_trees"], dtype=np.int32)
     offsets = np.where(numbers == 0, stack.priors[0], 0.0)
@@ -93,11 +111,11 @@ def _train_in_task(rows: pa.Table, trials: pa.Table) -> pa.Table:
     return pa.table({"client_id": pa.repeat(trial["client_id"], len(numbers)), "tree_no": numbers, "nodes": nodes})
 
 
-def _evaluate_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
+def _evaluate_in_task(binned: pa.Table, trials: pa.Table) -> list[Record]:
     evaluated = []
     for _, of_depth in groupby(trials.sort_by("sequence_no").to_pylist(), itemgetter("max_depth")):
         of_depth = list(of_depth)
-        stack = _Stack(rows, list({trial["sequence_no"]: trial for trial in of_depth}.values()))
+        stack = _Stack(binned, list({trial["sequence_no"]: trial for trial in of_depth}.values()))
         for grown, _ in enumerate(stack.grow(max(trial["n_trees"] for trial in of_depth)), 1):
             evaluated += [
                 trial | dict(zip(COUNTS, stack.outcomes(trial["sequence_no"])))
@@ -115,22 +133,23 @@ class _Stack:
     their ``margins`` are ready for evaluation after any number of trees.
     """
 
-    def __init__(self, rows: pa.Table, sequences: list[Record]) -> None:
-        values, churned, folds = feature_matrix(rows), rows["churned"].to_numpy(), rows["fold"].to_numpy()
+    def __init__(self, binned: pa.Table, sequences: list[Record]) -> None:
+        folds = {record["fold"]: record for record in binned.to_pylist()}
+        churned = np.frombuffer(binned["churned"][0].as_buffer(), bool).astype(np.int32)
         left_out, churner_weights, self.rates = (
             np.array([sequence[name] for sequence in sequences])
             for name in ("left_out", "churner_weight", "learning_rate")
         )
         self.numbers = [sequence["sequence_no"] for sequence in sequences]
         self.depth = sequences[0]["max_depth"]
-        self.edges = {fold: _edges(values, folds != fold) for fold in set(left_out)}
-        cells = {fold: histograms.to_cells(values, edges) for fold, edges in self.edges.items()}
+        self.edges = {fold: np.frombuffer(record["edges"]) for fold, record in folds.items()}
 
-        used = folds != left_out[:, None]
+        used = np.stack([np.frombuffer(folds[fold]["used"], bool) for fold in left_out])
         order = np.argsort(~used.ravel(), kind="stable")
         self.n_used = used.sum()
-        self.sequence, row = np.divmod(order, len(values))
-        self.cells = np.hstack([cells[fold] for fold in left_out]).take(order)
+        self.sequence, row = np.divmod(order, len(churned))
+        cells = [np.frombuffer(folds[fold]["cells"], histograms.ROW_OF_CELLS) for fold in left_out]
+        self.cells = np.hstack(cells).take(order)
         self.churned = churned[row]
         self.weights = np.where(self.churned, churner_weights[self.sequence], 1.0)
         churners = used @ churned
