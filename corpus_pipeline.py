@@ -35,12 +35,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by the name of its kind and correct ``n_chars``. All other rows stay as they are."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     scrubbed = find_secrets(rows, scratch_folder(spark, "secret-ledger")).withColumn("text", redacted("secrets"))
-    changed = F.col("row").withField("text", F.col("text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return scrubbed.select(F.when(F.size("secrets") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+        new_length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.size("secrets") > 0, new_length).otherwise(F.col("row.n_chars")))
+    return scrubbed.select(row.alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
