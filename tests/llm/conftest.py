@@ -1,5 +1,7 @@
 """The tokenizer, both as the operators take it and as its own library reads it."""
 
+import os
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -8,6 +10,8 @@ from stayline.llm.tokens import ByteTokenizer
 
 @pytest.fixture(scope="session")
 def tokenizer() -> ByteTokenizer:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
     return ByteTokenizer.load()
 
 

@@ -8,6 +8,8 @@ import corpus_pipeline
 from tests.building import rows_of
 from tests.llm.corpus import ODD_TEXTS, column, prose, table, with_ids
 
+pytestmark = pytest.mark.usefixtures("tokenizer")
+
 LEAK = prose(50, 15)
 
 
