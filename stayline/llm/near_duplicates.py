@@ -129,8 +129,9 @@ def _shingle_sets(rows: DataFrame, stars: DataFrame, settings: NearDuplicateSett
         text, hashes = occurrences(texts, settings.shingle_words)
         return as_lists(hashes, text, len(texts))
 
-    wanted = stars.selectExpr("node AS doc_id")
-    texts = sieve(rows, wanted, ["doc_id"]).join(wanted, "doc_id", "left_semi").select("*", _digest())
+    wanted = stars.selectExpr("node AS doc_id").distinct()
+    # The optimiser would move a semi join below the sieve, and so shuffle all texts after all.
+    texts = sieve(rows, wanted, ["doc_id"]).join(wanted, "doc_id").select("*", _digest())
     columns = F.col("doc_id").alias("node"), per_text(shingles, "array<bigint>").alias("shingles")
     return materialize(latest(texts, ["doc_id"], ["digest"]).select(*columns))
 
