@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.arrays import as_lists, as_structs, combine, factorize, window_hashes
+from stayline.llm.arrays import as_lists, as_structs, combine, window_hashes
 from stayline.llm.components import component_roots, to_roots
 from stayline.llm.dart_minhash import signatures
-from stayline.llm.shingles import SLACK, merged_labels, occurrences, weighted_shingles
+from stayline.llm.shingles import SLACK, merged_labels, occurrences, sole_holders, weighted_shingles
 from stayline.llm.texts import per_text, whole_text
 from stayline.operators.skew import latest, sieve
 from stayline.session import materialize
 
 # A signature costs a few thousand darts however short the text, so memory is bounded by rows as well as bytes.
 SIGNATURES_AT_ONCE = 256
+SHINGLES_PER_SHARD = 2**17
 
 
 @dataclass(frozen=True)
@@ -173,28 +174,40 @@ def _within_reach(undecided: DataFrame, sets: DataFrame, settings: NearDuplicate
     Similar sets overlap in t / (1 + t) of their summed weights, and no overlap holds a shingle that only one
     undecided node has.
     """
-
-    def count_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles, numbers = factorize(batch["shingles"].flatten().to_numpy())
-            holder = np.empty(len(shingles), np.int64)
-            holder[numbers] = np.repeat(batch["node"].to_numpy(), batch["shingles"].value_lengths().to_numpy())
-            yield pa.record_batch({"shingle": shingles, "node": holder, "holders": np.bincount(numbers)})
-
-    own = (
-        sets.join(undecided, "node", "left_semi")
-        .mapInArrow(count_in_batch, "shingle bigint, node bigint, holders bigint")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
+    (n_shingles,) = undecided.select(F.sum("weight")).first()
+    own = _own_shingles(sets.join(undecided, "node", "left_semi"), n_shingles // SHINGLES_PER_SHARD + 1)
     weight, threshold = F.col("weight"), settings.threshold
     needed = threshold / (1 + threshold) * (weight + F.greatest("least_weight", threshold * weight))
     return materialize(undecided.join(own, "node", "left").where(weight - F.zeroifnull("own") + SLACK >= needed))
 
 
+def _own_shingles(sets: DataFrame, n_shards: int) -> DataFrame:
+    """Per ``node``, the number of its ``own`` shingles, which no other has.
+
+    Shingles travel as one array per batch and shard, each once, and with a null holder if it is shared already.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch["node"].take(batch["shingles"].value_parent_indices())
+            shingles, holders = sole_holders(batch["shingles"].flatten().to_numpy(), nodes)
+            order = (shingles % n_shards).argsort()
+            shards, rows = np.unique(shingles[order] % n_shards, return_inverse=True)
+            lists = (as_lists(values, rows, len(shards)) for values in (shingles[order], holders.take(order)))
+            yield pa.record_batch([shards, *lists], ["shard", "shingles", "holders"])
+
+    def count(shard: pa.Table) -> pa.Table:
+        shingles, holders = (shard[name].combine_chunks().flatten() for name in ("shingles", "holders"))
+        _, holders = sole_holders(shingles.to_numpy(), holders)
+        return pa.table(holders.drop_null().value_counts().flatten(), ["node", "own"])
+
+    dealt = sets.selectExpr("bigint(node) AS node", "shingles").mapInArrow(
+        deal, "shard bigint, shingles array<bigint>, holders array<bigint>"
+    )
+    partial_counts = dealt.groupBy("shard").applyInArrow(count, "node bigint, own bigint")
+    return partial_counts.groupBy("node").agg(F.sum("own").alias("own"))
+
+
 def _further_tiles(undecided: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Deal a star's outsiders and insiders into blocks, with a tile for every outer block and any block."""
     counted = _with_star_totals(

@@ -39,6 +39,14 @@ def occurrences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return text[shingle], combine(shingles[shingle], number).view(np.int64)
 
 
+def sole_holders(shingles: np.ndarray, holders: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct shingles, each with its holder if it occurs once and else with null."""
+    distinct, numbers = factorize(shingles)
+    places = np.empty(len(distinct), np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return distinct, holders.take(pa.array(places, mask=np.bincount(numbers) > 1))
+
+
 def merged_labels(sets: pa.Array, labels: np.ndarray, threshold: float) -> np.ndarray:
     """The labels after all classes that hold a similar pair of non-empty sets have taken their least label.
 
