@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -12,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stayline.llm.arrays import as_binary, bounds_of, expand, from_binary
+from stayline.llm.arrays import as_binary, bounds_of, from_binary
 from stayline.llm.texts import byte_set
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# Larger chunks repeat more of their words, and each distinct word of a chunk is encoded once.
 TOKEN_CHUNK_BYTES = 4 * 2**20
+# A task remembers the ids of the first distinct words that it meets, up to this many bytes of them.
+KNOWN_BYTES = 4 * 2**20
 WORDS_PER_STRING = 64
 STRINGS_PER_CALL = 256
 
@@ -25,15 +25,15 @@ STRINGS_PER_CALL = 256
 _MAY_START_BLANK = byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
 
 
-@dataclass(frozen=True)
 class ByteTokenizer:
     """A ``tokenizers`` file that travels with the job, so executors need no copy of it.
 
     The string of a special token is ordinary text: no document can forge a control id.
     """
 
-    definition: str = field(repr=False)
-    vocabulary_size: int
+    def __init__(self, definition: str, vocabulary_size: int) -> None:
+        self.definition, self.vocabulary_size = definition, vocabulary_size
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     @classmethod
     def load(cls, path: str | None = None) -> "ByteTokenizer":
@@ -49,30 +49,35 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of all texts, each followed by ``end_id``.
 
-        No token reaches across the start of a space that a word follows. So texts are cut there, and only the
-        distinct cuts are encoded, which gives the same ids several times faster.
+        Texts are cut into words at places that no token can reach across. Only words that this task has not met yet
+        are encoded, which gives the same ids several times faster.
         """
         data, bounds = from_binary(texts)
-        is_cut = np.append(_opens_word(data), True)
+        is_cut = _between_tokens(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = as_binary(data, cuts).dictionary_encode()
-        known_ids, known_bounds = self._encode_words(words.dictionary)
-        word_ids = words.indices.to_numpy()
-        sizes = np.diff(known_bounds)[word_ids]
-        word, place = expand(sizes)
-        ids, id_bounds = known_ids[known_bounds[word_ids][word] + place], bounds_of(sizes)[cuts.searchsorted(bounds)]
+        ids, id_bounds = from_binary(self._ids_of(as_binary(data, cuts)), "u4")
+        id_bounds = id_bounds[cuts.searchsorted(bounds)]
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of every word."""
+        n_known, in_chunk = len(self._known_words), words.dictionary_encode()
+        in_task = pa.concat_arrays([self._known_words, in_chunk.dictionary]).dictionary_encode()
+        packed = pa.concat_arrays([self._known_ids, self._encode_words(in_task.dictionary[n_known:])])
+        n_kept = from_binary(in_task.dictionary)[1][1:].searchsorted(KNOWN_BYTES)
+        self._known_words, self._known_ids = in_task.dictionary[:n_kept], packed[:n_kept]
+        return packed.take(in_task.indices[n_known:]).take(in_chunk.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words joined into longer strings, and tell their ids apart again by the bytes of each token."""
         data, bounds = from_binary(words)
-        joinable = _opens_word(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        joinable = _between_tokens(data)[bounds[:-1]] & (np.diff(bounds) > 1)
         joinable[::WORDS_PER_STRING] = False
         raw = data.tobytes()
         strings = [raw[start:end].decode() for start, end in pairwise([*bounds[:-1][~joinable], len(raw)])]
         ids = np.fromiter(chain.from_iterable(self._encode_strings(strings)), np.uint32)
-        return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+        return as_binary(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
 
     def _encode_strings(self, strings: list[str]) -> Iterator[list[int]]:
         for first in range(0, len(strings), STRINGS_PER_CALL):
@@ -98,8 +103,14 @@ class ByteTokenizer:
         return type(self), (self.definition, self.vocabulary_size)
 
 
-def _opens_word(data: np.ndarray) -> np.ndarray:
-    """Which bytes are a space with a character behind it that is surely not white space."""
-    opens = np.zeros(len(data), bool)
-    opens[:-1] = (data[:-1] == ord(" ")) & ~_MAY_START_BLANK.take(data[1:])
-    return opens
+def _between_tokens(data: np.ndarray) -> np.ndarray:
+    """For the place before each byte and the end, whether a token surely starts there.
+
+    One does at a space with no white space behind it, and where ASCII letters give way to other ASCII characters.
+    """
+    is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces[~_MAY_START_BLANK[data[spaces + 1]]]] = True
+    return starts

@@ -31,7 +31,7 @@ def filled_lengths(pieces: list) -> list[int]:
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.text("ab '  s\n\t1.é  　\u0085\x1c漢😀", max_size=20), min_size=1, max_size=6))
+@given(st.lists(st.text("abZ '  sl\n\t1.@[é  　\u0085\x1c漢😀", max_size=20), min_size=1, max_size=6))
 def test_encoding_distinct_words_equals_encoding_whole_texts(tokenizer, plain_ids, texts):
     ids, bounds = tokenizer.encode(pa.array(texts), 1)
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(text) + [1] for text in texts]
