@@ -78,8 +78,8 @@ class AuditEvidence:
 def holdout_lines(champions: Champions) -> Iterator[str]:
     """One console line per champion with its holdout F2 and per-class report, fetched a partition at a time."""
     measures = "'precision %.2f, recall %.2f, F1 %.2f of %d', precision_score, recall_score, f1_score, support"
-    classes = champions.holdout_report("model_name", "test_f2").groupBy("client_id", "model_name", "test_f2").agg(
-        *(F.expr(f"max(format_string({measures})) FILTER (WHERE entry = '{entry}')") for entry in "01")
-    )
-    for client, model_name, f2, stayers, leavers in classes.sortWithinPartitions("client_id").toLocalIterator():
+    report = champions.holdout_report("model_name", "test_f2").where("entry IN ('0', '1')")
+    classes = report.selectExpr("client_id", "model_name", "test_f2", f"format_string({measures})").toLocalIterator()
+    # A client's two classes stem from one row, and so follow each other.
+    for (client, model_name, f2, stayers), (*_, leavers) in zip(classes, classes):
         yield f"{client}: {model_name}, holdout F2 {f2:.4f}; stayers: {stayers}; leavers: {leavers}"

@@ -63,18 +63,19 @@ def _by_client_size(
     rows = rows.select("client_id", "row_id", *FEATURES, "churned", "fold")
     client = Window.partitionBy("client_id")
     in_order = client.orderBy("max_depth", "left_out", "learning_rate", "churner_weight")
-    trials = trials.withColumn("sequence_no", F.dense_rank().over(in_order) - 1)
-    small = (
-        trials.where(f"train_rows <= {task_rows}")
+    trials = materialize(
+        trials.withColumn("sequence_no", F.dense_rank().over(in_order) - 1)
         .withColumn("sequences", F.max("sequence_no").over(client) + 1)
         .withColumn("parts", F.expr(f"least(sequences, ceil(train_rows * sequences / {STACKED_ROWS}))"))
-        .withColumn("part", F.expr("int(sequence_no * parts DIV sequences)"))
+        .selectExpr("* EXCEPT (sequences, parts)", "int(sequence_no * parts DIV sequences) AS part")
     )
+    small = trials.where(f"train_rows <= {task_rows}")
     folds = small.selectExpr("client_id", "0 AS whole", "left_out", "part")
-    of_small = attach(rows, trials.where(f"train_rows <= {task_rows}").selectExpr("client_id", "0 whole").distinct())
-    copies = cogroup(of_small, folds, "whole", _bin_rows, _BINNED).withColumn("part", F.explode("parts"))
+    of_small = attach(rows, small.where("sequence_no = 0").select("client_id"), how="left_semi")
+    binned = cogroup(of_small.withColumn("whole", F.lit(0)), folds, "whole", _bin_rows, _BINNED)
+    copies = binned.withColumn("part", F.explode("parts"))
     result = cogroup(copies, small, "part", in_task, schema, waves)
-    large = trials.where(f"train_rows > {task_rows}")
+    large = trials.where(f"train_rows > {task_rows}").drop("part")
     if large.isEmpty():
         return result
     # The sharded clients wait on many short jobs in a row, which leaves the cluster room for all the others.

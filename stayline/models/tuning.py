@@ -20,6 +20,7 @@ from stayline.models.candidates import (
     preference,
 )
 from stayline.models.splits import FOLDS, NO_FOLD, TrainingSet
+from stayline.operators.skew import Lookup
 from stayline.session import materialize, run_together
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 
@@ -56,17 +57,23 @@ def _all_settings(training: TrainingSet, candidate: Candidate) -> DataFrame:
 
 def cross_validate(training: TrainingSet, candidate: Candidate, measure: str = "f1") -> DataFrame:
     """One row per trainable client and setting with ``fold_scores``, their mean ``cv_score`` and ``is_best``."""
-    settings = _all_settings(training, candidate)
-    trials = settings.withColumn("left_out", F.expr(f"explode(sequence(0, {training.folds - 1}))"))
+    folds = F.expr(f"explode(sequence(0, {training.folds - 1}))")
+    trials = _all_settings(training, candidate).withColumn("left_out", folds)
+    # A client has one row per trial, so one shuffle by client serves both its means and their ranking.
     scores = (
         candidate.kind.evaluate(training.train, trials)
         .withColumn("score", metrics.MEASURES[measure]())
-        .groupBy("client_id", "setting_no")
-        .agg(F.expr("sort_array(collect_list(struct(left_out, score))).score AS fold_scores"))
+        .repartition("client_id")
+        .groupBy("client_id", F.col("setting_no").alias("scored_no"))
+        .agg(
+            F.expr(f"sum({' + '.join(metrics.COUNTS)}) AS train_rows"),
+            F.expr("sort_array(collect_list(struct(left_out, score))).score AS fold_scores"),
+        )
     )
     mean = "aggregate(fold_scores, 0D, (total, score) -> total + score) / size(fold_scores)"
     return materialize(
-        settings.join(scores, ["client_id", "setting_no"])
+        scores.select("*", candidate.settings())
+        .where("setting_no = scored_no")
         .selectExpr("client_id", "setting_no", *candidate.grid, "train_rows", "fold_scores", f"{mean} AS cv_score")
         .withColumn("is_best", _is_first(F.desc("cv_score"), "setting_no"))
     )
@@ -116,16 +123,16 @@ def find_champions(
     tuned = run_together(
         members.sparkSession, *(partial(_tune, training, candidate, search.measure) for candidate in search.candidates)
     )
-    results = materialize(
+    results = Lookup.of(
         reduce(DataFrame.unionByName, (result for _, result in tuned))
         .withColumns({f"test_{name}": measure() for name, measure in metrics.MEASURES.items()})
         .withColumn("is_champion", _is_first(F.desc(search.decided_by), preference()))
     )
     models = {}
     for candidate, (fitted, _) in zip(search.candidates, tuned):
-        won = results.where(F.col("is_champion") & (F.col("model_name") == candidate.model_name))
-        models[candidate.model_name] = fitted.join(won, "client_id", "left_semi")
-    return Champions(training, results, models)
+        won = results.hinted().where(F.col("is_champion") & (F.col("model_name") == candidate.model_name))
+        models[candidate.model_name] = materialize(fitted.join(won, "client_id", "left_semi"))
+    return Champions(training, results.table, models)
 
 
 def _tune(training: TrainingSet, candidate: Candidate, measure: str) -> tuple[DataFrame, DataFrame]:
