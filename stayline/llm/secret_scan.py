@@ -96,7 +96,8 @@ def update_ledger(
     """Scan the pairs of blob and rule version that the ledger lacks, and append them to it.
 
     Only addresses are grouped, and a text is fetched from one of its paths, so a blob may have any number of
-    copies. Each ledger row is complete in itself: after a stop, the next run scans just what is missing.
+    copies. Rows that repeat that path too are scanned each, to the same effect. Every ledger row is complete in
+    itself: after a stop, the next run scans just what is missing.
     """
     seen = read_ledger(versions.sparkSession, ledger_dir).select("blob_id", "rule_versions")
     addressed = versions.select(_blob_id().alias("blob_id"), F.xxhash64(*path).alias("path_id"), "text")
