@@ -1,7 +1,7 @@
 """Score documents by cross-entropy difference between a target and a background model (Moore and Lewis, 2010).
 
 Both are n-gram models of the same order, with the same interpolation, over one subword vocabulary. No token is
-unknown to either and no count is pruned, so the models grow with their corpora and stay distributed tables.
+unknown to either and no count is pruned, so the models grow with their corpora and stay distributed.
 """
 
 from collections.abc import Iterator
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.llm.arrays import as_binary, factorize, from_binary
@@ -23,6 +23,7 @@ MAX_ORDER = 3
 BOUNDARY = 2**TOKEN_BITS - 1
 BLOCK_BYTES = 4 * 2**20
 ROW_BYTES = 16
+MODELS = ("target", "background")
 
 
 def cross_entropy_difference(
@@ -39,8 +40,8 @@ def cross_entropy_difference(
     the difference, the more a document resembles the target. A text ends with a boundary token, so a null or empty
     one has one token. Repeated rows count and are scored each. An empty target gives the uniform model.
 
-    Documents are dealt into blocks. A block asks for each of its n-grams once, so the commonest n-gram brings no
-    more rows to the join than there are blocks.
+    Documents are dealt into blocks. A block sends each of its n-grams once, with its count, and gets back both
+    models' totals. So even the commonest n-gram has no more rows than there are blocks.
 
     Args:
         interpolation: the weight of each order's relative frequency against the next lower order's estimate.
@@ -60,75 +61,86 @@ def cross_entropy_difference(
 
     def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
         tokens, bounds = _tokens(block)
-        places = [pc.index_in(grams, counts["gram"]).to_numpy() for grams in _grams(tokens, bounds, order)]
+        events, event_of_token = _events(tokens, bounds, order)
         scores = {"doc_id": block["doc_id"], "n_tokens": np.diff(bounds)}
-        for model in ("target", "background"):
-            seen = counts[model].to_numpy()
-            losses = -np.log2(_probabilities([seen[at] for at in places], bounds, uniform, interpolation))
+        for model in MODELS:
+            chances = _probabilities(events, order, counts["gram"], counts[model].to_numpy(), uniform, interpolation)
+            losses = -np.log2(chances)[event_of_token]
             scores[f"{model}_bits"] = np.add.reduceat(losses, bounds[:-1]) / scores["n_tokens"]
         return pa.table(scores)
 
-    blocks = _token_blocks(documents, tokenizer, block_bytes)
-    asked = blocks.groupBy("block").applyInArrow(count_block, "asker bigint, gram bigint, n bigint")
+    partitions = task_count(documents.sparkSession)
+    # Both readers of the blocks share this one shuffle, so texts are tokenized once.
+    blocks = _token_blocks(documents, tokenizer, block_bytes, partitions).repartitionById(partitions, "block")
+    in_blocks = blocks.groupBy("block").applyInArrow(count_block, "asker int, gram bigint, n bigint")
     in_target = target.select(whole_text().alias("text")).mapInArrow(count_target, "gram bigint, n bigint")
-    models = (
-        in_target.selectExpr("gram", "n AS target", "0L AS background")
-        .union(asked.selectExpr("gram", "0L", "n"))
-        .groupBy("gram")
-        .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    answers = (
+        in_blocks.withColumnRenamed("n", "background")
+        .unionByName(in_target.groupBy("gram").agg(F.sum("n").alias("target")), allowMissingColumns=True)
+        .withColumns({model: F.zeroifnull(F.sum(model).over(Window.partitionBy("gram"))) for model in MODELS})
+        .where("asker IS NOT NULL")
+        .repartitionById(partitions, "asker")
     )
-    answers = asked.drop("n").join(models.hint("merge"), "gram")
     schema = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double"
     scored = blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.groupBy("asker"))
     return scored.applyInArrow(score_block, schema).withColumn("difference", F.expr("target_bits - background_bits"))
 
 
-def _token_blocks(documents: DataFrame, tokenizer: ByteTokenizer, block_bytes: int) -> DataFrame:
-    """Each row's ``tokens`` in its ``block``. All readers share this one shuffle, so texts are tokenized once."""
+def _token_blocks(documents: DataFrame, tokenizer: ByteTokenizer, block_bytes: int, partitions: int) -> DataFrame:
+    """Each row's ``tokens`` and its ``block``, of which every partition gets equally many."""
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = tokenizer.encode(texts, BOUNDARY)
         return as_binary(ids.astype("<u2"), bounds).cast(pa.binary())
 
     (n_bytes,) = documents.select(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES))).first()
-    partitions = task_count(documents.sparkSession)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(partitions, n_bytes // block_bytes)))
+    n_blocks = partitions * (n_bytes // (partitions * block_bytes) + 1)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     tokens = per_text(encode, "binary", TOKEN_CHUNK_BYTES, reusable=True)
-    rows = documents.select(block.alias("block"), F.col("doc_id").cast("bigint"), tokens.alias("tokens"))
-    return rows.repartition(partitions, "block")
+    return documents.select(block.alias("block"), F.col("doc_id").cast("bigint"), tokens.alias("tokens"))
 
 
 def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return from_binary(block["tokens"].combine_chunks(), "<u2")
 
 
-def _grams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """For each length from 0 to ``order``, the n-gram that ends at every token. Boundaries precede a text."""
-    grams, earlier = np.zeros(len(tokens), np.int64), tokens.astype(np.int64)
-    yield grams
-    for place in range(order):
-        grams = grams + (earlier << TOKEN_BITS * place) + (1 << TOKEN_BITS * MAX_ORDER)
-        yield grams
+def _events(tokens: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``order`` tokens, and which one ends at each token. Boundaries precede a text."""
+    events, earlier = tokens.astype(np.int64), tokens
+    for place in range(1, order):
         earlier = np.roll(earlier, 1)
         earlier[bounds[:-1]] = BOUNDARY
+        events |= earlier.astype(np.int64) << TOKEN_BITS * place
+    return factorize(events)
+
+
+def _gram(events: np.ndarray | int, length: int) -> np.ndarray:
+    """The n-gram of each event's last ``length`` tokens."""
+    return events % 2 ** (TOKEN_BITS * length) + length * 2 ** (TOKEN_BITS * MAX_ORDER)
 
 
 def _counts(tokens: np.ndarray, bounds: np.ndarray, order: int) -> dict[str, np.ndarray]:
-    counted = [(grams, np.bincount(numbers)) for grams, numbers in map(factorize, _grams(tokens, bounds, order))]
-    return dict(zip(("gram", "n"), map(np.concatenate, zip(*counted))))
+    """How often each n-gram of length 0 to ``order`` occurs. The empty one counts all tokens."""
+    events, event_of_token = _events(tokens, bounds, order)
+    grams, numbers = factorize(np.concatenate([_gram(events, length) for length in range(order + 1)]))
+    return {"gram": grams, "n": np.bincount(numbers, np.tile(np.bincount(event_of_token), order + 1)).astype(np.int64)}
 
 
-def _probabilities(seen: list[np.ndarray], bounds: np.ndarray, uniform: float, interpolation: float) -> np.ndarray:
-    """Every token's probability, from how often the n-gram of each length that ends there was ``seen``.
+def _probabilities(
+    events: np.ndarray, order: int, grams: pa.ChunkedArray, counts: np.ndarray, uniform: float, interpolation: float
+) -> np.ndarray:
+    """The probability of each event's last token. An unseen context leaves the lower order's estimate as it is.
 
-    A token's context is the shorter n-gram that ends one place earlier. That of a text's first token was seen once
-    per text, as was the boundary that ends it. An unseen context leaves the lower order's estimate as it is.
+    The context of a text's first token occurs once per text, and so as often as the boundary that ends one.
     """
-    chances = np.full(len(seen[0]), uniform)
-    for length in range(1, len(seen)):
-        contexts = np.roll(seen[length - 1], 1)
-        if length > 1:
-            contexts[bounds[:-1]] = seen[1][-1]
-        mixed = interpolation * seen[length] / np.maximum(contexts, 1) + (1 - interpolation) * chances
-        chances = np.where(contexts > 0, mixed, chances)
+
+    def seen(wanted: np.ndarray) -> np.ndarray:
+        return counts[pc.index_in(wanted, grams).to_numpy()]
+
+    chances, earlier = np.full(len(events), uniform), events >> TOKEN_BITS
+    is_first = _gram(earlier, 1) == _gram(BOUNDARY, 1)
+    for length in range(order):
+        contexts = seen(np.where(is_first, _gram(earlier, min(length, 1)), _gram(earlier, length)))
+        frequencies = seen(_gram(events, length + 1)) / np.maximum(contexts, 1)
+        chances = np.where(contexts > 0, interpolation * frequencies + (1 - interpolation) * chances, chances)
     return chances
