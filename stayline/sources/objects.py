@@ -19,18 +19,18 @@ from stayline.session import materialize, task_count
 from stayline.sources.paths import arrow_uri
 
 # What writers leave next to the data: marks of success, checksums and files that are not finished yet.
-_MARKER = r"(?s)/(_SUCCESS|\.[^/]*\.(crc|part)|_temporary/[0-9]+/.*)\z"
+_MARKER = r"(?s)(\A|/)(_SUCCESS|\.[^/]*\.(crc|part)|_temporary/[0-9]+/.*)\z"
 
 
 def list_files(spark: SparkSession, root: str, folder: str = "", client: str | None = None) -> DataFrame:
     """``object_key``, ``modified_at`` and ``location`` of all files in or below ``{client}/{folder}``.
 
-    The clients' folders are listed side by side and once, and their files are then dealt over the cluster.
-    A ``location`` holds the store's ``root_uri`` and the file's ``n_bytes``.
+    Without a ``folder``, that is every file under ``root``. The clients' folders are listed side by side and once,
+    and their files are then dealt over the cluster. A ``location`` holds ``root_uri`` and ``n_bytes``.
     """
     root_uri, start = arrow_uri(spark, root), spark.range(1, numPartitions=1)
     if client is None:
-        clients = start.mapInArrow(partial(_list_clients, root_uri), "client string")
+        clients = start.mapInArrow(partial(_list_clients, root_uri, not folder), "client string")
         clients = clients.repartition(task_count(spark), "client")
     else:
         clients = start.select(F.lit(client).alias("client"))
@@ -112,18 +112,23 @@ def between_cuts(files: DataFrame, gap: int = 0) -> DataFrame:
     )
 
 
-def _list_clients(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_clients(root_uri: str, files_too: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for _ in batches:
         entries = store.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        yield pa.record_batch({"client": pa.array([each.base_name for each in entries if not each.is_file], "string")})
+        names = [entry.base_name for entry in entries if files_too or not entry.is_file]
+        yield pa.record_batch({"client": pa.array(names, pa.string())})
 
 
 def _list_below(root_uri: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(root_uri)
     for client in (client for batch in batches for client in batch["client"].to_pylist()):
-        below = fs.FileSelector(f"{root}/{client}/{folder}".rstrip("/"), allow_not_found=True, recursive=True)
-        if files := [entry for entry in store.get_file_info(below) if entry.is_file]:
+        top = store.get_file_info(f"{root}/{client}/{folder}".rstrip("/"))
+        if top.type == fs.FileType.Directory:
+            entries = store.get_file_info(fs.FileSelector(top.path, recursive=True))
+        else:
+            entries = [] if folder else [top]
+        if files := [entry for entry in entries if entry.is_file]:
             yield pa.record_batch(
                 {
                     "object_key": [file.path.removeprefix(f"{root}/") for file in files],

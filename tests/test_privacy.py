@@ -125,7 +125,9 @@ def test_no_row_or_file_of_an_erased_client_remains_in_any_output(spark, tmp_pat
     assert rows_of(MemberStore(spark, cleaned).members()) == rows_of(kept_members) != []
     assert rows_of(spark.read.parquet(f"{output}/files_left_out/earlier runs")) == [("a_stream/progress/state/0",)]
     assert set(rows_of(spark.read.parquet(f"{output}/output_erasure_confirmations"), "client_id")) == {("ash",)}
-    again = queries.derived_output_erasure(spark, data_dir, [cleaned], f"{tmp_path}/again")
+    tables = [f"{cleaned}/{name}" for name in (*output_erasure.MAIN_OUTPUTS, "unscored_members")]
+    again = queries.derived_output_erasure(spark, data_dir, tables, f"{tmp_path}/again")
+    assert contents(f"{tmp_path}/again/cleaned_outputs/unscored_members") == contents(tables[-1]) != []
     assert rows_of(again) == [(name, 0, 0, kept) for name, (_, _, kept) in totals.items()]
 
 

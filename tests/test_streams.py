@@ -42,7 +42,8 @@ def forget_last_commit(output: str) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_stops_and_repeats_do_not_change_the_result(spark, small_data, tmp_path, output, name):
+def test_batches_stops_and_repeats_do_not_change_the_result(spark, small_data, tmp_path, output, monkeypatch, name):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
     source, order, fixed = STREAMS[name]
     rows = pq.read_table(f"{small_data}/{source}.parquet").sort_by([order])
     write_tables(tmp_path / "data", **{table: pq.read_table(f"{small_data}/{table}.parquet") for table in fixed})
