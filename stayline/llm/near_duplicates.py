@@ -65,6 +65,7 @@ def near_duplicate_classes(
     roots = component_roots(_links(_first_tiles(stars), sets, settings))
     undecided = _undecided(stars, roots)
     if not undecided.isEmpty():
+        sets = materialize(_picked(sets, undecided, "node"))
         further = _links(_further_tiles(_within_reach(undecided, sets, settings), settings), sets, settings)
         if not (further := materialize(further)).isEmpty():
             roots = component_roots(roots.unionByName(further))
@@ -123,16 +124,21 @@ def _stars(nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return materialize(_with_star_totals(stars, _tile_count(settings).alias("tiles")))
 
 
+def _picked(wide: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The wide rows whose ``key`` is a member's ``node``. Few others pass the sieve and get shuffled."""
+    wanted = members.select(F.col("node").alias(key))
+    # The optimiser would move a semi join below the sieve, and so shuffle all rows after all.
+    return sieve(wide, wanted, [key]).join(wanted.distinct(), key)
+
+
 def _shingle_sets(rows: DataFrame, stars: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The ``shingles`` of each ``node`` in a star. Few other texts pass the sieve and get shuffled."""
+    """The ``shingles`` of each ``node`` in a star."""
 
     def shingles(texts: pa.Array) -> pa.Array:
         text, hashes = occurrences(texts, settings.shingle_words)
         return as_lists(hashes, text, len(texts))
 
-    wanted = stars.selectExpr("node AS doc_id").distinct()
-    # The optimiser would move a semi join below the sieve, and so shuffle all texts after all.
-    texts = sieve(rows, wanted, ["doc_id"]).join(wanted, "doc_id").select("*", _digest())
+    texts = _picked(rows, stars, "doc_id").select("*", _digest())
     columns = F.col("doc_id").alias("node"), per_text(shingles, "array<bigint>").alias("shingles")
     return materialize(latest(texts, ["doc_id"], ["digest"]).select(*columns))
 
@@ -175,7 +181,7 @@ def _within_reach(undecided: DataFrame, sets: DataFrame, settings: NearDuplicate
     undecided node has.
     """
     (n_shingles,) = undecided.select(F.sum("weight")).first()
-    own = _own_shingles(sets.join(undecided, "node", "left_semi"), n_shingles // SHINGLES_PER_SHARD + 1)
+    own = _own_shingles(sets, n_shingles // SHINGLES_PER_SHARD + 1)
     weight, threshold = F.col("weight"), settings.threshold
     needed = threshold / (1 + threshold) * (weight + F.greatest("least_weight", threshold * weight))
     return materialize(undecided.join(own, "node", "left").where(weight - F.zeroifnull("own") + SLACK >= needed))
