@@ -28,6 +28,8 @@ from stayline.session import materialize
 # A signature costs a few thousand darts however short the text, so memory is bounded by rows as well as bytes.
 SIGNATURES_AT_ONCE = 256
 SHINGLES_PER_SHARD = 2**17
+# A node sits in one first tile, so small ones spread best. It is copied to many further tiles, so those are larger.
+FURTHER_TILE_SCALE = 4
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class NearDuplicateSettings:
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 6
-    tile_nodes: int = 256
-    tile_shingles: int = 2**20
+    tile_nodes: int = 64
+    tile_shingles: int = 2**18
 
 
 def near_duplicate_classes(
@@ -104,10 +106,11 @@ def _sketch(settings: NearDuplicateSettings) -> Column:
     return per_text(sketch, "weight bigint, buckets array<bigint>")
 
 
-def _tile_count(settings: NearDuplicateSettings, among: str = "true") -> Column:
-    """The aggregate that tells how many tiles some nodes fill."""
+def _tile_count(settings: NearDuplicateSettings, among: str = "true", scale: int = 1) -> Column:
+    """The aggregate that tells how many tiles of ``scale`` times the usual size some nodes fill."""
     by_nodes = f"count_if({among}) / {settings.tile_nodes}"
-    return F.expr(f"int(ceil(greatest({by_nodes}, sum(IF({among}, weight, 0)) / {settings.tile_shingles})))")
+    by_shingles = f"sum(IF({among}, weight, 0)) / {settings.tile_shingles}"
+    return F.expr(f"int(ceil(greatest({by_nodes}, {by_shingles}) / {scale}))")
 
 
 def _with_star_totals(members: DataFrame, *aggregates: Column) -> DataFrame:
@@ -180,7 +183,7 @@ def _within_reach(undecided: DataFrame, sets: DataFrame, settings: NearDuplicate
     Similar sets overlap in t / (1 + t) of their summed weights, and no overlap holds a shingle that only one
     undecided node has.
     """
-    (n_shingles,) = undecided.select(F.sum("weight")).first()
+    (n_shingles,) = sets.select(F.sum(F.size("shingles"))).first()
     own = _own_shingles(sets, n_shingles // SHINGLES_PER_SHARD + 1)
     weight, threshold = F.col("weight"), settings.threshold
     needed = threshold / (1 + threshold) * (weight + F.greatest("least_weight", threshold * weight))
@@ -216,9 +219,8 @@ def _own_shingles(sets: DataFrame, n_shards: int) -> DataFrame:
 
 def _further_tiles(undecided: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Deal a star's outsiders and insiders into blocks, with a tile for every outer block and any block."""
-    counted = _with_star_totals(
-        undecided, _tile_count(settings, "NOT inside").alias("outers"), _tile_count(settings, "inside").alias("inners")
-    )
+    outers, inners = (_tile_count(settings, among, FURTHER_TILE_SCALE) for among in ("NOT inside", "inside"))
+    counted = _with_star_totals(undecided, outers.alias("outers"), inners.alias("inners"))
     block = F.expr("IF(inside, outers + pmod(xxhash64(node), inners), pmod(xxhash64(node), outers))")
     partner = F.expr("explode(sequence(0, IF(inside, outers, outers + inners) - 1))")
     seats = counted.where("outers > 0").withColumn("block", block).withColumn("partner", partner)
