@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures and an exact check.
 
 1. Exact copies collapse into one *node*, named by their least ``doc_id``.
-2. Nodes that agree in a band share a bucket, whose least node is its *pivot*. A pivot's *star* holds the nodes of
-   all its buckets, so every candidate pair lies within a star, and no pair is ever written out.
+2. Nodes that agree in a band share a bucket, whose most central node is its *pivot*. A pivot's *star* holds the
+   nodes of all its buckets, so every candidate pair lies within a star, and no pair is ever written out.
 3. A star is dealt into tiles of bounded size, each with the pivot. A task compares a tile's shingles exactly.
 4. If a star of several tiles still holds several classes, its nodes outside the largest class meet all others
    in further tiles. Nodes with too many shingles of their own to resemble any other are excused, so documents
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.llm.arrays import as_lists, as_structs, combine, window_hashes
@@ -119,11 +119,17 @@ def _with_star_totals(members: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _stars(nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Each ``pivot`` with every ``node`` of its star, itself included, and the star's number of ``tiles``."""
+    """Each ``pivot`` with every ``node`` of its star, itself included, and the star's number of ``tiles``.
+
+    The node whose buckets are largest is most likely the original that the others were copied from. As their pivot
+    it links them all at once, even if they are not similar enough to each other.
+    """
     members = nodes.select("node", "sketch.weight", F.explode("sketch.buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last_node"))
-    pivots = materialize(shared.where(F.col("pivot") < F.col("last_node")).drop("last_node"))
-    stars = materialize(members.join(pivots, "bucket").drop("bucket").distinct())
+    sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
+    reach = F.sum("count").over(Window.partitionBy("node"))
+    shared = materialize(members.join(sizes, "bucket").withColumn("reach", reach))
+    pivots = materialize(shared.groupBy("bucket").agg(F.expr("min_by(node, struct(-reach, node))").alias("pivot")))
+    stars = materialize(shared.join(pivots, "bucket").select("pivot", "node", "weight").distinct())
     return materialize(_with_star_totals(stars, _tile_count(settings).alias("tiles")))
 
 

@@ -78,7 +78,7 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
     assert dict(roots.collect()) == {node: root for node, root in least.items() if node != root}
 
 
-@pytest.mark.parametrize("settings", [NearDuplicateSettings(), NearDuplicateSettings(tile_nodes=4, tile_shingles=900)])
+@pytest.mark.parametrize("settings", [NearDuplicateSettings(), NearDuplicateSettings(tile_nodes=2, tile_shingles=225)])
 def test_classes_equal_those_of_all_pairs_for_any_tile_size(spark, settings):
     texts = [edited(prose(seed % 3, 70 + 40 * (seed % 3)), seed, 1 + seed % 4) for seed in range(90)]
     texts += [edited(texts[seed], 100 + seed, 1) for seed in range(30)]
@@ -97,7 +97,9 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert column(near_duplicate_classes(documents(spark, texts)), "class_id") == [0, 0, 2, 3]
 
 
-def test_documents_that_only_share_a_passage_need_no_further_tiles(spark, monkeypatch):
+@pytest.fixture
+def further_seats(monkeypatch) -> list[int]:
+    """The number of rows dealt into further tiles, each time that there are undecided nodes."""
     seats, further_tiles = [], near_duplicates._further_tiles
 
     def counting(*arguments):
@@ -106,9 +108,20 @@ def test_documents_that_only_share_a_passage_need_no_further_tiles(spark, monkey
         return tiles
 
     monkeypatch.setattr(near_duplicates, "_further_tiles", counting)
+    return seats
+
+
+def test_documents_that_only_share_a_passage_need_no_further_tiles(spark, further_seats):
     texts = [f"{prose(1, 100)} {prose(10 + seed, 20)}" for seed in range(150)]
     classes = near_duplicate_classes(documents(spark, texts), NearDuplicateSettings(tile_nodes=16))
-    assert (column(classes, "class_id"), seats) == (list(range(150)), [0])
+    assert (column(classes, "class_id"), further_seats) == (list(range(150)), [0])
+
+
+def test_copies_that_resemble_only_their_original_are_linked_in_the_first_tiles(spark, further_seats):
+    original = prose(1, 60)
+    texts = [*(edited(original, seed, 1) for seed in range(1_000)), original]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert (set(column(classes, "class_id")), further_seats) == ({0}, [])
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
