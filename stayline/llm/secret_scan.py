@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.spans import SPANS, in_order
 from stayline.llm.texts import chunks, whole_text
-from stayline.operators.skew import sieve
+from stayline.operators.skew import Lookup, sieve
 from stayline.session import empty_table, materialize
 from stayline.sources.paths import exists, literal
 
@@ -75,14 +75,14 @@ def find_secrets(
         path: the columns that tell versions apart, such as a repository, a commit and a file name.
     """
     update_ledger(versions, ledger_dir, rules, path)
-    findings = materialize(
+    findings = Lookup.of(
         read_ledger(versions.sparkSession, ledger_dir)
         .select("blob_id", F.inline("findings"))
         .where(F.col("rule_version").isin([rule.version for rule in rules]))
         .groupBy("blob_id")
         .agg(F.collect_set(F.struct("start", "end", "kind")).alias("found"))
         .withColumn("found", F.expr(in_order("found", [rule.kind for rule in rules])))
-    )
+    ).hinted()
     # The address stands in the result's column until the join is over, so no text is shuffled for its sake.
     addressed = versions.withColumn("secrets", _blob_id())
     joined = addressed.join(findings, addressed["secrets"] == findings["blob_id"], "left")
