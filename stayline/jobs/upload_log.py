@@ -10,6 +10,7 @@ from stayline.session import materialize
 from stayline.sinks.batches import BatchTable, KeyHistory, UpsertTable
 from stayline.sinks.copies import land_uploads
 from stayline.sinks.tables import write_table
+from stayline.sources.paths import exists, literal
 
 _LOG = f"{TABLES['uploads']}, updates bigint, changed_at timestamp_ntz, change_id bigint, deleted boolean"
 _UNCHANGED = (
@@ -60,11 +61,11 @@ class UploadLog:
         The log's batch is written last and decides whether the requests count. Stored files are never affected.
         """
         batch_no = self._batches.next_batch()
-        changes = materialize(changes.distinct())
-        in_range = F.col("request_id").between(*changes.selectExpr("min(request_id)", "max(request_id)").first())
-        earlier = KeyHistory(self._applied, ["request_id"]).read(before=batch_no)
-        applied = sieve(earlier.where(in_range), changes, ["request_id"])
-        new = materialize(changes.join(applied, "request_id", "left_anti"))
+        new = materialize(changes.distinct())
+        if exists(new.sparkSession, literal(self._applied.path)):
+            in_range = F.col("request_id").between(*new.selectExpr("min(request_id)", "max(request_id)").first())
+            earlier = KeyHistory(self._applied, ["request_id"]).read(before=batch_no).where(in_range)
+            new = materialize(new.join(sieve(earlier, new, ["request_id"]), "request_id", "left_anti"))
         if new.isEmpty():
             return
         write_table(new.select("request_id"), self._applied.folder(batch_no))
