@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayline.llm.decontamination import drop_contaminated
 from stayline.llm.near_duplicates import drop_near_duplicates
 from stayline.llm.packing import cut_pieces, place_pieces
-from stayline.llm.quality_rules import drop_rejected
+from stayline.llm.quality_rules import drop_rejected, fit_bands
 from stayline.llm.secret_scan import find_secrets
 from stayline.llm.spans import redacted
 from stayline.llm.tables import read_corpus
@@ -19,8 +19,8 @@ from stayline.session import scratch_folder
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible. Repeated rows are judged alike."""
-    return drop_rejected(docs)
+    """Drop what is too short, incompressible or far more repetitive than the rest. Repeated rows are judged alike."""
+    return drop_rejected(docs, fit_bands(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 Repetition and templates shrink far more than prose does, and encoded or random data far less. Short texts hardly
 shrink at all, so the limits depend on length. Fixed chunks expose what a whole text averages away.
+
+Limits that suit all prose are too wide for tables and padded text. ``fit_bands`` narrows them to one corpus.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +28,13 @@ _VERDICT = (
     "base_failed boolean, kept boolean, reason string, compression_ratio double, n_chunks bigint, n_odd_chunks bigint"
 )
 
+# A corpus is summarised by counts per script width, length step and ratio cell. The steps reach up to 2 GB.
+STEPS_PER_DOUBLING = 4
+LENGTH_STEPS = np.arange(31 * STEPS_PER_DOUBLING + 1)
+RATIO_CELLS = 1_000
+# Near copies fill at most two neighbouring steps, so a median over five outvotes any one group of them.
+SMOOTHED_STEPS = 5
+
 
 @dataclass(frozen=True)
 class CompressionBands:
@@ -31,6 +43,8 @@ class CompressionBands:
     Each of ``limits`` is a length in bytes with its least and greatest ratio. Lengths between are interpolated on
     a log scale, and those beyond take the nearest limits. The defaults leave room for prose in scripts of one to
     three bytes per letter. A text also fails if over ``max_odd_share`` of its chunks lie outside their band.
+
+    ``floors`` raises the least ratio of whole texts: per script width, in bytes per character, for each length step.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
@@ -44,12 +58,25 @@ class CompressionBands:
     chunk_bytes: int = 2_048
     max_odd_share: float = 0.3
     level: int = 3
+    floors: Mapping[int, tuple[float, ...]] = field(default_factory=dict)
+
+    def at(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest ratio that ``limits`` allow at each length."""
+        anchors, least, greatest = np.transpose(self.limits)
+        places, anchors = _length_steps(lengths), _length_steps(anchors)
+        return np.interp(places, anchors, least), np.interp(places, anchors, greatest)
 
     def side(self, ratios: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """-1 for a ratio below the band of its length, 1 above it, else 0."""
-        anchors, least, greatest = np.transpose(self.limits)
-        places, anchors = np.log(np.maximum(lengths, 1)), np.log(anchors)
-        return 1 * (ratios > np.interp(places, anchors, greatest)) - (ratios < np.interp(places, anchors, least))
+        least, greatest = self.at(lengths)
+        return 1 * (ratios > greatest) - (ratios < least)
+
+    def floor(self, lengths: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The fitted least ratio of each text; 0 for a script width without ``floors``."""
+        least = np.zeros(len(lengths))
+        for width, floors in self.floors.items():
+            least[widths == width] = np.interp(_length_steps(lengths[widths == width]), LENGTH_STEPS, floors)
+        return least
 
     def chunks(self, text: bytes) -> list[memoryview]:
         """Full chunks that cover a text, the last of which may overlap its neighbour; none if it fits in one."""
@@ -64,6 +91,44 @@ def compression_ratios(pieces: list[bytes] | list[memoryview], level: int = Comp
     return np.array([len(compress(piece)) / len(piece) if len(piece) else 1.0 for piece in pieces])
 
 
+def fit_bands(
+    documents: DataFrame,
+    bands: CompressionBands = CompressionBands(),
+    spreads: float = 3.0,
+    min_margin: float = 0.08,
+    min_texts: int = 30,
+) -> CompressionBands:
+    """``bands`` with floors that reject what compresses far better than the corpus's texts of like length and script.
+
+    A floor is Tukey's outer fence, ``spreads`` interquartile ranges below the lower quartile, and lies at least
+    ``min_margin`` of the median below it. Every row counts, repeated ones too, and no label is needed. Lengths with
+    under ``min_texts`` texts keep their limits, so an empty table or one of null and empty texts changes nothing.
+    Only counts are shuffled, and at most one row per script width and length step is collected.
+    """
+
+    def locate(texts: pa.Array) -> pa.Array:
+        lengths, widths = _sizes(texts)
+        ratios = compression_ratios(texts.cast(pa.large_binary()).to_pylist(), bands.level)
+        steps, cells = np.rint([_length_steps(lengths), ratios * RATIO_CELLS]).astype(np.int64)
+        return as_structs(width=widths, step=steps, cell=cells)
+
+    located = documents.select(per_text(locate, "width bigint, step bigint, cell bigint").alias("place"))
+    histogram = located.select("place.*").groupBy("width", "step", "cell").agg(F.count("*").alias("texts"))
+    summary = histogram.groupBy("width", "step").agg(
+        F.percentile(F.col("cell") / RATIO_CELLS, [0.25, 0.5, 0.75], F.col("texts")), F.sum("texts").alias("texts")
+    )
+    fences = {}
+    for width, step, (lower, median, upper), _ in summary.where(f"width > 0 AND texts >= {min_texts}").collect():
+        fence = min(lower - spreads * (upper - lower), median * (1 - min_margin))
+        fences.setdefault(width, np.zeros(len(LENGTH_STEPS)))[step] = fence
+
+    def smoothed(by_step: np.ndarray) -> tuple[float, ...]:
+        neighbours = sliding_window_view(np.pad(by_step, SMOOTHED_STEPS // 2), SMOOTHED_STEPS)
+        return tuple(np.median(neighbours, axis=1).tolist())
+
+    return replace(bands, floors={width: smoothed(by_step) for width, by_step in fences.items()})
+
+
 def apply_quality_rules(documents: DataFrame, bands: CompressionBands = CompressionBands()) -> DataFrame:
     """``documents`` with a ``verdict``: base counts, compression figures, ``kept`` and the first ``reason`` against.
 
@@ -75,7 +140,8 @@ def apply_quality_rules(documents: DataFrame, bands: CompressionBands = Compress
         encoded = texts.cast(pa.large_binary()).to_pylist()
         counts = base_counts(encoded, split_words(texts, NOT_BLANK), byte_counts(texts))
         ratios = compression_ratios(encoded, bands.level)
-        sides = bands.side(ratios, np.fromiter(map(len, encoded), np.int64))
+        lengths, widths = _sizes(texts)
+        least, greatest = bands.at(lengths)
         cut = list(map(bands.chunks, encoded))
         n_chunks = np.fromiter(map(len, cut), np.int64)
         chunk_ratios = compression_ratios([chunk for chunks in cut for chunk in chunks], bands.level)
@@ -84,8 +150,8 @@ def apply_quality_rules(documents: DataFrame, bands: CompressionBands = Compress
         faults = {
             "few_words": counts["n_words"] < MIN_WORDS,
             "repeated_words": 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"],
-            "repetitive": sides < 0,
-            "incompressible": sides > 0,
+            "repetitive": ratios < np.maximum(least, bands.floor(lengths, widths)),
+            "incompressible": ratios > greatest,
             "odd_chunks": n_odd > bands.max_odd_share * n_chunks,
         }
         reasons = np.select(list(faults.values()), list(faults), "")
@@ -106,3 +172,13 @@ def drop_rejected(documents: DataFrame, bands: CompressionBands = CompressionBan
     """The rows that the rules keep, unchanged."""
     judged = apply_quality_rules(documents.select("text", F.struct("*").alias("row")), bands)
     return judged.where("verdict.kept").select("row.*")
+
+
+def _length_steps(lengths: np.ndarray | int) -> np.ndarray:
+    return STEPS_PER_DOUBLING * np.log2(np.maximum(lengths, 1))
+
+
+def _sizes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's length in bytes, and its script width: the rounded bytes per character, 0 if it has none."""
+    lengths, characters = pc.binary_length(texts).to_numpy(), pc.utf8_length(texts).to_numpy()
+    return lengths, np.rint(lengths / np.maximum(characters, 1)).astype(np.int64)

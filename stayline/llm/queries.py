@@ -11,7 +11,7 @@ from stayline.llm.packing import cut_pieces, place_pieces
 from stayline.llm.personal_data import CERTAIN_KINDS, find_personal_data, fit_personal_data
 from stayline.llm.pii_examples import starter_examples
 from stayline.llm.quality_model import fit_quality, score_quality
-from stayline.llm.quality_rules import apply_quality_rules
+from stayline.llm.quality_rules import apply_quality_rules, fit_bands
 from stayline.llm.secret_scan import BASE_RULES, find_secrets
 from stayline.llm.spans import span_summary
 from stayline.llm.tables import is_held_out, read_corpus, training_labels
@@ -75,8 +75,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the base rules and the compression bands keep each document, with the figures behind that."""
-    return apply_quality_rules(read_corpus(spark, data_dir)).select("doc_id", "verdict.*")
+    """Whether the base rules and the corpus's compression bands keep each document, with the figures behind that."""
+    documents = read_corpus(spark, data_dir)
+    return apply_quality_rules(documents, fit_bands(documents)).select("doc_id", "verdict.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

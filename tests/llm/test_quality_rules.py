@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from stayline.llm.quality_rules import CompressionBands, apply_quality_rules, drop_rejected
+from stayline.llm.quality_rules import CompressionBands, apply_quality_rules, drop_rejected, fit_bands
 from stayline.llm.queries import quality_verdicts
 from stayline.llm.tables import read_corpus
 from tests.building import rows_of
@@ -31,6 +31,10 @@ def encoded_noise(n_bytes: int) -> str:
     return base64.encodebytes(random.Random(n_bytes).randbytes(n_bytes)).decode()
 
 
+def varied_prose(n_texts: int = 900) -> list[str]:
+    return [prose(seed, round(100 * 8 ** (seed / n_texts))) for seed in range(n_texts)]
+
+
 def test_base_counts_equal_plain_ones(spark):
     draw = random.Random(5)
     pieces = ["a", "b ", "é ", "#", "|", " ", "\n", "\r\n", " ", "\x1c", "a b c d e "]
@@ -65,6 +69,29 @@ def test_limits_follow_the_length_and_a_ratio_on_a_limit_passes():
     assert bands.side(ratios, lengths).tolist() == [0, -1, 0, 0, 1, 0]
 
 
+def test_fitted_bands_reject_padded_text_and_spare_a_rare_script(spark):
+    padded = " || ".join(prose(-1, 250).split())
+    cyrillic = prose(-2, 200).translate({ord("a") + place: ord("а") + place for place in range(26)})
+    corpus = documents(spark, [padded, cyrillic, *varied_prose()])
+    assert set(column(apply_quality_rules(corpus), "verdict.reason")) == {None}
+    first, *others = column(apply_quality_rules(corpus, fit_bands(corpus)), "verdict.reason")
+    assert first == "repetitive" and set(others) == {None}
+
+
+def test_a_large_group_of_near_copies_does_not_set_the_limits_of_its_length(spark):
+    texts = varied_prose()
+    copies = [f"{prose(-1, 100)}\n{encoded_noise(900)} {number}" for number in range(600)]
+    corpus = documents(spark, texts + copies)
+    bands = fit_bands(corpus)
+    assert all(column(apply_quality_rules(corpus, bands), "verdict.kept")[: len(texts)])
+    assert fit_bands(corpus.repartition(7)) == bands
+
+
+def test_too_few_texts_leave_the_limits_as_they_are(spark):
+    for texts in ([], [None, ""] * 50, ODD_TEXTS):
+        assert fit_bands(documents(spark, texts)) == CompressionBands()
+
+
 def test_kept_rows_stay_as_they_are(spark):
     rows = with_ids(spark, [(1, prose(1)), (1, prose(1)), (None, prose(2)), (3, None), (4, "")])
     assert rows_of(drop_rejected(rows)) == rows_of(rows.where("text <> ''"))
