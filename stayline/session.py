@@ -13,10 +13,17 @@ Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An audit generates more classes than the default cache of 100 holds, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# On one machine, short tasks spend much of their time on TCP and on asking the session for classes.
+LOCAL_DEFAULTS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 # A stream's state grows with the members and their recent visits, so it is kept on disk rather than on the heap.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +35,8 @@ STREAM_DEFAULTS = {
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` it uses whatever ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("stayline").config(map=SESSION_DEFAULTS | (conf or {}))
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("stayline").config(map=defaults | (conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, default in STREAM_DEFAULTS.items():
         spark.conf.set(name, spark.conf.get(name, default))
