@@ -5,7 +5,7 @@ Rows are binned once per shard and left-out fold, into a *cell file* that all se
 clients and sequences: blocks yield gradient histograms, Spark adds them up, and the cuts follow from the totals.
 
 Only histograms are shuffled. Margins are saved every few trees, and the trees since then are replayed on them.
-Everything lies in the shared folder, so a lost executor costs no more than its running tasks.
+Cells and margins lie in the shared folder, so a lost executor costs no more than its running tasks.
 """
 
 import uuid
@@ -71,7 +71,7 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
         for _ in range(min(LEVELS_PER_SAVE, n_levels - first_level)):
             partials = partial_sums(with_blocks(growth), _block_histogram, _SEQUENCE_KEY, _GROWTH)
             deeper = sum_shards(partials, _SEQUENCE_KEY, most_shards, _add_level, _GROWTH)
-            growth = materialize(deeper.union(growth.where("grown = n_trees")).coalesce(task_count(spark)))
+            growth = Lookup.within(deeper.union(growth.where("grown = n_trees")), growth_bytes).table
         write_table(growth.select(*_SEQUENCE_KEY, F.inline("recent")), f"{folder}/trees/save_no={save_no}")
         blocks = per_record(with_blocks(growth), _with_saved_margins, _BLOCK)
         growth = growth.where("grown < n_trees").withColumn("recent", no_trees)

@@ -33,6 +33,16 @@ class Lookup:
         table = materialize(table.observe(size, F.sum(F.octet_length(F.to_json(row))).alias("n_bytes")))
         return cls(table, size.get["n_bytes"] or 0)
 
+    @classmethod
+    def within(cls, table: DataFrame, n_bytes: int) -> "Lookup":
+        """Compute a table that is known not to exceed ``n_bytes``, such as the state of an iteration.
+
+        A small one stays in the session, where its broadcast would gather it anyway, and so needs no checkpoint.
+        """
+        if n_bytes > BROADCAST_BYTES:
+            return cls(materialize(table.coalesce(task_count(table.sparkSession))), n_bytes)
+        return cls(table.sparkSession.createDataFrame(table.toArrow(), table.schema), n_bytes)
+
     @property
     def is_small(self) -> bool:
         """Whether every executor may hold a copy."""

@@ -97,3 +97,11 @@ def test_latest_keeps_the_whole_newest_row(spark):
         ("a", 1, None, 2),
         ("b", None, "y", 1),
     ]
+
+
+@pytest.mark.parametrize("n_bytes", [1_000, skew.BROADCAST_BYTES + 1])
+def test_a_table_of_known_size_keeps_its_rows_on_both_sides_of_the_limit(spark, n_bytes):
+    table = spark.range(5).selectExpr("id", "array(id / 3, NULL) AS thirds", "nullif(string(id), '2') AS name")
+    for rows in (table, table.where("id < 0")):
+        held = skew.Lookup.within(rows, n_bytes).table
+        assert held.dtypes == rows.dtypes and rows_of(held) == rows_of(rows)
