@@ -1,7 +1,9 @@
 """The churn audit: from member data through tuning, scoring and explanation to a stored report."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from stayline.operators.reports import trained_model_section
 from stayline.operators.rights import rows_of
 from stayline.operators.skew import latest, pick_files
 from stayline.schemas import BOOSTED_TREES, LOGISTIC_REGRESSION, MEMBER_COLUMNS
-from stayline.session import materialize
+from stayline.session import materialize, run_together
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
 from stayline.sources.member_files import good_member_records, with_header
 
@@ -56,6 +58,7 @@ class Audit:
 def audit_members(
     members: DataFrame,
     store_dir: str,
+    keep_evidence: Callable[[Champions], None],
     run_at: datetime,
     settings: AuditSettings = DEFAULT_SETTINGS,
     search: Search = F1_SEARCH,
@@ -63,16 +66,25 @@ def audit_members(
     """Audit every trainable client of a member table, each on its own rows; print holdout results and a summary.
 
     The champion scores all complete rows, those it was trained on included. Any failed read or write
-    raises, so a run never looks successful without its reports.
+    raises, so a run never looks successful without its reports. ``keep_evidence`` gets the champions
+    while the reports are being made.
     """
     champions = find_champions(members, search, settings)
-    explained = materialize(champions.explain(members))
-    section = trained_model_section(champions.results)
-    reports = materialize(publish_reports(members, explained, section, store_dir, run_at, settings))
-    for line in holdout_lines(champions):
-        print(line)
-    print(run_summary(reports, settings))
-    return Audit(champions, explained, reports)
+
+    def publish() -> Audit:
+        explained = materialize(champions.explain(members))
+        section = trained_model_section(champions.results)
+        reports = materialize(publish_reports(members, explained, section, store_dir, run_at, settings))
+        return Audit(champions, explained, reports)
+
+    def record() -> None:
+        keep_evidence(champions)
+        for line in holdout_lines(champions):
+            print(line)
+
+    audit, _ = run_together(members.sparkSession, publish, record)
+    print(run_summary(audit.reports, settings))
+    return audit
 
 
 def newest_listing(raw_files: DataFrame, client: str | None = None, filename: str | None = None) -> DataFrame:
@@ -134,8 +146,8 @@ def audit_uploads(
     )
     for rejected in uploads.where("NOT accepted").orderBy("object_key").take(REJECTIONS_PRINTED):
         print(f"Rejected {rejected.object_key}: it lacks {rejected.missing_columns or 'some of its parts'}")
-    audit = audit_members(uploaded_members(files, uploads.where("accepted")), store_dir, run_at, settings, search)
-    evidence.save(audit.champions, keep_other_clients=client is not None or filename is not None)
+    keep = partial(evidence.save, keep_other_clients=client is not None or filename is not None)
+    audit = audit_members(uploaded_members(files, uploads.where("accepted")), store_dir, keep, run_at, settings, search)
     status = "CASE WHEN NOT accepted THEN 'rejected' WHEN report_key IS NULL THEN 'untrainable' ELSE 'reported' END"
     return uploads.join(audit.reports, "client_id", "left").selectExpr(
         "client_id",

@@ -1,6 +1,7 @@
 """The churn audit under the privacy promises: restrictions hold, personal data stays out and age is optional."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ def audit_screened_uploads(
     members = uploaded_members(files, uploads.where("reason IS NULL"))
     usable = members.where(is_complete([name for name in FEATURES if name != "age"]))
     ages = stand_in_ages(usable)
-    audit = audit_members(materialize(fill_ages(members, ages)), store_dir, run_at, settings)
-    evidence.save(audit.champions, refusals=uploads.where("reason IS NOT NULL"), **{STAND_IN_AGES: ages})
+    keep = partial(evidence.save, refusals=uploads.where("reason IS NOT NULL"), **{STAND_IN_AGES: ages})
+    audit = audit_members(materialize(fill_ages(members, ages)), store_dir, keep, run_at, settings)
 
     counts = usable.groupBy("client_id").agg(F.expr("count(*) scored_members"), F.expr("count_if(age IS NULL) ageless"))
     reported = audit.reports.join(counts, "client_id").join(audit.champions.results.where("is_champion"), "client_id")

@@ -128,11 +128,13 @@ def find_champions(
         .withColumns({f"test_{name}": measure() for name, measure in metrics.MEASURES.items()})
         .withColumn("is_champion", _is_first(F.desc(search.decided_by), preference()))
     )
-    models = {}
-    for candidate, (fitted, _) in zip(search.candidates, tuned):
-        won = results.hinted().where(F.col("is_champion") & (F.col("model_name") == candidate.model_name))
-        models[candidate.model_name] = materialize(fitted.join(won, "client_id", "left_semi"))
-    return Champions(training, results.table, models)
+
+    def winners(name: str, fitted: DataFrame) -> tuple[str, DataFrame]:
+        won = results.hinted().where(F.col("is_champion") & (F.col("model_name") == name))
+        return name, materialize(fitted.join(won, "client_id", "left_semi"))
+
+    picks = (partial(winners, candidate.model_name, fitted) for candidate, (fitted, _) in zip(search.candidates, tuned))
+    return Champions(training, results.table, dict(run_together(members.sparkSession, *picks)))
 
 
 def _tune(training: TrainingSet, candidate: Candidate, measure: str) -> tuple[DataFrame, DataFrame]:

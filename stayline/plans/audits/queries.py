@@ -1,6 +1,7 @@
 """The end-to-end audits and the daily list for clubs."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,8 +90,8 @@ def churn_audit_recall_run(
     is_csv = data_dir.lower().endswith(".csv")
     members = materialize(read_member_csv(spark, data_dir, client)) if is_csv else read_member_table(spark, data_dir)
     output = output_folder(spark, output_dir)
-    audit = audit_members(members, output, midnight(day), settings, RECALL_SEARCH)
-    AuditEvidence(spark, output, day).save(audit.champions, keep_other_clients=is_csv)
+    keep = partial(AuditEvidence(spark, output, day).save, keep_other_clients=is_csv)
+    audit = audit_members(members, output, keep, midnight(day), settings, RECALL_SEARCH)
     return audit.recalls()
 
 
