@@ -34,6 +34,8 @@ LENGTH_STEPS = np.arange(31 * STEPS_PER_DOUBLING + 1)
 RATIO_CELLS = 1_000
 # Near copies fill at most two neighbouring steps, so a median over five outvotes any one group of them.
 SMOOTHED_STEPS = 5
+# A full pool draws on at least ten steps, so those two hold less than a quartile of it.
+POOLED_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -101,32 +103,45 @@ def fit_bands(
     """``bands`` with floors that reject what compresses far better than the corpus's texts of like length and script.
 
     A floor is Tukey's outer fence, ``spreads`` interquartile ranges below the lower quartile, and lies at least
-    ``min_margin`` of the median below it. Every row counts, repeated ones too, and no label is needed. Lengths with
-    under ``min_texts`` texts keep their limits, so an empty table or one of null and empty texts changes nothing.
-    Only counts are shuffled, and at most one row per script width and length step is collected.
+    ``min_margin`` of the median below it. Every row within the base rules and ``limits`` counts, repeated ones too,
+    and no label is needed. A length with under ``min_texts`` texts is pooled with its neighbours, so all lengths of
+    a script get a floor once it has two texts to compare. Only counts are shuffled, and at most one row per script
+    width, length step and ratio cell is collected.
     """
 
     def locate(texts: pa.Array) -> pa.Array:
+        encoded = texts.cast(pa.large_binary()).to_pylist()
         lengths, widths = _sizes(texts)
-        ratios = compression_ratios(texts.cast(pa.large_binary()).to_pylist(), bands.level)
+        ratios = compression_ratios(encoded, bands.level)
+        faults = _base_faults(base_counts(encoded, split_words(texts, NOT_BLANK), byte_counts(texts)))
+        # A few texts that are rejected anyway would drag the quartiles of a pool, and its fence, below zero.
+        passes = ~np.any([*faults.values(), bands.side(ratios, lengths)], axis=0)
         steps, cells = np.rint([_length_steps(lengths), ratios * RATIO_CELLS]).astype(np.int64)
-        return as_structs(width=widths, step=steps, cell=cells)
-
-    located = documents.select(per_text(locate, "width bigint, step bigint, cell bigint").alias("place"))
-    histogram = located.select("place.*").groupBy("width", "step", "cell").agg(F.count("*").alias("texts"))
-    summary = histogram.groupBy("width", "step").agg(
-        F.percentile(F.col("cell") / RATIO_CELLS, [0.25, 0.5, 0.75], F.col("texts")), F.sum("texts").alias("texts")
-    )
-    fences = {}
-    for width, step, (lower, median, upper), _ in summary.where(f"width > 0 AND texts >= {min_texts}").collect():
-        fence = min(lower - spreads * (upper - lower), median * (1 - min_margin))
-        fences.setdefault(width, np.zeros(len(LENGTH_STEPS)))[step] = fence
-
-    def smoothed(by_step: np.ndarray) -> tuple[float, ...]:
-        neighbours = sliding_window_view(np.pad(by_step, SMOOTHED_STEPS // 2), SMOOTHED_STEPS)
+        return as_structs(width=widths, step=steps, cell=cells, passes=passes)
+
+    place = per_text(locate, "width bigint, step bigint, cell bigint, passes boolean")
+    located = documents.select(place.alias("place")).select("place.*").where("passes")
+    histogram = located.groupBy("width", "step", "cell").count().toArrow()
+    in_order = histogram.sort_by([("step", "ascending"), ("cell", "ascending")])
+    widths, steps, cells, counts = (column.to_numpy() for column in in_order.columns)
+    # Ratios are carried from one length to another along the middle of the fixed band.
+    middle = np.mean(bands.at(2 ** (LENGTH_STEPS / STEPS_PER_DOUBLING)), axis=0)
+
+    def fence(of_width: np.ndarray, step: int) -> float:
+        weights = _pool_weights(steps[of_width], counts[of_width], step, min_texts)
+        ratios = cells[of_width] / RATIO_CELLS
+        lower, median, upper = _quartiles(ratios * (middle[step] / middle[steps[of_width]]), weights)
+        # The band is steep and rough at short lengths, so the margin also holds against the ratios as measured.
+        _, measured, _ = _quartiles(ratios, weights)
+        return min(lower - spreads * (upper - lower), min(median, measured) * (1 - min_margin))
+
+    def floors(width: int) -> tuple[float, ...]:
+        fences = [fence(widths == width, step) for step in LENGTH_STEPS]
+        neighbours = sliding_window_view(np.pad(fences, SMOOTHED_STEPS // 2, "edge"), SMOOTHED_STEPS)
         return tuple(np.median(neighbours, axis=1).tolist())
 
-    return replace(bands, floors={width: smoothed(by_step) for width, by_step in fences.items()})
+    comparable = np.flatnonzero(np.bincount(widths, counts) > 1).tolist()
+    return replace(bands, floors={width: floors(width) for width in comparable})
 
 
 def apply_quality_rules(documents: DataFrame, bands: CompressionBands = CompressionBands()) -> DataFrame:
@@ -147,9 +162,7 @@ def apply_quality_rules(documents: DataFrame, bands: CompressionBands = Compress
         chunk_ratios = compression_ratios([chunk for chunks in cut for chunk in chunks], bands.level)
         is_odd = bands.side(chunk_ratios, bands.chunk_bytes) != 0
         n_odd = np.bincount(np.repeat(np.arange(len(texts)), n_chunks)[is_odd], minlength=len(texts))
-        faults = {
-            "few_words": counts["n_words"] < MIN_WORDS,
-            "repeated_words": 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"],
+        faults = _base_faults(counts) | {
             "repetitive": ratios < np.maximum(least, bands.floor(lengths, widths)),
             "incompressible": ratios > greatest,
             "odd_chunks": n_odd > bands.max_odd_share * n_chunks,
@@ -174,6 +187,33 @@ def drop_rejected(documents: DataFrame, bands: CompressionBands = CompressionBan
     return judged.where("verdict.kept").select("row.*")
 
 
+def _base_faults(counts: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {
+        "few_words": counts["n_words"] < MIN_WORDS,
+        "repeated_words": 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"],
+    }
+
+
+def _pool_weights(steps: np.ndarray, counts: np.ndarray, step: int, min_texts: int) -> np.ndarray:
+    """How much each row of a histogram weighs in the fence of ``step``.
+
+    A step with ``min_texts`` texts stands alone. Any other takes in the nearest steps until they weigh that much or
+    none is left. All texts of those steps count, but a crowded step is weighted down to its share of the pool.
+    """
+    texts = np.bincount(steps, counts, len(LENGTH_STEPS))
+    if texts[step] >= min_texts:
+        return counts * (steps == step)
+    shares = np.minimum(texts, min_texts / POOLED_STEPS)
+    reach = np.bincount(abs(LENGTH_STEPS - step), shares).cumsum().searchsorted(min_texts)
+    return counts * shares[steps] / texts[steps] * (abs(steps - step) <= reach)
+
+
+def _quartiles(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    order = np.argsort(values, kind="stable")
+    through = weights[order].cumsum()
+    return values[order[through.searchsorted(through[-1] * np.array([0.25, 0.5, 0.75]))]]
+
+
 def _length_steps(lengths: np.ndarray | int) -> np.ndarray:
     return STEPS_PER_DOUBLING * np.log2(np.maximum(lengths, 1))
 

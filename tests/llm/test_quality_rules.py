@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from stayline.llm.quality_rules import CompressionBands, apply_quality_rules, drop_rejected, fit_bands
 from stayline.llm.queries import quality_verdicts
@@ -35,6 +36,11 @@ def varied_prose(n_texts: int = 900) -> list[str]:
     return [prose(seed, round(100 * 8 ** (seed / n_texts))) for seed in range(n_texts)]
 
 
+def padded_prose(seed: int, n_words: int) -> str:
+    # Junk made up for the tests: it passes the base rules and the fixed limits.
+    return "|||| ".join(prose(seed, n_words).split())
+
+
 def test_base_counts_equal_plain_ones(spark):
     draw = random.Random(5)
     pieces = ["a", "b ", "é ", "#", "|", " ", "\n", "\r\n", " ", "\x1c", "a b c d e "]
@@ -87,6 +93,27 @@ def test_a_large_group_of_near_copies_does_not_set_the_limits_of_its_length(spar
     assert fit_bands(corpus.repartition(7)) == bands
 
 
+@pytest.mark.parametrize("n_texts", [12, 900])
+def test_lone_junk_goes_and_lone_prose_stays_at_any_length_and_corpus_size(spark, n_texts):
+    junk = [padded_prose(-1, n_words) for n_words in (250, 5_000, 50_000)]
+    clean = [prose(-2, n_words) for n_words in (12, 35, 3_000, 20_000, 200_000)]
+    corpus = documents(spark, junk + clean + varied_prose(n_texts))
+    assert all(column(apply_quality_rules(corpus), "verdict.kept"))
+    bands = fit_bands(corpus)
+    reasons = column(apply_quality_rules(corpus, bands), "verdict.reason")
+    assert reasons == ["repetitive"] * len(junk) + [None] * (len(clean) + n_texts)
+    assert min(bands.floors[1]) > 0
+
+
+def test_neither_near_copies_nor_rejected_texts_set_the_floor_of_a_rare_length(spark):
+    # The copies and the spam are made up for the test.
+    copies = [f"{prose(-1, 1_500)}\n{encoded_noise(1_500)} {number}" for number in range(100)]
+    spam = ["buy it right now today " * times for times in range(300, 3_000, 100)]
+    corpus = documents(spark, [padded_prose(-2, 3_000), prose(-3, 3_000), *copies, *spam, *varied_prose()])
+    reasons = column(apply_quality_rules(corpus, fit_bands(corpus)), "verdict.reason")
+    assert reasons[:3] == ["repetitive", None, None]
+
+
 def test_too_few_texts_leave_the_limits_as_they_are(spark):
     for texts in ([], [None, ""] * 50, ODD_TEXTS):
         assert fit_bands(documents(spark, texts)) == CompressionBands()
