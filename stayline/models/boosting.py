@@ -8,9 +8,10 @@ The work is divided by the size of the client:
 
 * A small club's sequences grow side by side in one task.
 * A larger club's sequences are dealt to several tasks, each with a copy of its rows as ten bytes of bins and flags.
-* Beyond ``TASK_ROWS``, the rows are sharded too; see ``stayline.models.sharded_boosting``.
+* A chain's rows are sharded and binned by Spark. Each sequence then has a task that sweeps the binned shards.
+* Beyond ``TASK_ROWS``, Spark also sums every level's histograms; see ``stayline.models.sharded_boosting`` for both.
 
-All three give the same trees.
+All four give the same trees.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,8 +30,8 @@ from stayline.operators.skew import attach
 from stayline.schemas import FEATURES, TREE_NODES
 from stayline.session import materialize, run_together
 
-# The most rows that one task fits on, at about 300 bytes of working memory each.
-TASK_ROWS = 1_000_000
+# The most rows that one task fits on: as many binned ones as 300 MB of working memory hold.
+TASK_ROWS = 300 * 2**20 // sharded_boosting.SWEPT_ROW_BYTES
 
 # Rows times sequences that one task grows side by side: enough to amortise each array operation.
 STACKED_ROWS = 40_000
@@ -57,7 +58,7 @@ def _by_client_size(
     task_rows: int,
     in_task: ShardFunction,
     schema: str,
-    sharded: Callable[[DataFrame, DataFrame, int], DataFrame],
+    sharded: Callable[[DataFrame, DataFrame, int, int], DataFrame],
     waves: int,
 ) -> DataFrame:
     rows = rows.select("client_id", "row_id", *FEATURES, "churned", "fold")
@@ -69,20 +70,21 @@ def _by_client_size(
         .withColumn("parts", F.expr(f"least(sequences, ceil(train_rows * sequences / {STACKED_ROWS}))"))
         .selectExpr("* EXCEPT (sequences, parts)", "int(sequence_no * parts DIV sequences) AS part")
     )
-    small = trials.where(f"train_rows <= {task_rows}")
+    shard_rows = min(task_rows, sharded_boosting.SHARD_ROWS)
+    small = trials.where(f"train_rows <= {shard_rows}")
     folds = small.selectExpr("client_id", "0 AS whole", "left_out", "part")
     of_small = attach(rows, small.where("sequence_no = 0").select("client_id"), how="left_semi")
     binned = cogroup(of_small.withColumn("whole", F.lit(0)), folds, "whole", _bin_rows, _BINNED)
     copies = binned.withColumn("part", F.explode("parts"))
     result = cogroup(copies, small, "part", in_task, schema, waves)
-    large = trials.where(f"train_rows > {task_rows}").drop("part")
+    large = trials.where(f"train_rows > {shard_rows}").drop("part")
     if large.isEmpty():
         return result
     # The sharded clients wait on many short jobs in a row, which leaves the cluster room for all the others.
     in_tasks, across_tasks = run_together(
         rows.sparkSession,
         lambda: materialize(result),
-        lambda: sharded(rows, large, min(task_rows, sharded_boosting.SHARD_ROWS)),
+        lambda: sharded(rows, large, shard_rows, task_rows),
     )
     return in_tasks.unionByName(across_tasks.select(*result.columns))
 

@@ -1,15 +1,17 @@
-"""Grow boosted trees for clients whose rows do not fit one task.
+"""Grow boosted trees for clients with more rows than one shard.
 
-Rows are binned once per shard and left-out fold, into a *cell file* that all sequences of that fold share. A
-*block* holds one sequence's margins for one shard. Each Spark job then adds a level to the growing trees of all
-clients and sequences: blocks yield gradient histograms, Spark adds them up, and the cuts follow from the totals.
+Rows are binned once per shard and left-out fold, into a *cell file* that all sequences of that fold share. While a
+sequence's cell files fit the memory of a task, that task *sweeps* them for all its trees, so one Spark job grows them.
+
+Beyond that, a *block* holds one sequence's margins for one shard. Each Spark job then adds a level to the growing trees
+of all clients and sequences: blocks yield gradient histograms, Spark adds them up, and the cuts follow from the totals.
 
 Only histograms are shuffled. Margins are saved every few trees, and the trees since then are replayed on them.
 Cells and margins lie in the shared folder, so a lost executor costs no more than its running tasks.
 """
 
 import uuid
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,10 @@ from stayline.sources.paths import arrow_uri
 
 SHARD_ROWS = 100_000
 LEVELS_PER_SAVE = 20
+# What a sweeping task keeps of a row: cells, label, margin, gradients and node.
+SWEPT_ROW_BYTES = 8 + 1 + 8 + 16 + 8
+# Rows per step of a sweep, few enough for their arrays to stay in the processor's cache.
+SLICE_ROWS = 16_000
 
 _SEQUENCE_KEY = ["client_id", "sequence_no"]
 _KEY = "client_id string, sequence_no int"
@@ -45,17 +51,43 @@ _GROWTH_BYTES = f"({LEVELS_PER_SAVE} DIV max_depth + 2) * (20 * shiftleft(1L, ma
 _CELL_FILE = np.dtype([("cells", histograms.ROW_OF_CELLS), ("churned", np.uint8)])
 
 
-def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """The trees of every trial, one row per trial and ``tree_no`` with its ``nodes``."""
+def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS, task_rows: int = 0) -> DataFrame:
+    """The trees of every trial, one row per trial and ``tree_no`` with its ``nodes``.
+
+    Clients of up to ``task_rows`` are swept, and larger ones grown level by level.
+    """
+    sequences = materialize(_binned_sequences(rows, trials))
+    is_swept = F.col("train_rows") <= task_rows
+    ways = ((_grow_by_sweeps, sequences.where(is_swept)), (_grow_by_levels, sequences.where(~is_swept)))
+    grown = reduce(DataFrame.union, (grow(rows, some, shard_rows) for grow, some in ways if not some.isEmpty()))
+    schema = f"{_KEY}, tree_no int, nodes {TREE_NODES}"
+    written = materialize(per_record(grown.join(sequences, _SEQUENCE_KEY), _with_nodes, schema))
+    return written.join(trials, _SEQUENCE_KEY).where("tree_no < n_trees")
+
+
+def _blocks(rows: DataFrame, sequences: DataFrame, shard_rows: int, folder: str) -> DataFrame:
+    shard_counts = sequences.selectExpr("client_id", f"ceil(train_rows / {shard_rows}) AS shards").distinct()
+    pack = partial(_pack_blocks, arrow_uri(rows.sparkSession, f"{folder}/cells"))
+    return per_shard(rows, sequences, shard_counts, pack, _BLOCK)
+
+
+def _grow_by_sweeps(rows: DataFrame, sequences: DataFrame, shard_rows: int) -> DataFrame:
+    blocks = _blocks(rows, sequences, shard_rows, scratch_folder(rows.sparkSession, "boosting"))
+    files = blocks.groupBy(*_SEQUENCE_KEY).agg(F.expr("collect_list(cell_file) AS cell_files"))
+    # Ranges give each of these few, long computations a task of its own, which a hash would not.
+    dealt = materialize(sequences.join(files, _SEQUENCE_KEY)).repartitionByRange(sequences.count(), *_SEQUENCE_KEY)
+    # Computed here, or a later join might run the sweeps inside a broadcast and its time limit.
+    swept = materialize(per_record(dealt, _sweep, f"{_KEY}, trees array<struct<{_TREE}>>"))
+    return swept.select(*_SEQUENCE_KEY, F.inline("trees"))
+
+
+def _grow_by_levels(rows: DataFrame, sequences: DataFrame, shard_rows: int) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "boosting")
-    sequences = materialize(_binned_sequences(rows, trials))
     shards = f"ceil(train_rows / {shard_rows})"
     limits = sequences.selectExpr("max(n_trees * max_depth)", f"max({shards})", f"sum({_GROWTH_BYTES})")
     n_levels, most_shards, growth_bytes = limits.first()
-    shard_counts = sequences.selectExpr("client_id", f"{shards} AS shards").distinct()
-    pack = partial(_pack_blocks, arrow_uri(spark, f"{folder}/cells"))
-    blocks = per_shard(rows, sequences, shard_counts, pack, _BLOCK)
+    blocks = _blocks(rows, sequences, shard_rows, folder)
     # Blocks of one sequence that are read together share one histogram in the shuffle.
     blocks = blocks.repartition(task_count(spark), *_SEQUENCE_KEY, "shard").sortWithinPartitions(*_SEQUENCE_KEY)
 
@@ -76,16 +108,14 @@ def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> D
         blocks = per_record(with_blocks(growth), _with_saved_margins, _BLOCK)
         growth = growth.where("grown < n_trees").withColumn("recent", no_trees)
 
-    grown = spark.read.schema(f"{_KEY}, {_TREE}").parquet(f"{folder}/trees").join(sequences, _SEQUENCE_KEY)
-    written = materialize(per_record(grown, _with_nodes, f"{_KEY}, tree_no int, nodes {TREE_NODES}"))
-    return written.join(trials, _SEQUENCE_KEY).where("tree_no < n_trees")
+    return spark.read.schema(f"{_KEY}, {_TREE}").parquet(f"{folder}/trees").drop("save_no")
 
 
-def evaluate(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def evaluate(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS, task_rows: int = 0) -> DataFrame:
     """Every trial's confusion counts on its left-out fold. For scoring, each trial stands in as a client."""
     trial_key = ["client_id", "setting_no", "left_out"]
     as_client = f"concat_ws('/', {', '.join(trial_key)}) AS client_id"
-    models = train(rows, trials, shard_rows).selectExpr("tree_no AS tree_id", as_client, "nodes")
+    models = train(rows, trials, shard_rows, task_rows).selectExpr("tree_no AS tree_id", as_client, "nodes")
     left_out = attach(rows.withColumnRenamed("fold", "left_out"), trials.select(*trial_key), ["client_id", "left_out"])
     held = left_out.selectExpr("client_id AS owner", as_client, *trial_key[1:], "row_id", *FEATURES, "churned")
     return confusion_counts(trees.score(held, models), by=["owner", *trial_key[1:]]).toDF(*trial_key, *COUNTS)
@@ -136,6 +166,59 @@ def _pack_blocks(folder_uri: str, rows: pa.Table, sequences: pa.Table) -> list[R
     return blocks
 
 
+def _read_cells(cell_file: str) -> np.ndarray:
+    store, path = fs.FileSystem.from_uri(cell_file)
+    with store.open_input_file(path) as file:
+        return np.frombuffer(file.read_buffer(), _CELL_FILE)
+
+
+class _Slice:
+    """Some binned rows of one sequence, with their margins and their way down the tree that is growing."""
+
+    def __init__(self, packed: np.ndarray, prior: float) -> None:
+        self.cells, self.churned = packed["cells"].copy(), packed["churned"].copy()
+        self.margins = np.full(len(packed), prior)
+
+    def start_tree(self, churner_weight: float) -> np.ndarray:
+        """Put the rows at the root and return its histogram."""
+        weights = np.array([1.0, churner_weight]).take(self.churned)
+        self.gradients = histograms.gradients(self.margins, self.churned, weights)
+        self.nodes = np.zeros(len(self.cells), np.intp)
+        self.sums = histograms.histogram(self.cells, self.nodes, self.gradients, 1)
+        return self.sums
+
+    def split(self, cuts: np.ndarray, children: np.ndarray) -> np.ndarray:
+        """Move the rows down a level and return its histograms."""
+        self.nodes = histograms.descend(self.cells, self.nodes, cuts)
+        self.sums = histograms.child_histograms(self.sums, children, self.cells, self.nodes, self.gradients)
+        return self.sums
+
+    def end_tree(self, cuts: np.ndarray, steps: np.ndarray) -> None:
+        """Move the rows to their leaves and add those leaves' steps to their margins."""
+        self.margins += steps.take(histograms.descend(self.cells, self.nodes, cuts))
+
+
+def _sweep(sequence: Record) -> Record:
+    slices = [
+        _Slice(packed[first : first + SLICE_ROWS], sequence["prior"])
+        for packed in map(_read_cells, sequence["cell_files"])
+        for first in range(0, len(packed), SLICE_ROWS)
+    ]
+
+    def next_tree(tree_no: int) -> Record:
+        cuts, children = histograms.best_cuts(sum(each.start_tree(sequence["churner_weight"]) for each in slices))
+        levels = cuts.tolist()
+        for _ in range(1, sequence["max_depth"]):
+            cuts, children = histograms.best_cuts(sum(each.split(cuts, children) for each in slices))
+            levels += cuts.tolist()
+        steps = sequence["learning_rate"] * histograms.leaf_steps(children)
+        for each in slices:
+            each.end_tree(cuts, steps)
+        return {"tree_no": tree_no, "cuts": levels, "leaf_sums": children.view(float)}
+
+    return sequence | {"trees": list(map(next_tree, range(sequence["n_trees"])))}
+
+
 def _route(cells: np.ndarray, cuts: list[int]) -> np.ndarray:
     """The node that each row reaches through the levels cut so far."""
     cuts, nodes = np.array(cuts, np.uint8), np.zeros(len(cells), np.intp)
@@ -146,9 +229,7 @@ def _route(cells: np.ndarray, cuts: list[int]) -> np.ndarray:
 
 def _unpack(block: Record) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's cells and labels, and its margins after all finished trees."""
-    store, path = fs.FileSystem.from_uri(block["cell_file"])
-    with store.open_input_file(path) as file:
-        packed = np.frombuffer(file.read_buffer(), _CELL_FILE)
+    packed = _read_cells(block["cell_file"])
     cells, margins = packed["cells"].copy(), np.frombuffer(block["margins"])
     for tree in block["recent"]:
         steps = block["learning_rate"] * histograms.leaf_steps(np.array(tree["leaf_sums"]).view(complex))
