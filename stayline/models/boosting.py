@@ -161,19 +161,20 @@ class _Stack:
 
     def grow(self, n_trees: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Add one tree to every sequence at a time, yielding the cuts and the sums at the leaves."""
-        used = slice(self.n_used)
+        used, rates = slice(self.n_used), self.rates.repeat(2**self.depth)
+
+        def send_down(cuts: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+            nonlocal nodes
+            nodes = histograms.descend(self.cells, nodes, cuts)
+            return histograms.slot_histograms(self.cells[used], nodes[used], gradients, slots, n_slots)
+
         for _ in range(n_trees):
             gradients = histograms.gradients(self.margins[used], self.churned[used], self.weights[used])
-            nodes, levels = self.sequence, []
-            sums = histograms.histogram(self.cells[used], nodes[used], gradients, len(self.rates))
-            for level in range(1, self.depth + 1):
-                cuts, children = histograms.best_cuts(sums)
-                nodes = histograms.descend(self.cells, nodes, cuts)
-                levels.append(cuts)
-                if level < self.depth:
-                    sums = histograms.child_histograms(sums, children, self.cells[used], nodes[used], gradients)
-            self.margins += (self.rates.repeat(2**self.depth) * histograms.leaf_steps(children)).take(nodes)
-            yield np.concatenate(levels), children
+            nodes = self.sequence
+            roots = histograms.histogram(self.cells[used], nodes[used], gradients, len(self.rates))
+            cuts, leaf_sums = histograms.grow_tree(roots, self.depth, send_down)
+            self.margins += (rates * histograms.leaf_steps(leaf_sums)).take(nodes)
+            yield cuts, leaf_sums
 
     def outcomes(self, sequence_no: int) -> np.ndarray:
         """The confusion counts of a sequence's trees so far on its left-out rows."""

@@ -9,6 +9,8 @@ sweep. They are multiples of 2^-20, which makes their sums exact: the trees do n
 of rows or on how a client was sharded.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
@@ -26,6 +28,12 @@ MIN_CHILD_CURVATURE = 1.0
 MIN_GAIN = 1e-6
 _GRID = 2.0**20
 
+# For each cut: its feature's byte in a row of cells, and the cut at that place.
+_SHIFTS = np.arange(CELLS, dtype=ROW_OF_CELLS) // BINS * 8
+_FEATURE_MASKS, _LAST_LOW = np.uint64(255) << _SHIFTS, np.arange(CELLS, dtype=ROW_OF_CELLS) << _SHIFTS
+
+Sweep = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
 
 def coarsen(values: np.ndarray) -> np.ndarray:
     """Keep nine significant bits, which bounds the number of distinct values of a feature."""
@@ -70,6 +78,16 @@ def histogram(cells: np.ndarray, nodes: np.ndarray, row_gradients: np.ndarray, n
     return sums.reshape(-1, CELLS)
 
 
+def slot_histograms(
+    cells: np.ndarray, nodes: np.ndarray, row_gradients: np.ndarray, slots: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """The ``histogram`` of some nodes only. ``slots`` has each node's place in the result, or -1."""
+    if not n_slots:
+        return np.zeros((0, CELLS), complex)
+    (rows,) = (slots >= 0).take(nodes).nonzero()
+    return histogram(cells.take(rows), slots.take(nodes.take(rows)), row_gradients.take(rows), n_slots)
+
+
 def child_histograms(
     parents: np.ndarray, children: np.ndarray, cells: np.ndarray, nodes: np.ndarray, row_gradients: np.ndarray
 ) -> np.ndarray:
@@ -91,20 +109,59 @@ def child_histograms(
 
 def best_cuts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best cut and its children's gradient sums. A node not worth splitting sends all rows low."""
-    totals = sums[:, :BINS].sum(axis=1)
-    cuts, children = np.full(len(sums), NO_CUT, np.uint8), np.zeros((len(sums), 2), complex)
-    children[:, 0] = totals
-    (heavy,) = np.nonzero(totals.imag >= 2 * MIN_CHILD_CURVATURE)
-    parents, every_low = totals[heavy], sums[heavy].reshape(-1, BINS).cumsum(axis=1).reshape(-1, CELLS)
-    best = _rough_worth(every_low, parents[:, None]).argmax(axis=1)
-    low = every_low[np.arange(len(heavy)), best]
-    high = parents - low
-    gain = _worth(low) + _worth(high) - _worth(parents)
+    cuts, children = _best_cuts(_running_sums(sums))
+    return cuts, children.ravel()
+
+
+def grow_tree(roots: np.ndarray, depth: int, send_down: Sweep) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a tree from each of the ``roots``' histograms; returns the cuts by level and the sums at the leaves.
+
+    Only *open* nodes are searched: those whose parent was split and that weigh enough for two children. Of two
+    siblings only the lighter is counted, as the other is the parent's rest. ``send_down(cuts, slots, n_slots)`` moves
+    the rows down a level and returns their ``slot_histograms``.
+    """
+    running, open_nodes, levels = _running_sums(roots), np.arange(len(roots)), []
+    totals = running[:, -1]
+    for level in range(1, depth + 1):
+        cuts, children = np.full(len(totals), NO_CUT, np.uint8), np.zeros((len(totals), 2), complex)
+        children[:, 0] = totals
+        open_cuts, halves = _best_cuts(running)
+        cuts[open_nodes], children[open_nodes] = open_cuts, halves
+        totals = children.ravel()
+        levels.append(cuts)
+
+        is_heavy = totals.imag >= 2 * MIN_CHILD_CURVATURE
+        lighter = 2 * open_nodes + (halves.imag[:, 1] < halves.imag[:, 0])
+        (parents,) = np.nonzero((open_cuts != NO_CUT) & is_heavy[lighter ^ 1] & (level < depth))
+        lighter, slots = lighter[parents], np.full(len(totals), -1)
+        slots[lighter] = np.arange(len(lighter))
+        counted = _running_sums(send_down(cuts, slots, len(lighter)))
+        (heavy,) = np.nonzero(is_heavy[lighter])
+        open_nodes = np.concatenate([lighter ^ 1, lighter[heavy]])
+        below = np.empty((len(open_nodes), CELLS), complex)
+        rest = running.take(parents, axis=0, out=below[: len(lighter)], mode="clip")
+        rest -= counted
+        counted.take(heavy, axis=0, out=below[len(lighter) :], mode="clip")
+        running = below
+    return np.concatenate(levels), totals
+
+
+def _running_sums(sums: np.ndarray) -> np.ndarray:
+    """What each cut of a histogram would send to the low child."""
+    return sums.reshape(-1, BINS).cumsum(axis=1).reshape(-1, CELLS)
+
+
+def _best_cuts(running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    totals = running[:, -1]
+    best = _rough_worth(running, totals[:, None]).argmax(axis=1)
+    low = running[np.arange(len(best)), best]
+    high = totals - low
+    gain = _worth(low) + _worth(high) - _worth(totals)
     split = (gain > MIN_GAIN) & (np.minimum(low.imag, high.imag) >= MIN_CHILD_CURVATURE)
-    cuts[heavy[split]] = best[split]
-    children[heavy[split], 0] = low[split]
+    children = np.empty((len(best), 2), complex)
+    children[:, 0] = np.where(split, low, totals)
     children[:, 1] = totals - children[:, 0]
-    return cuts, children.ravel()
+    return np.where(split, best, NO_CUT).astype(np.uint8), children
 
 
 def _worth(sums: np.ndarray) -> np.ndarray:
@@ -116,15 +173,23 @@ def _rough_worth(low: np.ndarray, parents: np.ndarray) -> np.ndarray:
     gradient, curvature = low.real.astype(np.float32), low.imag.astype(np.float32)
     high_gradient = parents.real.astype(np.float32) - gradient
     high_curvature = parents.imag.astype(np.float32) - curvature
-    worth = gradient**2 / (curvature + LEAF_PENALTY) + high_gradient**2 / (high_curvature + LEAF_PENALTY)
-    return worth * (np.minimum(curvature, high_curvature) >= MIN_CHILD_CURVATURE)
+    is_allowed = np.minimum(curvature, high_curvature) >= MIN_CHILD_CURVATURE
+    for worth, divisor in ((gradient, curvature), (high_gradient, high_curvature)):
+        divisor += LEAF_PENALTY
+        worth *= worth
+        worth /= divisor
+    gradient += high_gradient
+    gradient *= is_allowed
+    return gradient
 
 
 def descend(cells: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Move every row from its node to one of the node's children."""
-    shifts = (8 * (cuts // BINS)).astype(ROW_OF_CELLS)
-    of_feature, last_low = np.uint64(255) << shifts, cuts.astype(ROW_OF_CELLS) << shifts
-    return 2 * nodes + ((cells & of_feature.take(nodes)) > last_low.take(nodes))
+    of_feature = _FEATURE_MASKS[cuts].take(nodes)
+    of_feature &= cells
+    children = nodes + nodes
+    children += of_feature > _LAST_LOW[cuts].take(nodes)
+    return children
 
 
 def leaf_steps(sums: np.ndarray) -> np.ndarray:
