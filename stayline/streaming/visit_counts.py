@@ -4,62 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.operators.attendance import IS_ON_TIME, MEMBER_KEY, VISIT_KEY, WINDOW_DAYS
-from stayline.sinks.batches import UpsertTable
-from stayline.streaming.base import StreamJob, thin_copies
+from stayline.operators.skew import sieve
+from stayline.operators.visit_lists import fold_visits, unfold_visits
+from stayline.sinks.batches import KeyHistory, UpsertTable
+from stayline.sinks.tables import save
+from stayline.streaming.base import StreamJob
 
-_DAY = 86_400
 _SPANS = "client_id string, member_id string, first_window_end date, counts array<bigint>"
+_LISTS = "client_id string, member_id string, checkin_at array<timestamp_ntz>, first_span int, last_span int"
+
+
+def _first_span(time: str) -> str:
+    """SQL for the number of the earlier of the two spans that hold a time."""
+    return f"int(floor(unix_date(date({time})) / {WINDOW_DAYS})) - 1"
 
 
 class VisitCounts(StreamJob):
-    """Count the on-time visits of a ``checkins`` stream, in order of arrival, in every 30-day window.
+    """Count the on-time visits of a ``checkins`` stream in every 30-day window.
 
-    A window sliding by one day would copy each visit 30 times and keep 30 state rows per member. Here a
-    *span* of 60 days slides by 30 and holds the counts of the 30 windows that end in its second half, so
-    a visit is copied twice. On-time visits are at most a day behind the newest, so a watermark of two
-    days bounds both states without dropping one.
+    A window sliding by one day would copy each visit 30 times. Here a *span* of 60 days slides by 30 and holds
+    the counts of the 30 windows that end in its second half, so a visit is copied twice.
+
+    A watermark moves only between batches, so Spark's state would have to hold every visit of a backlog. Instead
+    each batch is stored as visit lists, and its members' spans are counted anew from the lists that reach into them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self._lists = self._table("visit_lists", _LISTS)
         self._spans = UpsertTable(self._table("visit_counts", _SPANS), [*MEMBER_KEY, "first_window_end"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counts = ", ".join(
-            f"count_if(day BETWEEN {first} AND {first + WINDOW_DAYS - 1})" for first in range(WINDOW_DAYS)
+        on_time = stream.where(f"member_id IS NOT NULL AND {IS_ON_TIME}").select(*VISIT_KEY)
+        return fold_visits(on_time, MEMBER_KEY).selectExpr(
+            "*",
+            f"{_first_span('array_min(checkin_at)')} AS first_span",
+            f"{_first_span('array_max(checkin_at)')} + 1 AS last_span",
         )
-        return (
-            thin_copies(stream.where(f"member_id IS NOT NULL AND {IS_ON_TIME}").select(*VISIT_KEY))
-            .selectExpr(*VISIT_KEY, f"timestamp_seconds(unix_date(date(checkin_at)) * {_DAY}L) AS visit_day")
-            .withWatermark("visit_day", "2 days")
-            .dropDuplicates()
-            .withColumn("span", F.window("visit_day", f"{2 * WINDOW_DAYS} days", f"{WINDOW_DAYS} days"))
-            .selectExpr(*MEMBER_KEY, "span", f"(unix_seconds(visit_day) - unix_seconds(span.start)) DIV {_DAY} AS day")
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        lists = save(batch, self._lists.folder(batch_no))
+        first, last = map(F.lit, lists.selectExpr("min(first_span)", "max(last_span)").first())
+        if batch_no > 0:
+            earlier = KeyHistory(self._lists, ["last_span", "first_span", *VISIT_KEY]).read(before=batch_no)
+            reaching = earlier.where((F.col("last_span") >= first) & (F.col("first_span") <= last))
+            # Another member who slips through the sieve does so with all their lists, and keeps their counts.
+            lists = lists.unionByName(sieve(reaching, lists, MEMBER_KEY))
+        (n_visits,) = lists.selectExpr("coalesce(sum(size(checkin_at)), 0)").first()
+        counts = ", ".join(f"count_if(day BETWEEN {day} AND {day + WINDOW_DAYS - 1})" for day in range(WINDOW_DAYS))
+        earlier_span = _first_span("checkin_at")
+        spans = (
+            unfold_visits(lists.select(*VISIT_KEY), MEMBER_KEY, n_visits)
+            .withColumn("span", F.expr(f"explode(array({earlier_span}, {earlier_span} + 1))"))
+            .where(F.col("span").between(first, last))
+            .withColumn("day", F.expr(f"unix_date(date(checkin_at)) - span * {WINDOW_DAYS}"))
             .groupBy(*MEMBER_KEY, "span")
             .agg(F.expr(f"array({counts}) AS counts"))
-            .selectExpr(
-                *MEMBER_KEY,
-                f"date_from_unix_date(int(unix_seconds(span.start) DIV {_DAY}) + {WINDOW_DAYS}) AS first_window_end",
-                "counts",
-            )
+            .selectExpr(*MEMBER_KEY, f"date_from_unix_date((span + 1) * {WINDOW_DAYS}) AS first_window_end", "counts")
         )
-
-    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self._spans.upsert(batch, batch_no)
+        self._spans.upsert(spans, batch_no)
 
     def member_windows(self) -> DataFrame:
         """Each member's ``visits`` in the 30 days before every ``window_end``, open windows included."""
-        return (
-            self._spans.read()
-            .select("*", F.posexplode("counts").alias("place", "visits"))
-            .where("visits > 0")
-            .selectExpr(*MEMBER_KEY, "date_add(first_window_end, place) AS window_end", "visits")
-        )
+        return _windows(self._spans.read())
 
     def client_windows(self) -> DataFrame:
         """``member_windows`` summed up per client and window."""
+        # Ranges bring a club's spans together before they are multiplied by 30, and still spread a chain's.
         return (
-            self.member_windows()
+            _windows(self._spans.read().repartitionByRange("client_id", "first_window_end", "member_id"))
             .groupBy("client_id", "window_end")
             .agg(
                 F.expr("count(*) AS members"),
@@ -68,3 +81,11 @@ class VisitCounts(StreamJob):
                 F.expr("max(visits) AS most_visits"),
             )
         )
+
+
+def _windows(spans: DataFrame) -> DataFrame:
+    return (
+        spans.select("*", F.posexplode("counts").alias("place", "visits"))
+        .where("visits > 0")
+        .selectExpr(*MEMBER_KEY, "date_add(first_window_end, place) AS window_end", "visits")
+    )

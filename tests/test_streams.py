@@ -199,3 +199,15 @@ def test_a_running_stream_lists_members_at_risk_and_sets_others_aside(spark, tmp
         (3, "incomplete_features", "age"),
         (4, "no_model", ""),
     ]
+
+
+def test_visit_counts_keep_no_state_per_visit_and_an_old_file_still_counts_once(spark, tmp_path, output):
+    def visits(name, *days):
+        return [("ash", name, *[at("2026-01-01 10:00") + timedelta(days=day)] * 2) for day in days]
+
+    too_late = [("ash", "a", at("2026-01-02"), at("2026-06-01"))]
+    for batch in (visits("a", *range(0, 150, 7)) + visits("b", 40, 40), too_late, visits("a", 70, 71)):
+        data_dir = write_tables(tmp_path / "data", checkins=batch)
+        result = queries.stream_visit_counts(spark, data_dir, output)
+    assert_same_rows(result.toArrow(), expected("stream_visit_counts", data_dir))
+    assert not list(Path(output).glob("*/progress/state"))
