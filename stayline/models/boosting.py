@@ -6,7 +6,7 @@ only in ``n_trees`` are beginnings of the same *sequence* of trees, which is gro
 
 The work is divided by the size of the client:
 
-* A small club's sequences grow side by side in one task.
+* A small club's sequences grow side by side with those of other clubs in one task, each on its own rows.
 * A larger club's sequences are dealt to several tasks, each with a copy of its rows as ten bytes of bins and flags.
 * A chain's rows are sharded and binned by Spark. Each sequence then has a task that sweeps the binned shards.
 * Beyond ``TASK_ROWS``, Spark also sums every level's histograms; see ``stayline.models.sharded_boosting`` for both.
@@ -16,6 +16,7 @@ All four give the same trees.
 
 from collections.abc import Callable, Iterator
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -28,13 +29,15 @@ from stayline.models.metrics import COUNTS
 from stayline.models.shards import Record, ShardFunction, cogroup, count_outcomes, feature_matrix
 from stayline.operators.skew import attach
 from stayline.schemas import FEATURES, TREE_NODES
-from stayline.session import materialize, run_together
+from stayline.session import materialize, run_together, task_count
 
 # The most rows that one task fits on: as many binned ones as 300 MB of working memory hold.
 TASK_ROWS = 300 * 2**20 // sharded_boosting.SWEPT_ROW_BYTES
 
 # Rows times sequences that one task grows side by side: enough to amortise each array operation.
 STACKED_ROWS = 40_000
+# Clients' parts are hashed into bundles of about this many stacks, so that even the smallest clubs fill theirs.
+STACKS_PER_BUNDLE = 4
 
 _COUNTS = f"client_id string, setting_no int, left_out int, {', '.join(f'{name} bigint' for name in COUNTS)}"
 _TREES = f"client_id string, tree_no int, nodes {TREE_NODES}"
@@ -75,8 +78,11 @@ def _by_client_size(
     folds = small.selectExpr("client_id", "0 AS whole", "left_out", "part")
     of_small = attach(rows, small.where("sequence_no = 0").select("client_id"), how="left_semi")
     binned = cogroup(of_small.withColumn("whole", F.lit(0)), folds, "whole", _bin_rows, _BINNED)
-    copies = binned.withColumn("part", F.explode("parts"))
-    result = cogroup(copies, small, "part", in_task, schema, waves)
+    (load,) = small.dropDuplicates(["client_id", "sequence_no"]).selectExpr("coalesce(sum(train_rows), 0)").first()
+    bundles = max(ceil(load / (STACKS_PER_BUNDLE * STACKED_ROWS)), 4 * waves * task_count(rows.sparkSession))
+    bundle = F.expr(f"pmod(hash(client_id, part), {bundles})")
+    copies = binned.withColumn("part", F.explode("parts")).withColumn("bundle", bundle)
+    result = cogroup(copies, small.withColumn("bundle", bundle), "bundle", in_task, schema, waves, per_client=False)
     large = trials.where(f"train_rows > {shard_rows}").drop("part")
     if large.isEmpty():
         return result
@@ -105,70 +111,82 @@ def _bin_rows(rows: pa.Table, trials: pa.Table) -> list[Record]:
 
 
 def _train_in_task(binned: pa.Table, trials: pa.Table) -> pa.Table:
-    (trial,) = trials.to_pylist()
-    stack = _Stack(binned, [trial])
-    cuts, leaf_sums = map(np.array, zip(*stack.grow(trial["n_trees"])))
-    numbers = np.arange(trial["n_trees"], dtype=np.int32)
-    offsets = np.where(numbers == 0, stack.priors[0], 0.0)
-    nodes = histograms.node_lists(cuts, leaf_sums, stack.edges[trial["left_out"]], trial["learning_rate"], offsets)
-    return pa.table({"client_id": pa.repeat(trial["client_id"], len(numbers)), "tree_no": numbers, "nodes": nodes})
+    trained = []
+    for stack in _stacks(binned, trials):
+        numbers = np.arange(stack.n_trees, dtype=np.int32)
+        cuts, leaf_sums = (np.stack(of_trees, axis=1) for of_trees in zip(*stack.grow()))
+        for place, (trial,) in enumerate(stack.trials):
+            offsets, edges = np.where(numbers == 0, stack.priors[place], 0.0), stack.edges[place]
+            nodes = histograms.node_lists(cuts[place], leaf_sums[place], edges, trial["learning_rate"], offsets)
+            client = pa.repeat(trial["client_id"], len(numbers))
+            trained.append(pa.table({"client_id": client, "tree_no": numbers, "nodes": nodes}))
+    return pa.concat_tables(trained)
 
 
 def _evaluate_in_task(binned: pa.Table, trials: pa.Table) -> list[Record]:
-    evaluated = []
-    for _, of_depth in groupby(trials.sort_by("sequence_no").to_pylist(), itemgetter("max_depth")):
-        of_depth = list(of_depth)
-        stack = _Stack(binned, list({trial["sequence_no"]: trial for trial in of_depth}.values()))
-        for grown, _ in enumerate(stack.grow(max(trial["n_trees"] for trial in of_depth)), 1):
-            evaluated += [
-                trial | dict(zip(COUNTS, stack.outcomes(trial["sequence_no"])))
-                for trial in of_depth
-                if trial["n_trees"] == grown
-            ]
-    return evaluated
+    return [
+        trial | dict(zip(COUNTS, stack.outcomes(place)))
+        for stack in _stacks(binned, trials)
+        for grown, _ in enumerate(stack.grow(), 1)
+        for place, of_sequence in enumerate(stack.trials)
+        for trial in of_sequence
+        if trial["n_trees"] == grown
+    ]
+
+
+def _stacks(binned: pa.Table, trials: pa.Table) -> Iterator["_Stack"]:
+    """A bundle's sequences in stacks of about ``STACKED_ROWS``, where the cells of a histogram count as rows."""
+    folds = {(record["client_id"], record["fold"]): record for record in binned.to_pylist()}
+    in_order = sorted(trials.to_pylist(), key=itemgetter("client_id", "sequence_no", "n_trees"))
+    by_shape = {}
+    for _, (*shorter, longest) in groupby(in_order, itemgetter("client_id", "sequence_no")):
+        by_shape.setdefault((longest["max_depth"], longest["n_trees"]), []).append([*shorter, longest])
+    for (depth, n_trees), sequences in by_shape.items():
+        load = sum(sequence[0]["train_rows"] + histograms.CELLS for sequence in sequences)
+        n_stacks = min(ceil(load / STACKED_ROWS), len(sequences))
+        for first in range(n_stacks):
+            yield _Stack(folds, sequences[first::n_stacks], depth, n_trees)
 
 
 class _Stack:
-    """Equally deep sequences of one client, growing side by side.
+    """Equally deep and long sequences of any clients, growing side by side. ``trials`` lists each one's trials.
 
-    The arrays hold one copy of the client's rows per sequence, and ``sequence`` says whose each entry is.
+    The arrays hold one copy of its client's rows per sequence, and ``sequence`` says whose each entry is.
     The first ``n_used`` entries are fitted on. The left-out rows behind them only follow the trees, so
     their ``margins`` are ready for evaluation after any number of trees.
     """
 
-    def __init__(self, binned: pa.Table, sequences: list[Record]) -> None:
-        folds = {record["fold"]: record for record in binned.to_pylist()}
-        churned = np.frombuffer(binned["churned"][0].as_buffer(), bool).astype(np.int32)
-        left_out, churner_weights, self.rates = (
-            np.array([sequence[name] for sequence in sequences])
-            for name in ("left_out", "churner_weight", "learning_rate")
+    def __init__(self, folds: dict[tuple[str, int], Record], trials: list[list[Record]], depth: int, n_trees: int):
+        self.trials, self.depth, self.n_trees = trials, depth, n_trees
+        binned = [folds[trial["client_id"], trial["left_out"]] for trial, *_ in trials]
+        churner_weights, self.rates = (
+            np.array([trial[name] for trial, *_ in trials]) for name in ("churner_weight", "learning_rate")
         )
-        self.numbers = [sequence["sequence_no"] for sequence in sequences]
-        self.depth = sequences[0]["max_depth"]
-        self.edges = {fold: np.frombuffer(record["edges"]) for fold, record in folds.items()}
+        self.edges = [np.frombuffer(record["edges"]) for record in binned]
 
-        used = np.stack([np.frombuffer(folds[fold]["used"], bool) for fold in left_out])
-        order = np.argsort(~used.ravel(), kind="stable")
+        cells, churned, used = (
+            np.concatenate([np.frombuffer(record[name], kind) for record in binned])
+            for name, kind in (("cells", histograms.ROW_OF_CELLS), ("churned", bool), ("used", bool))
+        )
+        sequence = np.arange(len(binned)).repeat([len(record["used"]) for record in binned])
+        order = np.argsort(~used, kind="stable")
         self.n_used = used.sum()
-        self.sequence, row = np.divmod(order, len(churned))
-        cells = [np.frombuffer(folds[fold]["cells"], histograms.ROW_OF_CELLS) for fold in left_out]
-        self.cells = np.hstack(cells).take(order)
-        self.churned = churned[row]
+        self.sequence, self.cells, self.churned = sequence[order], cells[order], churned[order].astype(np.int32)
         self.weights = np.where(self.churned, churner_weights[self.sequence], 1.0)
-        churners = used @ churned
-        self.priors = histograms.prior_margin(churners, used.sum(axis=1) - churners, churner_weights)
+        churners, stayers = (np.bincount(sequence[used & side], minlength=len(binned)) for side in (churned, ~churned))
+        self.priors = histograms.prior_margin(churners, stayers, churner_weights)
         self.margins = self.priors[self.sequence]
 
-    def grow(self, n_trees: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def grow(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Add one tree to every sequence at a time, yielding the cuts and the sums at the leaves."""
-        used, rates = slice(self.n_used), self.rates.repeat(2**self.depth)
+        used, rates = slice(self.n_used), self.rates[:, None]
 
         def send_down(cuts: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
             nonlocal nodes
             nodes = histograms.descend(self.cells, nodes, cuts)
             return histograms.slot_histograms(self.cells[used], nodes[used], gradients, slots, n_slots)
 
-        for _ in range(n_trees):
+        for _ in range(self.n_trees):
             gradients = histograms.gradients(self.margins[used], self.churned[used], self.weights[used])
             nodes = self.sequence
             roots = histograms.histogram(self.cells[used], nodes[used], gradients, len(self.rates))
@@ -176,9 +194,9 @@ class _Stack:
             self.margins += (rates * histograms.leaf_steps(leaf_sums)).take(nodes)
             yield cuts, leaf_sums
 
-    def outcomes(self, sequence_no: int) -> np.ndarray:
+    def outcomes(self, place: int) -> np.ndarray:
         """The confusion counts of a sequence's trees so far on its left-out rows."""
-        rows = self.n_used + np.flatnonzero(self.sequence[self.n_used :] == self.numbers.index(sequence_no))
+        rows = self.n_used + np.flatnonzero(self.sequence[self.n_used :] == place)
         return count_outcomes(self.margins[rows] > 0, self.churned[rows])
 
 

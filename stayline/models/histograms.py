@@ -114,7 +114,7 @@ def best_cuts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def grow_tree(roots: np.ndarray, depth: int, send_down: Sweep) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a tree from each of the ``roots``' histograms; returns the cuts by level and the sums at the leaves.
+    """Grow a tree from each of the ``roots``' histograms; returns a row of cuts and one of leaf sums for each.
 
     Only *open* nodes are searched: those whose parent was split and that weigh enough for two children. Of two
     siblings only the lighter is counted, as the other is the parent's rest. ``send_down(cuts, slots, n_slots)`` moves
@@ -128,7 +128,7 @@ def grow_tree(roots: np.ndarray, depth: int, send_down: Sweep) -> tuple[np.ndarr
         open_cuts, halves = _best_cuts(running)
         cuts[open_nodes], children[open_nodes] = open_cuts, halves
         totals = children.ravel()
-        levels.append(cuts)
+        levels.append(cuts.reshape(len(roots), -1))
 
         is_heavy = totals.imag >= 2 * MIN_CHILD_CURVATURE
         lighter = 2 * open_nodes + (halves.imag[:, 1] < halves.imag[:, 0])
@@ -143,7 +143,7 @@ def grow_tree(roots: np.ndarray, depth: int, send_down: Sweep) -> tuple[np.ndarr
         rest -= counted
         counted.take(heavy, axis=0, out=below[len(lighter) :], mode="clip")
         running = below
-    return np.concatenate(levels), totals
+    return np.hstack(levels), totals.reshape(len(roots), -1)
 
 
 def _running_sums(sums: np.ndarray) -> np.ndarray:

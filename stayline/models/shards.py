@@ -37,12 +37,20 @@ def count_outcomes(predicted: np.ndarray, churned: np.ndarray) -> np.ndarray:
 
 
 def cogroup(
-    rows: DataFrame, models: DataFrame, key: str, function: ShardFunction, schema: str, waves: int = 1
+    rows: DataFrame,
+    models: DataFrame,
+    key: str,
+    function: ShardFunction,
+    schema: str,
+    waves: int = 1,
+    per_client: bool = True,
 ) -> DataFrame:
     """Call ``function`` with the rows and the models of each client and value of the int column ``key``.
 
-    More ``waves`` of smaller tasks even out work that takes long per row.
+    More ``waves`` of smaller tasks even out work that takes long per row. Unless ``per_client``, all clients with
+    the same ``key`` come in one call.
     """
+    group = ["client_id", key] if per_client else [key]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group_rows: pa.Table, group_models: pa.Table) -> pa.Table:
@@ -51,8 +59,8 @@ def cogroup(
 
     def grouped(side: DataFrame):
         # Renaming gives fresh column identities, as both sides often stem from the same table.
-        spread = side.toDF(*side.columns).repartition(waves * task_count(side.sparkSession), "client_id", key)
-        return spread.groupBy("client_id", key)
+        spread = side.toDF(*side.columns).repartition(waves * task_count(side.sparkSession), *group)
+        return spread.groupBy(*group)
 
     return grouped(rows).cogroup(grouped(models)).applyInArrow(apply, schema)
 
