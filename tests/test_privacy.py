@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stayline.jobs import erasure, output_erasure
+from stayline.jobs import erasure, output_erasure, portability
 from stayline.jobs.erasure import CLIENT_TABLES
 from stayline.jobs.member_store import MemberStore
 from stayline.jobs.portability import export_clients, read_export
@@ -203,3 +203,20 @@ def test_an_incident_report_counts_what_was_shown_and_holds_one_client(spark, tm
         assert set(rows_of(own, "client_id")) == {(client,)}
         summary = own.where("section = 'summary'")
         assert rows_of(summary, "views", "reports", "members", "notify_by") == [(*wanted, "2026-03-06T08:00:00.000")]
+
+
+def test_exports_are_read_back_whole_without_a_task_per_client(spark, tmp_path):
+    clients, context = [f"club{number}" for number in range(200)], spark.sparkContext
+    files = {f"owner={name}/dataset=checkins/part-0.csv": f'client_id,member_id\n{name},"a\nb"\n' for name in clients}
+    files["owner=club0/dataset=watchlists/part-0.json"] = '{"client_id":"club0","member_id":null}\n'
+    files["owner=club0/dataset=watchlists/.part-0.json.crc"] = "checksum"
+    folder = write_files(tmp_path / "exports", files)
+    context.setLocalProperty("spark.jobGroup.id", "read back")
+    try:
+        found = portability.exported_rows(spark, folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(name for (name,) in found) == sorted([*clients, "club0"])
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("read back") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < len(clients)
