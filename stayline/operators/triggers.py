@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.operators import attendance
-from stayline.operators.attendance import MEMBER_KEY, WINDOW_DAYS
+from stayline.operators.attendance import MEMBER_KEY, VISIT_KEY, WINDOW_DAYS
 from stayline.operators.memberships import IS_ACTIVE, current_records
+from stayline.operators.visit_lists import visits_by_member
 
 SIGNALS = ("frequency", "time_of_day", "season")
 ANY = "any"
@@ -48,7 +49,7 @@ def member_months(checkins: DataFrame, memberships: DataFrame, days: Sequence[da
         .otherwise("usual")
     )
     return (
-        attendance.with_daypart(attendance.distinct_visits(checkins.where(span)))
+        attendance.with_daypart(visits_by_member(checkins.select(*VISIT_KEY), span))
         .selectExpr(*MEMBER_KEY, "daypart", "date(checkin_at) AS day")
         .withColumn("snapshot_date", F.explode(_snapshots_around(days)))
         .withColumn("window_no", F.expr(f"floor(datediff(day, snapshot_date) / {WINDOW_DAYS})"))

@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
+from datetime import date
 
 import pytest
 
 from stayline.jobs.audit import newest_files
 from stayline.models import linear
-from stayline.operators import drivers, skew
+from stayline.operators import drivers, skew, triggers
 from stayline.operators.screening import screen_files
 from stayline.plans.attendance import queries as attendance_queries
 from stayline.plans.catalogue import named_queries
@@ -99,3 +100,13 @@ def test_check_ins_are_read_once(spark, small_data, monkeypatch, name):
     monkeypatch.setattr(attendance_queries, "read_table", lambda *_: checkins.mapInArrow(counting, checkins.schema))
     QUERIES[name](spark, small_data).collect()
     assert rows_read.value == checkins.count()
+
+
+def keys_of_shuffles(plan: str) -> list[list[str]]:
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
+
+
+def test_the_visits_behind_triggers_are_shuffled_by_member_only(spark, odd_data, plan_of):
+    tables = read_tables(spark, odd_data, "checkins", "memberships")
+    shuffles = keys_of_shuffles(plan_of(triggers.member_months(*tables, [date(2026, 4, 1), date(2026, 5, 1)])))
+    assert shuffles and all(keys[-2:] == ["client_id", "member_id"] for keys in shuffles)
