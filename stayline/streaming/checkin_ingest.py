@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stayline.functions.dates import month_start
 from stayline.operators.attendance import IS_ON_TIME, VISIT_KEY
 from stayline.operators.skew import sieve
+from stayline.operators.visit_lists import fold_visits, unfold_visits
 from stayline.schemas import TABLES
-from stayline.session import run_together
+from stayline.session import materialize, run_together
 from stayline.sinks.batches import KeyHistory
 from stayline.sinks.tables import write_table
 from stayline.streaming.base import StreamJob
@@ -38,13 +39,17 @@ class CheckinIngest(StreamJob):
         return stream.withColumn("fault", F.expr(_FAULT))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        day = ["client_id", F.to_date("received_at").alias("received_on")]
+        received = materialize(
+            batch.groupBy(*day).agg(F.expr("count(*) AS all_rows"), F.expr("count(fault) AS invalid_rows"))
+        )
+        (n_rows,) = received.selectExpr("coalesce(sum(all_rows), 0)").first()
+        visits = self._new_visits(batch, batch_no, n_rows)
         run_together(
             batch.sparkSession,
-            lambda: write_table(self._new_visits(batch, batch_no), self._visits.folder(batch_no), "visit_month"),
+            lambda: write_table(visits, self._visits.folder(batch_no), "visit_month"),
             lambda: write_table(batch.where("fault IS NOT NULL"), self._invalid.folder(batch_no)),
         )
-        day = ["client_id", F.to_date("received_at").alias("received_on")]
-        received = batch.groupBy(*day).agg(F.expr("count(*) AS all_rows"), F.expr("count(fault) AS invalid_rows"))
         accepted = (
             self._visits.read_batches([batch_no])
             .groupBy(*day)
@@ -54,9 +59,14 @@ class CheckinIngest(StreamJob):
         counts = counts.withColumn("duplicate_rows", F.expr("all_rows - invalid_rows - accepted_rows"))
         write_table(counts.drop("all_rows"), self._counts.folder(batch_no))
 
-    def _new_visits(self, batch: DataFrame, batch_no: int) -> DataFrame:
+    def _new_visits(self, batch: DataFrame, batch_no: int, n_rows: int) -> DataFrame:
         valid = batch.where("fault IS NULL").withColumn("visit_month", month_start("checkin_at"))
-        arrivals = valid.groupBy(*VISIT_KEY, "visit_month").agg(F.expr("min(received_at) AS received_at"))
+        # A club's day stays together, so that its stored visits add up to few daily counts before they are shuffled.
+        club_day = ["client_id", "visit_day"]
+        lists = fold_visits(valid.selectExpr(*VISIT_KEY, "received_at", "date(checkin_at) AS visit_day"), club_day)
+        arrivals = unfold_visits(lists, club_day, n_rows).select(
+            *VISIT_KEY, month_start("visit_day").alias("visit_month"), "received_at"
+        )
         if batch_no == 0:
             return arrivals
         (months,) = valid.select(F.collect_set("visit_month")).first()

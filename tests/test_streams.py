@@ -211,3 +211,12 @@ def test_visit_counts_keep_no_state_per_visit_and_an_old_file_still_counts_once(
         result = queries.stream_visit_counts(spark, data_dir, output)
     assert_same_rows(result.toArrow(), expected("stream_visit_counts", data_dir))
     assert not list(Path(output).glob("*/progress/state"))
+
+
+def test_a_clubs_day_is_stored_together_with_each_first_arrival(spark, output, session_conf):
+    session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    came, ingest = at("2026-01-01 10:00"), CheckinIngest(spark, output)
+    rows = [("ash", f"m{number}", came, came + timedelta(hours=hours)) for hours in (30, 1) for number in range(40)]
+    ingest.write_batch(ingest.transform(frame(spark, "checkins", rows).repartition(3)), 0)
+    assert rows_of(ingest.daily_counts(), "accepted_rows", "duplicate_rows", "late_rows") == [(0, 40, 0), (40, 0, 0)]
+    assert len(ingest.visits().inputFiles()) == 1
