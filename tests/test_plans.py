@@ -7,7 +7,7 @@ import pytest
 
 from stayline.jobs.audit import newest_files
 from stayline.models import linear
-from stayline.operators import drivers, skew, triggers
+from stayline.operators import drivers, features, skew, triggers
 from stayline.operators.screening import screen_files
 from stayline.plans.attendance import queries as attendance_queries
 from stayline.plans.catalogue import named_queries
@@ -110,3 +110,10 @@ def test_the_visits_behind_triggers_are_shuffled_by_member_only(spark, odd_data,
     tables = read_tables(spark, odd_data, "checkins", "memberships")
     shuffles = keys_of_shuffles(plan_of(triggers.member_months(*tables, [date(2026, 4, 1), date(2026, 5, 1)])))
     assert shuffles and all(keys[-2:] == ["client_id", "member_id"] for keys in shuffles)
+
+
+def test_the_history_is_not_sorted_to_be_labelled(spark, odd_data, plan_of, session_conf, output):
+    session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (checkins,), days = read_tables(spark, odd_data, "checkins"), [date(2026, 4, 1), date(2026, 5, 1)]
+    history = attendance_queries.feature_history_backfill(spark, odd_data, output, *days)
+    assert "Sort" not in plan_of(features.history_known_on(history, checkins, days, days[-1]))
