@@ -117,3 +117,9 @@ def test_the_history_is_not_sorted_to_be_labelled(spark, odd_data, plan_of, sess
     (checkins,), days = read_tables(spark, odd_data, "checkins"), [date(2026, 4, 1), date(2026, 5, 1)]
     history = attendance_queries.feature_history_backfill(spark, odd_data, output, *days)
     assert "Sort" not in plan_of(features.history_known_on(history, checkins, days, days[-1]))
+
+
+def test_the_visits_behind_the_history_are_not_shuffled_one_by_one(spark, odd_data, plan_of):
+    tables = read_tables(spark, odd_data, "checkins", "memberships")
+    shuffles = keys_of_shuffles(plan_of(features.feature_history(*tables, [date(2026, 4, 1), date(2026, 5, 1)])))
+    assert shuffles and not any("checkin_at" in keys for keys in shuffles)
