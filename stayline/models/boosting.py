@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from itertools import groupby
 from math import ceil
 from operator import itemgetter
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from stayline.session import materialize, run_together, task_count
 TASK_ROWS = 300 * 2**20 // sharded_boosting.SWEPT_ROW_BYTES
 
 # Rows times sequences that one task grows side by side: enough to amortise each array operation.
-STACKED_ROWS = 40_000
+STACKED_ROWS = 100_000
 # Clients' parts are hashed into bundles of about this many stacks, so that even the smallest clubs fill theirs.
 STACKS_PER_BUNDLE = 4
 
@@ -46,7 +47,7 @@ _BINNED = "client_id string, fold int, parts array<int>, edges binary, cells bin
 
 def train(rows: DataFrame, trials: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Fit one trial per client and return rows shaped like ``boosted_trees``."""
-    trees = _by_client_size(rows, trials, task_rows, _train_in_task, _TREES, sharded_boosting.train, waves=1)
+    trees = _by_client_size(rows, trials, task_rows, _train_in_task, _TREES, sharded_boosting.train, waves=5)
     return trees.selectExpr("xxhash64(client_id, tree_no) AS tree_id", "client_id", "nodes")
 
 
@@ -61,7 +62,7 @@ def _by_client_size(
     task_rows: int,
     in_task: ShardFunction,
     schema: str,
-    sharded: Callable[[DataFrame, DataFrame, int, int], DataFrame],
+    sharded: Callable[[DataFrame, DataFrame, int, int, Callable[[], None]], DataFrame],
     waves: int,
 ) -> DataFrame:
     rows = rows.select("client_id", "row_id", *FEATURES, "churned", "fold")
@@ -79,19 +80,31 @@ def _by_client_size(
     of_small = attach(rows, small.where("sequence_no = 0").select("client_id"), how="left_semi")
     binned = cogroup(of_small.withColumn("whole", F.lit(0)), folds, "whole", _bin_rows, _BINNED)
     (load,) = small.dropDuplicates(["client_id", "sequence_no"]).selectExpr("coalesce(sum(train_rows), 0)").first()
-    bundles = max(ceil(load / (STACKS_PER_BUNDLE * STACKED_ROWS)), 4 * waves * task_count(rows.sparkSession))
+    # Every task gets equally many bundles, and there are no more waves than full bundles call for.
+    tasks = task_count(rows.sparkSession)
+    turns = max(ceil(load / (STACKS_PER_BUNDLE * STACKED_ROWS * tasks)), 1)
+    waves = min(waves, turns)
+    bundles = ceil(turns / waves) * waves * tasks
     bundle = F.expr(f"pmod(hash(client_id, part), {bundles})")
     copies = binned.withColumn("part", F.explode("parts")).withColumn("bundle", bundle)
     result = cogroup(copies, small.withColumn("bundle", bundle), "bundle", in_task, schema, waves, per_client=False)
     large = trials.where(f"train_rows > {shard_rows}").drop("part")
     if large.isEmpty():
         return result
-    # The sharded clients wait on many short jobs in a row, which leaves the cluster room for all the others.
-    in_tasks, across_tasks = run_together(
-        rows.sparkSession,
-        lambda: materialize(result),
-        lambda: sharded(rows, large, shard_rows, task_rows),
-    )
+    # Spark serves jobs in order. Queued behind the clubs, a chain's few long tasks would start last and run alone.
+    chains_ready = Event()
+
+    def fit_clubs() -> DataFrame:
+        chains_ready.wait()
+        return materialize(result)
+
+    def fit_chains() -> DataFrame:
+        try:
+            return sharded(rows, large, shard_rows, task_rows, chains_ready.set)
+        finally:
+            chains_ready.set()
+
+    in_tasks, across_tasks = run_together(rows.sparkSession, fit_clubs, fit_chains)
     return in_tasks.unionByName(across_tasks.select(*result.columns))
 
 
@@ -140,12 +153,20 @@ def _stacks(binned: pa.Table, trials: pa.Table) -> Iterator["_Stack"]:
     in_order = sorted(trials.to_pylist(), key=itemgetter("client_id", "sequence_no", "n_trees"))
     by_shape = {}
     for _, (*shorter, longest) in groupby(in_order, itemgetter("client_id", "sequence_no")):
-        by_shape.setdefault((longest["max_depth"], longest["n_trees"]), []).append([*shorter, longest])
-    for (depth, n_trees), sequences in by_shape.items():
+        classes = _class_sizes(folds[longest["client_id"], longest["left_out"]])
+        packed = histograms.can_pack(*classes, longest["churner_weight"])
+        by_shape.setdefault((longest["max_depth"], longest["n_trees"], packed), []).append([*shorter, longest])
+    for shape, sequences in by_shape.items():
         load = sum(sequence[0]["train_rows"] + histograms.CELLS for sequence in sequences)
         n_stacks = min(ceil(load / STACKED_ROWS), len(sequences))
         for first in range(n_stacks):
-            yield _Stack(folds, sequences[first::n_stacks], depth, n_trees)
+            yield _Stack(folds, sequences[first::n_stacks], *shape)
+
+
+def _class_sizes(binned: Record) -> tuple[int, int]:
+    """The churners and the stayers among the rows that are fitted on."""
+    churned, used = (np.frombuffer(binned[name], bool) for name in ("churned", "used"))
+    return np.count_nonzero(used & churned), np.count_nonzero(used & ~churned)
 
 
 class _Stack:
@@ -156,8 +177,10 @@ class _Stack:
     their ``margins`` are ready for evaluation after any number of trees.
     """
 
-    def __init__(self, folds: dict[tuple[str, int], Record], trials: list[list[Record]], depth: int, n_trees: int):
-        self.trials, self.depth, self.n_trees = trials, depth, n_trees
+    def __init__(
+        self, folds: dict[tuple[str, int], Record], trials: list[list[Record]], depth: int, n_trees: int, packed: bool
+    ):
+        self.trials, self.depth, self.n_trees, self.packed = trials, depth, n_trees, packed
         binned = [folds[trial["client_id"], trial["left_out"]] for trial, *_ in trials]
         churner_weights, self.rates = (
             np.array([trial[name] for trial, *_ in trials]) for name in ("churner_weight", "learning_rate")
@@ -173,13 +196,14 @@ class _Stack:
         self.n_used = used.sum()
         self.sequence, self.cells, self.churned = sequence[order], cells[order], churned[order].astype(np.int32)
         self.weights = np.where(self.churned, churner_weights[self.sequence], 1.0)
-        churners, stayers = (np.bincount(sequence[used & side], minlength=len(binned)) for side in (churned, ~churned))
+        churners, stayers = np.array(list(map(_class_sizes, binned))).T
         self.priors = histograms.prior_margin(churners, stayers, churner_weights)
         self.margins = self.priors[self.sequence]
 
     def grow(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Add one tree to every sequence at a time, yielding the cuts and the sums at the leaves."""
         used, rates = slice(self.n_used), self.rates[:, None]
+        churned = self.churned[used].astype(float)
 
         def send_down(cuts: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
             nonlocal nodes
@@ -187,7 +211,7 @@ class _Stack:
             return histograms.slot_histograms(self.cells[used], nodes[used], gradients, slots, n_slots)
 
         for _ in range(self.n_trees):
-            gradients = histograms.gradients(self.margins[used], self.churned[used], self.weights[used])
+            gradients = histograms.gradients(self.margins[used], churned, self.weights[used], self.packed)
             nodes = self.sequence
             roots = histograms.histogram(self.cells[used], nodes[used], gradients, len(self.rates))
             cuts, leaf_sums = histograms.grow_tree(roots, self.depth, send_down)

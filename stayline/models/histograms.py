@@ -6,7 +6,8 @@ last cell that goes to its low child. Nodes of one level are numbered so that th
 
 A row's gradient and curvature are the two parts of one complex number, so both are summed in one
 sweep. They are multiples of 2^-20, which makes their sums exact: the trees do not depend on the order
-of rows or on how a client was sharded.
+of rows or on how a client was sharded. A club's sums are small enough to be *packed*: counted in units of 2^-20,
+both fit the halves of one integer, which gives the same trees from half the bytes.
 """
 
 from collections.abc import Callable
@@ -27,10 +28,14 @@ LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
 MIN_GAIN = 1e-6
 _GRID = 2.0**20
+_PACKED, _HALF = np.dtype("<i8"), np.dtype("<i4")
+# Nodes whose cuts are ranked at once, few enough for their arrays to stay in the processor's cache.
+_NODES_PER_STEP = 192
 
-# For each cut: its feature's byte in a row of cells, and the cut at that place.
-_SHIFTS = np.arange(CELLS, dtype=ROW_OF_CELLS) // BINS * 8
-_FEATURE_MASKS, _LAST_LOW = np.uint64(255) << _SHIFTS, np.arange(CELLS, dtype=ROW_OF_CELLS) << _SHIFTS
+# For each cut: the highest row of cells that it sends to the low child.
+_LAST_LOW = np.full((CELLS, len(FEATURES)), NO_CUT, np.uint8)
+_LAST_LOW[np.arange(CELLS), np.arange(CELLS) // BINS] = np.arange(CELLS)
+_LAST_LOW = _LAST_LOW.view(ROW_OF_CELLS).ravel()
 
 Sweep = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
@@ -60,21 +65,49 @@ def prior_margin(churners: ArrayLike, stayers: ArrayLike, churner_weight: ArrayL
     return np.log((churner_weight * churners + 0.5) / (stayers + 0.5))
 
 
-def gradients(margins: np.ndarray, churned: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def can_pack(churners: int, stayers: int, churner_weight: float) -> bool:
+    """Whether every sum of these rows' gradients fits a packed half. None is further from 0 than a class's weight."""
+    return max(churners * np.ceil(churner_weight * _GRID), stayers * _GRID) <= np.iinfo(_HALF).max
+
+
+def gradients(margins: np.ndarray, churned: np.ndarray, weights: np.ndarray, packed: bool = False) -> np.ndarray:
     """Each row's gradient and curvature of the weighted logistic loss."""
     chances = 1 / (1 + np.exp(-margins))
     scaled = weights * _GRID
-    result = np.empty(len(margins), complex)
-    result.real = np.rint(scaled * (chances - churned)) / _GRID
-    result.imag = np.ceil(scaled * chances * (1 - chances)) / _GRID
+    result = np.empty(len(margins), _PACKED if packed else complex)
+    gradient, curvature, _ = _parts(result)
+    gradient[:] = np.rint(scaled * (chances - churned))
+    curvature[:] = np.ceil(scaled * chances * (1 - chances))
+    if not packed:
+        result.view(float)[:] *= 1 / _GRID
+    return result
+
+
+def _parts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Views of the gradients and of the curvatures, and the number that stands for 1 in them."""
+    if sums.dtype != _PACKED:
+        return sums.real, sums.imag, 1.0
+    halves = sums.view(_HALF)
+    return halves[..., 1::2], halves[..., ::2], _GRID
+
+
+def _unpacked(sums: np.ndarray) -> np.ndarray:
+    if sums.dtype != _PACKED:
+        return sums
+    gradient, curvature, one = _parts(np.ascontiguousarray(sums))
+    result = np.empty(sums.shape, complex)
+    result.real, result.imag = gradient / one, curvature / one
     return result
 
 
 def histogram(cells: np.ndarray, nodes: np.ndarray, row_gradients: np.ndarray, n_nodes: int) -> np.ndarray:
     """The nodes-by-cells matrix of the rows' summed gradients."""
-    sums, offsets = np.zeros(n_nodes * CELLS, complex), nodes * CELLS
+    sums, places = np.zeros(n_nodes * CELLS, row_gradients.dtype), (nodes * CELLS).astype("<i8", copy=False)
+    # A node has 256 cells, so the cell is the lowest byte of a place in the matrix.
+    cell = places.view(np.uint8)[:: places.itemsize]
     for of_feature in cells.view(np.uint8).reshape(-1, len(FEATURES)).T:
-        np.add.at(sums, offsets + of_feature, row_gradients)
+        cell[:] = of_feature
+        np.add.at(sums, places, row_gradients)
     return sums.reshape(-1, CELLS)
 
 
@@ -83,7 +116,7 @@ def slot_histograms(
 ) -> np.ndarray:
     """The ``histogram`` of some nodes only. ``slots`` has each node's place in the result, or -1."""
     if not n_slots:
-        return np.zeros((0, CELLS), complex)
+        return np.zeros((0, CELLS), row_gradients.dtype)
     (rows,) = (slots >= 0).take(nodes).nonzero()
     return histogram(cells.take(rows), slots.take(nodes.take(rows)), row_gradients.take(rows), n_slots)
 
@@ -121,7 +154,7 @@ def grow_tree(roots: np.ndarray, depth: int, send_down: Sweep) -> tuple[np.ndarr
     the rows down a level and returns their ``slot_histograms``.
     """
     running, open_nodes, levels = _running_sums(roots), np.arange(len(roots)), []
-    totals = running[:, -1]
+    totals = _unpacked(running[:, -1])
     for level in range(1, depth + 1):
         cuts, children = np.full(len(totals), NO_CUT, np.uint8), np.zeros((len(totals), 2), complex)
         children[:, 0] = totals
@@ -138,7 +171,7 @@ def grow_tree(roots: np.ndarray, depth: int, send_down: Sweep) -> tuple[np.ndarr
         counted = _running_sums(send_down(cuts, slots, len(lighter)))
         (heavy,) = np.nonzero(is_heavy[lighter])
         open_nodes = np.concatenate([lighter ^ 1, lighter[heavy]])
-        below = np.empty((len(open_nodes), CELLS), complex)
+        below = np.empty((len(open_nodes), CELLS), running.dtype)
         rest = running.take(parents, axis=0, out=below[: len(lighter)], mode="clip")
         rest -= counted
         counted.take(heavy, axis=0, out=below[len(lighter) :], mode="clip")
@@ -152,9 +185,11 @@ def _running_sums(sums: np.ndarray) -> np.ndarray:
 
 
 def _best_cuts(running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    totals = running[:, -1]
-    best = _rough_worth(running, totals[:, None]).argmax(axis=1)
-    low = running[np.arange(len(best)), best]
+    best = np.empty(len(running), np.intp)
+    for first in range(0, len(running), _NODES_PER_STEP):
+        step = slice(first, first + _NODES_PER_STEP)
+        _rough_worth(running[step]).argmax(axis=1, out=best[step])
+    totals, low = _unpacked(running[:, -1]), _unpacked(running[np.arange(len(best)), best])
     high = totals - low
     gain = _worth(low) + _worth(high) - _worth(totals)
     split = (gain > MIN_GAIN) & (np.minimum(low.imag, high.imag) >= MIN_CHILD_CURVATURE)
@@ -168,14 +203,14 @@ def _worth(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + LEAF_PENALTY)
 
 
-def _rough_worth(low: np.ndarray, parents: np.ndarray) -> np.ndarray:
+def _rough_worth(running: np.ndarray) -> np.ndarray:
     """Both children's ``_worth`` in single precision, which is enough to rank cuts; 0 if one is too light."""
-    gradient, curvature = low.real.astype(np.float32), low.imag.astype(np.float32)
-    high_gradient = parents.real.astype(np.float32) - gradient
-    high_curvature = parents.imag.astype(np.float32) - curvature
-    is_allowed = np.minimum(curvature, high_curvature) >= MIN_CHILD_CURVATURE
+    gradient, curvature, one = _parts(running)
+    gradient, curvature = gradient.astype(np.float32), curvature.astype(np.float32)
+    high_gradient, high_curvature = gradient[:, -1:] - gradient, curvature[:, -1:] - curvature
+    is_allowed = np.minimum(curvature, high_curvature) >= MIN_CHILD_CURVATURE * one
     for worth, divisor in ((gradient, curvature), (high_gradient, high_curvature)):
-        divisor += LEAF_PENALTY
+        divisor += LEAF_PENALTY * one
         worth *= worth
         worth /= divisor
     gradient += high_gradient
@@ -185,10 +220,9 @@ def _rough_worth(low: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 def descend(cells: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Move every row from its node to one of the node's children."""
-    of_feature = _FEATURE_MASKS[cuts].take(nodes)
-    of_feature &= cells
+    is_beyond = cells.view(np.uint8) > _LAST_LOW.take(cuts).take(nodes).view(np.uint8)
     children = nodes + nodes
-    children += of_feature > _LAST_LOW[cuts].take(nodes)
+    children += is_beyond.view(ROW_OF_CELLS) != 0
     return children
 
 

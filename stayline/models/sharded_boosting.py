@@ -11,6 +11,7 @@ Cells and margins lie in the shared folder, so a lost executor costs no more tha
 """
 
 import uuid
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -51,15 +52,23 @@ _GROWTH_BYTES = f"({LEVELS_PER_SAVE} DIV max_depth + 2) * (20 * shiftleft(1L, ma
 _CELL_FILE = np.dtype([("cells", histograms.ROW_OF_CELLS), ("churned", np.uint8)])
 
 
-def train(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS, task_rows: int = 0) -> DataFrame:
+def train(
+    rows: DataFrame,
+    trials: DataFrame,
+    shard_rows: int = SHARD_ROWS,
+    task_rows: int = 0,
+    on_ready: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """The trees of every trial, one row per trial and ``tree_no`` with its ``nodes``.
 
-    Clients of up to ``task_rows`` are swept, and larger ones grown level by level.
+    Clients of up to ``task_rows`` are swept, and larger ones grown level by level. ``on_ready`` is called when the
+    jobs that prepare them are done and the trees begin to grow.
     """
     sequences = materialize(_binned_sequences(rows, trials))
     is_swept = F.col("train_rows") <= task_rows
     ways = ((_grow_by_sweeps, sequences.where(is_swept)), (_grow_by_levels, sequences.where(~is_swept)))
-    grown = reduce(DataFrame.union, (grow(rows, some, shard_rows) for grow, some in ways if not some.isEmpty()))
+    parts = (grow(rows, some, shard_rows, on_ready) for grow, some in ways if not some.isEmpty())
+    grown = reduce(DataFrame.union, parts)
     schema = f"{_KEY}, tree_no int, nodes {TREE_NODES}"
     written = materialize(per_record(grown.join(sequences, _SEQUENCE_KEY), _with_nodes, schema))
     return written.join(trials, _SEQUENCE_KEY).where("tree_no < n_trees")
@@ -71,17 +80,19 @@ def _blocks(rows: DataFrame, sequences: DataFrame, shard_rows: int, folder: str)
     return per_shard(rows, sequences, shard_counts, pack, _BLOCK)
 
 
-def _grow_by_sweeps(rows: DataFrame, sequences: DataFrame, shard_rows: int) -> DataFrame:
+def _grow_by_sweeps(rows: DataFrame, sequences: DataFrame, shard_rows: int, on_ready: Callable[[], None]) -> DataFrame:
     blocks = _blocks(rows, sequences, shard_rows, scratch_folder(rows.sparkSession, "boosting"))
     files = blocks.groupBy(*_SEQUENCE_KEY).agg(F.expr("collect_list(cell_file) AS cell_files"))
     # Ranges give each of these few, long computations a task of its own, which a hash would not.
     dealt = materialize(sequences.join(files, _SEQUENCE_KEY)).repartitionByRange(sequences.count(), *_SEQUENCE_KEY)
+    dealt = materialize(dealt)
+    on_ready()
     # Computed here, or a later join might run the sweeps inside a broadcast and its time limit.
     swept = materialize(per_record(dealt, _sweep, f"{_KEY}, trees array<struct<{_TREE}>>"))
     return swept.select(*_SEQUENCE_KEY, F.inline("trees"))
 
 
-def _grow_by_levels(rows: DataFrame, sequences: DataFrame, shard_rows: int) -> DataFrame:
+def _grow_by_levels(rows: DataFrame, sequences: DataFrame, shard_rows: int, on_ready: Callable[[], None]) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "boosting")
     shards = f"ceil(train_rows / {shard_rows})"
@@ -97,6 +108,7 @@ def _grow_by_levels(rows: DataFrame, sequences: DataFrame, shard_rows: int) -> D
     no_trees = F.array().cast(f"array<struct<{_TREE}>>")
     growth = sequences.withColumns({"grown": F.lit(0), "recent": no_trees, "cuts": F.array().cast("array<int>")})
     growth = growth.select(*StructType.fromDDL(_GROWTH).names)
+    on_ready()
     for save_no, first_level in enumerate(range(0, n_levels, LEVELS_PER_SAVE)):
         # Two folders take turns, so the margins never occupy more than twice their size.
         blocks = save(blocks, f"{folder}/margins_{save_no % 2}")
@@ -111,11 +123,17 @@ def _grow_by_levels(rows: DataFrame, sequences: DataFrame, shard_rows: int) -> D
     return spark.read.schema(f"{_KEY}, {_TREE}").parquet(f"{folder}/trees").drop("save_no")
 
 
-def evaluate(rows: DataFrame, trials: DataFrame, shard_rows: int = SHARD_ROWS, task_rows: int = 0) -> DataFrame:
+def evaluate(
+    rows: DataFrame,
+    trials: DataFrame,
+    shard_rows: int = SHARD_ROWS,
+    task_rows: int = 0,
+    on_ready: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """Every trial's confusion counts on its left-out fold. For scoring, each trial stands in as a client."""
     trial_key = ["client_id", "setting_no", "left_out"]
     as_client = f"concat_ws('/', {', '.join(trial_key)}) AS client_id"
-    models = train(rows, trials, shard_rows, task_rows).selectExpr("tree_no AS tree_id", as_client, "nodes")
+    models = train(rows, trials, shard_rows, task_rows, on_ready).selectExpr("tree_no AS tree_id", as_client, "nodes")
     left_out = attach(rows.withColumnRenamed("fold", "left_out"), trials.select(*trial_key), ["client_id", "left_out"])
     held = left_out.selectExpr("client_id AS owner", as_client, *trial_key[1:], "row_id", *FEATURES, "churned")
     return confusion_counts(trees.score(held, models), by=["owner", *trial_key[1:]]).toDF(*trial_key, *COUNTS)

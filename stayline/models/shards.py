@@ -48,7 +48,7 @@ def cogroup(
     """Call ``function`` with the rows and the models of each client and value of the int column ``key``.
 
     More ``waves`` of smaller tasks even out work that takes long per row. Unless ``per_client``, all clients with
-    the same ``key`` come in one call.
+    the same ``key`` come in one call, and the keys from 0 up are dealt to the tasks in turn.
     """
     group = ["client_id", key] if per_client else [key]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -59,7 +59,8 @@ def cogroup(
 
     def grouped(side: DataFrame):
         # Renaming gives fresh column identities, as both sides often stem from the same table.
-        spread = side.toDF(*side.columns).repartition(waves * task_count(side.sparkSession), *group)
+        side, tasks = side.toDF(*side.columns), waves * task_count(side.sparkSession)
+        spread = side.repartition(tasks, *group) if per_client else side.repartitionById(tasks, F.col(key))
         return spread.groupBy(*group)
 
     return grouped(rows).cogroup(grouped(models)).applyInArrow(apply, schema)

@@ -1,9 +1,10 @@
 """Score and explain members with tree ensembles shaped like the ``boosted_trees`` table.
 
 Joining members to trees would multiply the rows by a hundred. Instead each shard of a client's members
-meets one copy of its trees, where a leaf is a box in feature space. A member's *pattern* for a leaf
-has one bit per feature, set if the member lies within the box along that feature. All bits are set
-for the leaves that the member reaches, and a leaf's Shapley values depend on the pattern alone.
+meets one copy of its trees. For a score, members walk down all trees at once.
+
+For an explanation, a leaf is a box in feature space. A member's *pattern* for a leaf has one bit per feature,
+set if the member lies within the box along that feature. A leaf's Shapley values depend on the pattern alone.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,11 @@ MAX_SHARD_ROWS = 200_000
 
 _PATTERNS = 2 ** len(FEATURES)
 _LEAVES_PER_STEP = 64
+# Members times trees that are walked at once, few enough for their arrays to stay in the processor's cache.
+_WALKS_PER_STEP = 12_000
+# Likewise, members times leaves whose Shapley values are looked up at once.
+_LOOKUPS_PER_STEP = 4_096
+_GAUSS_POINTS, _GAUSS_WEIGHTS = np.polynomial.legendre.leggauss(len(FEATURES) // 2)
 
 # A small table of nodes or leaves: one array per column.
 Arrays = dict[str, np.ndarray]
@@ -58,17 +64,16 @@ def _apply(members: DataFrame, trees: DataFrame, function: ShardFunction, added:
 
 
 def _score_shard(rows: pa.Table, trees: pa.Table) -> pa.Table:
-    margins = sum(_reached(*step) for step in _patterns(feature_matrix(rows), _leaves(trees)))
+    margins = _margins(feature_matrix(rows), *_nodes(trees))
     return rows.drop_columns("shard").append_column("margin", pa.array(margins))
 
 
 def _explain_shard(rows: pa.Table, trees: pa.Table) -> pa.Table:
-    values, all_leaves = feature_matrix(rows), _leaves(trees)
-    margins, contributions = np.zeros(len(values)), np.zeros(values.shape)
+    values, (nodes, roots) = feature_matrix(rows), _nodes(trees)
+    all_leaves = _leaves(nodes, roots)
+    margins, contributions = _margins(values, nodes, roots), np.zeros(values.shape)
     for leaves, patterns in _patterns(values, all_leaves):
-        margins += _reached(leaves, patterns)
-        for by_pattern, of_leaf in zip(_shapley_tables(leaves, patterns), patterns.T):
-            contributions += by_pattern.take(of_leaf, axis=0)
+        _add_shapley_values(contributions, leaves, patterns)
     base_margin = np.sum(all_leaves["value"] * all_leaves["share"].prod(axis=1))
     nested = pa.FixedSizeListArray.from_arrays(contributions.ravel(), len(FEATURES))
     return (
@@ -92,13 +97,38 @@ def _nodes(trees: pa.Table) -> tuple[Arrays, np.ndarray]:
     return nodes, roots
 
 
-def _leaves(trees: pa.Table) -> Arrays:
+def _margins(values: np.ndarray, nodes: Arrays, roots: np.ndarray) -> np.ndarray:
+    """The sum of the leaves that each member reaches. Whoever is at a leaf stays there while others walk on."""
+    splits = nodes["feature"] >= 0
+    children = np.column_stack([nodes["high_child"], nodes["low_child"]]).astype(np.intp)
+    children[~splits] = np.flatnonzero(~splits)[:, None]
+    features = np.maximum(nodes["feature"], 0).astype(np.intp)
+    depth, level = 0, roots
+    while len(level := children[level[splits[level]]].ravel()):
+        depth += 1
+
+    margins, n_members = np.empty(len(values)), max(_WALKS_PER_STEP // len(roots), 1)
+    starts = np.tile(roots, (n_members, 1))
+    first_values = np.arange(n_members).repeat(len(roots)).reshape(starts.shape) * len(FEATURES)
+    for first in range(0, len(values), n_members):
+        some = values[first : first + n_members]
+        reached, has_missing = starts[: len(some)], np.isnan(some).any()
+        for _ in range(depth):
+            tested = some.take(features.take(reached) + first_values[: len(some)])
+            goes_low = tested < nodes["threshold"].take(reached)
+            if has_missing:
+                goes_low |= np.isnan(tested) & nodes["missing_low"].take(reached)
+            reached = children.take(reached + reached + goes_low)
+        margins[first : first + n_members] = nodes["leaf_value"].take(reached).sum(axis=1)
+    return margins
+
+
+def _leaves(nodes: Arrays, roots: np.ndarray) -> Arrays:
     """Walk down all trees at once and describe every leaf by its ``value`` and, per feature, its box.
 
     A box takes values from ``lower`` to below ``upper`` (NaN: no limit) and, if ``missing``, nulls.
     ``share`` is the part of the training weight that follows the leaf's path at that feature's nodes.
     """
-    nodes, roots = _nodes(trees)
     unlimited = {"lower": -np.inf, "upper": np.nan, "missing": True, "share": 1.0}
     level = {"node": roots} | {name: np.full((len(roots), len(FEATURES)), start) for name, start in unlimited.items()}
     found = []
@@ -147,28 +177,32 @@ def _patterns(values: np.ndarray, all_leaves: Arrays) -> Iterator[tuple[Arrays,
         yield leaves, patterns
 
 
-def _reached(leaves: Arrays, patterns: np.ndarray) -> np.ndarray:
-    member, leaf = np.divmod(np.flatnonzero(patterns == _PATTERNS - 1), patterns.shape[1])
-    return np.bincount(member, leaves["value"][leaf], len(patterns)).astype(float)
+def _add_shapley_values(contributions: np.ndarray, leaves: Arrays, patterns: np.ndarray) -> None:
+    """Add these leaves' part to every member's ``contributions``, working each pattern that occurs out once."""
+    n_members, n_leaves = patterns.shape
+    offsets, step = _PATTERNS * np.arange(n_leaves), max(_LOOKUPS_PER_STEP // n_leaves, 1)
+    steps = [slice(first, first + step) for first in range(0, n_members, step)]
+    occurs = np.zeros(n_leaves * _PATTERNS, bool)
+    for members in steps:
+        occurs[patterns[members] + offsets] = True
+    (found,) = occurs.nonzero()
+    table, all_leaves = np.empty((len(occurs), len(FEATURES))), np.ones(n_leaves)
+    table[found] = _shapley_values(leaves, *np.divmod(found, _PATTERNS)).T
+    for members in steps:
+        contributions[members] += all_leaves @ table.take(patterns[members] + offsets, axis=0)
 
 
-def _shapley_tables(leaves: Arrays, patterns: np.ndarray) -> np.ndarray:
-    """Each leaf's eight Shapley values for every pattern that occurs.
+def _shapley_values(leaves: Arrays, leaf: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """A row per feature with its Shapley value for each pair of a leaf and a pattern.
 
     A leaf is worth its value times a product with one factor per feature: the pattern's bit if the
     feature is known, its share if not. The Shapley values of such a game are integrals of a polynomial of
     degree 7 (Owen, 1972), which four Gauss-Legendre points give exactly.
     """
-    occurs = np.zeros((patterns.shape[1], _PATTERNS), bool)
-    occurs[np.arange(patterns.shape[1]), patterns] = True
-    leaf, pattern = np.nonzero(occurs)
-    share = leaves["share"][leaf]
-    gain = ((pattern[:, None] >> np.arange(len(FEATURES))) & 1) - share
-    points, weights = np.polynomial.legendre.leggauss(len(FEATURES) // 2)
+    share = leaves["share"].T.take(leaf, axis=1)
+    gain = ((pattern >> np.arange(len(FEATURES))[:, None]) & 1) - share
     others = np.zeros(share.shape)
-    for point, weight in zip((points + 1) / 2, weights / 2):
+    for point, weight in zip((_GAUSS_POINTS + 1) / 2, _GAUSS_WEIGHTS / 2):
         factors = share + point * gain
-        others += weight * factors.prod(axis=1, keepdims=True) / factors
-    tables = np.empty((*occurs.shape, len(FEATURES)))
-    tables[leaf, pattern] = leaves["value"][leaf, None] * gain * others
-    return tables
+        others += weight * factors.prod(axis=0) / factors
+    return leaves["value"][leaf] * gain * others
