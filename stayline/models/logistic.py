@@ -9,7 +9,7 @@ larger one, the first shard's fit is merely the starting point. Every further it
 that adds up the sums of all shards, which are packed once and not shuffled again.
 
 A *search* is a trial under way: its scaling, the current ``point`` (intercept first), and the last point
-and loss that were accepted.
+and loss that were accepted. The searches of a small club's fold take their steps side by side.
 """
 
 from functools import reduce
@@ -42,6 +42,8 @@ SHARD_ROWS = 50_000
 MAX_ITERATIONS = 1000
 # A search ends after a step this small. Each step squares the error, so about 1e-12 of it remains.
 TOLERANCE = 1e-6
+# Rows times searches that step side by side: enough to amortise each array operation.
+STACKED_ROWS = 10_000
 
 _TRIAL_KEY = ["client_id", "setting_no", "left_out"]
 _KEY = "client_id string, setting_no int, left_out int"
@@ -99,18 +101,38 @@ def _fit_in_task(rows: pa.Table, trials: pa.Table) -> list[Record]:
             "last_loss": np.inf,
         }
         design = _design(values, start)
-        for trial in of_fold:
-            # The optimum is unique, so starting from another fold's only saves iterations.
-            search = trial | start | {"point": optimum_of_setting.get(trial["setting_no"], np.zeros(_TERMS))}
-            for _ in range(MAX_ITERATIONS):
-                search = _newton_step(search | {"sums": _sums(design, churned, used, search)})
-                if search["converged"]:
-                    break
-            optimum_of_setting[trial["setting_no"]] = search["point"]
-            fits.append(search)
+        # The optimum is unique, so starting from another fold's only saves iterations.
+        searches = [
+            trial | start | {"point": optimum_of_setting.get(trial["setting_no"], np.zeros(_TERMS))}
+            for trial in of_fold
+        ]
+        at_once = max(STACKED_ROWS // len(values), 1)
+        for first in range(0, len(searches), at_once):
+            for search in _converge(design, churned, used, searches[first : first + at_once]):
+                optimum_of_setting[search["setting_no"]] = search["point"]
+                fits.append(search)
     return fits
 
 
+def _converge(design: np.ndarray, churned: np.ndarray, used: np.ndarray, searches: list[Record]) -> list[Record]:
+    """Step searches on the same rows side by side, each until it has converged."""
+    weights = np.array([_weights(churned, used, search) for search in searches])
+    points, losses = (np.array([search[name] for search in searches]) for name in ("point", "last_loss"))
+    accepted, going = points.copy(), np.arange(len(searches))
+    for _ in range(MAX_ITERATIONS):
+        sums = _loss_sums(design, churned, weights[going], _margins(design, points[going]))
+        *state, converged = _newton_steps(points[going], accepted[going], losses[going], sums)
+        points[going], accepted[going], losses[going] = state
+        going = going[~converged]
+        if not len(going):
+            break
+    predicted, held_out = _margins(design, accepted)[:, ~used] > 0, churned[~used]
+    return [
+        search | {"point": point, "outcomes": count_outcomes(of_search, held_out)}
+        for search, point, of_search in zip(searches, points, predicted)
+    ]
+
+
 def _fit_across_tasks(rows: DataFrame, starts: DataFrame, shard_counts: DataFrame) -> DataFrame:
     blocks = materialize(per_shard(rows, shard_counts.drop("shards"), shard_counts, _pack_block, _BLOCK))
     by = ["client_id", "left_out"]
@@ -150,36 +172,67 @@ def _design(values: np.ndarray, search: Record) -> np.ndarray:
     return np.vstack([np.ones(len(values)), np.ascontiguousarray(((values - search["means"]) / search["scales"]).T)])
 
 
-def _sums(design: np.ndarray, churned: np.ndarray, used: np.ndarray, search: Record) -> np.ndarray:
-    """Loss, gradient and Hessian over the used rows and confusion counts over the others, end to end."""
+def _weights(churned: np.ndarray, used: np.ndarray, search: Record) -> np.ndarray:
     class_weights = np.ones(2)
     if search["class_weight"] == "balanced":
         class_rows = np.maximum([search["n_rows"] - search["churners"], search["churners"]], 1)
         class_weights = search["n_rows"] / (2 * class_rows)
-    weights = (search["c"] * class_weights).take(churned) * used
-    margins = search["point"] @ design
+    return (search["c"] * class_weights).take(churned) * used
+
+
+def _margins(design: np.ndarray, points: np.ndarray) -> np.ndarray:
+    # Each search has a product of its own here and below, so its rounding does not depend on the others.
+    return (points[:, None] @ design)[:, 0]
+
+
+def _loss_sums(design: np.ndarray, churned: np.ndarray, weights: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Loss, gradient and Hessian end to end, for each search's row of ``weights`` and ``margins``."""
     tails = np.exp(-np.abs(margins))
-    chances = np.where(margins > 0, 1.0, tails) / (1 + tails)
-    loss = weights @ (np.maximum(margins, 0) + np.log1p(tails) - churned * margins)
-    gradient = design @ (weights * (chances - churned))
-    hessian = (design * (weights * chances * (1 - chances))) @ design.T
-    outcomes = count_outcomes(margins[~used] > 0, churned[~used])
-    return np.concatenate([[loss], gradient, hessian.ravel(), outcomes])
+    chances = np.maximum(margins > 0, tails) / (1 + tails)
+    loss = weights[:, None] @ (np.maximum(margins, 0) + np.log1p(tails) - churned * margins)[..., None]
+    gradient = design @ (weights * (chances - churned))[..., None]
+    hessian = (design * (weights * chances * (1 - chances))[:, None]) @ design.T
+    return np.concatenate([part.reshape(len(margins), -1) for part in (loss, gradient, hessian)], axis=1)
+
+
+def _sums(design: np.ndarray, churned: np.ndarray, used: np.ndarray, search: Record) -> np.ndarray:
+    """One search's ``_loss_sums`` over the used rows and confusion counts over the others, end to end."""
+    margins = _margins(design, np.array([search["point"]]))
+    (sums,) = _loss_sums(design, churned, _weights(churned, used, search)[None], margins)
+    return np.concatenate([sums, count_outcomes(margins[0][~used] > 0, churned[~used])])
+
+
+def _newton_steps(
+    points: np.ndarray, last_points: np.ndarray, last_losses: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Move each search on from the point at which ``sums`` were taken, or halve its last step if it raised the loss.
+
+    Returns the next points, the points and losses that were last accepted, and which searches have converged.
+    """
+    losses = sums[:, 0] + (_PENALTY * points**2).sum(axis=1) / 2
+    accepted = ~(losses > last_losses * (1 + _NOISE))
+    gradients = sums[accepted, 1 : 1 + _TERMS] + _PENALTY * points[accepted]
+    hessians = sums[accepted, 1 + _TERMS :].reshape(-1, _TERMS, _TERMS) + np.diag(_PENALTY + _NOISE)
+    steps = np.zeros(points.shape)
+    steps[accepted] = np.linalg.solve(hessians, gradients[..., None])[..., 0]
+    return (
+        np.where(accepted[:, None], points - steps, (points + last_points) / 2),
+        np.where(accepted[:, None], points, last_points),
+        np.where(accepted, losses, last_losses),
+        accepted & ~(np.abs(steps).max(axis=1) > TOLERANCE),
+    )
 
 
 def _newton_step(search: Record) -> Record:
-    """Move on from the point at which ``sums`` were taken, or halve the last step if it raised the loss."""
-    point, sums = np.asarray(search["point"]), np.frombuffer(search["sums"])
-    loss = sums[0] + _PENALTY @ point**2 / 2
-    if loss > search["last_loss"] * (1 + _NOISE):
-        return search | {"point": (point + search["last_point"]) / 2, "converged": False}
-    gradient = sums[1 : 1 + _TERMS] + _PENALTY * point
-    hessian = sums[1 + _TERMS : -len(COUNTS)].reshape(_TERMS, _TERMS) + np.diag(_PENALTY + _NOISE)
-    step = np.linalg.solve(hessian, gradient)
+    """``_newton_steps`` for a single search with the ``_sums`` of all its shards."""
+    sums, outcomes = np.split(np.frombuffer(search["sums"]), [-len(COUNTS)])
+    state = search["point"], search.get("last_point") or search["point"], search["last_loss"], sums
+    (point,), (last_point,), (last_loss,), (converged,) = _newton_steps(*(np.array([part]) for part in state))
+    accepted = np.array_equal(last_point, search["point"], equal_nan=True)
     return search | {
-        "point": point - step,
-        "last_point": point,
-        "last_loss": loss,
-        "outcomes": sums[-len(COUNTS) :].astype(np.int64),
-        "converged": not np.abs(step).max() > TOLERANCE,
+        "point": point,
+        "last_point": last_point,
+        "last_loss": last_loss,
+        "outcomes": outcomes.astype(np.int64) if accepted else search["outcomes"],
+        "converged": bool(converged),
     }

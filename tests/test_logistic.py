@@ -1,9 +1,12 @@
 """Logistic fits reach the unique optimum, in one task or over many."""
 
 from datetime import date
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from stayline.models import logistic
@@ -120,3 +123,27 @@ def test_a_model_of_past_months_equals_a_fit_by_hand_and_predicts_the_next(spark
 def test_a_history_too_thin_to_learn_from_is_reported(spark, odd_data, output):
     assert queries.journey_churn_model(spark, odd_data, output).count() == 0
     assert set(pd.read_parquet(f"{output}/untrainable_clients").client_id) == {"ash", "cedar"}
+
+
+def test_a_folds_settings_step_side_by_side_to_the_fits_that_they_reach_alone(monkeypatch):
+    rows = pa.Table.from_pylist([row | {"fold": row["row_id"] % 3} for row in planted_members("ash", 200)])
+    settings = enumerate(product((0.01, 0.1, 1.0, 10.0), ("balanced", "none")))
+    trials = pa.Table.from_pylist(
+        [
+            {"setting_no": number, "c": c, "class_weight": weight, "left_out": fold}
+            for (number, (c, weight)), fold in product(settings, range(3))
+        ]
+    )
+    solve = Mock(wraps=np.linalg.solve)
+    monkeypatch.setattr(np.linalg, "solve", solve)
+
+    def fit():
+        solve.reset_mock()
+        fits = [[*each["point"], *each["outcomes"]] for each in logistic._fit_in_task(rows, trials)]
+        return fits, solve.call_count
+
+    together, steps_together = fit()
+    monkeypatch.setattr(logistic, "STACKED_ROWS", 1)
+    alone, steps_alone = fit()
+    assert together == alone and len(alone) == 24
+    assert 4 * steps_together < steps_alone
