@@ -20,6 +20,7 @@ from stayline.operators.skew import latest, pick_files
 from stayline.schemas import BOOSTED_TREES, LOGISTIC_REGRESSION, MEMBER_COLUMNS
 from stayline.session import materialize, run_together
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
+from stayline.sinks.tables import stash
 from stayline.sources.member_files import good_member_records, with_header
 
 # The console names this many rejected files; the result holds all of them.
@@ -121,7 +122,7 @@ def uploaded_members(files: DataFrame, accepted: DataFrame) -> DataFrame:
     """The good records in the files of the ``accepted`` clients, shaped like ``member_snapshots``."""
     row_id = (F.col("record_no") + (part_no() - 1) * RECORDS_PER_PART).alias("row_id")
     records = good_member_records(rows_of(files, accepted.selectExpr("client_id AS owner")))
-    return materialize(records.select(row_id, "client_id", *MEMBER_COLUMNS))
+    return stash(records.select(row_id, "client_id", *MEMBER_COLUMNS), "members")
 
 
 def audit_uploads(

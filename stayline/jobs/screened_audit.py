@@ -16,6 +16,7 @@ from stayline.operators.skew import pick_files
 from stayline.schemas import FEATURES
 from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, MEASURE_DECIMALS, AuditSettings
+from stayline.sinks.tables import stash
 
 _REFUSAL = (
     "CASE WHEN paused THEN 'paused' WHEN personal THEN 'personal_data' WHEN lacks_columns THEN 'missing_columns' "
@@ -49,7 +50,7 @@ def audit_screened_uploads(
     usable = members.where(is_complete([name for name in FEATURES if name != "age"]))
     ages = stand_in_ages(usable)
     keep = partial(evidence.save, refusals=uploads.where("reason IS NOT NULL"), **{STAND_IN_AGES: ages})
-    audit = audit_members(materialize(fill_ages(members, ages)), store_dir, keep, run_at, settings)
+    audit = audit_members(stash(fill_ages(members, ages), "members"), store_dir, keep, run_at, settings)
 
     counts = usable.groupBy("client_id").agg(F.expr("count(*) scored_members"), F.expr("count_if(age IS NULL) ageless"))
     reported = audit.reports.join(counts, "client_id").join(audit.champions.results.where("is_champion"), "client_id")

@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.session import scratch_folder
+
 CLIENT_BUCKETS = 8
 
 
@@ -57,6 +59,11 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return _as_written(rows, path)
 
 
+def stash(rows: DataFrame, purpose: str) -> DataFrame:
+    """``save`` rows that a job reads often in the shared folder. Unlike a checkpoint, a table is read by column."""
+    return save(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 def save_by_client(rows: DataFrame, path: str, run_date: date | None = None) -> DataFrame:
     """Like ``save``, organised by client. With ``run_date``, only that date's partition is replaced."""
     path = of_day(path, run_date) if run_date else path
