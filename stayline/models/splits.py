@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.members import is_labelled, is_trainable
-from stayline.operators.skew import attach, number_rows
+from stayline.operators.skew import attach
 from stayline.schemas import require_member_columns
 from stayline.session import materialize
 from stayline.settings import DEFAULT_SETTINGS, AuditSettings
+from stayline.sinks.tables import stash
 
 FOLDS = 5
+# A class is sorted in ranges of about this many rows.
+RANGE_ROWS = 20_000
 
 # The ``left_out`` fold of a trial that is fitted on all training rows.
 NO_FOLD = -1
@@ -26,12 +29,11 @@ def stratify(members: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, fol
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, got {folds}")
-    drawn = members.withColumn("draw", F.expr(f"xxhash64(row_id, {settings.seed}L)"))
     return (
-        number_rows(drawn, ["client_id", "churned"], ["draw", "row_id"], "place", size="class_rows")
+        _shuffled(members, settings.seed)
         .withColumn("class_test_rows", F.expr(f"floor(class_rows * {settings.test_size}D + 0.5D)"))
         .selectExpr(
-            "* EXCEPT (draw, place)",
+            "* EXCEPT (place)",
             "class_rows - class_test_rows AS class_train_rows",
             "if(place <= class_test_rows, 'test', 'train') AS split_name",
             f"if(place <= class_test_rows, NULL, int((place - class_test_rows - 1) % {folds})) AS fold",
@@ -39,6 +41,27 @@ def stratify(members: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, fol
     )
 
 
+def _shuffled(members: DataFrame, seed: int) -> DataFrame:
+    """Add ``class_rows`` and each row's ``place`` from 1 in its class, in the order of a seeded hash.
+
+    Hashes are uniform, so equally wide ranges of them hold about equally many rows, and no sample is needed to
+    spread a large class over tasks. A row's place is that in its own range plus the rows in earlier ranges.
+    """
+    of_class, of_range = ["client_id", "churned"], ["client_id", "churned", "_range"]
+    ranged = (
+        attach(members, members.groupBy(*of_class).agg(F.expr("count(*) AS class_rows")), of_class)
+        .withColumn("_draw", F.expr(f"xxhash64(row_id, {seed}L)"))
+        .withColumn("_range", F.expr(f"((_draw >> 32) + {2**31}L) * ceil(class_rows / {RANGE_ROWS}) >> 32"))
+    )
+    through = F.sum("count").over(Window.partitionBy(*of_class).orderBy("_range"))
+    sizes = ranged.where(f"class_rows > {RANGE_ROWS}").groupBy(*of_range).count()
+    starts = sizes.select(*of_range, (through - F.col("count")).alias("_earlier"))
+    in_range = F.row_number().over(Window.partitionBy(*of_range).orderBy("_draw", "row_id"))
+    place = (F.coalesce("_earlier", F.lit(0)) + in_range).alias("place")
+    kept = (f"`{name}`" for name in members.columns)
+    return attach(ranged, starts, of_range, "left").select(*kept, place, "class_rows")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows ready for fitting.
@@ -60,7 +83,8 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Hold out part of each class and deal the rest into folds."""
         require_member_columns(members)
-        rows = materialize(stratify(members.where(is_labelled()), settings, folds).select(*members.columns, "fold"))
+        dealt = stratify(members.where(is_labelled()), settings, folds)
+        rows = stash(dealt.select(*members.columns, "fold"), "training")
         return cls(rows, _count_classes(members, rows), folds)
 
     @classmethod

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stayline.models import splits
 from stayline.models.splits import TrainingSet, stratify
 from stayline.plans.training import queries
 from stayline.settings import AuditSettings
@@ -44,3 +45,19 @@ def test_clients_with_a_small_class_or_no_labelled_row_are_untrainable(spark):
     training = TrainingSet.split(frame(spark, "member_snapshots", [*rows, member(50, "blank", age=None)]))
     assert rows_of(training.trainable, "client_id", "train_rows", "test_rows") == [("enough", 16, 4)]
     assert rows_of(training.untrainable) == [("blank", 0, 0), ("short", 9, 10)]
+
+
+def test_a_class_that_is_sorted_in_many_ranges_is_dealt_in_the_order_of_its_hashes(spark, monkeypatch):
+    monkeypatch.setattr(splits, "RANGE_ROWS", 20)
+    members = frame(spark, "member_snapshots", planted_members("chain", 600) + planted_members("club", 15, 1000))
+    dealt = stratify(members, AuditSettings(seed=7)).selectExpr("*", "xxhash64(row_id, 7L) AS draw").toPandas()
+    assert len(dealt) == 615
+    for _, rows in dealt.sort_values("draw").groupby(["client_id", "churned"]):
+        held_out = round(len(rows) * 0.2)
+        assert rows.fold.fillna(-1).tolist() == [-1] * held_out + [place % 5 for place in range(len(rows) - held_out)]
+
+
+def test_training_rows_are_kept_as_a_table_that_is_read_by_column(spark):
+    training = TrainingSet.split(frame(spark, "member_snapshots", planted_members("ash", 50)))
+    assert {file.rpartition(".")[2] for file in training.rows.inputFiles()} == {"parquet"}
+    assert training.rows.count() == 50
