breach_incident_report: write one file per client

Symptom: Most of the job's CPU went into writing the incident reports, which hold only 46,651 lines.
Evidence: Each client got three section folders with a tiny file in each. On 0.02 GB the write stage took 10 of the job's 18.0 JVM CPU seconds.
Fix: A client's sections share one file under owner={client}/, summary first. The section is now a field of each line instead of a folder, so reading the client's folder gives the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 947 -> 525 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 87 -> 29 s, peak JVM execution memory of a task 183 -> 180 MB; at 6 GB of input CPU 4042 -> 1701 s, shuffle 1.71 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.64 GB, longest task 367 -> 126 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 961 -> 507 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 87 -> 36 s, peak JVM execution memory of a task 183 -> 180 MB.

@@ -27,7 +27,8 @@ def report_incident(
     """Return every member on a watchlist that was shown from ``started_at`` until before ``discovered_at``.
 
     Each client with a view gets the JSON folder ``incident_reports/{discovery}/owner={client}/``, which holds only
-    its own ``summary`` with the deadline to notify, ``reports`` and ``members``. A rerun replaces that incident's.
+    its own lines. Their ``section`` is ``summary``, with the deadline to notify, ``reports`` or ``members``. A rerun
+    replaces that incident's.
     """
     if discovered_at < started_at:
         raise ValueError(f"the incident cannot be discovered at {discovered_at}, before its start at {started_at}")
@@ -54,7 +55,8 @@ def report_incident(
         for name, rows in {"summary": summary, "reports": reports, "members": members}.items()
     )
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
-    writer = rows.hint("rebalance", "owner").write.partitionBy("owner", "section")
+    # Creating a file costs more than writing a club's few lines, so its sections share one.
+    writer = rows.hint("rebalance", "owner").sortWithinPartitions("owner", F.desc("section")).write.partitionBy("owner")
     folder = f"{output_dir}/incident_reports/{discovered_at:%Y%m%dT%H%M%S}"
     writer.option("partitionOverwriteMode", "static").json(folder, mode="overwrite")
     return members

@@ -205,6 +205,25 @@ def test_an_incident_report_counts_what_was_shown_and_holds_one_client(spark, tm
         assert rows_of(summary, "views", "reports", "members", "notify_by") == [(*wanted, "2026-03-06T08:00:00.000")]
 
 
+def test_an_incident_report_is_one_file_that_opens_with_its_summary(spark, tmp_path, output):
+    start, end = at("2026-03-01"), at("2026-03-02")
+    text = json.dumps(report("01/03/2026", *({"member_id": value} for value in ("x", "x", None, "y"))))
+    for clients in (["ash", "birch"], ["ash"], []):
+        data_dir = write_tables(
+            tmp_path / f"data{len(clients)}",
+            portal_users=[("user", "client", None, clients)],
+            portal_requests=[(n, start, "user", "dashboard", name, "a.json") for n, name in enumerate(clients)] * 2,
+            report_files=[(f"{name}/payloads/a.json", start, text) for name in clients],
+        )
+        queries.breach_incident_report(spark, data_dir, output, start, end)
+        files = sorted(Path(output, "incident_reports").rglob("*.json"))
+        assert [file.parent.name for file in files] == [f"owner={name}" for name in clients]
+        for name, file in zip(clients, files):
+            lines = [json.loads(line) for line in file.read_text().splitlines()]
+            assert [line["section"] for line in lines] == ["summary", "reports", "members", "members"]
+            assert {line["client_id"] for line in lines} == {name}
+
+
 def test_exports_are_read_back_whole_without_a_task_per_client(spark, tmp_path):
     clients, context = [f"club{number}" for number in range(200)], spark.sparkContext
     files = {f"owner={name}/dataset=checkins/part-0.csv": f'client_id,member_id\n{name},"a\nb"\n' for name in clients}
