breach_incident_report: parse only the reports that were asked for

Symptom: The job's CPU grew with the whole archive of reports, however short the incident.
Evidence: All 12,305 stored reports were parsed to learn which are readable, though only those requested during the incident can count. On 0.02 GB that stage took 3 of the job's 13.8 JVM CPU seconds.
Fix: Pass the files through the existing sieve of requested keys before parsing. The sieve is bounded at any data size and shuffles no report text; the exact join still follows. It takes one more narrow scan of the request log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 947 -> 525 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 87 -> 29 s, peak JVM execution memory of a task 183 -> 180 MB; at 6 GB of input CPU 4042 -> 1701 s, shuffle 1.71 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.64 GB, longest task 367 -> 126 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 961 -> 507 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 87 -> 36 s, peak JVM execution memory of a task 183 -> 180 MB.

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.dates import moment
+from stayline.functions.keys import payload_key
 from stayline.operators.access import shown_requests
 from stayline.operators.attendance import MEMBER_KEY
-from stayline.operators.skew import attach, number_rows, pick_files
+from stayline.operators.skew import attach, number_rows, pick_files, sieve
 from stayline.session import materialize
 from stayline.sources.reports import readable_reports, watchlist_entries
 
@@ -33,8 +34,10 @@ def report_incident(
     if discovered_at < started_at:
         raise ValueError(f"the incident cannot be discovered at {discovered_at}, before its start at {started_at}")
     during = requests.where(f"requested_at >= {moment(started_at)} AND requested_at < {moment(discovered_at)}")
+    # Only a report that was asked for can have been shown, so the rest of the archive is not parsed.
+    asked_for = during.select(payload_key("client_id", "filename").alias("object_key"))
     views = materialize(
-        shown_requests(during, users, readable_reports(report_files))
+        shown_requests(during, users, readable_reports(sieve(report_files, asked_for, ["object_key"])))
         .groupBy("client_id", "object_key", "username")
         .agg(F.expr("count(*) AS views"), *_time_span("requested_at", "requested_at"))
     )

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stayline.jobs import erasure, output_erasure, portability
+from stayline.jobs import erasure, incidents, output_erasure, portability
 from stayline.jobs.erasure import CLIENT_TABLES
 from stayline.jobs.member_store import MemberStore
 from stayline.jobs.portability import export_clients, read_export
@@ -224,6 +224,32 @@ def test_an_incident_report_is_one_file_that_opens_with_its_summary(spark, tmp_p
             assert {line["client_id"] for line in lines} == {name}
 
 
+def test_an_incident_parses_only_the_reports_that_were_asked_for(spark, output, monkeypatch):
+    start, end = at("2026-03-01"), at("2026-03-02")
+    text = json.dumps(report("01/03/2026", {"member_id": "x"}))
+    # The cut-off, empty and missing texts are made up for the test.
+    texts = {"seen": text, "cut": text[:-1], "empty": "", "null": None, "later": text, "unasked": text}
+    files = [(f"ash/payloads/{name}.json", start, value) for name, value in texts.items()] + [(None, start, text)]
+    asked = [(start, "user", "ash", f"{name}.json") for name in ("seen", "cut", "empty", "null", "absent")] + [
+        (start, None, "ash", "seen.json"),
+        (start, "user", None, "seen.json"),
+        (start, "user", "ash", None),
+        (end, "user", "ash", "later.json"),
+    ]
+    requests = [(n, time, user, "dashboard", *file) for n, (time, user, *file) in enumerate(asked)] * 2
+    parsed, original = set(), incidents.readable_reports
+
+    def recording(report_files, *sections):
+        parsed.update(key for (key,) in rows_of(report_files, "object_key") if key)
+        return original(report_files, *sections)
+
+    monkeypatch.setattr(incidents, "readable_reports", recording)
+    tables = {"portal_requests": requests, "portal_users": [("user", "client", None, ["ash"])], "report_files": files}
+    members = incidents.report_incident(*(frame(spark, *table) for table in tables.items()), output, start, end)
+    assert rows_of(members) == [("ash", "x", 1, 1, 1, start, start)]
+    assert parsed == {f"ash/payloads/{name}.json" for name in ("seen", "cut", "empty", "null")}
+
+
 def test_exports_are_read_back_whole_without_a_task_per_client(spark, tmp_path):
     clients, context = [f"club{number}" for number in range(200)], spark.sparkContext
     files = {f"owner={name}/dataset=checkins/part-0.csv": f'client_id,member_id\n{name},"a\nb"\n' for name in clients}
