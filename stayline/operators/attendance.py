@@ -2,7 +2,7 @@
 
 Gates resend entries, so everything starts from distinct visits. The check-ins are scanned once. Repeats meet by
 the whole visit key, which spreads even a stuck gate or a shared guest card over all tasks, and only partial counts
-per member go through the second shuffle.
+per member go through the second shuffle. For monthly figures they meet by member and month instead.
 """
 
 from datetime import date, timedelta
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from stayline.functions.dates import moment, month_start
 from stayline.functions.numbers import rounded
+from stayline.session import task_count_by_size
 
 MEMBER_KEY = ["client_id", "member_id"]
 VISIT_KEY = [*MEMBER_KEY, "checkin_at"]
 WINDOW_DAYS = 30
+# A check-in takes a few bytes in Parquet, but a few hundred in the hash tables that drop its repeats.
+CHECKIN_BYTES_PER_TASK = 2 * 2**20
 
 # Six-hour bands of the day, from midnight.
 DAYPARTS = ("night", "morning", "afternoon", "evening")
@@ -25,9 +28,9 @@ IS_ON_TIME = f"received_at BETWEEN checkin_at AND checkin_at + INTERVAL {ON_TIME
 IS_IDENTIFIED = "member_id IS NOT NULL AND checkin_at IS NOT NULL"
 
 
-def distinct_visits(checkins: DataFrame) -> DataFrame:
-    """One row per client, member and gate time, however often it was delivered."""
-    return checkins.where(IS_IDENTIFIED).select(*VISIT_KEY).distinct()
+def distinct_visits(checkins: DataFrame, *derived: str) -> DataFrame:
+    """One row per client, member and gate time, however often it was delivered, and columns ``derived`` from them."""
+    return checkins.where(IS_IDENTIFIED).select(*VISIT_KEY, *derived).distinct()
 
 
 def during(day: date, start: int, end: int) -> str:
@@ -126,14 +129,21 @@ def daypart_shift(checkins: DataFrame, day: date) -> DataFrame:
 
 
 def seasonal_attendance(checkins: DataFrame) -> DataFrame:
-    """Visits and attending members per client and month, with the change from the month before."""
+    """Visits and attending members per client and month, with the change from the month before.
+
+    Nearly every check-in is a visit of its own, so grouping them before the shuffle would fill memory and drop little.
+    They are dealt by member and month instead, and each small task drops the repeats and counts its members.
+    """
+    member_months = checkins.withColumn("month_start", month_start("checkin_at")).repartition(
+        task_count_by_size(checkins, CHECKIN_BYTES_PER_TASK), *MEMBER_KEY, "month_start"
+    )
     by_month = Window.partitionBy("client_id").orderBy("month_start")
     previous = F.when(
         F.lag("month_start").over(by_month) == F.add_months("month_start", -1), F.lag("visits").over(by_month)
     )
     return (
-        distinct_visits(checkins)
-        .groupBy("client_id", month_start("checkin_at").alias("month_start"))
+        distinct_visits(member_months, "month_start")
+        .groupBy("client_id", "month_start")
         .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT member_id) AS members"))
         .withColumn("visits_per_day", F.expr("visits / day(last_day(month_start))"))
         .withColumn("visit_change", (F.col("visits") - previous) / previous)

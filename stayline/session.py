@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -85,6 +86,17 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+def task_count_by_size(rows: DataFrame, bytes_per_task: int) -> int:
+    """One partition per ``bytes_per_task`` of the files behind ``rows``, and ``task_count`` at least.
+
+    The size is that of Spark's own file listing, so no row is read for it.
+    """
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    files = (scan.relation() for scan in scans if scan.getClass().getSimpleName() == "FileSourceScanExec")
+    return max(task_count(rows.sparkSession), ceil(sum(table.sizeInBytes() for table in files) / bytes_per_task))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stayline.jobs import backfill
+from stayline.operators.attendance import seasonal_attendance
 from stayline.operators.features import feature_history, history_known_on
 from stayline.operators.triggers import member_months
 from stayline.plans.attendance import queries
@@ -64,6 +65,20 @@ def test_training_labels_know_nothing_that_arrived_after_the_scored_day(spark):
     assert rows_of(known, "snapshot_date", "member_id", "churned") == [(days[0], "late", 1), (days[0], "prompt", 0)]
 
 
+def test_monthly_attendance_counts_a_visit_once_and_skips_unidentified_check_ins(spark):
+    april, may = at("2026-04-30 23:59"), at("2026-05-01")
+    visits = [("ash", "a", april), ("ash", "a", may), ("ash", "a", at("2026-05-02")), ("ash", "a ", may)]
+    odd = [("ash", None, may), ("ash", "b", None), ("birch", None, None), ("birch", "", may), (None, "a", may)]
+    checkins = frame(spark, "checkins", [(*row, sent) for sent in (may, may, at("2026-06-01")) for row in visits + odd])
+    assert rows_of(seasonal_attendance(checkins)) == [
+        ("ash", date(2026, 4, 1), 1, 1, 1 / 30, None),
+        ("ash", date(2026, 5, 1), 3, 2, 3 / 31, 2.0),
+        ("birch", date(2026, 5, 1), 1, 1, 1 / 31, None),
+        (None, date(2026, 5, 1), 1, 1, 1 / 31, None),
+    ]
+    assert rows_of(seasonal_attendance(frame(spark, "checkins", []))) == []
+
+
 def test_signals_of_odd_members(spark, odd_data):
     months = member_months(
         *read_tables(spark, odd_data, "checkins", "memberships"), [date(2026, 4, 1), date(2026, 5, 1)]

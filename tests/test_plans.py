@@ -2,12 +2,14 @@
 
 import re
 from datetime import date
+from math import ceil
+from pathlib import Path
 
 import pytest
 
 from stayline.jobs.audit import newest_files
 from stayline.models import linear
-from stayline.operators import drivers, features, skew, triggers
+from stayline.operators import attendance, drivers, features, skew, triggers
 from stayline.operators.screening import screen_files
 from stayline.plans.attendance import queries as attendance_queries
 from stayline.plans.catalogue import named_queries
@@ -123,3 +125,21 @@ def test_the_visits_behind_the_history_are_not_shuffled_one_by_one(spark, odd_da
     tables = read_tables(spark, odd_data, "checkins", "memberships")
     shuffles = keys_of_shuffles(plan_of(features.feature_history(*tables, [date(2026, 4, 1), date(2026, 5, 1)])))
     assert shuffles and not any("checkin_at" in keys for keys in shuffles)
+
+
+def bytes_of_check_ins(data_dir: str) -> int:
+    return sum(file.stat().st_size for file in Path(data_dir, "checkins.parquet").iterdir())
+
+
+def test_monthly_attendance_groups_nothing_while_scanning_and_shuffles_members_once(spark, odd_data, plan_of):
+    plan = plan_of(QUERIES["seasonal_attendance"](spark, odd_data))
+    of_members = [keys for keys in keys_of_shuffles(plan) if "member_id" in keys]
+    assert of_members == [["client_id", "member_id", "month_start"]]
+    assert "Aggregate" not in plan.rpartition("Exchange")[2] and "received_at" not in plan
+
+
+@pytest.mark.parametrize("bytes_per_task", [2, 4])
+def test_the_tasks_of_monthly_attendance_grow_with_the_check_ins(spark, odd_data, plan_of, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(attendance, "CHECKIN_BYTES_PER_TASK", bytes_per_task)
+    tasks = ceil(bytes_of_check_ins(odd_data) / bytes_per_task)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(QUERIES["seasonal_attendance"](spark, odd_data))
