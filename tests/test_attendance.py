@@ -4,10 +4,12 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stayline.jobs import backfill
+from stayline.operators import attendance
 from stayline.operators.attendance import seasonal_attendance
-from stayline.operators.features import feature_history, history_known_on
+from stayline.operators.features import feature_history, history_known_on, member_features
 from stayline.operators.triggers import member_months
 from stayline.plans.attendance import queries
 from stayline.plans.uploads.queries import member_csv_ingest, required_columns_check
@@ -79,6 +81,38 @@ def test_monthly_attendance_counts_a_visit_once_and_skips_unidentified_check_ins
     assert rows_of(seasonal_attendance(frame(spark, "checkins", []))) == []
 
 
+def test_member_features_ignore_repeats_and_keep_members_without_visits(spark):
+    day, april, may = date(2026, 6, 1), at("2026-04-20"), at("2026-05-31 23:59")
+    visits = [("ash", "a", april), ("ash", "a", may), ("ash", "a", at("2026-06-01")), ("ash", "guest", may)]
+    odd = [("ash", None, may), ("ash", "b", None), ("ash", "b ", may), (None, "a", may)]
+    checkins = frame(spark, "checkins", [(*row, sent) for sent in (may, may, at("2026-06-09")) for row in visits + odd])
+    keys = [("ash", "a"), ("ash", "b"), ("ash", None), (None, "a")]
+    records = frame(spark, "memberships", [(n, *key, "Monthly", date(2026, 4, 1)) for n, key in enumerate(keys)] * 2)
+    columns = ("client_id", "member_id", "visits_prev_30_days", "visits_last_30_days", "last_visit_at", "churned")
+    unseen = [("ash", "b", 0, 0, None, 1), (None, "a", 0, 0, None, 1)]
+    assert rows_of(member_features(checkins, records, day), *columns) == [("ash", "a", 1, 1, may, 0), *unseen]
+    nothing = frame(spark, "checkins", [])
+    assert rows_of(member_features(nothing, records, day), *columns) == [("ash", "a", 0, 0, None, 1), *unseen]
+
+
+def test_member_features_keep_a_members_visits_together_but_spread_a_hot_ones(spark, session_conf, monkeypatch):
+    session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session_conf("spark.sql.shuffle.partitions", "20")
+    rows = [("ash", str(n % 400) if n % 2 else "guest", at("2026-05-01") + timedelta(seconds=n)) for n in range(4000)]
+    placed, original = [], attendance.distinct_visits
+
+    def recording(checkins):
+        placed.append(original(checkins).withColumn("task", F.spark_partition_id()).toPandas())
+        return original(checkins)
+
+    monkeypatch.setattr(attendance, "distinct_visits", recording)
+    member_features(frame(spark, "checkins", rows), frame(spark, "memberships", []), date(2026, 6, 1))
+    (visits,) = placed
+    loads = visits.groupby("task").size()
+    assert len(loads) >= 20 and loads.max() < 1.3 * loads.mean()
+    assert visits.groupby(["member_id", "task"]).ngroups < visits.member_id.nunique() + len(loads)
+
+
 def test_signals_of_odd_members(spark, odd_data):
     months = member_months(
         *read_tables(spark, odd_data, "checkins", "memberships"), [date(2026, 4, 1), date(2026, 5, 1)]

@@ -143,3 +143,12 @@ def test_the_tasks_of_monthly_attendance_grow_with_the_check_ins(spark, odd_data
     monkeypatch.setattr(attendance, "CHECKIN_BYTES_PER_TASK", bytes_per_task)
     tasks = ceil(bytes_of_check_ins(odd_data) / bytes_per_task)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(QUERIES["seasonal_attendance"](spark, odd_data))
+
+
+def test_member_features_shuffle_visits_once_over_ranges_that_grow_with_them(spark, odd_data, plan_of, monkeypatch):
+    monkeypatch.setattr(attendance, "CHECKIN_BYTES_PER_TASK", 1)
+    plan = plan_of(features.member_features(*read_tables(spark, odd_data, "checkins", "memberships"), date(2026, 5, 1)))
+    assert not any("checkin_at" in keys for keys in keys_of_shuffles(plan))
+    _, from_ranges = plan.split("Exchange rangepartitioning")
+    assert f", {bytes_of_check_ins(odd_data)}), REPARTITION_BY_NUM" in from_ranges
+    assert "+- Filter" in from_ranges and "received_at" not in plan
